@@ -29,14 +29,14 @@ def backoff_means(
     first, pulls it towards the mean of the case's group, the more so the more rows that group has.
     """
     features = list(dict.fromkeys(key for level in levels for key in level.keys))
-    cells = training.groupBy(*features).agg(F.sum(target).alias("_sum"), F.count("*").alias("_rows"))
-    overall = cells.agg(F.sum("_sum") / F.sum("_rows")).scalar()
+    cells = training.groupBy(*features).agg(F.sum(target).alias("_sum"), F.count("*").alias("_n"))
+    overall = cells.agg(F.sum("_sum") / F.sum("_n")).scalar()
 
     kinds = cases.select(*features).distinct()
     kinds = kinds.withColumn("estimate", F.coalesce(overall, F.lit(default)))
     for keys, prior_rows in levels:
-        groups = cells.groupBy(*keys).agg(F.sum("_sum").alias("_sum"), F.sum("_rows").alias("_rows"))
-        pulled = (F.col("_sum") + prior_rows * F.col("estimate")) / (F.col("_rows") + prior_rows)
+        groups = cells.groupBy(*keys).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+        pulled = (F.col("_sum") + prior_rows * F.col("estimate")) / (F.col("_n") + prior_rows)
         kinds = lookup(kinds, groups, keys, "left").select(
             *features, F.coalesce(pulled, "estimate").alias("estimate")
         )

@@ -27,11 +27,12 @@ def forecast_daily_cost(
     start, day, cost = F.lit(cutoff), F.col("day"), F.col("cost")
     daily = daily_totals(jobs, prices, "os_category").select("os_category", "day", "cost")
     first_day = F.greatest("first_day", F.date_sub(start, 7 * max(level_weeks, rhythm_weeks)))
+    every_day = F.sequence(first_day, F.date_add(start, days - 1))
     calendar = (
         daily.groupBy("os_category")
         .agg(F.min(day).alias("first_day"))
         .where(F.col("first_day") < start)
-        .select("os_category", F.explode(F.sequence(first_day, F.date_add(start, days - 1))).alias("day"))
+        .select("os_category", F.explode(every_day).alias("day"))
     )
 
     system = Window.partitionBy("os_category")
@@ -44,7 +45,10 @@ def forecast_daily_cost(
         calendar.join(daily, ["os_category", "day"], "left")
         .fillna({"cost": 0})
         .select(
-            "os_category", day, usd(cost).alias("actual_usd"), usd(level * rhythm).alias("forecast_usd")
+            "os_category",
+            day,
+            usd(cost).alias("actual_usd"),
+            usd(level * rhythm).alias("forecast_usd"),
         )
         .where(day >= start)
     )

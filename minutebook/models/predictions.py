@@ -24,7 +24,11 @@ _DURATION_LEVELS = (
     Level(("repo", "job_name"), 0.3),
     Level(DEFINITION_ON_RUNNER, 1),
 )
-_FAILURE_LEVELS = (Level(("task",), 30), Level(("task", "event"), 30), Level(("repo", "job_name"), 30))
+_FAILURE_LEVELS = (
+    Level(("task",), 30),
+    Level(("task", "event"), 30),
+    Level(("repo", "job_name"), 30),
+)
 _SLOWDOWN_LEVELS = (Level(("length_band",), 5), Level(("task",), 5))
 
 
@@ -48,18 +52,22 @@ def predict_job_duration(jobs: DataFrame, cutoff: date) -> DataFrame:
         ran.where(past), F.log("duration_sec"), ran.where(~past), _DURATION_LEVELS, math.log(MINUTE)
     )
     return predicted.select(
-        "job_id", F.col("duration_sec").alias("actual_sec"), F.exp("estimate").alias("predicted_sec")
+        "job_id",
+        F.col("duration_sec").alias("actual_sec"),
+        F.exp("estimate").alias("predicted_sec"),
     )
 
 
 def predict_job_failure(jobs: DataFrame, cutoff: date) -> DataFrame:
-    """``fail_prob`` and whether it ``failed``, for each job from ``cutoff`` on that had a verdict."""
+    """``fail_prob`` and ``failed`` for each job from ``cutoff`` on that passed or failed."""
     decided = _with_task(jobs.where((succeeded() | failed()) & present("job_id")))
     past = _is_past(cutoff)
     predicted = backoff_means(
         decided.where(past), failed().cast("int"), decided.where(~past), _FAILURE_LEVELS, 0.05
     )
-    return predicted.select("job_id", failed().alias("failed"), F.col("estimate").alias("fail_prob"))
+    return predicted.select(
+        "job_id", failed().alias("failed"), F.col("estimate").alias("fail_prob")
+    )
 
 
 def predict_slim_duration(jobs: DataFrame, cutoff: date, min_runs: int = 3) -> DataFrame:
@@ -72,7 +80,8 @@ def predict_slim_duration(jobs: DataFrame, cutoff: date, min_runs: int = 3) -> D
     ran = jobs.where(on_linux() & succeeded() & (F.col("duration_sec") > 0))
     past, slim = _is_past(cutoff), F.col("is_slim")
     phase = F.when(past & ~slim, "std").when(past & slim, "slim").when(~past & slim, "later")
-    stats = duration_stats(ran.withColumn("phase", phase).where(present("phase")), [*DEFINITION, "phase"])
+    phased = ran.withColumn("phase", phase).where(present("phase"))
+    stats = duration_stats(phased, [*DEFINITION, "phase"])
 
     def median_sec(name: str, at_least: int) -> Column:
         enough = (F.col("phase") == name) & (F.col("job_runs") >= at_least)
@@ -90,7 +99,9 @@ def predict_slim_duration(jobs: DataFrame, cutoff: date, min_runs: int = 3) -> D
     )
     moved = present("slim_median_sec")
     slowdown = F.log(F.col("slim_median_sec") / F.col("std_median_sec"))
-    predicted = backoff_means(known.where(moved), slowdown, known.where(~moved), _SLOWDOWN_LEVELS, 0.0)
+    predicted = backoff_means(
+        known.where(moved), slowdown, known.where(~moved), _SLOWDOWN_LEVELS, default=0.0
+    )
     return predicted.select(
         *DEFINITION,
         "std_median_sec",

@@ -38,9 +38,10 @@ def cluster_job_profiles(
     measured = definitions.withColumn("measures", measures)
     scaler = StandardScaler(withMean=True, inputCol="measures", outputCol="features")
     points = scaler.fit(measured).transform(measured)
-    model = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.005).fit(points)
+    # The block solver fails when there are fewer distinct points than profiles.
+    model = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
 
     centres = model.clusterCenters()
     shortest_first = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
-    profile = F.array_position(F.lit(shortest_first), F.col("prediction")) - 1
-    return model.transform(points).select(*definitions.columns, profile.cast("int").alias("profile"))
+    profile = F.array_position(F.lit(shortest_first), F.col("prediction")).cast("int") - 1
+    return model.transform(points).select(*definitions.columns, profile.alias("profile"))

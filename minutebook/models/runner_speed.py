@@ -81,7 +81,9 @@ def _solve_directly(shared: DataFrame, labels: list[str]) -> DataFrame:
     """The effects of the labels linked to the first one, from the dense system of equations."""
     shares = F.map_from_entries(F.collect_list(F.struct(_LABEL, "share")))
     mixes = shared.groupBy(*DEFINITION).agg(shares.alias("shares"))
-    mix = F.transform(F.lit(labels), lambda label: F.nvl(F.try_element_at("shares", label), F.lit(0.0)))
+    mix = F.transform(
+        F.lit(labels), lambda label: F.coalesce(F.try_element_at("shares", label), F.lit(0.0))
+    )
     equations = (
         lookup(shared, mixes, DEFINITION)
         .groupBy(_LABEL)
@@ -128,7 +130,11 @@ def _solve_iteratively(shared: DataFrame, baseline: str) -> DataFrame:
             .groupBy(*DEFINITION)
             .agg(F.sum(F.col("share") * direction).alias("mean"))
         )
-        mixed = lookup(shared, means, DEFINITION).groupBy(_LABEL).agg(F.sum(n * F.col("mean")).alias("mixed"))
+        mixed = (
+            lookup(shared, means, DEFINITION)
+            .groupBy(_LABEL)
+            .agg(F.sum(n * F.col("mean")).alias("mixed"))
+        )
         state = written(state.join(mixed, _LABEL))
 
         image = F.col("runs") * direction - F.col("mixed")

@@ -1,6 +1,7 @@
 """From raw text rows of overlapping batches to the jobs table: type, deduplicate, classify."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +15,31 @@ INTEGER_COLUMNS = tuple(field.name for field in FLAT_JOB if field.dataType in (I
 TIME_COLUMNS = tuple(field.name for field in FLAT_JOB if field.dataType == TIME)
 
 
+# Every job starts from the same few hundred expression nodes, and building each is a call to the
+# JVM. Columns are immutable, so the functions that build them are cached.
+@cache
 def _typed(name: str) -> Column:
     if name in INTEGER_COLUMNS:
-        return parse_integer(F.col(name), FLAT_JOB[name].dataType)
+        return parse_integer(F.col(name), FLAT_JOB[name].dataType).alias(name)
     if name in TIME_COLUMNS:
-        return parse_time(F.col(name))
-    return empty_to_null(F.col(name))
+        return parse_time(F.col(name)).alias(name)
+    return empty_to_null(F.col(name)).alias(name)
+
+
+@cache
+def _as_text(name: str) -> Column:
+    if name in TIME_COLUMNS:
+        return format_time(F.col(name)).alias(name)
+    return F.col(name).cast("string")
+
+
+@cache
+def _classes() -> dict[str, Column]:
+    return {
+        "billed_min": runners.billed_minutes(F.col("duration_sec")).cast("int"),
+        "os_category": runners.os_category(F.col("runner_os")),
+        "is_slim": runners.is_slim(F.col("runner_label")),
+    }
 
 
 def unreadable(name: str) -> Column:
@@ -27,6 +47,7 @@ def unreadable(name: str) -> Column:
     return (F.coalesce(F.col(name), F.lit("")) != "") & _typed(name).isNull()
 
 
+@cache
 def loadable() -> Column:
     """Whether a raw row can be loaded: it has a repository and no unreadable number."""
     condition = F.col("repo").isNotNull() & (F.col("repo") != "")
@@ -40,16 +61,12 @@ def from_text(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``keep`` names other columns to carry along.
     """
-    return raw.select(*[_typed(name).alias(name) for name in FLAT_COLUMNS], *keep)
+    return raw.select(*map(_typed, FLAT_COLUMNS), *keep)
 
 
 def to_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The inverse of ``from_text``: the 18 columns as they stand in a CSV batch."""
-
-    def as_text(name: str) -> Column:
-        return format_time(F.col(name)) if name in TIME_COLUMNS else F.col(name).cast("string")
-
-    return rows.select(*[as_text(name).alias(name) for name in FLAT_COLUMNS], *keep)
+    return rows.select(*map(_as_text, FLAT_COLUMNS), *keep)
 
 
 def valid_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,14 +74,15 @@ def valid_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return from_text(raw.where(loadable()), keep)
 
 
-def copy_preference() -> list[Column]:
+@cache
+def copy_preference() -> tuple[Column, ...]:
     """Sort order of the copies of one job, best first.
 
     The latest completion wins, so a finished copy beats an unfinished one. The other columns only
     break ties, which makes the choice independent of row order and safe to recompute.
     """
     others = [name for name in FLAT_COLUMNS if name not in ("job_id", "job_completed_at")]
-    return [F.desc_nulls_last("job_completed_at"), *map(F.asc_nulls_last, others)]
+    return (F.desc_nulls_last("job_completed_at"), *map(F.asc_nulls_last, others))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -84,13 +102,7 @@ def best_copies(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def classify(rows: DataFrame) -> DataFrame:
     """Add ``billed_min``, ``os_category`` and ``is_slim`` to typed rows."""
-    return rows.withColumns(
-        {
-            "billed_min": runners.billed_minutes(F.col("duration_sec")).cast("int"),
-            "os_category": runners.os_category(F.col("runner_os")),
-            "is_slim": runners.is_slim(F.col("runner_label")),
-        }
-    )
+    return rows.withColumns(_classes())
 
 
 def filter_repo(rows: DataFrame, pattern: str = "%") -> DataFrame:

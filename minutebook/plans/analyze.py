@@ -31,7 +31,9 @@ class Analysis:
 
     def stacked(self) -> DataFrame:
         """All reports in one table. ``report`` names a row's origin; columns it lacks are null."""
-        named = [rows.select(F.lit(name).alias("report"), "*") for name, rows in self.reports.items()]
+        named = [
+            rows.select(F.lit(name).alias("report"), "*") for name, rows in self.reports.items()
+        ]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 

@@ -61,7 +61,7 @@ def collect_batch(
         counts = written(ingest_counts(repos, runs, rows), f"{folder}/ingest_counts.parquet")
         stored = rows if is_new else batches.read_repos(spark, outdir, period.batch)
         (merged,) = batches.write_merged(
-            stored.withColumn("batch", F.lit(period.batch)), outdir, always=[period.batch]
+            stored.withColumn("batch", F.lit(period.batch)), outdir, always=[(period.batch,)]
         )
     return Collection(period.batch, merged, from_text(batches.read_merged(spark, [merged])), counts)
 
@@ -95,7 +95,7 @@ def backfill(
         chosen = runs.where(F.col("batch").isin(now))
         rows = flatten(chosen, job_records(landing.job_pages), within=["batch"])
         text_rows = to_text(rows.hint("rebalance", "batch"), keep=["batch"])
-        batches.write_merged(text_rows, outdir, always=now)
+        batches.write_merged(text_rows, outdir, always=[(day,) for day in now])
 
     stored = batches.read_merged(spark, [f"{outdir}/{day}/{batches.MERGED_FILE}" for day in days])
     sizes = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.functions.clock import utc_day
+from minutebook.functions.clock import month_of, utc_day
 from minutebook.operators.jobs import best_copies, classify, from_text, to_text, valid_rows
 from minutebook.plans.collect import Landing
 from minutebook.reports import quality
@@ -13,11 +13,9 @@ from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.workspace import checkpoint, written
 
 
-def _rewrite(text_rows: DataFrame, source: BatchSource, target: str) -> DataFrame:
-    """Write merged files and read them back. An archive gets one folder per ``outdir``."""
-    levels = LOCATION if isinstance(source, DataFrame) else ("batch",)
-    paths = batches.write_merged(text_rows.hint("rebalance", *levels), target, levels)
-    return batches.read_merged(text_rows.sparkSession, paths)
+def _levels(source: BatchSource) -> tuple[str, ...]:
+    """The folders above a rewritten file. An archive needs one per ``outdir`` as well."""
+    return LOCATION if isinstance(source, DataFrame) else ("batch",)
 
 
 def merge_repo_files(spark: SparkSession, source: BatchSource, target: str) -> DataFrame:
@@ -27,7 +25,11 @@ def merge_repo_files(spark: SparkSession, source: BatchSource, target: str) -> D
     source folder itself. An earlier merged file contributes nothing, so a rerun adds no rows.
     Every record of 18 fields is carried over as text, unchecked. Returns the files' rows.
     """
-    return _rewrite(batches.read_plain_repo_files(spark, source), source, target)
+    levels = _levels(source)
+    files = batches.list_files(spark, source, batches.PLAIN_REPO_FILES)
+    folders = files.select(*levels).distinct().toLocalIterator()
+    rows = batches.read_plain_repo_files(spark, source).hint("rebalance", *levels)
+    return batches.read_merged(spark, batches.write_merged(rows, target, levels, always=folders))
 
 
 def compact_batches(spark: SparkSession, source: BatchSource, target: str) -> DataFrame:
@@ -36,17 +38,17 @@ def compact_batches(spark: SparkSession, source: BatchSource, target: str) -> Da
     The new batches hold each job once and load to exactly the same jobs; runs without a start go
     to ``undated``. The source is left as it is. Returns the size of each file as written.
     """
-    fs = FileSystem(spark, target)
-    if isinstance(source, str) and fs.absolute(target) == FileSystem(spark, source).absolute(source):
+    if isinstance(source, str) and FileSystem(spark, source).root == FileSystem(spark, target).root:
         raise ValueError("compaction needs a target folder other than its source")
 
     rows = valid_rows(batches.read_batches(spark, source), keep=["outdir"])
     day = utc_day("run_started_at")
-    month = F.concat(F.trunc(day, "month").cast("string"), F.lit("_"), F.last_day(day).cast("string"))
+    month = F.concat(month_of(day), F.lit("-01_"), F.last_day(day).cast("string"))
     jobs = best_copies(rows, within=["outdir"]).withColumn(
         "batch", F.coalesce(month, F.lit("undated"))
     )
-    stored = _rewrite(to_text(jobs, keep=LOCATION), source, target)
+    text_rows = to_text(jobs.hint("rebalance", *LOCATION), keep=LOCATION)
+    stored = batches.read_merged(spark, batches.write_merged(text_rows, target, _levels(source)))
     return (
         classify(from_text(stored, keep=LOCATION))
         .groupBy(*LOCATION)

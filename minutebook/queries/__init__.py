@@ -3,3 +3,35 @@
 Each function takes a session and that folder and returns a DataFrame. What a query stores goes to
 a new folder under ``spark.checkpoint.dir``; to choose the place, call the plan it wraps.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (
+    "analysis",
+    "collection",
+    "storage",
+    "quality",
+    "migration",
+    "cost",
+    "operations",
+    "streams",
+    "estimates",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in _TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

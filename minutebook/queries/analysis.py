@@ -22,7 +22,8 @@ def analyze_scope(
 ) -> DataFrame:
     """The six standard reports for chosen batches and one organisation, stacked."""
     raw, results_dir = read_table(spark, data_dir, "job_rows"), new_folder(spark, "analysis")
-    return analyze.analyze_rows(raw, results_dir, batch_glob=batch_glob, repo_like=repo_like).stacked()
+    analysis = analyze.analyze_rows(raw, results_dir, batch_glob=batch_glob, repo_like=repo_like)
+    return analysis.stacked()
 
 
 def collect_and_analyze(

@@ -45,7 +45,11 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_batch(
-    spark: SparkSession, data_dir: str, start: Day = START, end: Day = END, status: str = "completed"
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = START,
+    end: Day = END,
+    status: str = "completed",
 ) -> DataFrame:
     """Collect one batch of the listed repositories, and return its merged file."""
     landing, repos = inputs.landing(spark, data_dir), inputs.repos(spark, data_dir)
@@ -80,7 +84,11 @@ def collect_daily_backfill(
 
 
 def ingest_counts(
-    spark: SparkSession, data_dir: str, start: Day = START, end: Day = END, status: str = "completed"
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = START,
+    end: Day = END,
+    status: str = "completed",
 ) -> DataFrame:
     """The runs and jobs that a collection takes in per repository, without writing it."""
     records, repos = read_run_pages(spark, data_dir), inputs.repos(spark, data_dir)

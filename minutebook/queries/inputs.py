@@ -21,7 +21,9 @@ def jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing(spark: SparkSession, data_dir: str) -> Landing:
     """The landed run and job pages."""
-    return Landing(read_table(spark, data_dir, "run_pages"), read_table(spark, data_dir, "job_pages"))
+    return Landing(
+        read_table(spark, data_dir, "run_pages"), read_table(spark, data_dir, "job_pages")
+    )
 
 
 def repos(spark: SparkSession, data_dir: str) -> DataFrame:

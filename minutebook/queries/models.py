@@ -13,7 +13,9 @@ CUTOFF = date(2025, 5, 1)
 SLIM_CUTOFF = date(2025, 3, 1)
 
 
-def predict_slim_duration(spark: SparkSession, data_dir: str, cutoff: date = SLIM_CUTOFF) -> DataFrame:
+def predict_slim_duration(
+    spark: SparkSession, data_dir: str, cutoff: date = SLIM_CUTOFF
+) -> DataFrame:
     """How long the jobs not yet moved would take on the slim runner."""
     return predictions.predict_slim_duration(inputs.jobs(spark, data_dir), cutoff)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebook.plans import maintain
 from minutebook.queries import inputs
 from minutebook.reports import quality
-from minutebook.sources.batches import batch_records, merged_batches
+from minutebook.sources.batches import batch_records, list_files
 from minutebook.sources.pages import job_records, run_records
 from minutebook.sources.tables import read_table
 from minutebook.sources.workspace import new_folder
@@ -13,7 +13,8 @@ from minutebook.sources.workspace import new_folder
 
 def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the unusable pages, and list them for fetching again."""
-    return maintain.quarantine_pages(inputs.landing(spark, data_dir), new_folder(spark, "quarantine"))
+    landing = inputs.landing(spark, data_dir)
+    return maintain.quarantine_pages(landing, new_folder(spark, "quarantine"))
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def conflicting_job_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges that each team's batches leave uncovered."""
     archive = read_table(spark, data_dir, "batch_files")
-    return quality.batch_coverage_gaps(merged_batches(spark, archive))
+    return quality.batch_coverage_gaps(list_files(spark, archive))
 
 
 def missing_run_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

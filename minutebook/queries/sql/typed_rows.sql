@@ -24,7 +24,9 @@ SELECT
 FROM (
   SELECT *, raw, [
     try_strptime(regexp_extract(t, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$'), '%Y-%m-%dT%H:%M:%SZ')
-    FOR t IN [if(s LIKE '0000%', NULL, s) FOR s IN [run_started_at, job_started_at, job_completed_at]]
+    FOR t IN [
+      if(s LIKE '0000%', NULL, s) FOR s IN [run_started_at, job_started_at, job_completed_at]
+    ]
   ] AS times
   FROM job_rows AS raw
 )

@@ -168,7 +168,8 @@ def wasted_spend(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
         lookup(with_cost(jobs, prices), retried, job_in_run, "left")
         .groupBy("repo", category.alias("category"))
         .agg(F.count("*").alias("job_runs"), F.sum("cost").alias("cost"))
-        .withColumns({"cost_usd": usd(F.col("cost")), "repo_share": F.try_divide("cost", repo_cost)})
+        .withColumn("cost_usd", usd(F.col("cost")))
+        .withColumn("repo_share", F.try_divide("cost", repo_cost))
         .drop("cost")
     )
 

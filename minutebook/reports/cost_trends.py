@@ -36,11 +36,12 @@ def daily_cost_trend(
     the mean of the ``baseline_days`` before it, all of which must lie in the repository's history.
     """
     by_day = Window.partitionBy("repo").orderBy("day")
+    until_next = F.datediff(F.lead("day").over(by_day), "day")
     busy = F.col("days_idle") == 0
     calendar = (
         daily_totals(jobs, prices, "repo")
-        .withColumn("idle_after", F.datediff(F.lead("day").over(by_day), "day") - 1)
-        .withColumn("days_idle", F.explode(F.sequence(F.lit(0), F.coalesce("idle_after", F.lit(0)))))
+        .withColumn("idle_after", F.coalesce(until_next - 1, F.lit(0)))
+        .withColumn("days_idle", F.explode(F.sequence(F.lit(0), "idle_after")))
         .select(
             "repo",
             F.date_add("day", "days_idle").alias("day"),
@@ -74,7 +75,9 @@ def monthly_cost_drivers(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataF
     to the ratio of the two costs. They are null if the month before had no jobs.
     """
     figures = F.struct(
-        F.count("*").alias("jobs"), F.sum("billed_min").alias("minutes"), F.sum("cost").alias("cost")
+        F.count("*").alias("jobs"),
+        F.sum("billed_min").alias("minutes"),
+        F.sum("cost").alias("cost"),
     )
     by_month = Window.partitionBy("repo").orderBy("first_day")
     adjacent = F.lag("first_day").over(by_month) == F.add_months("first_day", -1)

@@ -1,6 +1,6 @@
 """Cheap answers for very large histories: sketches, heavy hitters and a weighted sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.amounts import usd
@@ -24,6 +24,10 @@ _OVERVIEW_COUNTS = {
 _ACTIVITY_COUNTS = ("active_repos", "active_branches", "runs")
 
 
+def _combined_estimate(sketch: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(sketch)
+
+
 def approx_overview(rows: DataFrame) -> DataFrame:
     """Estimated distinct counts per month, for ``undated`` rows, and over ``all`` of them.
 
@@ -34,11 +38,8 @@ def approx_overview(rows: DataFrame) -> DataFrame:
     sketches = rows.groupBy(month).agg(
         *[F.hll_sketch_agg(of, _SKETCH_BITS).alias(name) for name, of in _OVERVIEW_COUNTS.items()]
     )
-    return (
-        sketches.rollup("month")
-        .agg(*[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _OVERVIEW_COUNTS])
-        .fillna({"month": "all"})
-    )
+    estimates = sketches.rollup("month").agg(*map(_combined_estimate, _OVERVIEW_COUNTS))
+    return estimates.fillna({"month": "all"})
 
 
 def daily_activity_sketches(rows: DataFrame) -> DataFrame:
@@ -58,11 +59,10 @@ def daily_activity_sketches(rows: DataFrame) -> DataFrame:
 
 def approx_rolling_activity(sketches: DataFrame, window_days: int = 28) -> DataFrame:
     """From daily sketches, the activity in the ``window_days`` ending on each day that has one."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _ACTIVITY_COUNTS]
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
         .groupBy(F.date_add("day", "age").alias("day"))
-        .agg(F.min("age").alias("youngest"), *estimates)
+        .agg(F.min("age").alias("youngest"), *map(_combined_estimate, _ACTIVITY_COUNTS))
         .where(F.col("youngest") == 0)
         .drop("youngest")
     )

@@ -115,19 +115,20 @@ def conflicting_job_copies(raw: DataFrame) -> DataFrame:
     )
 
 
-def batch_coverage_gaps(batches: DataFrame) -> DataFrame:
+def batch_coverage_gaps(merged_files: DataFrame) -> DataFrame:
     """Per ``outdir``, the stretches of days between its batches that no ``batch`` name covers.
 
-    Batches named by hand cover nothing. The window holds at most one row per calendar day.
+    Empty files and batches named by hand cover nothing. The window holds at most one row per day.
     """
     ends = F.split("batch", "_")
     first, last = parse_day(F.element_at(ends, 1)), parse_day(F.element_at(ends, -1))
     spans = (
-        batches.where((F.size(ends) <= 2) & (first <= last))
+        merged_files.where((F.col("length") > 0) & (F.size(ends) <= 2) & (first <= last))
         .groupBy("outdir", first.alias("first"))
         .agg(F.max(last).alias("last"))
     )
-    earlier = Window.partitionBy("outdir").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("outdir").orderBy("first")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         spans.select(
             "outdir",
@@ -175,7 +176,10 @@ def incomplete_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     landed = (
         jobs.where(present("run_id"))
         .groupBy(*RUN)
-        .agg(F.count_distinct("job_id").alias("found"), F.max("total_count").alias("announced_jobs"))
+        .agg(
+            F.count_distinct("job_id").alias("found"),
+            F.max("total_count").alias("announced_jobs"),
+        )
     )
     problem = (
         F.when(F.col("completed").isNull(), "no_run")

@@ -40,7 +40,9 @@ def flaky_jobs(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
     return lookup(shares, costs, DEFINITION)
 
 
-def failure_streaks(jobs: DataFrame, prices: Prices = LIST_PRICES, branch: str = "main") -> DataFrame:
+def failure_streaks(
+    jobs: DataFrame, prices: Prices = LIST_PRICES, branch: str = "main"
+) -> DataFrame:
     """The stretches in which a job kept failing on ``branch``, with the time until it passed again.
 
     A streak and the success that ends it are the jobs with the same number of earlier successes.
@@ -93,8 +95,9 @@ def duration_outliers(
         .withColumn("mad_sec", median("distance", group))
         .where((excess > min_excess_sec) & (excess > deviations * F.col("mad_sec")))
     )
+    cost_usd = usd(F.col("cost")).alias("cost_usd")
     return lookup(with_cost(ran, prices), unusual, [*keys, "duration_sec"]).select(
-        "job_id", *keys, "duration_sec", usd(F.col("cost")).alias("cost_usd"), "median_sec", "mad_sec"
+        "job_id", *keys, "duration_sec", cost_usd, "median_sec", "mad_sec"
     )
 
 
@@ -125,8 +128,9 @@ def duration_shifts(jobs: DataFrame, min_runs: int = 10, min_factor: float = 1.2
         .agg(F.max_by(F.struct(*order), F.struct(between, -before)).alias("split"))
     )
 
+    split = F.col("split")
     sided = lookup(history.rows, splits, keys).withColumns(
-        {"shifted_at": F.col("split.job_started_at"), "is_after": F.struct(*order) >= F.col("split")}
+        {"shifted_at": split["job_started_at"], "is_after": F.struct(*order) >= split}
     )
     shift = (*keys, "shifted_at")
     stats = duration_stats(sided, [*shift, "is_after"])

@@ -21,7 +21,7 @@ from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
 MISSING_SOFTWARE = {
     "browser": "browsers?|chrome|chromium|firefox|msedge|webkit|selenium|webdriver|playwright"
     "|cypress|puppeteer|lighthouse|e2e",
-    "java": "java|jdk|jvm|maven|mvn|gradle|kotlin|ktlint|scala|sbt|checkstyle|spotbugs",
+    "java": "java(?!script)|jdk|jvm|maven|mvn|gradle|kotlin|ktlint|scala|sbt|checkstyle|spotbugs",
     "go": "go|golang|golangci|gofmt|goreleaser|govulncheck",
     "ruby": "ruby|rails|rspec|rubocop|bundler|jekyll",
     "dotnet": r"dotnet|\.net|csharp|c#|nuget|msbuild",
@@ -31,9 +31,13 @@ MISSING_SOFTWARE = {
     "android": "android|ndk|apk|emulator",
 }
 
+# The boundary between two words of a name written likeThis.
+_HUMP = r"(?<=\p{Ll})(?=\p{Lu})"
+
 
 def _candidates(jobs: DataFrame, prices: Prices) -> DataFrame:
-    return candidates_from_stats(duration_stats(jobs.where(movable()), DEFINITION_ON_RUNNER), prices)
+    stats = duration_stats(jobs.where(movable()), DEFINITION_ON_RUNNER)
+    return candidates_from_stats(stats, prices)
 
 
 def _saving(prices: Prices) -> Column:
@@ -84,9 +88,9 @@ def flag_slim_blockers(
     """
 
     def found_in(name: Column, pattern: str) -> Column:
-        spaced = F.lower(F.regexp_replace(name, r"(?<=\p{Ll})(?=\p{Lu}(?!cript))", " "))
-        whole_word = rf"(?<![\p{{L}}\p{{N}}])(?:{pattern})(?!\p{{L}})"
-        return F.regexp_extract_all(F.coalesce(spaced, F.lit("")), F.lit(whole_word), 0)
+        whole_word = rf"(?:(?<![\p{{L}}\p{{N}}])|{_HUMP})(?i:{pattern})(?:(?!\p{{L}})|{_HUMP})"
+        found = F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit(whole_word), 0)
+        return F.transform(found, F.lower)
 
     anything = "|".join(software.values())
     names = F.concat_ws(" ", "job_name", "workflow_file")

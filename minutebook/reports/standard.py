@@ -121,7 +121,8 @@ def migration_comparison(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataF
     """
     keys = ("repo", "job_name")
     compared = jobs.where(on_linux() & succeeded() & present("job_name"))
-    sides = side_by_side(duration_stats(compared, [*keys, "is_slim"]), keys, "is_slim", "std", "slim")
+    stats = duration_stats(compared, [*keys, "is_slim"])
+    sides = side_by_side(stats, keys, "is_slim", "std", "slim")
 
     def median_sec(side: str) -> Column:
         return nearest_integer(F.col(side)["median_sec"])
@@ -185,7 +186,8 @@ def workflow_detail(jobs: DataFrame, workflow_file: str = "ci.yml") -> DataFrame
     """Count and median duration per job and runner of one workflow file, most frequent first."""
     keys = ("job_name", "runner_label")
     stats = duration_stats(jobs.where(F.col("workflow_file") == workflow_file), keys)
-    return _ranked(stats.select(*keys, F.col("job_runs").alias("runs"), "median_sec"), "runs", *keys)
+    detail = stats.select(*keys, F.col("job_runs").alias("runs"), "median_sec")
+    return _ranked(detail, "runs", *keys)
 
 
 def failure_rates(jobs: DataFrame, min_runs: int = 10) -> DataFrame:

@@ -11,10 +11,12 @@ An archive is a table of whole files with ``file_id``, ``outdir``, ``batch``, ``
 ``content``. Wherever batches are read, either an output folder or an archive will do.
 """
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _RECORDS_PER_PART = 250_000
 # The folder name that Spark gives to an empty partition value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+_UNSAFE_IN_NAME = re.compile(r"\A\.|[%/\\:*?\[\]{}\x00-\x1f]")
 
 
 def batch_records(
@@ -47,7 +50,7 @@ def batch_records(
     """The CSV records of the matching files, with ``file_id``, ``outdir`` and ``batch``."""
     if isinstance(source, DataFrame):
         wanted = matches_glob(F.col("file_name"), file_glob)
-        return csv_records.split_files(in_batches(source.where(wanted), batch_glob))
+        return csv_records.split_files(in_batches(_spread(source).where(wanted), batch_glob))
     pattern = f"{source}/{batch_glob}/{file_glob}"
     if not _existing_folder(spark, source).glob(pattern):
         return csv_records.split_files(empty_table(spark, BATCH_FILES))
@@ -75,13 +78,16 @@ def in_batches(rows: DataFrame, batch_glob: str = "*") -> DataFrame:
     return rows if batch_glob == "*" else rows.where(matches_glob(F.col("batch"), batch_glob))
 
 
-def merged_batches(spark: SparkSession, source: BatchSource) -> DataFrame:
-    """``outdir`` and ``batch`` of every merged file that is not empty, possibly repeated."""
+def list_files(spark: SparkSession, source: BatchSource, file_glob: str = MERGED_FILE) -> DataFrame:
+    """``outdir``, ``batch`` and ``length`` in bytes of each matching file, or of each part."""
     if isinstance(source, DataFrame):
-        merged = source.where((F.col("file_name") == MERGED_FILE) & (F.col("content") != ""))
-        return merged.select(*LOCATION)
-    files = spark.read.format("binaryFile").load(f"{source}/*/{MERGED_FILE}").where("length > 0")
-    return files.withColumns(_location(F.col("_metadata.file_path"))).select(*LOCATION)
+        files = source.where(matches_glob(F.col("file_name"), file_glob))
+        return files.select(*LOCATION, F.octet_length("content").alias("length"))
+    pattern = f"{source}/*/{file_glob}"
+    if not _existing_folder(spark, source).glob(pattern):
+        return list_files(spark, empty_table(spark, BATCH_FILES))
+    files = spark.read.format("binaryFile").load(pattern)
+    return files.withColumns(_location(F.col("_metadata.file_path"))).select(*LOCATION, "length")
 
 
 def finished_batches(spark: SparkSession, outdir: str) -> set[str]:
@@ -105,8 +111,10 @@ def write_repos(text_rows: DataFrame, outdir: str, batch: str) -> None:
     stem = F.substring(F.regexp_replace("repo", "[^A-Za-z0-9.-]", "_"), 1, 100)
     digest = F.substring(F.sha2("repo", 256), 1, 32)
     keyed = text_rows.select(*FLAT_COLUMNS, F.concat_ws("-", stem, digest).alias("repo_key"))
+    # A small repository gets one file; a large one stays divided as its rows already are.
+    tasks = max(keyed.rdd.getNumPartitions(), keyed.sparkSession.sparkContext.defaultParallelism)
     (
-        _csv_writer(keyed.hint("rebalance", "repo_key"))
+        _csv_writer(keyed.repartitionByRange(tasks, "repo_key", F.spark_partition_id()))
         .partitionBy("repo_key")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -128,21 +136,24 @@ def read_repos(spark: SparkSession, outdir: str, batch: str) -> DataFrame:
 
 
 def write_merged(
-    text_rows: DataFrame, root: str, levels: Sequence[str] = ("batch",), always: Sequence[str] = ()
+    text_rows: DataFrame,
+    root: str,
+    levels: Sequence[str] = ("batch",),
+    always: Iterable[tuple[str, ...]] = (),
 ) -> list[str]:
     """Write one merged file for each value of the ``levels`` columns, and return their paths.
 
     One Spark job writes all of them to a staging folder; each is then renamed into place at
     ``<root>/<level>/.../jobs_all.csv``, so a stop never leaves a partial file that looks finished.
-    The folders named in ``always`` get a bare header if they have no rows.
+    The values listed in ``always`` get a bare header if they have no rows.
     """
     fs = FileSystem(text_rows.sparkSession, root)
     with fs.staging(root) as staging:
         writer = _csv_writer(text_rows.select(*FLAT_COLUMNS, *levels))
         writer.partitionBy(*levels).csv(f"{staging}/rows")
         partitions = fs.glob("/".join([staging, "rows", *[f"{level}=*" for level in levels]]))
-        staged = {_folder_of(entry.path, len(levels)): entry.path for entry in partitions}
-        for folder in set(always) - set(staged):
+        staged = {_folder(_partition_values(p.path, len(levels))): p.path for p in partitions}
+        for folder in set(map(_folder, always)) - set(staged):
             staged[folder] = f"{staging}/empty/{folder}"
             fs.write_text(f"{staged[folder]}/part-00000.csv", _HEADER_LINE)
         with ThreadPoolExecutor() as pool:
@@ -158,6 +169,12 @@ def read_merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return rows.select(*LOCATION, *FLAT_COLUMNS)
 
 
+def _spread(archive: DataFrame) -> DataFrame:
+    """Deal out the files of an archive that compresses into too few splits to use the cores."""
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    return archive.repartition(cores) if 2 * archive.rdd.getNumPartitions() <= cores else archive
+
+
 def _existing_folder(spark: SparkSession, folder: str) -> FileSystem:
     fs = FileSystem(spark, folder)
     if not fs.exists(folder):
@@ -188,14 +205,17 @@ def _publish(fs: FileSystem, staged: str, folder: str) -> str:
     return merged
 
 
-def _folder_of(partition_path: str, depth: int) -> str:
-    """``a/b`` for ``.../outdir=a/batch=b``.
+def _partition_values(path: str, depth: int) -> list[str]:
+    """``a`` and ``b`` for ``.../outdir=a/batch=b``."""
+    return [unquote(segment.partition("=")[2]) for segment in path.split("/")[-depth:]]
 
-    Spark has already escaped slashes and glob characters in the values. Escaping a leading dot as
-    well means that no name from the data can lead out of the target folder.
-    """
-    values = [segment.partition("=")[2] for segment in partition_path.split("/")[-depth:]]
-    return "/".join("%2E" + value[1:] if value.startswith(".") else value for value in values)
+
+def _folder(names: Iterable[str]) -> str:
+    """A relative path of one folder per name. No name from the data can lead out of it."""
+    return "/".join(
+        _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name) or _UNNAMED
+        for name in names
+    )
 
 
 def _location(file_uri: Column) -> dict[str, Column]:

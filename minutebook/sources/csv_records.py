@@ -125,23 +125,21 @@ def by_name(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Unknown columns are ignored and absent ones are null.
     """
-    places = [F.array_position("header", name).cast("int") - 1 for name in FLAT_COLUMNS]
-    return _text_columns(records.where(well_formed()), places, keep)
+
+    def field_called(name: Column) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    fields = F.transform(F.lit(list(FLAT_COLUMNS)), field_called)
+    return _text_columns(records.where(well_formed()), fields, keep)
 
 
 def by_position(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 18 text columns of the records that have exactly 18 fields, whatever their header."""
     complete = records.where(F.array_size("fields") == len(FLAT_COLUMNS))
-    return _text_columns(complete, range(len(FLAT_COLUMNS)), keep)
+    return _text_columns(complete, F.col("fields"), keep)
 
 
-def _text_columns(
-    records: DataFrame, places: Sequence[Column | int], keep: Sequence[str]
-) -> DataFrame:
-    values = [
-        _value(F.get("fields", place)).alias(name)
-        for name, place in zip(FLAT_COLUMNS, places, strict=True)
-    ]
-    return records.select(*keep, evaluated_once(F.struct(*values)).alias("row")).select(
-        *keep, *[empty_to_null(F.col(f"row.{name}")).alias(name) for name in FLAT_COLUMNS]
-    )
+def _text_columns(records: DataFrame, fields: Column, keep: Sequence[str]) -> DataFrame:
+    values = F.transform(fields, lambda field: empty_to_null(_value(field)))
+    columns = [f"cells[{place}] AS {name}" for place, name in enumerate(FLAT_COLUMNS)]
+    return records.select(*keep, evaluated_once(values).alias("cells")).selectExpr(*keep, *columns)

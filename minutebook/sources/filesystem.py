@@ -36,11 +36,13 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._path(root)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def absolute(self, path: str) -> str:
-        """The full form of a path, in which two spellings of one place are equal."""
-        return self._fs.makeQualified(self._path(path)).toString()
+    @property
+    def root(self) -> str:
+        """The root's full form, in which two spellings of one place are equal."""
+        return self._fs.makeQualified(self._root).toString()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at ``path``."""

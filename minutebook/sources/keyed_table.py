@@ -30,6 +30,12 @@ class _Version(NamedTuple):
     path: str
 
 
+def _range_of(wanted: DataFrame, name: str) -> Column:
+    key = F.col(name)
+    lowest, highest, any_null = wanted.agg(F.min(key), F.max(key), F.some(key.isNull())).first()
+    return key.between(lowest, highest) | (key.isNull() & F.lit(bool(any_null)))
+
+
 class KeyedTable:
     """Rows of ``schema`` stored under ``path``, one per value of ``keys`` (null matches null).
 
@@ -59,31 +65,34 @@ class KeyedTable:
         """Whether a completed write was labelled with this increment of a stream."""
         return any(version.increment == str(increment) for version in self._versions())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, prune_by: str | None = None) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame returned.
 
-        ``matching`` holds wanted values of the first key column and of any other keys. It narrows
-        the stored rows before they are merged, and its range of the first key lets the scan skip
-        files. That key should therefore grow with time, as ids do.
+        ``matching`` holds the wanted values of some key columns, and narrows the stored rows before
+        they are merged. ``prune_by`` names one of those columns that grows with time, as ids do:
+        files that lie outside its wanted range are then skipped.
         """
         live = self._live_versions()
-        in_range = self._range_of(matching) if live and matching is not None else None
+        in_range = _range_of(matching, prune_by) if live and prune_by else F.lit(True)
 
         def scan(versions: list[_Version], schema: StructType) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*[version.path for version in versions])
             if matching is None:
                 return rows
-            return lookup(rows.where(in_range), matching.distinct(), matching.columns, "left_semi")
+            return lookup(rows.where(in_range), matching, matching.columns, "left_semi")
 
         snapshot = [version for version in live if version.kind == _SNAPSHOT]
         later = [version for version in live if version.kind == _CHANGES]
-        base = scan(snapshot, self.schema) if snapshot else empty_table(self.spark, self.schema)
         if not later:
-            return base
+            return scan(snapshot, self.schema) if snapshot else empty_table(self.spark, self.schema)
         changes = scan(later, extended(self.schema, _version=BIGINT, _removed=BOOLEAN))
         latest = first_per_key(changes, self.keys, [F.desc("_version"), "_removed"])
-        current = latest.where(~F.col("_removed")).select(*self.schema.names)
-        return lookup(base, changes.select(*self.keys), self.keys, "left_anti").unionByName(current)
+        changed = latest.where(~F.col("_removed")).select(*self.schema.names)
+        if not snapshot:
+            return changed
+        stored = scan(snapshot, self.schema)
+        untouched = lookup(stored, changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(changed)
 
     def replace(self, rows: DataFrame, increment: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -114,11 +123,6 @@ class KeyedTable:
         folders = self._fs.glob(f"{self.path}/[0-9]*-*")
         return [f.path for f in folders if live and f.path < live[-1].path and f.path not in needed]
 
-    def _range_of(self, wanted: DataFrame) -> Column:
-        key = F.col(self.keys[0])
-        lowest, highest, any_null = wanted.agg(F.min(key), F.max(key), F.some(key.isNull())).first()
-        return key.between(lowest, highest) | (key.isNull() & F.lit(bool(any_null)))
-
     def _write(self, rows: DataFrame, number: int, kind: str, increment: int | None) -> None:
         label = "" if increment is None else f"-{increment}"
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

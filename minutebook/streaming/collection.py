@@ -49,9 +49,10 @@ class LiveCollection(LiveTable):
         with cached(collection.in_repos(rows, self.repos)) as records:
             self.runs.upsert(records.where(F.col("is_run")))
             self.jobs.upsert(records.where(~F.col("is_run")))
-            touched = records.select(*RUN)
-            runs = collection.first_records(self.runs.read(matching=touched))
-            self.flat_rows.upsert(collection.attach_runs(self.jobs.read(matching=touched), runs))
+            touched = records.select(*RUN).distinct()
+            runs = collection.first_records(self.runs.read(touched, prune_by="run_id"))
+            jobs = self.jobs.read(touched, prune_by="run_id")
+            self.flat_rows.upsert(collection.attach_runs(jobs, runs))
 
     def read(self) -> DataFrame:
         return self.flat_rows.read().select(*FLAT_COLUMNS)

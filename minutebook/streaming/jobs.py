@@ -23,7 +23,8 @@ class LiveJobs(LiveTable):
         # The jobs table is written last. Until then a repeated increment finds the same changes.
         if self.jobs.has_applied(increment):
             return
-        with cached(classify(best_copies(rows))) as arrived, cached(self._changes(arrived)) as changes:
+        arrived = classify(best_copies(rows))
+        with cached(arrived), cached(self._changes(arrived)) as changes:
             self.follow(changes, increment)
             self.jobs.upsert(changes.where(F.col("weight") > 0), increment=increment)
 
@@ -41,11 +42,11 @@ class LiveJobs(LiveTable):
         entering = arrived.withColumn("weight", F.lit(1))
         if not self.jobs.exists():
             return entering
-        stored = self.jobs.read(matching=arrived.select("job_id")).withColumn("weight", F.lit(-1))
+        stored = self.jobs.read(arrived.select("job_id"), prune_by="job_id")
         # At most two rows per job. On a tie the stored one wins, and nothing changes.
         contest = Window.partitionBy("job_id").orderBy(*copy_preference(), "weight")
         return (
-            entering.unionByName(stored)
+            entering.unionByName(stored.withColumn("weight", F.lit(-1)))
             .withColumn("wins", F.row_number().over(contest) == 1)
             .where(F.col("wins") == (F.col("weight") > 0))
             .drop("wins")

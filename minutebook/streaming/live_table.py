@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint, and one update per increment."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,29 @@ from pyspark.sql.types import StructType
 
 from minutebook.sources.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_DISK_BACKED_STATE = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a stream started in this block keep its state in RocksDB, unless the session has its
+    own choice. State without a watermark grows with the history and would outgrow the heap.
+    """
+    unset = [key for key in _DISK_BACKED_STATE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _DISK_BACKED_STATE[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 class LiveTable(ABC):
     """A result that is stored under ``folder`` and follows one or more streams.
@@ -40,14 +64,15 @@ class LiveTable(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume, at an interval such as ``"10 minutes"`` or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.update)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(self.spark):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, then return the result."""

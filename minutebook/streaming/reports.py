@@ -15,7 +15,17 @@ from minutebook.operators.durations import stats_from_counts
 from minutebook.operators.ordered import ordered, sum_before
 from minutebook.prices import LIST_PRICES, Prices, with_cost
 from minutebook.reports import standard
-from minutebook.schemas import BIGINT, BOOLEAN, DEFINITION_ON_RUNNER, DOUBLE, INT, TEXT, TIME, struct
+from minutebook.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DEFINITION_ON_RUNNER,
+    DOUBLE,
+    INT,
+    TEXT,
+    TIME,
+    struct,
+)
+from minutebook.sources.workspace import cached
 from minutebook.streaming.jobs import LiveJobs
 
 BUDGETS_USD = (1, 10, 100, 1000, 10000)
@@ -82,19 +92,20 @@ class LiveSlimCandidates(LiveJobs):
         self.candidates = self.table("slim_candidates", schema, DEFINITION_ON_RUNNER)
 
     def follow(self, changes: DataFrame, increment: int) -> None:
-        cell = self.counts.keys
-        moves = changes.where(standard.movable()).select(*cell, F.col("weight").alias("n"))
-        if not self.counts.has_applied(increment):
-            before = self.counts.read(matching=moves.select(*cell))
-            after = before.unionByName(moves).groupBy(*cell).agg(F.sum("n").alias("n"))
-            self.counts.upsert(after, increment=increment)
-
-        touched = moves.select(*DEFINITION_ON_RUNNER)
-        counts = self.counts.read(matching=touched).where(F.col("n") > 0)
-        stats = stats_from_counts(counts, DEFINITION_ON_RUNNER)
-        self.candidates.upsert(
-            standard.candidates_from_stats(stats, self.prices), removing=touched.distinct()
+        if self.counts.has_applied(increment):
+            return
+        cell, n = self.counts.keys, F.col("n")
+        moves = changes.where(standard.movable()).select(*cell, "weight")
+        touched = moves.select(*DEFINITION_ON_RUNNER).distinct()
+        both = self.counts.read(touched).unionByName(moves, allowMissingColumns=True)
+        totals = both.groupBy(*cell).agg(
+            F.sum(F.coalesce(n, "weight")).alias("n"), F.sum("weight").alias("change")
         )
+        with cached(totals) as counts:
+            stats = stats_from_counts(counts.where(n > 0), DEFINITION_ON_RUNNER)
+            self.candidates.upsert(standard.candidates_from_stats(stats, self.prices), touched)
+            changed = counts.where(F.col("change") != 0)
+            self.counts.upsert(changed.where(n > 0), changed.where(n == 0), increment)
 
     def read(self) -> DataFrame:
         return self.candidates.read()
@@ -144,13 +155,10 @@ class LiveBudgetAlerts(LiveJobs):
             struct(repo=TEXT, month=TEXT, job_id=BIGINT, job_completed_at=TIME, cost=BIGINT),
             ["month", "repo", "job_id"],
         )
-        self.alerts = self.table(
-            "budget_alerts",
-            struct(
-                repo=TEXT, month=TEXT, budget_usd=INT, job_id=BIGINT, reached_at=TIME, spent_usd=DOUBLE
-            ),
-            ["month", "repo", "budget_usd"],
+        alert = struct(
+            repo=TEXT, month=TEXT, budget_usd=INT, job_id=BIGINT, reached_at=TIME, spent_usd=DOUBLE
         )
+        self.alerts = self.table("budget_alerts", alert, ["month", "repo", "budget_usd"])
 
     def follow(self, changes: DataFrame, increment: int) -> None:
         finished = standard.with_month(changes.where(present("job_id", "job_completed_at")))
@@ -158,9 +166,9 @@ class LiveBudgetAlerts(LiveJobs):
         entering = F.col("weight") > 0
         self.charges.upsert(charged.where(entering), removing=charged.where(~entering))
 
-        touched = finished.select("month", "repo")
-        alerts = budget_alerts(self.charges.read(matching=touched), self.budgets_usd)
-        earlier = touched.distinct().withColumn("budget_usd", F.explode(F.lit(self.budgets_usd)))
+        touched = finished.select("month", "repo").distinct()
+        alerts = budget_alerts(self.charges.read(touched, prune_by="month"), self.budgets_usd)
+        earlier = touched.withColumn("budget_usd", F.explode(F.lit(self.budgets_usd)))
         self.alerts.upsert(alerts, removing=earlier)
 
     def read(self) -> DataFrame:
