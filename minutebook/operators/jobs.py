@@ -26,6 +26,14 @@ def _typed(name: str) -> Column:
     return empty_to_null(F.col(name)).alias(name)
 
 
+@cache
+def _typed_once_loadable(name: str) -> Column:
+    """``_typed`` without testing the form of the numbers a second time."""
+    if name in INTEGER_COLUMNS:
+        return F.col(name).try_cast(FLAT_JOB[name].dataType).alias(name)
+    return _typed(name)
+
+
 @cache
 def _as_text(name: str) -> Column:
     if name in TIME_COLUMNS:
@@ -71,7 +79,7 @@ def to_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def valid_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The loadable rows, typed but not deduplicated. A bad time costs the value, not the row."""
-    return from_text(raw.where(loadable()), keep)
+    return raw.where(loadable()).select(*map(_typed_once_loadable, FLAT_COLUMNS), *keep)
 
 
 @cache

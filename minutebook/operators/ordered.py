@@ -7,7 +7,7 @@ slice is worked out on one summary row per slice and joined back.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -96,6 +96,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    scanned: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -111,8 +112,15 @@ class OrderedGroups:
         }
         # Only a slice's first and last group can reach beyond it: at most two rows per partition.
         carried = F.broadcast(self._carried(scans))
-        joined = lookup(self.sliced, carried, [_SLICE, *self.keys], "left")
-        return OrderedGroups(joined.withColumns(results).drop("_carried"), self.keys, self.order)
+        joined = lookup(self._one_task_per_slice(), carried, [_SLICE, *self.keys], "left")
+        return replace(self, sliced=joined.withColumns(results).drop("_carried"), scanned=True)
+
+    def _one_task_per_slice(self) -> DataFrame:
+        """Left to hash the slices, a window would put several of a hot group in the same task."""
+        if self.scanned:
+            return self.sliced
+        cores = self.sliced.sparkSession.sparkContext.defaultParallelism
+        return self.sliced.repartitionById(max(cores, self.sliced.rdd.getNumPartitions()), _SLICE)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
@@ -133,9 +141,9 @@ class OrderedGroups:
 def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Slice ``rows`` for scans in ascending ``order`` within each group of ``keys``.
 
-    ``order`` must be unique within a group; without keys all rows form one group. The slices are
-    checkpointed at once, because their bounds come from a sample and every scan has to see the
-    same ones. Select only the columns you need first.
+    ``order`` must be unique within a group. The slices are checkpointed at once, because their
+    bounds come from a sample and every scan has to see the same ones. Select only the columns you
+    need first.
     """
     sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     return OrderedGroups(checkpoint(sliced), tuple(keys), tuple(order))
@@ -153,11 +161,11 @@ def rank_by_amount(rows: DataFrame, amount: str) -> DataFrame:
         rows.where(F.col(amount).isNotNull())
         .groupBy(amount)
         .agg(F.count("*").alias("_tied"), F.sum(amount).alias("amount_tied"))
-        .withColumn("_descending", -F.col(amount))
+        .withColumns({"_all": F.lit(0), "_descending": -F.col(amount)})
     )
-    ranked = ordered(levels, [], ["_descending"]).scan(
+    ranked = ordered(levels, ["_all"], ["_descending"]).scan(
         rows_above=sum_before("_tied"),
         amount_above=sum_before("amount_tied"),
         amount_total=group_total("amount_tied"),
     )
-    return lookup(rows, ranked.rows.drop("_tied", "_descending"), [amount], "left")
+    return lookup(rows, ranked.rows.drop("_tied", "_all", "_descending"), [amount], "left")

@@ -10,7 +10,14 @@ from minutebook.functions.runners import failed_or_timed_out, on_linux, succeede
 from minutebook.operators.durations import duration_stats, side_by_side
 from minutebook.operators.histograms import histogram, mid_rank
 from minutebook.operators.joins import lookup
-from minutebook.operators.ordered import next_row, ordered, previous_row, sum_before
+from minutebook.operators.ordered import (
+    group_total,
+    next_row,
+    ordered,
+    previous_row,
+    rows_before,
+    sum_before,
+)
 from minutebook.prices import LIST_PRICES, Prices
 from minutebook.schemas import DEFINITION
 
@@ -24,31 +31,34 @@ def runner_history(jobs: DataFrame) -> DataFrame:
     ``valid_to`` is the start of the next period, null for the current one. ``change_kind`` tells
     how a period began: ``first``, ``to_slim``, ``from_slim`` (a rollback) or ``other``.
     """
-    started = jobs.where(present("job_id", "runner_label", "job_started_at")).select(
-        *DEFINITION, "job_started_at", "job_id", "runner_label", "is_slim"
+    order = ("job_started_at", "job_id")
+    started = jobs.where(present(*order, "runner_label"))
+    sequence = ordered(
+        started.select(*DEFINITION, *order, "runner_label", "is_slim"), DEFINITION, order
+    ).scan(
+        before=previous_row("runner_label", "is_slim"),
+        place=rows_before(),
+        total=group_total(F.lit(1)),
     )
-    label, slim = F.col("runner_label"), F.col("is_slim")
-    ends_period = F.col("after.runner_label") != label
+    slim, was_slim = F.col("is_slim"), F.col("before.is_slim")
     change_kind = (
         F.when(F.col("before").isNull(), "first")
-        .when(slim & ~F.col("before.is_slim"), "to_slim")
-        .when(~slim & F.col("before.is_slim"), "from_slim")
-        .when(F.col("before.runner_label") != label, "other")
+        .when(slim & ~was_slim, "to_slim")
+        .when(~slim & was_slim, "from_slim")
+        .when(F.col("before.runner_label") != F.col("runner_label"), "other")
     )
-    sequence = (
-        ordered(started, DEFINITION, ["job_started_at", "job_id"])
-        .scan(
-            before=previous_row("runner_label", "is_slim"),
-            after=next_row("runner_label", "job_started_at"),
-        )
-        .scan(periods_ended=sum_before(ends_period.cast("int")))
+    changes = sequence.rows.withColumn("change_kind", change_kind).where(present("change_kind"))
+    periods = ordered(changes.drop("before"), DEFINITION, ["place"]).scan(
+        earlier=rows_before(), next=next_row("job_started_at", "place")
     )
-    period_no = (F.col("periods_ended") + 1).cast("int").alias("period_no")
-    return sequence.rows.groupBy(*DEFINITION, period_no, label).agg(
-        F.min("job_started_at").alias("valid_from"),
-        F.max(F.when(ends_period, F.col("after.job_started_at"))).alias("valid_to"),
-        F.count("*").alias("job_runs"),
-        F.max(change_kind).alias("change_kind"),
+    return periods.rows.select(
+        *DEFINITION,
+        (F.col("earlier") + 1).cast("int").alias("period_no"),
+        "runner_label",
+        F.col("job_started_at").alias("valid_from"),
+        F.col("next.job_started_at").alias("valid_to"),
+        (F.coalesce("next.place", "total") - F.col("place")).alias("job_runs"),
+        "change_kind",
     )
 
 

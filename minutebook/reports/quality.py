@@ -7,10 +7,12 @@ from minutebook.functions.clock import parse_day
 from minutebook.functions.nulls import present
 from minutebook.functions.text import empty_to_null
 from minutebook.operators.jobs import INTEGER_COLUMNS, TIME_COLUMNS, unreadable, valid_rows
+from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import ordered, previous_row
 from minutebook.schemas import FLAT_COLUMNS, RUN
 from minutebook.sources.csv_records import well_formed
 from minutebook.sources.pages import JOB_LIST, RUN_LIST, parse_pages
+from minutebook.sources.workspace import written
 
 ROW_DROPPED = "row_dropped"
 VALUE_LOST = "value_lost"
@@ -90,8 +92,13 @@ def audit_csv_files(records: DataFrame) -> DataFrame:
 
 
 def conflicting_job_copies(raw: DataFrame) -> DataFrame:
-    """The jobs whose valid copies disagree, so that the choice of copy affects the reports."""
-    copies = valid_rows(raw, keep=["batch"]).where(present("job_id"))
+    """The jobs whose valid copies disagree, so that the choice of copy affects the reports.
+
+    Most jobs have one row. A pass over the ids alone rules those out before anything is compared.
+    """
+    keyed = raw.withColumn("id", F.col("job_id").try_cast("bigint"))
+    repeated = keyed.groupBy("id").count().where(present("id") & (F.col("count") > 1))
+    copies = written(valid_rows(lookup(keyed, repeated, ["id"], "left_semi"), keep=["batch"]))
 
     def differs(name: str) -> Column:
         sometimes_null = F.count(name).between(1, F.count("*") - 1)

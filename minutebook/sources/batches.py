@@ -172,7 +172,7 @@ def read_merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _spread(archive: DataFrame) -> DataFrame:
     """Deal out the files of an archive that compresses into too few splits to use the cores."""
     cores = archive.sparkSession.sparkContext.defaultParallelism
-    return archive.repartition(cores) if 2 * archive.rdd.getNumPartitions() <= cores else archive
+    return archive.repartition(cores) if archive.rdd.getNumPartitions() < cores else archive
 
 
 def _existing_folder(spark: SparkSession, folder: str) -> FileSystem:
@@ -221,11 +221,16 @@ def _folder(names: Iterable[str]) -> str:
 def _location(file_uri: Column) -> dict[str, Column]:
     """``outdir`` and ``batch`` of a file, undoing the URI's escapes and then the folder name's."""
 
+    def from_end(place: int) -> Column:
+        return F.substring_index(F.substring_index(file_uri, "/", -place), "/", 1)
+
     def unescape(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    def folder(group: int) -> Column:
-        segment = F.regexp_extract(file_uri, r"/([^/]*+)/([^/]++)/jobs_[^/]++(/[^/]++)?\z", group)
-        return unescape(unescape(F.replace(segment, F.lit(_UNNAMED))))
+    def folder(levels_up: int) -> Column:
+        is_part = from_end(2) == MERGED_FILE
+        name = F.when(is_part, from_end(levels_up + 2)).otherwise(from_end(levels_up + 1))
+        plain = F.when(name == _UNNAMED, "").when(name.contains("%"), unescape(unescape(name)))
+        return plain.otherwise(name)
 
-    return {"outdir": folder(1), "batch": folder(2)}
+    return {"outdir": folder(2), "batch": folder(1)}

@@ -36,8 +36,14 @@ def _value(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def _header(record: Column | str) -> Column:
-    return F.transform(_fields(record), _value).alias("header")
+def _with_header(files: DataFrame, first_record: Column | str) -> DataFrame:
+    """Add the ``header`` names and the ``places`` of the 18 columns among them, once per file."""
+
+    def place_of(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    named = files.withColumn("header", F.transform(_fields(first_record), _value))
+    return named.withColumn("places", F.transform(F.lit(list(FLAT_COLUMNS)), place_of))
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -46,14 +52,13 @@ def split_files(files: DataFrame) -> DataFrame:
     ``header`` holds the names in the first record. A file without further records keeps one row
     with null ``fields``, so that it can still be audited.
     """
-    others = [name for name in files.columns if name != "content"]
     records = F.col("records")
-    body = F.slice(records, 2, F.array_size(records))
+    split = files.withColumn("records", F.regexp_extract_all("content", F.lit(_RECORD), 0))
     return (
-        files.select(*others, F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("records"))
-        .select(*others, _header(F.get(records, 0)), body.alias("body"))
-        .select(*others, "header", F.explode_outer("body").alias("record"))
-        .select(*others, "header", evaluated_once(_fields("record")).alias("fields"))
+        _with_header(split, F.get(records, 0))
+        .withColumn("record", F.explode_outer(F.slice(records, 2, F.array_size(records))))
+        .withColumn("fields", evaluated_once(_fields("record")))
+        .drop("content", "records", "record")
     )
 
 
@@ -106,12 +111,13 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 
 def _under_headers(records: DataFrame) -> DataFrame:
-    headers = records.groupBy("file_id").agg(
-        F.min("place").alias("header_place"), _header(F.min_by("record", "place"))
+    firsts = records.groupBy("file_id").agg(
+        F.min("place").alias("header_place"), F.min_by("record", "place").alias("first_record")
     )
+    headers = _with_header(firsts, "first_record")
     body_record = F.when(F.col("place") > F.col("header_place"), F.col("record"))
     return lookup(records, headers, ["file_id"]).select(
-        "file_id", "header", evaluated_once(_fields(body_record)).alias("fields")
+        "file_id", "header", "places", evaluated_once(_fields(body_record)).alias("fields")
     )
 
 
@@ -125,11 +131,7 @@ def by_name(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Unknown columns are ignored and absent ones are null.
     """
-
-    def field_called(name: Column) -> Column:
-        return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
-    fields = F.transform(F.lit(list(FLAT_COLUMNS)), field_called)
+    fields = F.transform("places", lambda place: F.get("fields", place))
     return _text_columns(records.where(well_formed()), fields, keep)
 
 
