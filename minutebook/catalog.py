@@ -3,6 +3,7 @@
 from minutebook import prices
 from minutebook.models import forecast, predictions, profiles, runner_speed
 from minutebook.reports import (
+    blockers,
     capacity,
     cost,
     cost_trends,
@@ -13,6 +14,7 @@ from minutebook.reports import (
     reliability,
     renames,
     runs,
+    savings,
     slim_planning,
     standard,
 )
@@ -34,7 +36,7 @@ JOB_REPORTS = {
         standard.failure_rates,
         standard.search_jobs,
         slim_planning.slim_savings_plan,
-        slim_planning.flag_slim_blockers,
+        blockers.flag_slim_blockers,
         slim_planning.slim_slowdown_scenarios,
         slim_planning.slim_limit_risk,
         slim_planning.slim_adoption,
@@ -53,6 +55,8 @@ JOB_REPORTS = {
         cost.rounding_overhead,
         cost.wasted_spend,
         cost.matrix_cost,
+        savings.suggest_timeouts,
+        savings.idle_scheduled_runs,
         cost_trends.daily_cost_trend,
         cost_trends.monthly_cost_drivers,
         runs.run_summary,
@@ -61,6 +65,7 @@ JOB_REPORTS = {
         critical_path.run_critical_path,
         capacity.peak_concurrency,
         capacity.hourly_runner_load,
+        capacity.api_request_budget,
         reliability.flaky_jobs,
         reliability.failure_streaks,
         reliability.duration_outliers,

@@ -15,7 +15,7 @@ from minutebook.prices import LIST_PRICES, Prices
 from minutebook.reports.adhoc import register_views
 from minutebook.reports.standard import standard_reports
 from minutebook.sources.batches import BatchSource, in_batches, read_batches
-from minutebook.sources.workspace import written
+from minutebook.sources.tables import store_table
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def analyze_rows(
     with ThreadPoolExecutor() as pool:
         pending = {}
         for name, report in standard_reports(jobs, prices).items():
-            write = partial(written, report, f"{results_dir}/reports/{name}")
+            write = partial(store_table, report, f"{results_dir}/reports/{name}")
             pending[name] = pool.submit(inheritable_thread_target(raw.sparkSession)(write))
         return Analysis(jobs, {name: done.result() for name, done in pending.items()})
 

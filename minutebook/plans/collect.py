@@ -13,7 +13,8 @@ from minutebook.sources import batches
 from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.pages import job_records, run_records
 from minutebook.sources.repo_list import require_repos
-from minutebook.sources.workspace import cached, written
+from minutebook.sources.tables import store_table
+from minutebook.sources.workspace import cached
 
 
 class Landing(NamedTuple):
@@ -58,7 +59,7 @@ def collect_batch(
     is_new = not FileSystem(spark, outdir).exists(folder)
     with cached(runs), cached(to_text(flatten(runs, job_records(landing.job_pages)))) as rows:
         batches.write_repos(rows, outdir, period.batch)
-        counts = written(ingest_counts(repos, runs, rows), f"{folder}/ingest_counts.parquet")
+        counts = store_table(ingest_counts(repos, runs, rows), f"{folder}/ingest_counts.parquet")
         stored = rows if is_new else batches.read_repos(spark, outdir, period.batch)
         (merged,) = batches.write_merged(
             stored.withColumn("batch", F.lit(period.batch)), outdir, always=[(period.batch,)]

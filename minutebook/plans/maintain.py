@@ -10,7 +10,8 @@ from minutebook.reports import quality
 from minutebook.sources import batches
 from minutebook.sources.batches import LOCATION, BatchSource
 from minutebook.sources.filesystem import FileSystem
-from minutebook.sources.workspace import checkpoint, written
+from minutebook.sources.tables import store_table
+from minutebook.sources.workspace import checkpoint
 
 
 def _levels(source: BatchSource) -> tuple[str, ...]:
@@ -27,7 +28,7 @@ def merge_repo_files(spark: SparkSession, source: BatchSource, target: str) -> D
     """
     levels = _levels(source)
     files = batches.list_files(spark, source, batches.PLAIN_REPO_FILES)
-    folders = files.select(*levels).distinct().toLocalIterator()
+    folders = files.select(*levels).distinct().collect()
     rows = batches.read_plain_repo_files(spark, source).hint("rebalance", *levels)
     return batches.read_merged(spark, batches.write_merged(rows, target, levels, always=folders))
 
@@ -63,11 +64,11 @@ def compact_batches(spark: SparkSession, source: BatchSource, target: str) -> Da
 def quarantine_pages(landing: Landing, table_path: str) -> DataFrame:
     """Store the unusable pages with body and reason, and list them for fetching again."""
     unusable = quality.unusable_pages(landing.run_pages, landing.job_pages)
-    return written(unusable, table_path).drop("body")
+    return store_table(unusable, table_path).drop("body")
 
 
 def quarantine_rows(raw: DataFrame, table_path: str) -> DataFrame:
     """Store the rows that loading drops, whole and with their faults, and list every bad field."""
     faulty = checkpoint(quality.faulty_rows(raw))
-    written(faulty.where(F.array_contains("faults.effect", quality.ROW_DROPPED)), table_path)
+    store_table(faulty.where(F.array_contains("faults.effect", quality.ROW_DROPPED)), table_path)
     return quality.faulty_fields(faulty)

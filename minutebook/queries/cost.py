@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutebook import prices
 from minutebook.queries import inputs
-from minutebook.reports import cost, cost_trends, renames
+from minutebook.reports import cost, cost_trends, renames, savings
 from minutebook.sources.pages import run_records
 from minutebook.sources.tables import read_table
 
@@ -57,6 +57,16 @@ def billable_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.billable_cost(inputs.jobs(spark, data_dir), runs)
 
 
+def suggest_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A time limit for each frequent job, and what it would have saved on hung runs."""
+    return savings.suggest_timeouts(inputs.jobs(spark, data_dir))
+
+
+def idle_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled workflows that ran again although nothing had been pushed, and at what cost."""
+    return savings.idle_scheduled_runs(inputs.jobs(spark, data_dir))
+
+
 def daily_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost per repository, with running totals and a flag for spikes."""
     return cost_trends.daily_cost_trend(inputs.jobs(spark, data_dir))

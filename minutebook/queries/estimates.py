@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebook.operators.jobs import valid_rows
 from minutebook.queries import inputs
 from minutebook.reports import estimates
-from minutebook.sources.tables import read_table
-from minutebook.sources.workspace import new_folder, written
+from minutebook.sources.tables import read_table, store_table
+from minutebook.sources.workspace import new_folder
 
 
 def approx_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,8 @@ def approx_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate from them the activity over trailing four weeks."""
     daily = estimates.daily_activity_sketches(valid_rows(read_table(spark, data_dir, "job_rows")))
-    return estimates.approx_rolling_activity(written(daily, new_folder(spark, "daily-sketches")))
+    stored = store_table(daily, new_folder(spark, "daily-sketches"))
+    return estimates.approx_rolling_activity(stored)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.queries import inputs
-from minutebook.reports import migration, renames, slim_planning
+from minutebook.reports import blockers, migration, renames, slim_planning
 
 
 def slim_savings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def slim_savings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_slim_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slim candidates, flagged if they probably need software that the slim runner lacks."""
-    return slim_planning.flag_slim_blockers(inputs.jobs(spark, data_dir))
+    return blockers.flag_slim_blockers(inputs.jobs(spark, data_dir))
 
 
 def slim_slowdown_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

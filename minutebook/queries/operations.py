@@ -36,6 +36,11 @@ def hourly_runner_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.hourly_runner_load(inputs.jobs(spark, data_dir))
 
 
+def api_request_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests, and hours of request allowance, that fetching each day's pages takes."""
+    return capacity.api_request_budget(inputs.jobs(spark, data_dir))
+
+
 def flaky_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that fail and then pass when the same run is tried again."""
     return reliability.flaky_jobs(inputs.jobs(spark, data_dir))

@@ -1,69 +1,134 @@
-"""How busy the runners were. A job runs from its start up to but excluding its completion."""
+"""How busy the runners were, and how much of the CI service's API a collection takes.
 
-from pyspark.sql import DataFrame, Window
+A job runs from its start up to but excluding its completion. Load is worked out from those two
+events alone, so a job costs the same to process whether it ran for a second or, through a bad
+timestamp, for decades. Windows hold at most the seconds of a day or the hours of the history.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from minutebook.functions.clock import DAY, HOUR
+from minutebook.functions.clock import DAY, HOUR, utc_day
+from minutebook.functions.nulls import present
 from minutebook.functions.runners import took_time
+from minutebook.schemas import ATTEMPT
+
+
+def _events(jobs: DataFrame, *keys: str) -> DataFrame:
+    """Two rows per job: its start with ``change`` 1 and its end with -1, at an epoch ``second``."""
+
+    def event(time: str, change: int) -> Column:
+        return F.struct(F.unix_seconds(time).alias("second"), F.lit(change).alias("change"))
 
+    both = F.array(event("job_started_at", 1), event("job_completed_at", -1))
+    return jobs.where(took_time()).select(*keys, F.inline(both))
 
-def _pieces(jobs: DataFrame, length: int, *keys: str) -> DataFrame:
-    """Cut each job at the bounds of UTC slots of ``length`` seconds.
 
-    A piece runs in the ``slot``-th slot of the epoch, ``since`` and ``until`` the given seconds.
+def _with_quiet_slots(slots: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """From the ``net`` change in each ``slot`` with events, add the jobs ``left`` running after it.
+
+    A row is repeated, marked ``quiet``, for each later slot that those jobs fill without an event.
     """
-    started, completed = F.unix_seconds("job_started_at"), F.unix_seconds("job_completed_at")
-    slots = F.sequence(F.floor(started / length), F.floor((completed - 1) / length))
-    slot = F.col("slot")
+    quiet_slots = F.when(F.col("left") > 0, F.col("next") - F.col("slot") - 1).otherwise(0)
     return (
-        jobs.where(took_time())
-        .select("*", F.posexplode(slots).alias("piece_no", "slot"))
-        .select(
-            *keys,
-            "piece_no",
-            slot,
-            F.greatest(started, slot * length).alias("since"),
-            F.least(completed, (slot + 1) * length).alias("until"),
-        )
+        slots.withColumn("left", F.sum("net").over(in_order))
+        .withColumn("next", F.lead("slot").over(in_order))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), quiet_slots)))
+        .withColumns({"slot": F.col("slot") + F.col("later"), "quiet": F.col("later") > 0})
     )
 
 
 def peak_concurrency(jobs: DataFrame) -> DataFrame:
-    """Per runner label and UTC day, the most jobs running at once and when that first happened.
-
-    Starts and ends are netted per second before the running sum, so a window holds at most the
-    seconds of one day, however many jobs the label has.
-    """
+    """Per runner label and UTC day, the most jobs running at once and when that first happened."""
+    second, midnight = F.col("second"), F.col("slot") * DAY
     label_day = ("runner_label", "slot")
-    edges = F.posexplode(F.array("since", "until")).alias("is_end", "second")
-    running = F.sum("change").over(Window.partitionBy(*label_day).orderBy("second"))
-    peak = F.min(F.struct(-F.col("running"), "second", "running"))
-    return (
-        _pieces(jobs, DAY, "runner_label")
-        .select(*label_day, edges)
-        .groupBy(*label_day, "second")
-        .agg(F.sum(F.when(F.col("is_end") == 1, -1).otherwise(1)).alias("change"))
-        .withColumn("running", running)
+    days = (
+        _events(jobs, "runner_label")
+        .groupBy("runner_label", second)
+        .agg(F.sum("change").alias("change"))
+        .withColumn("slot", F.floor(second / DAY))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy(*label_day).orderBy(second)))
         .groupBy(*label_day)
-        .agg(peak.alias("peak"))
+        .agg(
+            F.sum("change").alias("net"),
+            F.min(second).alias("first_event"),
+            F.max("rise").alias("top_rise"),
+            F.max_by(second, F.struct("rise", -second)).alias("top_second"),
+        )
+    )
+    left, quiet, rise = F.col("left"), F.col("quiet"), F.col("top_rise")
+    overnight = left - F.col("net")
+    never_busier = (rise <= 0) & (F.col("first_event") > midnight)
+    peak = F.when(quiet, left).when(never_busier, overnight).otherwise(overnight + rise)
+    peak_second = F.when(quiet | never_busier, midnight).otherwise(F.col("top_second"))
+    return (
+        _with_quiet_slots(days, Window.partitionBy("runner_label").orderBy("slot"))
         .select(
             "runner_label",
             F.date_from_unix_date(F.col("slot").cast("int")).alias("day"),
-            F.col("peak.running").alias("peak_jobs"),
-            F.timestamp_seconds("peak.second").alias("peak_at"),
+            peak.alias("peak_jobs"),
+            F.timestamp_seconds(peak_second).alias("peak_at"),
         )
+        .where(F.col("peak_jobs") > 0)
     )
 
 
 def hourly_runner_load(jobs: DataFrame) -> DataFrame:
     """Per runner group, system and clock hour: jobs running, jobs started and seconds of work."""
     keys = ("runner_group", "os_category")
+    second, is_start, hour_start = F.col("second"), F.col("change") > 0, F.col("slot") * HOUR
+    unused = F.when(is_start, second - hour_start).otherwise(hour_start + HOUR - second)
+    hours = (
+        _events(jobs, *keys)
+        .withColumn("slot", F.floor(F.when(is_start, second).otherwise(second - 1) / HOUR))
+        .groupBy(*keys, "slot")
+        .agg(
+            F.sum("change").alias("net"),
+            F.count_if(is_start).alias("started"),
+            F.count_if(~is_start).alias("ended"),
+            F.sum(unused).alias("unused_sec"),
+        )
+    )
+
+    def in_this_hour(figure: str) -> Column:
+        return F.when(F.col("quiet"), 0).otherwise(F.col(figure))
+
+    active = F.col("left") + in_this_hour("ended")
+    return _with_quiet_slots(hours, Window.partitionBy(*keys).orderBy("slot")).select(
+        *keys,
+        F.timestamp_seconds(hour_start).alias("hour_start"),
+        active.alias("active_jobs"),
+        in_this_hour("started").alias("started_jobs"),
+        (active * HOUR - in_this_hour("unused_sec")).alias("busy_sec"),
+    )
+
+
+def api_request_budget(
+    jobs: DataFrame, page_size: int = 100, requests_per_hour: int = 5000
+) -> DataFrame:
+    """Per UTC day, the requests that fetching its pages takes and the hours of allowance they use.
+
+    Every active repository needs its run pages, and every attempt its job pages. Summing
+    ``allowance_hours`` over a range tells how long a backfill must take at the least; a day near
+    24 means that daily fetching is about to fall behind.
+    """
+
+    def pages(records: Column) -> Column:
+        return F.ceil(records / page_size)
+
+    requests = F.col("run_requests") + F.col("job_requests")
     return (
-        _pieces(jobs, HOUR, *keys)
-        .groupBy(*keys, F.timestamp_seconds(F.col("slot") * HOUR).alias("hour_start"))
+        jobs.where(present(*ATTEMPT))
+        .groupBy(*ATTEMPT)
+        .agg(pages(F.count("*")).alias("job_requests"))
+        .groupBy("repo", utc_day("run_started_at").alias("day"))
+        .agg(F.count("*").alias("attempts"), F.sum("job_requests").alias("job_requests"))
+        .groupBy("day")
         .agg(
-            F.count("*").alias("active_jobs"),
-            F.count_if(F.col("piece_no") == 0).alias("started_jobs"),
-            F.sum(F.col("until") - F.col("since")).alias("busy_sec"),
+            F.count("*").alias("repos"),
+            F.sum("attempts").alias("attempts"),
+            F.sum(pages(F.col("attempts"))).alias("run_requests"),
+            F.sum("job_requests").alias("job_requests"),
         )
+        .withColumn("allowance_hours", requests / requests_per_hour)
     )

@@ -1,6 +1,6 @@
 """Planning moves to the slim runner: what to move first, what may break, and how far along."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,32 +16,12 @@ from minutebook.prices import LIST_PRICES, Prices
 from minutebook.reports.standard import candidates_from_stats, movable, with_month
 from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
 
-# Software that the standard image has and the slim one lacks, each with a pattern for the words
-# that give it away in a name. Node.js, Python, Git and the Docker and cloud CLIs are on both.
-MISSING_SOFTWARE = {
-    "browser": "browsers?|chrome|chromium|firefox|msedge|webkit|selenium|webdriver|playwright"
-    "|cypress|puppeteer|lighthouse|e2e",
-    "java": "java(?!script)|jdk|jvm|maven|mvn|gradle|kotlin|ktlint|scala|sbt|checkstyle|spotbugs",
-    "go": "go|golang|golangci|gofmt|goreleaser|govulncheck",
-    "ruby": "ruby|rails|rspec|rubocop|bundler|jekyll",
-    "dotnet": r"dotnet|\.net|csharp|c#|nuget|msbuild",
-    "php": "php|phpunit|phpstan|phpcs|composer|laravel",
-    "rust": "rust|cargo|clippy|rustfmt",
-    "database": "database|db|postgres|postgresql|psql|mysql|mariadb|integration",
-    "android": "android|ndk|apk|emulator",
-}
-
-# The boundary between two words of a name written likeThis.
-_HUMP = r"(?<=\p{Ll})(?=\p{Lu})"
-
-
-def _candidates(jobs: DataFrame, prices: Prices) -> DataFrame:
-    stats = duration_stats(jobs.where(movable()), DEFINITION_ON_RUNNER)
-    return candidates_from_stats(stats, prices)
-
 
-def _saving(prices: Prices) -> Column:
-    return F.col("current_billed_min") * (prices.standard_rate() - prices.slim_rate())
+def candidate_savings(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
+    """The slim candidates, unsorted, with their ``saving`` in micros at unchanged durations."""
+    stats = duration_stats(jobs.where(movable()), DEFINITION_ON_RUNNER)
+    saving = F.col("current_billed_min") * (prices.standard_rate() - prices.slim_rate())
+    return candidates_from_stats(stats, prices).withColumn("saving", saving)
 
 
 def slim_savings_plan(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
@@ -61,11 +41,11 @@ def slim_savings_plan(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFram
         .when(F.col("max_sec") > SLIM_LIMIT_SEC, "too_long")
         .otherwise("ready")
     )
-    plan = lookup(_candidates(jobs, prices), latest, DEFINITION).select(
+    plan = lookup(candidate_savings(jobs, prices), latest, DEFINITION).select(
         *DEFINITION_ON_RUNNER,
         "max_sec",
         verdict.alias("verdict"),
-        F.when(verdict == "ready", _saving(prices)).alias("saving"),
+        F.when(verdict == "ready", F.col("saving")).alias("saving"),
     )
     return rank_by_amount(plan, "saving").select(
         *DEFINITION_ON_RUNNER,
@@ -76,40 +56,6 @@ def slim_savings_plan(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFram
     )
 
 
-def flag_slim_blockers(
-    jobs: DataFrame, prices: Prices = LIST_PRICES, software: Mapping[str, str] = MISSING_SOFTWARE
-) -> DataFrame:
-    """Every slim candidate, with the missing software that its names point to.
-
-    ``risk`` is ``likely`` if the job's own name mentions such software, ``possible`` if only its
-    workflow file does, else ``none``. ``needs`` lists the software and ``evidence`` the words
-    found. Only whole words count, so ``cargo`` is no sign of Go. Names are all the history has:
-    treat a flag as a reason to read the workflow before moving the job.
-    """
-
-    def found_in(name: Column, pattern: str) -> Column:
-        whole_word = rf"(?:(?<![\p{{L}}\p{{N}}])|{_HUMP})(?i:{pattern})(?:(?!\p{{L}})|{_HUMP})"
-        found = F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit(whole_word), 0)
-        return F.transform(found, F.lower)
-
-    anything = "|".join(software.values())
-    names = F.concat_ws(" ", "job_name", "workflow_file")
-    evidence = F.array_sort(F.array_distinct(found_in(names, anything)))
-    needs = [F.when(F.size(found_in(names, hints)) > 0, kind) for kind, hints in software.items()]
-    risk = (
-        F.when(F.size(found_in(F.col("job_name"), anything)) > 0, "likely")
-        .when(F.size(evidence) > 0, "possible")
-        .otherwise("none")
-    )
-    return _candidates(jobs, prices).select(
-        *DEFINITION_ON_RUNNER,
-        usd(_saving(prices)).alias("saving_usd"),
-        risk.alias("risk"),
-        F.concat_ws(",", *needs).alias("needs"),
-        F.array_join(evidence, ",").alias("evidence"),
-    )
-
-
 def slim_slowdown_scenarios(
     jobs: DataFrame,
     prices: Prices = LIST_PRICES,

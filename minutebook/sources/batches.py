@@ -12,10 +12,8 @@ An archive is a table of whole files with ``file_id``, ``outdir``, ``batch``, ``
 """
 
 import re
-import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -197,10 +195,7 @@ def _read_own_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _publish(fs: FileSystem, staged: str, folder: str) -> str:
     merged = f"{folder}/{MERGED_FILE}"
-    if fs.exists(merged):
-        moment = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-        fs.move(merged, f"{folder}/_replaced/{moment}/{MERGED_FILE}")
-    fs.move(staged, merged)
+    fs.publish(staged, merged)
     fs.write_text(f"{merged}/{SUCCESS_MARKER}", "")
     return merged
 

@@ -6,6 +6,7 @@ There is deliberately no general delete: the only folder ever removed is one's o
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -64,8 +65,19 @@ class FileSystem:
         finally:
             stream.close()
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a path that is still free."""
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def publish(self, staged: str, target: str) -> None:
+        """Rename a finished file or folder into place, keeping any earlier one in ``_replaced``."""
+        if self.exists(target):
+            earlier = self._fs.makeQualified(self._path(target))
+            moment = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+            self._move(target, f"{earlier.getParent()}/_replaced/{moment}/{earlier.getName()}")
+        self._move(staged, target)
+
+    def _move(self, source: str, target: str) -> None:
         destination = self._path(target)
         if self._fs.exists(destination):
             raise FileExistsError(target)

@@ -39,7 +39,8 @@ def _range_of(wanted: DataFrame, name: str) -> Column:
 class KeyedTable:
     """Rows of ``schema`` stored under ``path``, one per value of ``keys`` (null matches null).
 
-    After ``compact_after`` sets of changes the next write first folds them into a snapshot.
+    Changes are folded into a new snapshot once there are ``compact_after`` sets of them and they
+    make up a tenth of the table, so a large table is not rewritten for a trickle of updates.
     """
 
     def __init__(
@@ -102,7 +103,7 @@ class KeyedTable:
         self, rows: DataFrame, removing: DataFrame | None = None, increment: int | None = None
     ) -> None:
         """In one step, remove the keys in ``removing`` and then store ``rows`` under theirs."""
-        if len(self._live_versions()) > self.compact_after:
+        if self._compaction_is_due():
             self.compact()
         changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
         if removing is not None:
@@ -123,6 +124,13 @@ class KeyedTable:
         folders = self._fs.glob(f"{self.path}/[0-9]*-*")
         return [f.path for f in folders if live and f.path < live[-1].path and f.path not in needed]
 
+    def _compaction_is_due(self) -> bool:
+        live = self._live_versions()
+        if len(live) <= self.compact_after:
+            return False
+        sizes = [self._fs.size(version.path) for version in live]
+        return 10 * sum(sizes[1:]) >= sum(sizes)
+
     def _write(self, rows: DataFrame, number: int, kind: str, increment: int | None) -> None:
         label = "" if increment is None else f"-{increment}"
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,9 +1,10 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Plain Parquet tables: the inputs of a data folder, and stored results."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from minutebook import schemas
+from minutebook.sources.filesystem import FileSystem
 
 TABLE_SCHEMAS = {
     "job_rows": schemas.JOB_ROWS,
@@ -25,6 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` at ``path`` in place of any earlier table, and read them back."""
+    fs = FileSystem(rows.sparkSession, path)
+    with fs.staging(fs.root.rpartition("/")[0]) as staging:
+        rows.write.parquet(f"{staging}/rows")
+        fs.publish(f"{staging}/rows", path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that lets the optimizer drop whatever depends on them."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

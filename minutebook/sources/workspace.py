@@ -35,15 +35,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet, by default to a new shared folder, and read them back.
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the copy has true size statistics and lets later scans skip columns.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "rows")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

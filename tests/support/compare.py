@@ -25,7 +25,8 @@ def records(result: DataFrame) -> list[dict]:
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The same as tuples, of all columns or the named ones."""
-    return [tuple(map(_plain, row)) for row in result.select(*columns or "*").collect()]
+    chosen = result.select(*columns) if columns else result
+    return [tuple(map(_plain, row)) for row in chosen.collect()]
 
 
 def _sort_key(row: tuple) -> str:

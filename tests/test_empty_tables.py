@@ -6,8 +6,7 @@ import pytest
 
 from minutebook.queries import all_queries
 from tests.support.awkward_tables import write_tables
-
-QUERIES = all_queries()
+from tests.support.side_by_side import run_selected_queries
 
 # The queries that have something to say about nothing, and in how many rows.
 ROWS_WITHOUT_DATA = {
@@ -23,15 +22,15 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
+def outcomes(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     write_tables(folder)
-    return str(folder)
+    with run_selected_queries(request, spark, str(folder)) as running:
+        yield running
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("name", all_queries())
+def test_on_empty_tables(outcomes, name):
+    outcome = outcomes[name].result()
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", outcome.plan)
+    assert len(outcome.rows) == ROWS_WITHOUT_DATA.get(name, 0)

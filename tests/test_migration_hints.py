@@ -5,8 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from minutebook.queries import inputs, migration
+from minutebook.reports.blockers import flag_slim_blockers
 from minutebook.reports.renames import match_renamed_jobs
-from minutebook.reports.slim_planning import flag_slim_blockers
 from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
 from minutebook.sources.workspace import written
 from tests.support.builders import DAY, SLIM, job, jobs_of, moment
@@ -32,6 +32,23 @@ def test_blockers_are_found_by_whole_words_in_any_spelling(spark):
     )
 
 
+def test_jobs_that_run_the_projects_code_need_the_runtime_of_their_repository(spark):
+    expected = {
+        ("acme/jvm", "unit-test"): ("likely", "java", "test"),
+        ("acme/jvm", "label"): ("none", "", ""),
+        ("acme/jvm", "npm test"): ("none", "", ""),
+        ("acme/other", "build"): ("possible", "runtime", "build"),
+        ("acme/other", "unit-test (3.12)"): ("none", "", ""),
+    }
+    history = [job(repo=repo, job_name=name) for repo, name in expected for _ in range(3)]
+    history += [job(900, repo="acme/jvm", job_name="gradle e2e")]
+    flagged = flag_slim_blockers(jobs_of(spark, history))
+    assert_rows(
+        flagged.select("repo", "job_name", "risk", "needs", "evidence"),
+        [(*names, *verdict) for names, verdict in expected.items()],
+    )
+
+
 def test_every_candidate_gets_a_verdict(spark, awkward_dir):
     candidates = stated("slim_candidates", awkward_dir)
     assert_rows(

@@ -4,18 +4,22 @@ import pytest
 
 from minutebook.queries import all_queries, sql
 from tests.support.compare import assert_rows, stated
+from tests.support.side_by_side import run_selected_queries
 
-QUERIES = all_queries()
-STATED = sorted(sql.names() & set(QUERIES))
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = stated(name, awkward_dir)
-    assert expected, "the tables should give this query something to find"
-    assert_rows(QUERIES[name](spark, awkward_dir), expected)
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables):
+    with run_selected_queries(request, spark, tables) as running:
+        yield running
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_realistic_history(spark, sample_dir, name):
-    assert_rows(QUERIES[name](spark, sample_dir), stated(name, sample_dir))
+
+@pytest.mark.parametrize("name", sorted(sql.names() & set(all_queries())))
+def test_query_matches_its_sql(outcomes, tables, awkward_dir, name):
+    expected = stated(name, tables)
+    assert expected or tables != awkward_dir, "the awkward tables should give every query rows"
+    assert_rows(outcomes[name].result(), expected)
