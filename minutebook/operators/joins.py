@@ -10,9 +10,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join ``rows`` to a ``table`` with one row per key, treating null as a key like any other.
 
     Use this in place of a window over a group that may be huge. A null-safe join shuffles both of
-    its sides itself, which is the shape in which adaptive execution can split a hot key over many
-    tasks, or broadcast ``table`` once it has measured it to be small.
+    its sides itself, which is the shape in which adaptive execution splits a hot key over many
+    tasks. Spark may broadcast ``table`` instead if it finds it small enough, but never ``rows``.
     """
+    if how == "inner":
+        return _matched_only(rows, table, keys)
     theirs = {key: f"_their_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def _matched_only(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, written as a left join whose unmatched rows unnest to nothing.
+
+    Of a plain inner join Spark broadcasts whichever side it estimates to be smaller. It estimates
+    from compressed file sizes, and so will send millions of rows to meet a few groups in one task.
+    """
+    figures = F.struct(*[name for name in table.columns if name not in keys])
+    joined = lookup(rows, table.select(*keys, figures.alias("_match")), keys, "left")
+    match = F.col("_match")
+    return joined.select("*", F.inline(F.when(match.isNotNull(), F.array(match)))).drop("_match")

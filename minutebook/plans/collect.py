@@ -13,7 +13,7 @@ from minutebook.sources import batches
 from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.pages import job_records, run_records
 from minutebook.sources.repo_list import require_repos
-from minutebook.sources.tables import store_table
+from minutebook.sources.tables import spread, store_table
 from minutebook.sources.workspace import cached
 
 
@@ -57,7 +57,8 @@ def collect_batch(
 
     folder = f"{outdir}/{period.batch}"
     is_new = not FileSystem(spark, outdir).exists(folder)
-    with cached(runs), cached(to_text(flatten(runs, job_records(landing.job_pages)))) as rows:
+    jobs = job_records(spread(landing.job_pages))
+    with cached(runs), cached(to_text(flatten(runs, jobs))) as rows:
         batches.write_repos(rows, outdir, period.batch)
         counts = store_table(ingest_counts(repos, runs, rows), f"{folder}/ingest_counts.parquet")
         stored = rows if is_new else batches.read_repos(spark, outdir, period.batch)
@@ -94,11 +95,11 @@ def backfill(
     for first in range(0, len(pending), days_per_pass):
         now = pending[first : first + days_per_pass]
         chosen = runs.where(F.col("batch").isin(now))
-        rows = flatten(chosen, job_records(landing.job_pages), within=["batch"])
+        rows = flatten(chosen, job_records(spread(landing.job_pages)), within=["batch"])
         text_rows = to_text(rows.hint("rebalance", "batch"), keep=["batch"])
         batches.write_merged(text_rows, outdir, always=[(day,) for day in now])
 
-    stored = batches.read_merged(spark, [f"{outdir}/{day}/{batches.MERGED_FILE}" for day in days])
+    stored = batches.read_batches(spark, outdir, "{" + ",".join(days) + "}")
     sizes = (
         from_text(stored, keep=["batch"])
         .groupBy("batch")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from minutebook.operators.jobs import best_copies, build_jobs, classify
 from minutebook.operators.joins import lookup
 from minutebook.sources.keyed_table import jobs_table
-from minutebook.sources.workspace import written
+from minutebook.sources.workspace import cached, written
 
 
 def load_jobs(raw: DataFrame, table_path: str, repo_like: str = "%") -> DataFrame:
@@ -27,15 +27,15 @@ def upsert_jobs(flat_rows: DataFrame, table_path: str) -> DataFrame:
     the table after the merge with each job's ``outcome``, which for all others is ``kept``.
     """
     table = jobs_table(flat_rows.sparkSession, table_path)
-    incoming = classify(best_copies(flat_rows.where(F.col("repo") != "")))
-    stored = table.read().select("job_id", F.struct("job_completed_at").alias("stored"))
-
     ours, theirs = F.col("job_completed_at"), F.col("stored.job_completed_at")
     outcome = F.when(F.col("stored").isNull(), "inserted").when(
         ours.isNotNull() & (theirs.isNull() | (theirs < ours)), "updated"
     )
-    decided = lookup(incoming, stored, ["job_id"], "left").withColumn("outcome", outcome)
-    accepted = written(decided.where(F.col("outcome").isNotNull()).drop("stored"))
+    with cached(classify(best_copies(flat_rows.where(F.col("repo") != "")))) as incoming:
+        known = table.read(incoming.select("job_id"), prune_by="job_id")
+        stored = known.select("job_id", F.struct("job_completed_at").alias("stored"))
+        decided = lookup(incoming, stored, ["job_id"], "left").withColumn("outcome", outcome)
+        accepted = written(decided.where(F.col("outcome").isNotNull()).drop("stored"))
     table.upsert(accepted)
 
     outcomes = accepted.select("job_id", "outcome")

@@ -77,7 +77,7 @@ def match_renamed_jobs(jobs: DataFrame) -> DataFrame:
         figures = names.select(*DEFINITION, "runs", "median_sec").toDF(
             *_WORKFLOW, f"{side}_job_name", f"{side}_runs", f"{side}_median_sec"
         )
-        pairs = lookup(pairs, figures, [*_WORKFLOW, f"{side}_job_name"])
+        pairs = pairs.join(figures, [*_WORKFLOW, f"{side}_job_name"])
     change = percent_change(F.col("std_median_sec"), F.col("slim_median_sec"))
     return pairs.select(
         *_WORKFLOW,

@@ -2,10 +2,11 @@
 
 ::
 
-    <outdir>/<batch>/jobs_all.csv          the merged batch: one file, or a folder of headed parts
-    <outdir>/<batch>/by_repo/              the same rows, one partition per repository
-    <outdir>/<batch>/jobs_<owner>_<name>.csv   a repository's rows as a plain file (read only)
-    <outdir>/<batch>/_replaced/            merged files that a later merge replaced
+    <outdir>/<batch>/
+        jobs_all.csv              the merged batch: one file, or a folder of headed parts
+        by_repo/                  the same rows, one partition per repository
+        jobs_<owner>_<name>.csv   one repository's rows, as other collectors leave them
+        _replaced/                what a later collection or merge has replaced
 
 An archive is a table of whole files with ``file_id``, ``outdir``, ``batch``, ``file_name`` and
 ``content``. Wherever batches are read, either an output folder or an archive will do.
@@ -24,7 +25,7 @@ from minutebook.operators.joins import lookup
 from minutebook.schemas import BATCH_FILES, FLAT_COLUMNS, FLAT_JOB_TEXT, TEXT, extended
 from minutebook.sources import csv_records
 from minutebook.sources.filesystem import SUCCESS_MARKER, FileSystem
-from minutebook.sources.tables import empty_table
+from minutebook.sources.tables import empty_table, spread
 
 BatchSource = str | DataFrame
 
@@ -48,7 +49,7 @@ def batch_records(
     """The CSV records of the matching files, with ``file_id``, ``outdir`` and ``batch``."""
     if isinstance(source, DataFrame):
         wanted = matches_glob(F.col("file_name"), file_glob)
-        return csv_records.split_files(in_batches(_spread(source).where(wanted), batch_glob))
+        return csv_records.split_files(in_batches(spread(source).where(wanted), batch_glob))
     pattern = f"{source}/{batch_glob}/{file_glob}"
     if not _existing_folder(spark, source).glob(pattern):
         return csv_records.split_files(empty_table(spark, BATCH_FILES))
@@ -167,12 +168,6 @@ def read_merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return rows.select(*LOCATION, *FLAT_COLUMNS)
 
 
-def _spread(archive: DataFrame) -> DataFrame:
-    """Deal out the files of an archive that compresses into too few splits to use the cores."""
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    return archive.repartition(cores) if archive.rdd.getNumPartitions() < cores else archive
-
-
 def _existing_folder(spark: SparkSession, folder: str) -> FileSystem:
     fs = FileSystem(spark, folder)
     if not fs.exists(folder):

@@ -26,6 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Deal out pages or files that compress into fewer splits than there are cores to parse them.
+
+    A larger table stays as it is, and filters and column choices still reach the scan.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+
+
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` at ``path`` in place of any earlier table, and read them back."""
     fs = FileSystem(rows.sparkSession, path)

@@ -1,15 +1,16 @@
 """What all streaming jobs share: a folder, a checkpoint, and one update per increment."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from minutebook.session import preferring
 from minutebook.sources.keyed_table import KeyedTable
 
+# State without a watermark grows with the history, and would outgrow the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_BACKED_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -19,21 +20,6 @@ _DISK_BACKED_STATE = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a stream started in this block keep its state in RocksDB, unless the session has its
-    own choice. State without a watermark grows with the history and would outgrow the heap.
-    """
-    unset = [key for key in _DISK_BACKED_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _DISK_BACKED_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class LiveTable(ABC):
     """A result that is stored under ``folder`` and follows one or more streams.
 
@@ -71,7 +57,7 @@ class LiveTable(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with preferring(self.spark, _DISK_BACKED_STATE):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

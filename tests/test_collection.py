@@ -162,16 +162,19 @@ def test_a_backfill_keeps_finished_days_and_redoes_half_written_ones(spark, tmp_
     backfill(landing, repos, str(tmp_path), start=MONDAY, end=MONDAY)
     finished = builders.snapshot(tmp_path / MONDAY)
     write_file(tmp_path / "2025-01-07/jobs_all.csv/part-0.csv", builders.csv_text([job()]))
+    imported = builders.csv_text([job(45)], columns=sorted(FLAT_COLUMNS))
+    write_file(tmp_path / "2025-01-10/jobs_all.csv", imported)
 
     for _ in range(2):
         days = backfill(
-            landing, repos, str(tmp_path), start=MONDAY, end="2025-01-09", days_per_pass=2
+            landing, repos, str(tmp_path), start=MONDAY, end="2025-01-10", days_per_pass=2
         )
         assert rows(days) == [
             (MONDAY, 1, 1, 1, 30),
             ("2025-01-07", 1, 1, 2, 60),
             ("2025-01-08", 0, 0, 0, 0),
             ("2025-01-09", 1, 1, 1, 30),
+            ("2025-01-10", 1, 1, 1, 45),
         ]
     assert builders.snapshot(tmp_path / MONDAY) == finished
     assert merged_records(tmp_path / "2025-01-08") == []

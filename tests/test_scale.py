@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from minutebook.operators.collection import flatten
 from minutebook.operators.jobs import build_jobs
+from minutebook.operators.joins import lookup
 from minutebook.plans.load import load_jobs
 from minutebook.queries import collection, inputs
 from minutebook.reports import migration, standard
@@ -57,6 +58,11 @@ def test_each_page_is_parsed_once(spark, sample_dir):
     assert plan_of(collection.flatten_pages(spark, sample_dir)).count("from_json(") == 2
 
 
+def test_rows_are_not_broadcast_even_if_they_look_smaller_than_their_table(spark):
+    few, many = spark.range(10), spark.range(10**9).selectExpr("id", "id % 7 AS figure")
+    assert "Broadcast" not in plan_of(lookup(few, many, ["id"]).where("figure > id"))
+
+
 def test_a_hot_definition_is_split_when_joined_to_its_figures(spark, awkward_dir, settings):
     settings(NO_BROADCASTS_AND_TINY_PARTITIONS)
     jobs = inputs.jobs(spark, awkward_dir)
