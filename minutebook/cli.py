@@ -16,11 +16,13 @@ from minutebook.markdown import as_markdown
 from minutebook.operators.collection import STATUS_OPTIONS
 from minutebook.plans import analyze, collect, maintain
 from minutebook.prices import Prices
+from minutebook.reports import quality
 from minutebook.reports.adhoc import run_sql
 from minutebook.schemas import JOB_ROWS
 from minutebook.session import build_session
+from minutebook.sources import batches
 from minutebook.sources.keyed_table import jobs_table
-from minutebook.sources.pages import read_pages
+from minutebook.sources.pages import job_records, read_pages, run_records
 from minutebook.sources.repo_list import read_repo_list
 from minutebook.streaming.arrivals import watch_folder
 
@@ -89,6 +91,24 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     _show("compacted", sizes.orderBy("batch"), args)
 
 
+def _check_batches(spark: SparkSession, args: Namespace) -> None:
+    """Show gaps between the batches, odd files, and the values that loading loses."""
+    files = quality.audit_csv_files(batches.batch_records(spark, args.outdir))
+    odd = files.where("malformed > 0 OR reordered OR missing_columns || extra_columns <> ''")
+    faults = quality.faulty_fields(quality.faulty_rows(batches.read_batches(spark, args.outdir)))
+    _show("gaps", quality.batch_coverage_gaps(batches.list_files(spark, args.outdir)), args)
+    _show("odd files", odd.drop("outdir"), args)
+    _show("bad values", faults, args)
+
+
+def _check_pages(spark: SparkSession, args: Namespace) -> None:
+    """Show the pages and runs that should be fetched again."""
+    landing = _landing(spark, args)
+    runs, jobs = run_records(landing.run_pages), job_records(landing.job_pages)
+    _show("unusable pages", quality.unusable_pages(*landing).drop("body"), args)
+    _show("incomplete runs", quality.incomplete_runs(runs, jobs), args)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from Parquet files of raw job rows as they land."""
     open_table = partial(LIVE_TABLES[args.name], spark, f"{args.results}/live/{args.name}")
@@ -98,10 +118,13 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     _show(args.name, live.read(), args)
 
 
+def _landing(spark: SparkSession, args: Namespace) -> collect.Landing:
+    return collect.Landing(read_pages(spark, args.run_pages), read_pages(spark, args.job_pages))
+
+
 def _inputs(spark: SparkSession, args: Namespace) -> tuple[collect.Landing, DataFrame]:
     repos = read_repo_list(spark, args.repos_file, args.repos)
-    pages = read_pages(spark, args.run_pages), read_pages(spark, args.job_pages)
-    return collect.Landing(*pages), repos
+    return _landing(spark, args), repos
 
 
 def _selection(args: Namespace) -> dict[str, str | None]:
@@ -159,12 +182,17 @@ def _show_analysis(analysis: analyze.Analysis, args: Namespace) -> None:
         _show(name, analysis.report(name), args)
 
 
+def _page_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--run-pages", default="pages/runs", metavar="PATH", help="default: %(default)s")
+    add("--job-pages", default="pages/jobs", metavar="PATH", help="default: %(default)s")
+
+
 def _collection_options(parser: ArgumentParser) -> None:
+    _page_options(parser)
     add = parser.add_argument
     add("repos", nargs="*", metavar="OWNER/NAME", help="repositories to collect")
     add("--repos-file", metavar="FILE", help="more repositories, one per line")
-    add("--run-pages", default="pages/runs", metavar="PATH", help="default: %(default)s")
-    add("--job-pages", default="pages/jobs", metavar="PATH", help="default: %(default)s")
     add("--date", dest="day", metavar="YYYY-MM-DD", help="one UTC day; default: today")
     add("--from", dest="start", metavar="YYYY-MM-DD", help="first day of a range")
     add("--to", dest="end", metavar="YYYY-MM-DD", help="last day of a range")
@@ -217,6 +245,8 @@ def _parser() -> ArgumentParser:
     add = command("sql", _sql, _result_options, _output_options)
     add("statement")
 
+    command("check-pages", _check_pages, _page_options)
+    command("check-batches", _check_batches, _batch_options)
     command("merge", _merge, _batch_options)
 
     add = command("compact", _compact, _batch_options)

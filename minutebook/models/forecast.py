@@ -51,4 +51,5 @@ def forecast_daily_cost(
             usd(level * rhythm).alias("forecast_usd"),
         )
         .where(day >= start)
+        .orderBy("os_category", day)
     )

@@ -36,8 +36,8 @@ LOCATION = ("outdir", "batch")
 _REPO_FOLDER = "by_repo"
 _HEADER_LINE = ",".join(FLAT_COLUMNS) + "\n"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-# CSV with quoted line breaks cannot be split on reading, so parts are kept to about 70 MB.
-_RECORDS_PER_PART = 250_000
+# About 40 MB, so that a part is small enough to be read whole.
+_RECORDS_PER_PART = 150_000
 # The folder name that Spark gives to an empty partition value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _UNSAFE_IN_NAME = re.compile(r"\A\.|[%/\\:*?\[\]{}\x00-\x1f]")
@@ -50,10 +50,10 @@ def batch_records(
     if isinstance(source, DataFrame):
         wanted = matches_glob(F.col("file_name"), file_glob)
         return csv_records.split_files(in_batches(spread(source).where(wanted), batch_glob))
-    pattern = f"{source}/{batch_glob}/{file_glob}"
-    if not _existing_folder(spark, source).glob(pattern):
+    paths = _matching_paths(spark, source, f"{batch_glob}/{file_glob}")
+    if not paths:
         return csv_records.split_files(empty_table(spark, BATCH_FILES))
-    return csv_records.scan_files(spark, pattern).withColumns(_location(F.col("file_id")))
+    return csv_records.scan_files(spark, paths).withColumns(_location(F.col("file_id")))
 
 
 def read_batches(spark: SparkSession, source: BatchSource, batch_glob: str = "*") -> DataFrame:
@@ -82,10 +82,10 @@ def list_files(spark: SparkSession, source: BatchSource, file_glob: str = MERGED
     if isinstance(source, DataFrame):
         files = source.where(matches_glob(F.col("file_name"), file_glob))
         return files.select(*LOCATION, F.octet_length("content").alias("length"))
-    pattern = f"{source}/*/{file_glob}"
-    if not _existing_folder(spark, source).glob(pattern):
+    paths = _matching_paths(spark, source, f"*/{file_glob}")
+    if not paths:
         return list_files(spark, empty_table(spark, BATCH_FILES))
-    files = spark.read.format("binaryFile").load(pattern)
+    files = spark.read.format("binaryFile").load(paths)
     return files.withColumns(_location(F.col("_metadata.file_path"))).select(*LOCATION, "length")
 
 
@@ -168,11 +168,12 @@ def read_merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return rows.select(*LOCATION, *FLAT_COLUMNS)
 
 
-def _existing_folder(spark: SparkSession, folder: str) -> FileSystem:
+def _matching_paths(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The matches in a folder, escaped because Spark's readers take every path as a glob."""
     fs = FileSystem(spark, folder)
     if not fs.exists(folder):
         raise FileNotFoundError(f"no such folder of batches: {folder}")
-    return fs
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f.path) for f in fs.glob(f"{folder}/{glob}")]
 
 
 def _csv_writer(text_rows: DataFrame) -> DataFrameWriter:

@@ -8,16 +8,18 @@ backslash escapes, LF or CRLF endings. Blank lines are not records.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.text import empty_to_null, evaluated_once
 from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import max_before, ordered, rows_before, sum_before
 from minutebook.schemas import FLAT_COLUMNS
+from minutebook.sources.workspace import written
 
 # A file up to this size is read by one task. A larger one is cut into lines and read by many.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+_LINES_PER_CHUNK = 20_000
 
 # In a file read by lines, a quote still open after this many lines makes its record malformed.
 RUNAWAY_QUOTE_LINES = 10_000
@@ -63,15 +65,15 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def scan_files(
-    spark: SparkSession, pattern: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, paths: list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """``split_files`` for the files on disk that match ``pattern``; ``file_id`` is the path."""
+    """``split_files`` for files, or folders of parts, on disk; ``file_id`` is a file's path."""
     file_id = F.col("_metadata.file_path").alias("file_id")
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(pattern, wholetext=True).where(is_small)
+    small = spark.read.text(paths, wholetext=True).where(is_small)
     records = split_files(small.select(file_id, F.col("value").alias("content")))
 
-    large = spark.read.text(pattern, lineSep="\n").where(~is_small)
+    large = spark.read.text(paths, lineSep="\n").where(~is_small)
     if large.isEmpty():
         return records
     lines = large.select(
@@ -86,22 +88,21 @@ def scan_files(
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Records from lines: a line starts one if an even number of quotes precedes it in its file."""
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    starts = F.col("quotes_before") % 2 == 0
-    numbered = (
-        ordered(lines, ["file_id"], ["block", "place_in_block"])
-        .scan(line_no=rows_before(), quotes_before=sum_before(quotes))
-        .scan(opened_at=max_before(F.when(starts, F.col("line_no"))))
-        .rows.withColumn("place", F.when(starts, F.col("line_no")).otherwise(F.col("opened_at")))
-    )
-    alone = starts & (quotes % 2 == 0)
-    whole = numbered.where(alone).select("file_id", "place", F.col("line").alias("record"))
+    in_file = ordered(lines.withColumn("quotes", quotes), ["file_id"], ["block", "place_in_block"])
+    numbered = written(in_file.scan(line_no=rows_before(), before=sum_before("quotes")).rows)
+    starts = F.col("before") % 2 == 0
+    alone = starts & (F.col("quotes") % 2 == 0)
+    whole = numbered.where(alone).selectExpr("file_id", "line_no AS place", "line AS record")
 
+    opening = F.when(starts, F.col("line_no"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    closed = F.count("*") <= RUNAWAY_QUOTE_LINES
     joined = (
-        numbered.where(~alone & (F.col("line_no") - F.col("place") <= RUNAWAY_QUOTE_LINES))
+        ordered(numbered.where(~alone), ["file_id"], ["line_no"])
+        .scan(opened_at=max_before(opening))
+        .rows.withColumn("place", F.coalesce(opening, "opened_at"))
+        .where(F.col("line_no") - F.col("place") <= RUNAWAY_QUOTE_LINES)
         .groupBy("file_id", "place")
-        .agg(F.when(closed, text).otherwise('"').alias("record"))
+        .agg(F.when(F.count("*") <= RUNAWAY_QUOTE_LINES, text).otherwise('"').alias("record"))
     )
     return (
         whole.unionByName(joined)
@@ -111,12 +112,16 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 
 def _under_headers(records: DataFrame) -> DataFrame:
-    firsts = records.groupBy("file_id").agg(
-        F.min("place").alias("header_place"), F.min_by("record", "place").alias("first_record")
+    """Give each record its file's header. Every file is a hot key here, so the join is by chunk."""
+    chunk = ("file_id", "chunk")
+    records = records.withColumn("chunk", F.floor(F.col("place") / _LINES_PER_CHUNK))
+    firsts = (
+        records.groupBy(*chunk)
+        .agg(F.min(F.struct("place", "record")).alias("first"))
+        .withColumn("first", F.min("first").over(Window.partitionBy("file_id")))
     )
-    headers = _with_header(firsts, "first_record")
-    body_record = F.when(F.col("place") > F.col("header_place"), F.col("record"))
-    return lookup(records, headers, ["file_id"]).select(
+    body_record = F.when(F.col("place") > F.col("first.place"), F.col("record"))
+    return lookup(records, _with_header(firsts, "first.record"), chunk).select(
         "file_id", "header", "places", evaluated_once(_fields(body_record)).alias("fields")
     )
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebook.sources.filesystem import FileSystem
+
 
 def repo_list(
     spark: SparkSession, lines: DataFrame | None = None, named: Sequence[str] = ()
@@ -29,8 +31,11 @@ def read_repo_list(
     spark: SparkSession, path: str | None = None, named: Sequence[str] = ()
 ) -> DataFrame:
     """``repo_list`` from a text file with one ``owner/name`` per line. Fails if it is missing."""
-    lines = None if path is None else spark.read.text(path, lineSep="\n").toDF("line")
-    return repo_list(spark, lines, named)
+    if path is None:
+        return repo_list(spark, named=named)
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"no such list of repositories: {path}")
+    return repo_list(spark, spark.read.text(path, lineSep="\n").toDF("line"), named)
 
 
 def require_repos(repos: DataFrame) -> None:

@@ -23,8 +23,9 @@ class LiveCollection(LiveTable):
     """Flat job rows of the listed repositories, from a stream of run pages and one of job pages.
 
     Jobs may land long before their run qualifies, and an earlier record of a run may land after a
-    later one. So both kinds of record are stored, and each increment flattens anew the runs that
-    it touches. Every row is keyed by the record it came from, which makes repeats harmless.
+    later one. So both kinds of record are stored. An increment flattens its own jobs, and the
+    stored jobs of any run whose first record it brings. Every row is keyed by the record it came
+    from, which makes repeats harmless.
     """
 
     def __init__(
@@ -47,12 +48,15 @@ class LiveCollection(LiveTable):
 
     def update(self, rows: DataFrame, increment: int) -> None:
         with cached(collection.in_repos(rows, self.repos)) as records:
-            self.runs.upsert(records.where(F.col("is_run")))
-            self.jobs.upsert(records.where(~F.col("is_run")))
-            touched = records.select(*RUN).distinct()
-            runs = collection.first_records(self.runs.read(touched, prune_by="run_id"))
-            jobs = self.jobs.read(touched, prune_by="run_id")
-            self.flat_rows.upsert(collection.attach_runs(jobs, runs))
+            new_runs, new_jobs = records.where("is_run"), records.where("NOT is_run")
+            self.runs.upsert(new_runs)
+            touched = self.runs.read(records.select(*RUN).distinct(), prune_by="run_id")
+            with cached(collection.first_records(touched)) as runs:
+                restated = runs.join(new_runs, list(_RECORD), "left_semi").select(*RUN)
+                waiting = self.jobs.read(restated, prune_by="run_id")
+                jobs = waiting.unionByName(new_jobs.select(*_JOB_RECORD.names))
+                self.flat_rows.upsert(collection.attach_runs(jobs, runs))
+            self.jobs.upsert(new_jobs)
 
     def read(self) -> DataFrame:
         return self.flat_rows.read().select(*FLAT_COLUMNS)

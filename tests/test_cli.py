@@ -50,6 +50,19 @@ def test_backfill_and_compact(minutebook):
     assert "| 2025-01-01_2025-01-31 | 3 | 1 | 3 |" in minutebook("compact {}/new --outdir {}/out")
 
 
+def test_checks(minutebook, tmp_path):
+    # The error response and the damaged number are made up.
+    write_file(tmp_path / "runs/acme/api/1.json", '{"message": "slow down"}')
+    shown = minutebook(f"check-pages {PAGES}")
+    assert "| no_list | slow down |" in shown and "| acme/api | 1 | no_run | 3 |" in shown
+
+    write_file(tmp_path / "out/2025-01-06/jobs_all.csv", csv_text([job(job_id=7, run_id="x")]))
+    write_file(tmp_path / "out/2025-01-09/jobs_all.csv", csv_text([job()]) + "too,few\n")
+    shown = minutebook("check-batches --outdir {}/out")
+    assert "| 2025-01-07 | 2025-01-08 | 2 |" in shown and "| 2025-01-09 | 2 | 1 |" in shown
+    assert "| 2025-01-06 | 7 | run_id | x | row_dropped |" in shown
+
+
 def test_follow(minutebook, spark, tmp_path):
     raw_rows(spark, [job(61)]).write.parquet(str(tmp_path / "inbox"))
     shown = minutebook("follow monthly_trend {}/inbox --results {}/r")

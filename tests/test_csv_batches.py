@@ -148,7 +148,7 @@ def test_no_name_in_an_archive_leads_out_of_the_target(spark, awkward_dir, tmp_p
 
 
 def test_a_glob_selects_batches_by_folder_name(spark, tmp_path):
-    names = ["2024-12-29_2025-01-04", "2025-01-06", "2025-01-26_2025-02-01"]
+    names = ["2024-12-29_2025-01-04", "2025-01-06", "2025-01-26_2025-02-01", "2025-01 [old]"]
     for name in names:
         write_file(tmp_path / name / "jobs_all.csv", csv_text([job()]))
     chosen = batches.read_batches(spark, str(tmp_path), "2025-01*")
@@ -165,7 +165,7 @@ def test_large_files_read_by_many_tasks_give_the_same_rows(spark, awkward_dir, t
     for file in files:
         write_file(tmp_path / f"{file['file_id']}.csv", file["content"])
     settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
-    scanned = csv_records.scan_files(spark, f"{tmp_path}/*.csv", whole_file_bytes=1500)
+    scanned = csv_records.scan_files(spark, [str(tmp_path)], whole_file_bytes=1500)
     expected = [tuple(row.get(name) or None for name in FLAT_COLUMNS) for row in named_rows(files)]
     assert_rows(csv_records.by_name(scanned), expected)
 
@@ -176,8 +176,9 @@ def test_a_quote_that_never_closes_spoils_only_its_own_file(spark, tmp_path, mon
     write_file(tmp_path / "cut.csv", f'repo,job_id\nacme/api,100\nacme/api,"101\n{lines}')
     write_file(tmp_path / "whole.csv", 'repo,job_id\n"acme\n\n/api",200\n')
     monkeypatch.setattr(csv_records, "RUNAWAY_QUOTE_LINES", 10)
+    monkeypatch.setattr(csv_records, "_LINES_PER_CHUNK", 1)
     for whole_file_bytes in (0, 10_000):
-        scanned = csv_records.scan_files(spark, f"{tmp_path}/*.csv", whole_file_bytes)
+        scanned = csv_records.scan_files(spark, [str(tmp_path)], whole_file_bytes)
         assert_rows(build_jobs(csv_records.by_name(scanned)).select("job_id"), [(100,), (200,)])
 
 
