@@ -17,38 +17,43 @@ from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
 
 # Software on the standard image but not on the slim one, with the words that give it away.
 MISSING_RUNTIMES = {
-    "java": "java(?!script)|jdk|jvm|maven|mvn|gradle|kotlin|ktlint|scala|sbt|checkstyle|spotbugs",
-    "go": "go|golang|golangci|gofmt|goreleaser|govulncheck",
-    "ruby": "ruby|rails|rspec|rubocop|bundler|jekyll",
-    "dotnet": r"dotnet|\.net|csharp|c#|nuget|msbuild",
-    "php": "php|phpunit|phpstan|phpcs|composer|laravel",
-    "rust": "rust|cargo|clippy|rustfmt",
-    "android": "android|ndk|apk|emulator",
+    "java": "java jdk jvm maven mvn gradle kotlin ktlint scala sbt checkstyle spotbugs",
+    "go": "go golang golangci gofmt goreleaser govulncheck",
+    "ruby": "ruby rails rspec rubocop bundler jekyll",
+    "dotnet": "dotnet .net csharp c# nuget msbuild",
+    "php": "php phpunit phpstan phpcs composer laravel",
+    "rust": "rust cargo clippy rustfmt",
+    "android": "android ndk apk emulator",
 }
 MISSING_SOFTWARE = MISSING_RUNTIMES | {
-    "browser": "browsers?|chrome|chromium|firefox|msedge|webkit|selenium|webdriver|playwright"
-    "|cypress|puppeteer|lighthouse|e2e",
-    "database": "database|db|postgres|postgresql|psql|mysql|mariadb|integration",
+    "browser": "browser browsers chrome chromium firefox msedge webkit selenium webdriver"
+    " playwright cypress puppeteer lighthouse e2e",
+    "database": "database db postgres postgresql psql mysql mariadb integration",
 }
 
 # Tasks that compile or execute the project's own code, and so need its language's runtime.
-_CODE_TASKS = "build|compile|package|tests?|coverage|typecheck|fuzz|bench|benchmarks?"
-# Signs of what both images have: Node.js, Python (also by a bare version) and Docker.
-_ON_BOTH_IMAGES = r"node|npm|pnpm|yarn|jest|javascript|typescript|python|pytest|3\.[0-9]+|docker"
-# The boundary between two words of a name written likeThis.
-_HUMP = r"(?<=\p{Ll})(?=\p{Lu})"
+_CODE_TASKS = "build compile package test tests coverage typecheck fuzz bench benchmark"
+# Signs of what both images have: Node.js, Python (also by a bare version, 3.x) and Docker.
+_ON_BOTH_IMAGES = "node npm pnpm yarn jest javascript typescript python pytest 3. docker"
 
 
-def _whole_word(pattern: str) -> str:
-    return rf"(?:(?<![\p{{L}}\p{{N}}])|{_HUMP})(?i:{pattern})(?:(?!\p{{L}})|{_HUMP})"
+def _words(name: str) -> Column:
+    """The lower-cased words of a name. One written likeThis counts both whole and in its parts."""
+    parts = F.regexp_replace(name, r"(\p{Ll})(?!Script)(\p{Lu})", "$1 $2")
+    both = F.lower(F.concat_ws(" ", name, parts))
+    return F.regexp_extract_all(both, F.lit(r"\.net\b|c#|e2e|\b3\.|\p{L}+"), 0)
 
 
-def _words_in(text: Column, *patterns: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_whole_word("|".join(patterns))), 0)
+def _among(words: Column, *word_lists: str) -> Column:
+    return F.array_intersect(words, F.split(F.lit(" ".join(word_lists)), " "))
 
 
-def _software_in(text: Column, software: Mapping[str, str]) -> Column:
-    kinds = [F.when(text.rlike(_whole_word(words)), kind) for kind, words in software.items()]
+def _mentions(words: Column, *word_lists: str) -> Column:
+    return F.size(_among(words, *word_lists)) > 0
+
+
+def _software_in(words: Column, software: Mapping[str, str]) -> Column:
+    kinds = [F.when(_mentions(words, signs), kind) for kind, signs in software.items()]
     return F.array_compact(F.array(*kinds))
 
 
@@ -60,39 +65,38 @@ def flag_slim_blockers(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFra
     workflow file mentions such software, or if the job builds or tests code of an unknown
     language. Otherwise it is ``none``. Only whole words count: ``cargo`` is no sign of Go.
     """
-    job_name, names = F.col("job_name"), F.concat_ws(" ", "job_name", "workflow_file")
+    own, words = F.col("job_words"), F.concat("job_words", "file_words")
+    named_words = {"job_words": _words("job_name"), "file_words": _words("workflow_file")}
     repo_runtimes = (
         jobs.select(*DEFINITION)
         .distinct()
-        .select("repo", F.explode(_software_in(names, MISSING_RUNTIMES)).alias("runtime"))
+        .withColumns(named_words)
+        .select("repo", F.explode(_software_in(words, MISSING_RUNTIMES)).alias("runtime"))
         .groupBy("repo")
-        .agg(F.collect_set("runtime").alias("repo_runtimes"))
-    )
-    named, runs_code = F.size("software") > 0, F.col("runs_code")
-    hinted = lookup(candidate_savings(jobs, prices), repo_runtimes, ["repo"], "left").withColumns(
-        {
-            "software": _software_in(names, MISSING_SOFTWARE),
-            "runs_code": job_name.rlike(_whole_word(_CODE_TASKS))
-            & ~names.rlike(_whole_word(_ON_BOTH_IMAGES)),
-        }
+        .agg(F.array_sort(F.collect_set("runtime")).alias("repo_runtimes"))
     )
+    signs = MISSING_SOFTWARE.values()
+    names_software = _mentions(words, *signs)
+    runs_code = _mentions(own, _CODE_TASKS) & ~_mentions(words, _ON_BOTH_IMAGES)
     risk = (
-        F.when(F.size(_words_in(job_name, *MISSING_SOFTWARE.values())) > 0, "likely")
-        .when(runs_code & F.col("repo_runtimes").isNotNull(), "likely")
-        .when(named | runs_code, "possible")
+        F.when(_mentions(own, *signs) | (runs_code & F.col("repo_runtimes").isNotNull()), "likely")
+        .when(names_software | runs_code, "possible")
         .otherwise("none")
     )
-    needs = F.when(named, F.col("software")).when(
-        runs_code, F.coalesce(F.array_sort("repo_runtimes"), F.lit(["runtime"]))
+    needs = F.when(names_software, _software_in(words, MISSING_SOFTWARE)).when(
+        runs_code, F.coalesce("repo_runtimes", F.lit(["runtime"]))
     )
-    evidence = F.when(named, _words_in(names, *MISSING_SOFTWARE.values())).when(
-        runs_code, _words_in(job_name, _CODE_TASKS)
+    evidence = F.when(names_software, _among(words, *signs)).when(
+        runs_code, _among(own, _CODE_TASKS)
     )
-    evidence = F.array_sort(F.array_distinct(F.transform(evidence, F.lower)))
-    return hinted.select(
-        *DEFINITION_ON_RUNNER,
-        usd(F.col("saving")).alias("saving_usd"),
-        risk.alias("risk"),
-        F.concat_ws(",", needs).alias("needs"),
-        F.concat_ws(",", evidence).alias("evidence"),
+    return (
+        lookup(candidate_savings(jobs, prices), repo_runtimes, ["repo"], "left")
+        .withColumns(named_words)
+        .select(
+            *DEFINITION_ON_RUNNER,
+            usd(F.col("saving")).alias("saving_usd"),
+            risk.alias("risk"),
+            F.concat_ws(",", needs).alias("needs"),
+            F.concat_ws(",", F.array_sort(evidence)).alias("evidence"),
+        )
     )

@@ -10,7 +10,7 @@ from minutebook.operators.jobs import build_jobs, to_text
 from minutebook.plans import maintain
 from minutebook.queries import analysis, collection, quality, storage
 from minutebook.reports.quality import batch_coverage_gaps
-from minutebook.schemas import FLAT_COLUMNS
+from minutebook.schemas import BATCH_FILES, FLAT_COLUMNS
 from minutebook.sources import batches, csv_records
 from minutebook.sources.tables import read_table, table_path
 from tests.support import builders
@@ -147,6 +147,14 @@ def test_no_name_in_an_archive_leads_out_of_the_target(spark, awkward_dir, tmp_p
     }
 
 
+def test_any_folder_name_and_an_all_empty_record_survive_a_merge(spark, tmp_path):
+    names = ["", ".", "_old", "a=b", "a:b", "50%2F", "x*[y]{z}?", " padded ", "a\\b", "two\nlines"]
+    file = {"file_name": "jobs_a_b.csv", "content": csv_text([{}])}
+    archive = builders.frame(spark, [file | {"outdir": n, "batch": n} for n in names], BATCH_FILES)
+    merged = maintain.merge_repo_files(spark, archive, str(tmp_path))
+    assert_rows(merged, [(name, name, *[None] * 18) for name in names])
+
+
 def test_a_glob_selects_batches_by_folder_name(spark, tmp_path):
     names = ["2024-12-29_2025-01-04", "2025-01-06", "2025-01-26_2025-02-01", "2025-01 [old]"]
     for name in names:

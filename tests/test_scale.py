@@ -10,12 +10,12 @@ from minutebook.operators.jobs import build_jobs
 from minutebook.operators.joins import lookup
 from minutebook.plans.load import load_jobs
 from minutebook.queries import collection, inputs
-from minutebook.reports import migration, standard
+from minutebook.reports import capacity, migration, standard
 from minutebook.reports.critical_path import run_critical_path
 from minutebook.sources.batches import in_batches
 from minutebook.sources.tables import read_table
 from minutebook.sources.workspace import new_folder
-from tests.support.builders import at, job, jobs_of
+from tests.support.builders import DAY, at, job, jobs_of
 from tests.support.compare import assert_rows, stated
 
 NO_BROADCASTS_AND_TINY_PARTITIONS = {
@@ -93,6 +93,14 @@ def test_a_long_critical_path_is_followed_to_its_start(spark, max_jobs_in_row):
     )
 
 
+def test_jobs_that_seem_to_run_for_years_are_not_expanded_one_by_one(spark):
+    days = 3000
+    jobs = jobs_of(spark, [job(days * DAY) for _ in range(2000)])
+    load = capacity.hourly_runner_load(jobs).selectExpr("count(*)", "sum(busy_sec)")
+    assert_rows(load, [(24 * days, 2000 * days * DAY)])
+    assert_rows(capacity.peak_concurrency(jobs).groupBy("peak_jobs").count(), [(2000, days + 1)])
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     folder = new_folder(spark, "example")
     assert folder.startswith(spark.sparkContext.getCheckpointDir())
