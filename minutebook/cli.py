@@ -227,6 +227,9 @@ def _parser() -> ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         options.add_argument("--rows", type=int, default=50, help="rows to show per table")
+        options.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for add_group in option_groups:
             add_group(options)
         return options.add_argument
@@ -264,6 +267,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. A mistake in its options or paths ends it with a message and status 1."""
     args = _parser().parse_args(argv)
     try:
-        args.action(spark or build_session(), args)
+        spark_settings = dict(setting.split("=", 1) for setting in args.conf)
+        args.action(spark or build_session(spark_settings), args)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         sys.exit(f"minutebook: {error}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from minutebook.functions.clock import utc_day
 from minutebook.functions.nulls import present
 from minutebook.operators.jobs import first_per_key
-from minutebook.operators.joins import lookup
+from minutebook.operators.joins import lookup, salted_lookup
 from minutebook.periods import Period
 from minutebook.schemas import FLAT_COLUMNS, RUN
 
@@ -25,9 +25,9 @@ def require_status(status: str) -> None:
         raise ValueError(f"status must be one of {', '.join(STATUS_OPTIONS)}, got {status!r}")
 
 
-def in_repos(rows: DataFrame, repos: DataFrame) -> DataFrame:
-    """The rows of the listed repositories, compared as exact text."""
-    return lookup(rows, repos.select("repo"), ["repo"], "left_semi")
+def in_repos(records: DataFrame, repos: DataFrame) -> DataFrame:
+    """The run or job records of the listed repositories, compared as exact text."""
+    return salted_lookup(records, repos.select("repo"), ["repo"], "page_id", "left_semi")
 
 
 def created_in(runs: DataFrame, period: Period) -> DataFrame:

@@ -20,6 +20,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    salts: int = 16,
+) -> DataFrame:
+    """``lookup`` for a ``table`` so much smaller than ``rows`` that repeating it costs little.
+
+    Every key is divided into ``salts`` parts by the column ``salt_by``, so a hot one is spread
+    even before it is large enough for adaptive execution to step in.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def _matched_only(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join, written as a left join whose unmatched rows unnest to nothing.
 

@@ -9,7 +9,7 @@ from minutebook.functions.nulls import present
 from minutebook.functions.runners import failed_or_timed_out, on_linux, succeeded
 from minutebook.operators.durations import duration_stats, side_by_side
 from minutebook.operators.histograms import histogram, mid_rank
-from minutebook.operators.joins import lookup
+from minutebook.operators.joins import salted_lookup
 from minutebook.operators.ordered import (
     group_total,
     next_row,
@@ -81,7 +81,8 @@ def migration_cutover(jobs: DataFrame, prices: Prices = LIST_PRICES, days: int =
     offset = seconds_between("cutover_at", started)
     nearby = F.when(slim, offset < days * DAY).otherwise(offset.between(-days * DAY, -1))
     move = (*DEFINITION, "cutover_at", "rolled_back")
-    stats = duration_stats(lookup(timed, moves, DEFINITION).where(nearby), [*move, "is_slim"])
+    compared = salted_lookup(timed, moves, DEFINITION, "job_id").where(nearby)
+    stats = duration_stats(compared, [*move, "is_slim"])
 
     def figures(side: str, rate: Column) -> list[Column]:
         runs = F.col(side)["job_runs"]

@@ -9,7 +9,7 @@ from minutebook.functions.nulls import present
 from minutebook.functions.runners import failed, succeeded
 from minutebook.operators.durations import duration_stats, side_by_side
 from minutebook.operators.histograms import histogram, median, rank_cells
-from minutebook.operators.joins import lookup
+from minutebook.operators.joins import lookup, salted_lookup
 from minutebook.operators.ordered import group_total, ordered, rows_before, sum_before
 from minutebook.prices import LIST_PRICES, Prices, with_cost
 from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
@@ -129,7 +129,7 @@ def duration_shifts(jobs: DataFrame, min_runs: int = 10, min_factor: float = 1.2
     )
 
     split = F.col("split")
-    sided = lookup(history.rows, splits, keys).withColumns(
+    sided = salted_lookup(history.rows, splits, keys, "job_id").withColumns(
         {"shifted_at": split["job_started_at"], "is_after": F.struct(*order) >= split}
     )
     shift = (*keys, "shifted_at")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from minutebook.operators.collection import flatten
 from minutebook.operators.jobs import build_jobs
-from minutebook.operators.joins import lookup
+from minutebook.operators.joins import lookup, salted_lookup
 from minutebook.plans.load import load_jobs
 from minutebook.queries import collection, inputs
 from minutebook.reports import capacity, migration, standard
@@ -63,6 +63,15 @@ def test_rows_are_not_broadcast_even_if_they_look_smaller_than_their_table(spark
     assert "Broadcast" not in plan_of(lookup(few, many, ["id"]).where("figure > id"))
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    hot = spark.range(3000).selectExpr("id", "IF(id < 2900, NULL, id) AS key")
+    table = spark.range(2).selectExpr("nullif(id, 0) AS key", "id AS figure")
+    joined = salted_lookup(hot, table, ["key"], "id").selectExpr("spark_partition_id() AS task")
+    sizes = [row["count"] for row in joined.groupBy("task").count().collect()]
+    assert sum(sizes) == 2900 and max(sizes) < 1000
+
+
 def test_a_hot_definition_is_split_when_joined_to_its_figures(spark, awkward_dir, settings):
     settings(NO_BROADCASTS_AND_TINY_PARTITIONS)
     jobs = inputs.jobs(spark, awkward_dir)
