@@ -15,7 +15,7 @@ from minutebook.functions.runners import failed, on_linux, succeeded
 from minutebook.models.backoff import Level, backoff_means
 from minutebook.operators.durations import duration_stats
 from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
-from minutebook.sources.workspace import checkpoint
+from minutebook.workspace import checkpoint
 
 # Durations vary little within a job, so one or two of its own runs already count. Failures are
 # rare, and take dozens of runs to tell apart from chance.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from minutebook.functions.runners import failed, succeeded
 from minutebook.operators.histograms import histogram, median
 from minutebook.schemas import DEFINITION
-from minutebook.sources.workspace import checkpoint
+from minutebook.workspace import checkpoint
 
 
 def cluster_job_profiles(

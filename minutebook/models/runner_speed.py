@@ -20,7 +20,7 @@ from minutebook.functions.runners import succeeded
 from minutebook.operators.components import connected_components
 from minutebook.operators.joins import lookup
 from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
-from minutebook.sources.workspace import checkpoint, written
+from minutebook.workspace import checkpoint, written
 
 _LABEL = "runner_label"
 _RELATIVE_RESIDUAL = 1e-9

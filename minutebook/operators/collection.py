@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.clock import utc_day
 from minutebook.functions.nulls import present
-from minutebook.operators.jobs import first_per_key
+from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.joins import lookup, salted_lookup
 from minutebook.periods import Period
 from minutebook.schemas import FLAT_COLUMNS, RUN

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.operators.joins import lookup
-from minutebook.sources.workspace import checkpoint
+from minutebook.workspace import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,23 +1,22 @@
 """From raw text rows of overlapping batches to the jobs table: type, deduplicate, classify."""
 
 from collections.abc import Sequence
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions import runners
 from minutebook.functions.clock import format_time, parse_time
 from minutebook.functions.text import empty_to_null, matches_like, parse_integer
+from minutebook.operators.deduplication import first_per_key
 from minutebook.schemas import BIGINT, FLAT_COLUMNS, FLAT_JOB, INT, TIME
+from minutebook.session import built_once
 
 INTEGER_COLUMNS = tuple(field.name for field in FLAT_JOB if field.dataType in (INT, BIGINT))
 TIME_COLUMNS = tuple(field.name for field in FLAT_JOB if field.dataType == TIME)
 
 
-# Every job starts from the same few hundred expression nodes, and building each is a call to the
-# JVM. Columns are immutable, so the functions that build them are cached.
-@cache
+@built_once
 def _typed(name: str) -> Column:
     if name in INTEGER_COLUMNS:
         return parse_integer(F.col(name), FLAT_JOB[name].dataType).alias(name)
@@ -26,7 +25,7 @@ def _typed(name: str) -> Column:
     return empty_to_null(F.col(name)).alias(name)
 
 
-@cache
+@built_once
 def _typed_once_loadable(name: str) -> Column:
     """``_typed`` without testing the form of the numbers a second time."""
     if name in INTEGER_COLUMNS:
@@ -34,14 +33,14 @@ def _typed_once_loadable(name: str) -> Column:
     return _typed(name)
 
 
-@cache
+@built_once
 def _as_text(name: str) -> Column:
     if name in TIME_COLUMNS:
         return format_time(F.col(name)).alias(name)
     return F.col(name).cast("string")
 
 
-@cache
+@built_once
 def _classes() -> dict[str, Column]:
     return {
         "billed_min": runners.billed_minutes(F.col("duration_sec")).cast("int"),
@@ -55,7 +54,7 @@ def unreadable(name: str) -> Column:
     return (F.coalesce(F.col(name), F.lit("")) != "") & _typed(name).isNull()
 
 
-@cache
+@built_once
 def loadable() -> Column:
     """Whether a raw row can be loaded: it has a repository and no unreadable number."""
     condition = F.col("repo").isNotNull() & (F.col("repo") != "")
@@ -82,7 +81,7 @@ def valid_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.where(loadable()).select(*map(_typed_once_loadable, FLAT_COLUMNS), *keep)
 
 
-@cache
+@built_once
 def copy_preference() -> tuple[Column, ...]:
     """Sort order of the copies of one job, best first.
 
@@ -93,16 +92,6 @@ def copy_preference() -> tuple[Column, ...]:
     return (F.desc_nulls_last("job_completed_at"), *map(F.asc_nulls_last, others))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in ``order``, null being a key like any other.
-
-    Spark plans this as a group limit on both sides of the shuffle, so each task sends at most one
-    row per key, however often that key repeats.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
 def best_copies(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One typed row per ``job_id``, separately for each value of the ``within`` columns."""
     return first_per_key(rows, ["job_id", *within], copy_preference())

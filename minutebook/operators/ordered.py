@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from minutebook.operators.joins import lookup
-from minutebook.sources.workspace import checkpoint
+from minutebook.workspace import checkpoint
 
 _SLICE = "_slice"
 

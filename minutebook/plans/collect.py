@@ -14,11 +14,15 @@ from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.pages import job_records, run_records
 from minutebook.sources.repo_list import require_repos
 from minutebook.sources.tables import spread, store_table
-from minutebook.sources.workspace import cached
+from minutebook.workspace import cached
 
 
 class Landing(NamedTuple):
-    """The two tables of landed pages."""
+    """The two tables of landed pages.
+
+    A collection parses every page it is given. With a long history, narrow the tables by
+    ``fetched_at`` first.
+    """
 
     run_pages: DataFrame
     job_pages: DataFrame

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from minutebook.operators.jobs import best_copies, build_jobs, classify
 from minutebook.operators.joins import lookup
 from minutebook.sources.keyed_table import jobs_table
-from minutebook.sources.workspace import cached, written
+from minutebook.workspace import cached, written
 
 
 def load_jobs(raw: DataFrame, table_path: str, repo_like: str = "%") -> DataFrame:

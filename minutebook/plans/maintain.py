@@ -11,7 +11,7 @@ from minutebook.sources import batches
 from minutebook.sources.batches import LOCATION, BatchSource
 from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.tables import store_table
-from minutebook.sources.workspace import checkpoint
+from minutebook.workspace import checkpoint
 
 
 def _levels(source: BatchSource) -> tuple[str, ...]:

@@ -8,7 +8,7 @@ from minutebook.queries import inputs
 from minutebook.queries.inputs import END, START
 from minutebook.reports import adhoc, standard
 from minutebook.sources.tables import read_table
-from minutebook.sources.workspace import new_folder
+from minutebook.workspace import new_folder
 
 
 def analyze_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from minutebook.queries.inputs import END, START
 from minutebook.schemas import RUN
 from minutebook.sources.pages import job_records, run_records
 from minutebook.sources.tables import read_table
-from minutebook.sources.workspace import new_folder
+from minutebook.workspace import new_folder
 
 
 def read_repo_list(spark: SparkSession, data_dir: str) -> DataFrame:

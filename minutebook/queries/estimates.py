@@ -6,7 +6,7 @@ from minutebook.operators.jobs import valid_rows
 from minutebook.queries import inputs
 from minutebook.reports import estimates
 from minutebook.sources.tables import read_table, store_table
-from minutebook.sources.workspace import new_folder
+from minutebook.workspace import new_folder
 
 
 def approx_overview(spark: SparkSession, data_dir: str) -> DataFrame:

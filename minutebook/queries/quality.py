@@ -8,7 +8,7 @@ from minutebook.reports import quality
 from minutebook.sources.batches import batch_records, list_files
 from minutebook.sources.pages import job_records, run_records
 from minutebook.sources.tables import read_table
-from minutebook.sources.workspace import new_folder
+from minutebook.workspace import new_folder
 
 
 def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from minutebook.plans import load, maintain
 from minutebook.queries.collection import flatten_pages
 from minutebook.sources.batches import read_batches
 from minutebook.sources.tables import read_table
-from minutebook.sources.workspace import new_folder
+from minutebook.workspace import new_folder
 
 
 def load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

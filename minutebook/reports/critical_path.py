@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.nulls import present
 from minutebook.functions.runners import took_time
-from minutebook.operators.jobs import first_per_key
+from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import max_before, ordered, rows_before
 from minutebook.schemas import ATTEMPT
-from minutebook.sources.workspace import checkpoint, written
+from minutebook.workspace import checkpoint, written
 
 _NODE = (*ATTEMPT, "completed")
 

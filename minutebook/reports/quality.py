@@ -12,7 +12,7 @@ from minutebook.operators.ordered import ordered, previous_row
 from minutebook.schemas import FLAT_COLUMNS, RUN
 from minutebook.sources.csv_records import well_formed
 from minutebook.sources.pages import JOB_LIST, RUN_LIST, parse_pages
-from minutebook.sources.workspace import written
+from minutebook.workspace import written
 
 ROW_DROPPED = "row_dropped"
 VALUE_LOST = "value_lost"

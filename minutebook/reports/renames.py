@@ -8,13 +8,13 @@ from minutebook.functions.nulls import present
 from minutebook.functions.runners import on_linux, succeeded
 from minutebook.functions.text import words
 from minutebook.operators.components import connected_components
+from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.histograms import histogram, median
-from minutebook.operators.jobs import first_per_key
 from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import max_before, ordered
 from minutebook.prices import LIST_PRICES, Prices, with_cost
 from minutebook.schemas import DEFINITION
-from minutebook.sources.workspace import checkpoint
+from minutebook.workspace import checkpoint
 
 _WORKFLOW = ("repo", "workflow_file")
 

@@ -7,13 +7,13 @@ from minutebook.functions.amounts import usd
 from minutebook.functions.clock import seconds_between, utc_day
 from minutebook.functions.nulls import present
 from minutebook.functions.runners import failed_or_timed_out, took_time
+from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.histograms import histogram, percentile
-from minutebook.operators.jobs import first_per_key
 from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import next_row, ordered, rows_before
 from minutebook.prices import LIST_PRICES, Prices, with_cost
 from minutebook.schemas import ATTEMPT, RUN
-from minutebook.sources.workspace import checkpoint
+from minutebook.workspace import checkpoint
 
 
 def run_summary(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:

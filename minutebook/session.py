@@ -1,10 +1,15 @@
 """A Spark session with the settings that suit the library. Any other session works as well."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Results never depend on the zone, but times should also be shown and typed in UTC.
@@ -36,3 +41,18 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember the columns that a function builds, for as long as the Spark context lives.
+
+    Every node of an expression takes several calls to the JVM, which adds up for the few hundred
+    that all jobs start from. Only expressions are remembered, never data.
+    """
+    remembered = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def get(*arguments: object) -> T:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return get

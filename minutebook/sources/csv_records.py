@@ -15,7 +15,7 @@ from minutebook.functions.text import empty_to_null, evaluated_once
 from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import max_before, ordered, rows_before, sum_before
 from minutebook.schemas import FLAT_COLUMNS
-from minutebook.sources.workspace import written
+from minutebook.workspace import written
 
 # A file up to this size is read by one task. A larger one is cut into lines and read by many.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from minutebook.operators.jobs import first_per_key
+from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.joins import lookup
 from minutebook.schemas import BIGINT, BOOLEAN, JOBS, extended
 from minutebook.sources.filesystem import SUCCESS_MARKER, FileSystem

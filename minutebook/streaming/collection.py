@@ -10,8 +10,8 @@ from minutebook.operators.collection import LANDING_ORDER, RUN_FIELDS
 from minutebook.schemas import BIGINT, FLAT_COLUMNS, FLAT_JOB, INT, RUN, extended
 from minutebook.sources.pages import job_records, run_records
 from minutebook.sources.repo_list import require_repos
-from minutebook.sources.workspace import cached
 from minutebook.streaming.live_table import LiveTable
+from minutebook.workspace import cached
 
 _RECORD = ("run_id", "repo", *LANDING_ORDER)
 _FLAT_RECORD = extended(FLAT_JOB, page_id=BIGINT, item_no=INT)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from minutebook.operators.jobs import best_copies, classify, copy_preference, valid_rows
 from minutebook.schemas import JOBS
-from minutebook.sources.workspace import cached
 from minutebook.streaming.live_table import LiveTable
+from minutebook.workspace import cached
 
 
 class LiveJobs(LiveTable):

@@ -25,8 +25,8 @@ from minutebook.schemas import (
     TIME,
     struct,
 )
-from minutebook.sources.workspace import cached
 from minutebook.streaming.jobs import LiveJobs
+from minutebook.workspace import cached
 
 BUDGETS_USD = (1, 10, 100, 1000, 10000)
 

@@ -8,7 +8,7 @@ from minutebook.queries import inputs, migration
 from minutebook.reports.blockers import flag_slim_blockers
 from minutebook.reports.renames import match_renamed_jobs
 from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
-from minutebook.sources.workspace import written
+from minutebook.workspace import written
 from tests.support.builders import DAY, SLIM, job, jobs_of, moment
 from tests.support.compare import assert_rows, rows, stated
 

@@ -1,6 +1,7 @@
 """What keeps the jobs working on large, lopsided data, checked on plans and forced code paths."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from minutebook.reports import capacity, migration, standard
 from minutebook.reports.critical_path import run_critical_path
 from minutebook.sources.batches import in_batches
 from minutebook.sources.tables import read_table
-from minutebook.sources.workspace import new_folder
+from minutebook.workspace import new_folder
 from tests.support.builders import DAY, at, job, jobs_of
 from tests.support.compare import assert_rows, stated
 
@@ -114,3 +115,9 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     folder = new_folder(spark, "example")
     assert folder.startswith(spark.sparkContext.getCheckpointDir())
     assert spark.conf.get("spark.checkpoint.dir", "") in folder
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "example")
