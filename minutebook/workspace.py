@@ -2,17 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.session import preferring
+from minutebook.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Otherwise a few cached rows keep every shuffle partition, and are written as that many files.
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Once rows are written, nothing reads the shuffles that led to them again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,11 +50,23 @@ def written(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy has true size statistics and lets later scans skip columns.
     """
-    path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return _written_to(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def _written_to(rows: DataFrame, path: str) -> DataFrame:
+    with preferring(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``written`` whose tables are removed again when the block ends."""
+    shared = _shared_folder(spark)
+    with FileSystem(spark, shared).staging(shared) as folder:
+        yield lambda rows: _written_to(rows, f"{folder}/rows-{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed."""
