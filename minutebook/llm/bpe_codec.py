@@ -47,10 +47,11 @@ def encode(
     chunks = written(_with_boundaries(chunks.repartition("doc_id", "start"), encoder))
     seams = written(_seams(chunks, chunk_chars, overlap_chars))
     stitched = chunks.join(seams.where("in_step"), ["doc_id", "start"])
+    after_overlap = F.expr(f"if(start = 0, text, substring(text, {overlap_chars + 1}))")
     seamless = (
         chunks.join(seams.where("NOT in_step"), ["doc_id", "start"])
         .groupBy("doc_id")
-        .agg(F.array_join(_in_order(F.left("text", F.lit(chunk_chars))), "").alias("text"))
+        .agg(F.array_join(_in_order(after_overlap), "").alias("text"))
     )
     single_chunks = texts.where(fits_one_chunk).unionByName(seamless)
     return _encode_whole(single_chunks, encoder).unionByName(_encode_stitched(stitched, encoder))
