@@ -110,7 +110,7 @@ class OrderedGroups:
             name: scan.combine(scan.apply(scan.value, inside), F.col(f"_carried.{name}"))
             for name, scan in scans.items()
         }
-        # Only a slice's first and last group can reach beyond it: at most two rows per partition.
+        # At most two rows per partition.
         carried = F.broadcast(self._carried(scans))
         joined = lookup(self._one_task_per_slice(), carried, [_SLICE, *self.keys], "left")
         return replace(self, sliced=joined.withColumns(results).drop("_carried"), scanned=True)
@@ -122,9 +122,17 @@ class OrderedGroups:
         cores = self.sliced.sparkSession.sparkContext.defaultParallelism
         return self.sliced.repartitionById(max(cores, self.sliced.rdd.getNumPartitions()), _SLICE)
 
+    def _edge_rows(self) -> DataFrame:
+        """The rows of each slice's first and last group. No other group can reach beyond it."""
+        group = F.struct(*self.keys)
+        ends = F.array(F.min(group), F.max(group)).alias("_ends")
+        one_row_per_slice = F.broadcast(self.sliced.groupBy(_SLICE).agg(ends))
+        return self.sliced.join(one_row_per_slice, _SLICE).where(F.array_contains("_ends", group))
+
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = self.sliced.groupBy(_SLICE, *self.keys).agg(
+        edges = self._edge_rows()
+        summaries = edges.groupBy(_SLICE, *self.keys).agg(
             *[scan.summarise(scan.value, position).alias(name) for name, scan in scans.items()]
         )
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)

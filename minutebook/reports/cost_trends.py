@@ -7,6 +7,7 @@ from minutebook.functions.amounts import MICROS_PER_USD, sum_if, usd
 from minutebook.functions.clock import month_of, utc_day
 from minutebook.functions.nulls import present
 from minutebook.functions.runners import runner_type
+from minutebook.operators.expansion import with_steps
 from minutebook.prices import LIST_PRICES, Prices, with_cost
 
 
@@ -38,16 +39,13 @@ def daily_cost_trend(
     by_day = Window.partitionBy("repo").orderBy("day")
     until_next = F.datediff(F.lead("day").over(by_day), "day")
     busy = F.col("days_idle") == 0
-    calendar = (
-        daily_totals(jobs, prices, "repo")
-        .withColumn("idle_after", F.coalesce(until_next - 1, F.lit(0)))
-        .withColumn("days_idle", F.explode(F.sequence(F.lit(0), "idle_after")))
-        .select(
-            "repo",
-            F.date_add("day", "days_idle").alias("day"),
-            F.when(busy, F.col("job_runs")).otherwise(0).alias("job_runs"),
-            F.when(busy, F.col("cost")).otherwise(0).alias("cost"),
-        )
+    idle_after = F.coalesce(until_next - 1, F.lit(0))
+    days = with_steps(daily_totals(jobs, prices, "repo"), ["repo"], "days_idle", idle_after)
+    calendar = days.select(
+        "repo",
+        F.date_add("day", "days_idle").alias("day"),
+        F.when(busy, F.col("job_runs")).otherwise(0).alias("job_runs"),
+        F.when(busy, F.col("cost")).otherwise(0).alias("cost"),
     )
     cost = F.col("cost")
     in_month = Window.partitionBy("repo", F.trunc("day", "month")).orderBy("day")
