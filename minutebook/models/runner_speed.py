@@ -20,7 +20,7 @@ from minutebook.functions.runners import succeeded
 from minutebook.operators.components import connected_components
 from minutebook.operators.joins import lookup
 from minutebook.schemas import DEFINITION, DEFINITION_ON_RUNNER
-from minutebook.workspace import checkpoint, written
+from minutebook.workspace import Store, checkpoint, scratch_tables, written
 
 _LABEL = "runner_label"
 _RELATIVE_RESIDUAL = 1e-9
@@ -111,9 +111,14 @@ def _solve_directly(shared: DataFrame, labels: list[str]) -> DataFrame:
 
 def _solve_iteratively(shared: DataFrame, baseline: str) -> DataFrame:
     """The same effects by preconditioned conjugate gradients, with every vector a DataFrame."""
+    with scratch_tables(shared.sparkSession) as stored:
+        return written(_conjugate_gradients(shared, baseline, stored))
+
+
+def _conjugate_gradients(shared: DataFrame, baseline: str, stored: Store) -> DataFrame:
     n, residual, direction = F.col("n"), F.col("residual"), F.col("direction")
     scaled = residual / F.col("diagonal")
-    state = written(
+    state = stored(
         lookup(shared, _linked_labels(shared, baseline), [_LABEL], "left_semi")
         .groupBy(_LABEL)
         .agg(
@@ -135,7 +140,7 @@ def _solve_iteratively(shared: DataFrame, baseline: str) -> DataFrame:
             .groupBy(_LABEL)
             .agg(F.sum(n * F.col("mean")).alias("mixed"))
         )
-        state = written(state.join(mixed, _LABEL))
+        state = stored(state.join(mixed, _LABEL))
 
         image = F.col("runs") * direction - F.col("mixed")
         step = error / state.agg(F.sum(direction * image)).first()[0]

@@ -14,7 +14,7 @@ from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import max_before, ordered, rows_before
 from minutebook.schemas import ATTEMPT
-from minutebook.workspace import checkpoint, written
+from minutebook.workspace import checkpoint, scratch_tables
 
 _NODE = (*ATTEMPT, "completed")
 
@@ -78,21 +78,19 @@ def _walk_in_row(ran: DataFrame) -> DataFrame:
 
 def _walk_by_joins(ran: DataFrame) -> DataFrame:
     """Pointer doubling: each pass doubles the known path and the distance that a jump covers."""
-    nodes = written(first_per_key(ran, _NODE, ["job_id"]))
-    path = written(nodes.groupBy(*ATTEMPT).agg(F.max("completed").alias("completed")))
-    jumps = written(_predecessors(nodes))
-    while True:
-        reached = lookup(path, jumps, _NODE).select(*ATTEMPT, F.col("target").alias("completed"))
-        reached = written(reached)
-        if reached.isEmpty():
-            break
-        path = path.unionByName(reached)
-        onward = jumps.toDF(*ATTEMPT, "target", "beyond")
-        doubled = lookup(jumps, onward, [*ATTEMPT, "target"])
-        jumps = written(doubled.select(*_NODE, F.col("beyond").alias("target")))
-
-    on_path = lookup(nodes, path, _NODE, "left_semi")
-    numbered = ordered(on_path, ATTEMPT, ["completed"])
+    with scratch_tables(ran.sparkSession) as stored:
+        nodes = stored(first_per_key(ran, _NODE, ["job_id"]))
+        path = stored(nodes.groupBy(*ATTEMPT).agg(F.max("completed").alias("completed")))
+        jumps = stored(_predecessors(nodes))
+        while True:
+            reached = stored(lookup(path, jumps, _NODE).selectExpr(*ATTEMPT, "target AS completed"))
+            if reached.isEmpty():
+                break
+            path = path.unionByName(reached)
+            onward = jumps.toDF(*ATTEMPT, "target", "beyond")
+            doubled = lookup(jumps, onward, [*ATTEMPT, "target"])
+            jumps = stored(doubled.select(*_NODE, F.col("beyond").alias("target")))
+        numbered = ordered(lookup(nodes, path, _NODE, "left_semi"), ATTEMPT, ["completed"])
     return numbered.scan(steps_before=rows_before(), before=max_before("completed")).rows
 
 
