@@ -65,6 +65,15 @@ RUNNER_RATES = struct(
     valid_from=T.DateType(),
     cost_per_min=T.DecimalType(10, 6),
 )
+JOB_DEFINITIONS = struct(
+    definition_id=BIGINT,
+    repo=TEXT,
+    workflow_file=TEXT,
+    job_name=TEXT,
+    changed_at=TIME,
+    steps=T.ArrayType(struct(name=TEXT, uses=TEXT, run=TEXT)),
+)
+RUNNER_SOFTWARE = struct(command=TEXT, software=TEXT, on_slim=BOOLEAN, installer=TEXT)
 
 # The fields of the CI service's JSON records that the library uses.
 RUN_JSON = struct(

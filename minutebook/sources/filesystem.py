@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+OUTGOING_SUFFIX = ".outgoing"
 
 
 class Entry(NamedTuple):
@@ -57,6 +58,10 @@ class FileSystem:
             for status in found
         )
 
+    def matches_any(self, pattern: str) -> bool:
+        """Whether ``glob`` would find anything."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, and any folders above it. Fails if the file exists."""
         stream = self._fs.create(self._path(path), False)
@@ -65,19 +70,39 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all the files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def publish(self, staged: str, target: str) -> None:
-        """Rename a finished file or folder into place, keeping any earlier one in ``_replaced``."""
+        """Rename a finished file or folder into place, keeping any earlier one in ``_replaced``.
+
+        Until the new one is in place, the earlier one waits beside it under ``OUTGOING_SUFFIX``.
+        After a stop at that point readers can find it there, and the next call tidies up.
+        """
+        target = target.rstrip("/")
         if self.exists(target):
-            earlier = self._fs.makeQualified(self._path(target))
+            self._retire_outgoing(target)
+            self.move(target, target + OUTGOING_SUFFIX)
+        self.move(staged, target)
+        self._retire_outgoing(target)
+
+    def _retire_outgoing(self, target: str) -> None:
+        if self.exists(outgoing := target + OUTGOING_SUFFIX):
+            place = self._fs.makeQualified(self._path(target))
             moment = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-            self._move(target, f"{earlier.getParent()}/_replaced/{moment}/{earlier.getName()}")
-        self._move(staged, target)
+            self.move(outgoing, f"{place.getParent()}/_replaced/{moment}/{place.getName()}")
 
-    def _move(self, source: str, target: str) -> None:
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. Fails if the target exists."""
         destination = self._path(target)
         if self._fs.exists(destination):
             raise FileExistsError(target)

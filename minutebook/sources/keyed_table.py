@@ -1,46 +1,53 @@
 """A Parquet table that takes upserts and stays readable if a writer stops at any point.
 
-Every write goes to a new numbered folder, which counts once Spark has put its success marker in
-it. A ``snapshot`` folder holds the whole table and a ``changes`` folder only the rows written or
-removed, so an upsert costs as much as its changes, not as the history. Readers lay the changes
-over the latest snapshot. There must be one writer at a time.
+Every write goes to a new folder, which counts once the table's log names it. A snapshot holds the
+whole table and a folder of changes only the rows written or removed, so an upsert costs as much as
+its changes, not as the history. Readers lay the changes over the snapshot. There must be one writer
+at a time.
 """
 
+import operator
+import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.joins import lookup
 from minutebook.schemas import BIGINT, BOOLEAN, JOBS, extended
-from minutebook.sources.filesystem import SUCCESS_MARKER, FileSystem
-from minutebook.sources.tables import empty_table
+from minutebook.sources.filesystem import FileSystem
+from minutebook.sources.table_log import Folder, TableLog, Version
+from minutebook.sources.tables import empty_table, estimated_bytes
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# Fewer bytes than this make too few files for skipping any to pay for a sort.
+CLUSTER_FROM_BYTES = 128 * 1024 * 1024
+_MAX_RANGES = 16
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    increment: str
-    path: str
-
-
-def _range_of(wanted: DataFrame, name: str) -> Column:
-    key = F.col(name)
-    lowest, highest, any_null = wanted.agg(F.min(key), F.max(key), F.some(key.isNull())).first()
-    return key.between(lowest, highest) | (key.isNull() & F.lit(bool(any_null)))
+def _ranges_of(wanted: DataFrame, name: str) -> Column:
+    """A filter of a few ranges that covers the wanted values, leaving out their widest gaps."""
+    key, cell = F.col(name), F.lit(0.0)
+    if isinstance(wanted.schema[name].dataType, NumericType):
+        # Cells grow by 0.4 % each, so all 64-bit integers fill fewer than 23,000 of them.
+        cell = F.floor(256 * F.asinh(key))
+    cells = wanted.groupBy(F.when(key.isNotNull(), cell)).agg(F.min(key), F.max(key)).collect()
+    filled = sorted(tuple(row) for row in cells if row[0] is not None)
+    by_gap = sorted(range(1, len(filled)), key=lambda at: filled[at - 1][0] - filled[at][0])
+    runs = pairwise([0, *sorted(by_gap[: _MAX_RANGES - 1]), len(filled)])
+    ranges = [key.between(filled[low][1], filled[high - 1][2]) for low, high in runs if filled]
+    return reduce(operator.or_, ranges, key.isNull() & F.lit(len(filled) < len(cells)))
 
 
 class KeyedTable:
     """Rows of ``schema`` stored under ``path``, one per value of ``keys`` (null matches null).
 
-    Changes are folded into a new snapshot once there are ``compact_after`` sets of them and they
-    make up a tenth of the table, so a large table is not rewritten for a trickle of updates.
+    A table has at most ``compact_after`` folders of changes. They then become part of a new
+    snapshot if they make up a tenth of the table, and are otherwise merged with each other, so a
+    large table is not rewritten for a trickle of updates. Large writes are sorted by key.
     """
 
     def __init__(
@@ -49,69 +56,68 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_after: int = 50,
+        compact_after: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = tuple(keys)
         self.compact_after = compact_after
+        self._change_schema = extended(schema, _version=BIGINT, _removed=BOOLEAN)
         self._fs = FileSystem(spark, path)
+        self._log = TableLog(self._fs, path)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._versions())
+        return self._log.latest().number > 0
 
     def has_applied(self, increment: int) -> bool:
-        """Whether a completed write was labelled with this increment of a stream."""
-        return any(version.increment == str(increment) for version in self._versions())
+        """Whether a completed write was labelled with this or a later increment of a stream."""
+        return increment <= self._log.latest().last_increment
 
     def read(self, matching: DataFrame | None = None, prune_by: str | None = None) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame returned.
 
         ``matching`` holds the wanted values of some key columns, and narrows the stored rows before
-        they are merged. ``prune_by`` names one of those columns that grows with time, as ids do:
-        files that lie outside its wanted range are then skipped.
+        they are merged. ``prune_by`` names the first key, if that grows with time as ids do: files
+        that lie outside its wanted ranges are then skipped.
         """
-        live = self._live_versions()
-        in_range = _range_of(matching, prune_by) if live and prune_by else F.lit(True)
+        version = self._log.latest()
+        in_range = _ranges_of(matching, prune_by) if version.number and prune_by else F.lit(True)
 
-        def scan(versions: list[_Version], schema: StructType) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*[version.path for version in versions])
+        def scan(folders: Sequence[Folder], schema: StructType) -> DataFrame:
+            rows = self._scan(folders, schema)
             if matching is None:
                 return rows
             return lookup(rows.where(in_range), matching, matching.columns, "left_semi")
 
-        snapshot = [version for version in live if version.kind == _SNAPSHOT]
-        later = [version for version in live if version.kind == _CHANGES]
-        if not later:
-            return scan(snapshot, self.schema) if snapshot else empty_table(self.spark, self.schema)
-        changes = scan(later, extended(self.schema, _version=BIGINT, _removed=BOOLEAN))
-        latest = first_per_key(changes, self.keys, [F.desc("_version"), "_removed"])
-        changed = latest.where(~F.col("_removed")).select(*self.schema.names)
-        if not snapshot:
+        stored = version.snapshot and scan([version.snapshot], self.schema)
+        if not version.changes:
+            return stored or empty_table(self.spark, self.schema)
+        changes = scan(version.changes, self._change_schema)
+        changed = self._latest(changes).where(~F.col("_removed")).select(*self.schema.names)
+        if stored is None:
             return changed
-        stored = scan(snapshot, self.schema)
         untouched = lookup(stored, changes.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(changed)
 
     def replace(self, rows: DataFrame, increment: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.select(*self.schema.names), self._next_number(), _SNAPSHOT, increment)
+        self._write(rows.select(*self.schema.names), self._next_version(increment), None)
 
     def upsert(
         self, rows: DataFrame, removing: DataFrame | None = None, increment: int | None = None
     ) -> None:
         """In one step, remove the keys in ``removing`` and then store ``rows`` under theirs."""
-        if self._compaction_is_due():
-            self.compact()
+        if len(self._log.latest().changes) >= self.compact_after:
+            self._make_room()
         changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
         if removing is not None:
             gone = removing.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        number = self._next_number()
-        changes = changes.withColumn("_version", F.lit(number).cast("bigint"))
-        self._write(changes, number, _CHANGES, increment)
+        version = self._next_version(increment)
+        changes = changes.withColumn("_version", F.lit(version.number).cast("bigint"))
+        self._write(changes, version, version.changes)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, after which a read is a plain Parquet scan."""
@@ -119,39 +125,50 @@ class KeyedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to clear."""
-        live = self._live_versions()
-        needed = {version.path for version in live}
-        folders = self._fs.glob(f"{self.path}/[0-9]*-*")
-        return [f.path for f in folders if live and f.path < live[-1].path and f.path not in needed]
-
-    def _compaction_is_due(self) -> bool:
-        live = self._live_versions()
-        if len(live) <= self.compact_after:
-            return False
-        sizes = [self._fs.size(version.path) for version in live]
-        return 10 * sum(sizes[1:]) >= sum(sizes)
-
-    def _write(self, rows: DataFrame, number: int, kind: str, increment: int | None) -> None:
-        label = "" if increment is None else f"-{increment}"
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(f"{self.path}/{number:08d}-{kind}{label}")
-
-    def _next_number(self) -> int:
-        """One more than any number in use, so that an unfinished folder is never written again."""
-        folders = self._fs.glob(f"{self.path}/[0-9]*-*")
-        return 1 + max((int(folder.name.partition("-")[0]) for folder in folders), default=0)
-
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in self._fs.glob(f"{self.path}/[0-9]*-*/{SUCCESS_MARKER}"):
-            number, kind, *increment = marker.parent.rpartition("/")[2].split("-")
-            versions.append(_Version(int(number), kind, "".join(increment), marker.parent))
-        return versions
-
-    def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        start = max((v.number for v in versions if v.kind == _SNAPSHOT), default=0)
-        return [version for version in versions if version.number >= start]
+        version = self._log.latest()
+        needed = {folder.name for folder in (version.snapshot, *version.changes) if folder}
+        unused = (f for f in self._fs.glob(f"{self.path}/[0-9]*-*") if f.name not in needed)
+        return [f.path for f in unused if int(f.name.partition("-")[0]) <= version.number]
+
+    def _make_room(self) -> None:
+        """Merge the latest changes, but no older folder that outweighs all those after it."""
+        version = self._next_version(None)
+        sizes = [folder.size for folder in version.changes]
+        if version.snapshot is None or 9 * sum(sizes) >= version.snapshot.size:
+            self.compact()
+            return
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = self._latest(self._scan(version.changes[kept:], self._change_schema))
+        self._write(self._clustered(merged), version, version.changes[:kept])
+
+    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder.name}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, [F.desc("_version"), "_removed"])
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.keys) if estimated_bytes(rows) >= CLUSTER_FROM_BYTES else rows
+
+    def _next_version(self, increment: int | None) -> Version:
+        latest = self._log.latest()
+        label = latest.last_increment if increment is None else increment
+        return latest._replace(number=latest.number + 1, last_increment=label)
+
+    def _write(self, rows: DataFrame, version: Version, earlier: Sequence[Folder] | None) -> None:
+        """Store ``rows`` as the changes after the ``earlier`` ones, or else as the snapshot."""
+        is_snapshot = earlier is None
+        kind = "snapshot" if is_snapshot else "changes"
+        name = f"{version.number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        (self._clustered(rows) if is_snapshot else rows).write.parquet(f"{self.path}/{name}")
+        folder = Folder(name, self._fs.size(f"{self.path}/{name}"))
+        if is_snapshot:
+            self._log.append(version._replace(snapshot=folder, changes=()))
+        else:
+            self._log.append(version._replace(changes=(*earlier, folder)))
 
 
 def jobs_table(spark: SparkSession, path: str) -> KeyedTable:

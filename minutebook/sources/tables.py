@@ -13,6 +13,8 @@ TABLE_SCHEMAS = {
     "batch_files": schemas.BATCH_FILES,
     "repo_lines": schemas.REPO_LINES,
     "runner_rates": schemas.RUNNER_RATES,
+    "job_definitions": schemas.JOB_DEFINITIONS,
+    "runner_software": schemas.RUNNER_SOFTWARE,
 }
 
 
@@ -48,3 +50,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that lets the optimizer drop whatever depends on them."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
     return spark.range(1).selectExpr(*nulls).where("false")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, which costs no job. Use it only for layout."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

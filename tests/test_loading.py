@@ -7,6 +7,8 @@ from minutebook.operators.jobs import build_jobs, to_text, valid_rows
 from minutebook.plans import load, maintain
 from minutebook.queries import collection, storage
 from minutebook.schemas import INT, TEXT, struct
+from minutebook.sources import keyed_table
+from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.keyed_table import KeyedTable, jobs_table
 from minutebook.sources.tables import read_table
 from tests.support.builders import at, frame, job, jobs_of, moment, raw_rows
@@ -127,3 +129,36 @@ class TestKeyedTable:
         assert rows(table.read()) == [(1, "a")]
         table.upsert(pairs({2: "d"}))
         assert dict(rows(table.read())) == {1: "a", 2: "d"}
+
+    def test_changes_stay_few_beside_a_large_snapshot(self, spark, table, pairs, tmp_path):
+        table.replace(spark.range(20_000).selectExpr("int(id) key", "md5(string(id)) value"))
+        for key in range(5):
+            table.upsert(pairs({key: "new"}), removing=pairs({key + 1: ""}))
+        folders = {folder.name for folder in tmp_path.glob("0*")}
+        in_use = folders - {path.rpartition("/")[2] for path in table.obsolete_folders()}
+        assert len(in_use) == 3 and sum("snapshot" in name for name in folders) == 1
+        assert dict(rows(table.read().where("key <= 5"))) == dict.fromkeys(range(5), "new")
+
+    def test_obsolete_versions_are_never_listed(self, spark, table, pairs, tmp_path, monkeypatch):
+        table.replace(pairs({1: "a"}), increment=7)
+        entry = (tmp_path / "_log/00000001.json").read_text()
+        for number in range(2, 4321):
+            (tmp_path / f"_log/{number:08d}.json").write_text(entry)
+        probes, exists = [], FileSystem.exists
+        monkeypatch.delattr(FileSystem, "glob")
+        monkeypatch.setattr(FileSystem, "exists", lambda *at: probes.append(at) or exists(*at))
+
+        reopened = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"])
+        assert reopened.has_applied(7) and len(probes) < 30
+        probes.clear()
+        reopened.upsert(pairs({2: "b"}))
+        assert dict(rows(reopened.read())) == {1: "a", 2: "b"} and len(probes) < 6
+
+    def test_recent_keys_and_one_late_key_skip_the_files_between(self, spark, table, monkeypatch):
+        monkeypatch.setattr(keyed_table, "CLUSTER_FROM_BYTES", 0)
+        stored = spark.range(80_000).selectExpr("int(id) key", "'a' value")
+        table.replace(stored.repartition(8))
+        in_range = keyed_table._ranges_of(stored.where("key = 5 OR key >= 79000"), "key")
+        files = table.read().groupBy("_metadata.file_name").agg(F.some(in_range).alias("is_needed"))
+        needed = [is_needed for (is_needed,) in rows(files, "is_needed")]
+        assert len(needed) >= 4 and sum(needed) == 2
