@@ -31,11 +31,6 @@ def last_path_segment(path: Column) -> Column:
     return empty_to_null(F.substring_index(path, "/", -1))
 
 
-def words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits in a name, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
 def matches_like(text: Column, pattern: str) -> Column:
     """Case-sensitive SQL ``LIKE`` in which only ``%`` and ``_`` are special."""
     return text.like(pattern.replace("\\", "\\\\"))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.amounts import nearest_integer, percent_change, usd
+from minutebook.functions.clock import DAY
 from minutebook.functions.nulls import present
 from minutebook.functions.runners import on_linux, succeeded
-from minutebook.functions.text import words
 from minutebook.operators.components import connected_components
 from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.histograms import histogram, median
@@ -20,6 +20,9 @@ _WORKFLOW = ("repo", "workflow_file")
 
 # A runner label inside a job name, as a matrix puts it there. It changes with every move.
 _RUNNER_IN_NAME = r"(?i)\b(?:ubuntu(?:-(?:latest|slim|[0-9.]+))?|slim)\b"
+# A word with the symbols that belong to it, as in c++, c# and 3.12, and a word without any.
+_TOKEN = r"(?:[\p{L}\p{M}\p{N}]++|(?<=\p{N})\.(?=\p{N}))++[+#]*+"
+_PLAIN_WORD = r"\A[\p{L}\p{M}]+\z"
 
 
 def workflow_lineage(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
@@ -57,42 +60,44 @@ def workflow_lineage(jobs: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame
     )
 
 
-def match_renamed_jobs(jobs: DataFrame) -> DataFrame:
+def match_renamed_jobs(jobs: DataFrame, max_pause_days: int = 14, max_change: int = 3) -> DataFrame:
     """Pair jobs that were renamed as they moved to slim, which the comparison by name misses.
 
     Within one workflow file, the old name ran only on standard Linux, and the new one began on
     slim in a run after the old one's last. The names must be equal apart from case, punctuation,
     word order and runner labels (``word_edits`` 0), or differ by one word added or dropped (1) or
-    replaced (2). Numbers must agree, since they tell matrix variants apart. Fewer edits win, then
-    the shorter pause, and each name is used once. The figures describe the successful jobs.
+    replaced (2). Numbers, words with symbols and values in brackets tell matrix variants apart, so
+    they keep their order and are never replaced.
+
+    Fewer edits win, then the shorter pause. Each name is used once, and one that loses its first
+    choice tries the next. A replaced word often means another job, so it comes last and needs more
+    evidence: a pause of at most ``max_pause_days``, and median durations within a factor of
+    ``max_change``. The figures describe the successful jobs.
     """
-    names = checkpoint(_name_histories(jobs))
-    proposals = _nearest_old_names(names)
-    pause = F.col("first_run") - F.col("last_run")
-    preference = ["word_edits", pause, "std_job_name", "slim_job_name"]
-    pairs = first_per_key(proposals, [*_WORKFLOW, "slim_job_name"], preference)
-    pairs = first_per_key(pairs, [*_WORKFLOW, "std_job_name"], preference)
-
-    for side in ("std", "slim"):
-        figures = names.select(*DEFINITION, "runs", "median_sec").toDF(
-            *_WORKFLOW, f"{side}_job_name", f"{side}_runs", f"{side}_median_sec"
-        )
-        pairs = pairs.join(figures, [*_WORKFLOW, f"{side}_job_name"])
-    change = percent_change(F.col("std_median_sec"), F.col("slim_median_sec"))
-    return pairs.select(
-        *_WORKFLOW,
-        "std_job_name",
-        "slim_job_name",
-        "word_edits",
-        F.col("last_run").alias("last_std_at"),
-        F.col("first_run").alias("first_slim_at"),
-        "std_runs",
-        "std_median_sec",
-        "slim_runs",
-        "slim_median_sec",
-        change.alias("duration_change_pct"),
+    before, after = F.col("std_median_sec"), F.col("slim_median_sec")
+    pause = F.unix_seconds("first_slim_at") - F.unix_seconds("last_std_at")
+    is_close = F.col("word_edits") < 2
+    is_plausible = (
+        (pause <= max_pause_days * DAY)
+        & (after <= before * float(max_change))
+        & (before <= after * float(max_change))
     )
 
+    def one_to_one(proposals: DataFrame) -> DataFrame:
+        preference = ["word_edits", pause, "std_job_name", "slim_job_name"]
+        first_choices = first_per_key(proposals, [*_WORKFLOW, "slim_job_name"], preference)
+        return first_per_key(first_choices, [*_WORKFLOW, "std_job_name"], preference)
+
+    names = checkpoint(_name_histories(jobs))
+    proposals = checkpoint(_nearest_old_names(names))
+    pairs = proposals.limit(0)
+    while not proposals.where(is_close).isEmpty():
+        pairs = checkpoint(pairs.unionByName(one_to_one(proposals.where(is_close))))
+        taken = pairs.selectExpr(*_WORKFLOW, "explode(array(std_job_name, slim_job_name)) job_name")
+        proposals = checkpoint(_nearest_old_names(names.join(taken, list(DEFINITION), "left_anti")))
+    pairs = pairs.unionByName(one_to_one(proposals.where(is_plausible)))
+    return pairs.withColumn("duration_change_pct", percent_change(before, after))
+
 
 def _name_histories(jobs: DataFrame) -> DataFrame:
     """The names never seen on slim, and those first seen on slim with their figures there."""
@@ -120,50 +125,70 @@ def _name_histories(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_old_names(names: DataFrame) -> DataFrame:
-    """For each new name and each of its forms, the old name of that form that ended last before.
+def _with_forms(names: DataFrame) -> DataFrame:
+    """Repeat each name for every ``form``: its words, whole and with any one plain word left out.
 
-    A name's forms are its words, whole and with any one left out. Looking back along each form's
-    timeline takes the place of comparing all old names with all new ones.
+    ``gap`` says where that word stood: ``none``, in the ``stem`` or in the ``brackets``.
     """
-    tokens = F.col("tokens")
-
-    def form(kept: Column, dropped: int) -> Column:
-        return F.struct(F.array_join(kept, " ").alias("form"), F.lit(dropped).alias("dropped"))
-
-    droppable = F.filter(tokens, lambda token: ~token.rlike(r"\A[0-9]+\z"))
-    shortened = F.transform(droppable, lambda token: form(F.array_remove(tokens, token), 1))
-    plain_name = F.regexp_replace("job_name", _RUNNER_IN_NAME, " ")
-    is_old = ~F.col("is_slim")
-    entries = (
-        names.select(
-            *DEFINITION,
-            is_old.alias("is_old"),
-            F.when(is_old, F.col("last_run")).otherwise(F.col("first_run")).alias("moment"),
-            F.array_sort(words(plain_name)).alias("tokens"),
-        )
-        .select("*", F.inline(F.array_distinct(F.array_append(shortened, form(tokens, 0)))))
+    name = F.lower(F.regexp_replace("job_name", _RUNNER_IN_NAME, " "))
+    stem, free, tokens = F.col("stem"), F.col("free"), F.col("tokens")
+
+    def is_plain(token: Column) -> Column:
+        return token.rlike(_PLAIN_WORD)
+
+    def form(kept: Column, gap: Column) -> Column:
+        return F.struct(F.array_join(kept, " ").alias("form"), gap.alias("gap"))
+
+    def without(token: Column, place: Column) -> Column:
+        gap = F.when(place < F.size(free), "stem").otherwise("brackets")
+        return F.when(is_plain(token), form(F.filter(tokens, lambda _, other: other != place), gap))
+
+    values = F.regexp_extract_all(F.regexp_replace(name, r"\A[^(\[]*", ""), F.lit(_TOKEN), 0)
+    shortened = F.array_compact(F.transform(tokens, without))
+    forms = F.array_append(shortened, form(tokens, F.lit("none")))
+    stem_text = F.regexp_extract(name, r"\A[^(\[]*", 0)
+    return (
+        names.withColumn("stem", F.regexp_extract_all(stem_text, F.lit(_TOKEN), 0))
+        .withColumn("free", F.array_sort(F.filter(stem, is_plain)))
+        .withColumn("tokens", F.concat(free, F.filter(stem, lambda word: ~is_plain(word)), values))
+        .select(*names.columns, F.inline(F.array_distinct(forms)))
         .where(F.col("form").rlike(r"\p{L}"))
         .withColumn("form", F.md5("form"))
-        .drop("tokens")
     )
 
-    def latest_old(dropped: int) -> Column:
-        wanted = F.col("is_old") & (F.col("dropped") == dropped)
-        return F.when(wanted, F.struct("moment", "job_name", "dropped"))
 
-    timeline = ordered(entries, [*_WORKFLOW, "form"], ["moment", "is_old", "job_name"]).scan(
-        whole=max_before(latest_old(0)), shortened=max_before(latest_old(1))
+def _nearest_old_names(names: DataFrame) -> DataFrame:
+    """For each new name and each of its forms, the old name of that form that ended last before.
+
+    Looking back along each form's timeline takes the place of comparing all old names with all new
+    ones.
+    """
+    is_old, gaps = ~F.col("is_slim"), ("none", "stem", "brackets")
+    moment = F.when(is_old, F.col("last_run")).otherwise(F.col("first_run"))
+    entries = _with_forms(names.withColumns({"is_old": is_old, "moment": moment}))
+
+    def latest_old(gap: str) -> Column:
+        entry = F.struct("moment", "job_name", "gap", "runs", "median_sec")
+        return F.when(is_old & (F.col("gap") == gap), entry)
+
+    timeline = ordered(entries, [*_WORKFLOW, "form"], ["moment", "is_old", "job_name", "gap"]).scan(
+        **{f"old_{gap}": max_before(latest_old(gap)) for gap in gaps}
     )
+    edits = (F.col("gap") != "none").cast("int") + (F.col("old.gap") != "none").cast("int")
     return (
-        timeline.rows.where(~F.col("is_old"))
-        .withColumn("old", F.explode(F.array_compact(F.array("whole", "shortened"))))
+        timeline.rows.where(~is_old)
+        .withColumn("old", F.explode(F.array_compact(F.array(*[f"old_{gap}" for gap in gaps]))))
+        .where((edits < 2) | ((F.col("gap") == "stem") & (F.col("old.gap") == "stem")))
         .select(
             *_WORKFLOW,
             F.col("old.job_name").alias("std_job_name"),
             F.col("job_name").alias("slim_job_name"),
-            (F.col("dropped") + F.col("old.dropped")).alias("word_edits"),
-            F.col("old.moment").alias("last_run"),
-            F.col("moment").alias("first_run"),
+            edits.alias("word_edits"),
+            F.col("old.moment").alias("last_std_at"),
+            F.col("moment").alias("first_slim_at"),
+            F.col("old.runs").alias("std_runs"),
+            F.col("old.median_sec").alias("std_median_sec"),
+            F.col("runs").alias("slim_runs"),
+            F.col("median_sec").alias("slim_median_sec"),
         )
     )

@@ -12,6 +12,8 @@ from minutebook.workspace import written
 from tests.support.builders import DAY, SLIM, job, jobs_of, moment
 from tests.support.compare import assert_rows, rows, stated
 
+PAIR = ("repo", "workflow_file", "std_job_name", "slim_job_name")
+
 
 def test_blockers_are_found_by_whole_words_in_any_spelling(spark):
     expected = {
@@ -81,6 +83,30 @@ def test_renamed_jobs_are_paired_by_name_and_timing(spark):
     assert_rows(matched, [("acme/api", "ci.yml", *rename, *figures) for rename in renames])
 
 
+def test_matrix_values_second_choices_and_replaced_words(spark):
+    variants = ["lint (c++)", "lint (c#)", "test (1, 2)", "test (2, 1)"]
+    history = [job(job_name=name) for name in [*variants, "e2e (chrome)"]]
+    history += [job(30, SLIM, DAY, job_name=f"{name} slim") for name in [*variants, "e2e (edge)"]]
+    # "check" would rather be "check docs", but so would a name that is closer to it.
+    history += [job(job_name="check links"), job(job_name="check docs", start=5)]
+    history += [job(30, SLIM, DAY, job_name=name) for name in ("docs-check", "check")]
+    # A replaced word counts only after a short pause and at a similar duration.
+    cases = {"near": (14 * DAY, 200), "late": (14 * DAY + 1, 200), "unlike": (DAY, 199)}
+    for file, (pause, seconds) in cases.items():
+        history += [job(600, job_name="deploy production", workflow_file=file)]
+        history += [job(seconds, SLIM, pause, job_name="deploy live", workflow_file=file)]
+
+    assert_rows(
+        match_renamed_jobs(jobs_of(spark, history)).select(*PAIR[1:]),
+        [
+            *[("ci.yml", name, f"{name} slim") for name in variants],
+            ("ci.yml", "check docs", "docs-check"),
+            ("ci.yml", "check links", "check"),
+            ("near", "deploy production", "deploy live"),
+        ],
+    )
+
+
 def test_known_moves_are_recovered_after_hiding_them_behind_a_new_name(spark, large_dir):
     jobs = written(inputs.jobs(spark, large_dir).where("os_category = 'Linux'"))
     started, slim = F.col("run_started_at"), F.col("is_slim")
@@ -93,3 +119,5 @@ def test_known_moves_are_recovered_after_hiding_them_behind_a_new_name(spark, la
     recovered = {row[:3] for row in matched if row[2] == re.sub(r" \[tiny\]$", "", row[3])}
     assert len(known) > 100 and recovered <= known
     assert len(recovered) >= 0.95 * len(known)
+    renamed_anyway = {row[:3] for row in rows(match_renamed_jobs(jobs))}
+    assert len(recovered) >= 0.97 * len({row[:3] for row in matched} - renamed_anyway)
