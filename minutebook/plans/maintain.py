@@ -1,4 +1,4 @@
-"""Housekeeping: finishing stopped merges, compacting batches and quarantining bad input."""
+"""Housekeeping: importing listings, merging and compacting batches, quarantining bad input."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,11 @@ from minutebook.plans.collect import Landing
 from minutebook.reports import quality
 from minutebook.sources import batches
 from minutebook.sources.batches import LOCATION, BatchSource
+from minutebook.sources.csv_records import by_position
 from minutebook.sources.filesystem import FileSystem
+from minutebook.sources.pages import JOB_LIST, RUN_LIST, as_pages, split_listings
 from minutebook.sources.tables import store_table
-from minutebook.workspace import checkpoint
+from minutebook.workspace import checkpoint, written
 
 
 def _levels(source: BatchSource) -> tuple[str, ...]:
@@ -24,13 +26,13 @@ def merge_repo_files(spark: SparkSession, source: BatchSource, target: str) -> D
 
     Each batch that has such files gets a new ``jobs_all.csv`` under ``target``, which may be the
     source folder itself. An earlier merged file contributes nothing, so a rerun adds no rows.
-    Every record of 18 fields is carried over as text, unchecked. Returns the files' rows.
+    Every record is carried over as text, so an audit still finds the malformed ones. Returns the
+    records of 18 fields in the files as written.
     """
-    levels = _levels(source)
     files = batches.list_files(spark, source, batches.PLAIN_REPO_FILES)
-    folders = files.select(*levels).distinct().collect()
-    rows = batches.read_plain_repo_files(spark, source).hint("rebalance", *levels)
-    return batches.read_merged(spark, batches.write_merged(rows, target, levels, always=folders))
+    records = batches.batch_records(spark, source, "*", batches.PLAIN_REPO_FILES, verbatim=True)
+    merged = batches.copy_into_merged(records, files, target, _levels(source))
+    return by_position(batches.file_records(spark, merged), LOCATION)
 
 
 def compact_batches(spark: SparkSession, source: BatchSource, target: str) -> DataFrame:
@@ -61,6 +63,26 @@ def compact_batches(spark: SparkSession, source: BatchSource, target: str) -> Da
     )
 
 
+def import_listings(run_files: DataFrame, job_files: DataFrame, target: str) -> DataFrame:
+    """Split saved listings (see ``read_listings``) into the page tables that collection reads.
+
+    Writes ``run_pages.parquet`` and ``job_pages.parquet`` in ``target``, and every piece that is no
+    page to ``quarantine.parquet``, each in place of an earlier one. Returns all pieces.
+    """
+    sources = {"run_pages": (run_files, RUN_LIST), "job_pages": (job_files, JOB_LIST)}
+    runs, jobs = (
+        split_listings(*listings).withColumn("source", F.lit(source))
+        for source, listings in sources.items()
+    )
+    pieces, is_page = written(runs.unionByName(jobs)), F.col("state") == "page"
+    for source in sources:
+        pages = as_pages(pieces.where(is_page & (F.col("source") == source)))
+        store_table(pages, f"{target}/{source}.parquet")
+    described = pieces.select("source", "file_id", "piece_no", "repo", "state", "records", "body")
+    store_table(described.where(~is_page), f"{target}/quarantine.parquet")
+    return described
+
+
 def quarantine_pages(landing: Landing, table_path: str) -> DataFrame:
     """Store the unusable pages with body and reason, and list them for fetching again."""
     unusable = quality.unusable_pages(landing.run_pages, landing.job_pages)

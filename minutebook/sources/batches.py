@@ -19,13 +19,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from minutebook.functions.text import matches_glob
+from minutebook.functions.text import empty_to_null, matches_glob
 from minutebook.operators.joins import lookup
 from minutebook.schemas import BATCH_FILES, FLAT_COLUMNS, FLAT_JOB_TEXT, TEXT, extended
 from minutebook.sources import csv_records
-from minutebook.sources.filesystem import SUCCESS_MARKER, FileSystem
+from minutebook.sources.filesystem import OUTGOING_SUFFIX, SUCCESS_MARKER, FileSystem
 from minutebook.sources.tables import empty_table, spread
+from minutebook.workspace import written
 
 BatchSource = str | DataFrame
 
@@ -37,23 +39,32 @@ _REPO_FOLDER = "by_repo"
 _HEADER_LINE = ",".join(FLAT_COLUMNS) + "\n"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 # About 40 MB, so that a part is small enough to be read whole.
-_RECORDS_PER_PART = 150_000
+_RECORDS_PER_PART, _BYTES_PER_PART = 150_000, 40_000_000
 # The folder name that Spark gives to an empty partition value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _UNSAFE_IN_NAME = re.compile(r"\A\.|[%/\\:*?\[\]{}\x00-\x1f]")
 
 
 def batch_records(
-    spark: SparkSession, source: BatchSource, batch_glob: str = "*", file_glob: str = MERGED_FILE
+    spark: SparkSession,
+    source: BatchSource,
+    batch_glob: str = "*",
+    file_glob: str = MERGED_FILE,
+    verbatim: bool = False,
 ) -> DataFrame:
-    """The CSV records of the matching files, with ``file_id``, ``outdir`` and ``batch``."""
+    """``split_files`` of the matching files, with ``file_id``, ``outdir`` and ``batch``."""
     if isinstance(source, DataFrame):
-        wanted = matches_glob(F.col("file_name"), file_glob)
-        return csv_records.split_files(in_batches(spread(source).where(wanted), batch_glob))
-    paths = _matching_paths(spark, source, f"{batch_glob}/{file_glob}")
+        files = spread(source).where(matches_glob(F.col("file_name"), file_glob))
+        return csv_records.split_files(in_batches(files, batch_glob), verbatim)
+    return file_records(spark, _matching_paths(spark, source, batch_glob, file_glob), verbatim)
+
+
+def file_records(spark: SparkSession, paths: list[str], verbatim: bool = False) -> DataFrame:
+    """``batch_records`` of files that are known by their paths."""
     if not paths:
-        return csv_records.split_files(empty_table(spark, BATCH_FILES))
-    return csv_records.scan_files(spark, paths).withColumns(_location(F.col("file_id")))
+        return csv_records.split_files(empty_table(spark, BATCH_FILES), verbatim)
+    records = csv_records.scan_files(spark, paths, verbatim=verbatim)
+    return records.withColumns(_location(F.col("file_id")))
 
 
 def read_batches(spark: SparkSession, source: BatchSource, batch_glob: str = "*") -> DataFrame:
@@ -82,7 +93,7 @@ def list_files(spark: SparkSession, source: BatchSource, file_glob: str = MERGED
     if isinstance(source, DataFrame):
         files = source.where(matches_glob(F.col("file_name"), file_glob))
         return files.select(*LOCATION, F.octet_length("content").alias("length"))
-    paths = _matching_paths(spark, source, f"*/{file_glob}")
+    paths = _matching_paths(spark, source, "*", file_glob)
     if not paths:
         return list_files(spark, empty_table(spark, BATCH_FILES))
     files = spark.read.format("binaryFile").load(paths)
@@ -113,7 +124,7 @@ def write_repos(text_rows: DataFrame, outdir: str, batch: str) -> None:
     # A small repository gets one file; a large one stays divided as its rows already are.
     tasks = max(keyed.rdd.getNumPartitions(), keyed.sparkSession.sparkContext.defaultParallelism)
     (
-        _csv_writer(keyed.repartitionByRange(tasks, "repo_key", F.spark_partition_id()))
+        csv_writer(keyed.repartitionByRange(tasks, "repo_key", F.spark_partition_id()))
         .partitionBy("repo_key")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -127,7 +138,7 @@ def read_repos(spark: SparkSession, outdir: str, batch: str) -> DataFrame:
     A repository without a partition is taken from its plain file or, failing that, from the
     merged file, which is all that a backfilled or imported batch has.
     """
-    rows = _read_own_csv(spark, [f"{outdir}/{batch}/{_REPO_FOLDER}"]).select(*FLAT_COLUMNS)
+    rows = read_own_csv(spark, [f"{outdir}/{batch}/{_REPO_FOLDER}"]).select(*FLAT_COLUMNS)
     for older in (read_plain_repo_files(spark, outdir, batch), read_batches(spark, outdir, batch)):
         known = rows.select("repo").distinct()
         rows = rows.unionByName(lookup(older.select(*FLAT_COLUMNS), known, ["repo"], "left_anti"))
@@ -146,10 +157,50 @@ def write_merged(
     ``<root>/<level>/.../jobs_all.csv``, so a stop never leaves a partial file that looks finished.
     The values listed in ``always`` get a bare header if they have no rows.
     """
-    fs = FileSystem(text_rows.sparkSession, root)
+    writer = csv_writer(text_rows.select(*FLAT_COLUMNS, *levels)).format("csv")
+    return _write_batches(text_rows.sparkSession, writer, root, levels, always)
+
+
+def copy_into_merged(
+    records: DataFrame, files: DataFrame, root: str, levels: Sequence[str]
+) -> list[str]:
+    """``write_merged`` for verbatim ``batch_records``, whatever their number of fields.
+
+    ``files`` lists their files, whose sizes decide how many headed parts each batch gets.
+    """
+    spark = records.sparkSession
+    parts = (F.floor(F.sum("length") / _BYTES_PER_PART) + 1).alias("parts")
+    sizes = written(files.groupBy(*levels).agg(parts))
+    (further_parts,) = sizes.agg(F.sum(F.col("parts") - 1)).first()
+    tasks = spark.sparkContext.defaultParallelism + (further_parts or 0)
+
+    # The parts of a batch go to consecutive tasks, so no task writes two headers into one file.
+    task = F.pmod(F.hash(*levels) + F.col("part"), F.lit(tasks)).cast("int")
+    headers = sizes.selectExpr(*levels, "explode(sequence(0L, parts - 1)) AS part")
+    bodies = lookup(records.where("record IS NOT NULL"), sizes, levels).selectExpr(
+        *levels, "pmod(xxhash64(file_id, place), parts) AS part", "file_id", "place", "record"
+    )
+    lines = (
+        headers.withColumn("record", F.lit(_HEADER_LINE.rstrip()))
+        .unionByName(bodies, allowMissingColumns=True)
+        .repartitionById(tasks, task)
+        .withColumns({level: _folder_value(level) for level in levels})
+        .sortWithinPartitions(*levels, "file_id", "place")
+        .select(*levels, "record")
+    )
+    return _write_batches(spark, lines.write.format("text"), root, levels, always=())
+
+
+def _write_batches(
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    root: str,
+    levels: Sequence[str],
+    always: Iterable[tuple[str, ...]],
+) -> list[str]:
+    fs = FileSystem(spark, root)
     with fs.staging(root) as staging:
-        writer = _csv_writer(text_rows.select(*FLAT_COLUMNS, *levels))
-        writer.partitionBy(*levels).csv(f"{staging}/rows")
+        writer.partitionBy(*levels).save(f"{staging}/rows")
         partitions = fs.glob("/".join([staging, "rows", *[f"{level}=*" for level in levels]]))
         staged = {_folder(_partition_values(p.path, len(levels))): p.path for p in partitions}
         for folder in set(map(_folder, always)) - set(staged):
@@ -162,22 +213,32 @@ def write_merged(
 def read_merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The text rows of files made by ``write_merged``, after their ``outdir`` and ``batch``."""
     if paths:
-        rows = _read_own_csv(spark, paths).withColumns(_location(F.col("_metadata.file_path")))
+        rows = read_own_csv(spark, paths).withColumns(_location(F.col("_metadata.file_path")))
     else:
         rows = empty_table(spark, extended(FLAT_JOB_TEXT, outdir=TEXT, batch=TEXT))
     return rows.select(*LOCATION, *FLAT_COLUMNS)
 
 
-def _matching_paths(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """The matches in a folder, escaped because Spark's readers take every path as a glob."""
-    fs = FileSystem(spark, folder)
+def _matching_paths(spark: SparkSession, folder: str, batch_glob: str, file_glob: str) -> list[str]:
+    """The matches in a folder, escaped because Spark's readers take every path as a glob.
+
+    A batch whose writer stopped while replacing its merged file is read as it was before.
+    """
+    fs, pattern = FileSystem(spark, folder), f"{folder}/{batch_glob}/{file_glob}"
     if not fs.exists(folder):
         raise FileNotFoundError(f"no such folder of batches: {folder}")
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f.path) for f in fs.glob(f"{folder}/{glob}")]
-
-
-def _csv_writer(text_rows: DataFrame) -> DataFrameWriter:
-    return text_rows.write.options(
+    if file_glob != MERGED_FILE:
+        # There is one such file per repository and batch, too many to fetch their names.
+        return [pattern] if fs.matches_any(pattern) else []
+    paths = {file.path for file in fs.glob(pattern)}
+    outgoing = (file.path for file in fs.glob(pattern + OUTGOING_SUFFIX))
+    paths |= {path for path in outgoing if path.removesuffix(OUTGOING_SUFFIX) not in paths}
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of headed parts in the dialect of the batches, which changes no text."""
+    return rows.write.options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -185,8 +246,11 @@ def _csv_writer(text_rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def _read_own_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.schema(FLAT_JOB_TEXT).options(**_DIALECT, multiLine=True).csv(list(paths))
+def read_own_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType = FLAT_JOB_TEXT
+) -> DataFrame:
+    """The rows of files made by ``csv_writer``, whose columns are known."""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(list(paths))
 
 
 def _publish(fs: FileSystem, staged: str, folder: str) -> str:
@@ -196,6 +260,11 @@ def _publish(fs: FileSystem, staged: str, folder: str) -> str:
     return merged
 
 
+def _folder_value(level: str) -> Column:
+    """A name as the writer will partition by it, so that it keeps rows that are sorted by that."""
+    return F.coalesce(empty_to_null(F.col(level)), F.lit(_UNNAMED))
+
+
 def _partition_values(path: str, depth: int) -> list[str]:
     """``a`` and ``b`` for ``.../outdir=a/batch=b``."""
     return [unquote(segment.partition("=")[2]) for segment in path.split("/")[-depth:]]
@@ -219,7 +288,7 @@ def _location(file_uri: Column) -> dict[str, Column]:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
     def folder(levels_up: int) -> Column:
-        is_part = from_end(2) == MERGED_FILE
+        is_part = from_end(2).isin(MERGED_FILE, MERGED_FILE + OUTGOING_SUFFIX)
         name = F.when(is_part, from_end(levels_up + 2)).otherwise(from_end(levels_up + 1))
         plain = F.when(name == _UNNAMED, "").when(name.contains("%"), unescape(unescape(name)))
         return plain.otherwise(name)

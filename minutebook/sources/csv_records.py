@@ -3,7 +3,8 @@
 Spark's CSV reader binds columns by position for all files of a scan, so a reordered file would
 silently swap values. Here every record keeps the header of its own file, and any number of
 layouts load in one pass. The dialect: commas, doubled quotes, line breaks inside quotes, no
-backslash escapes, LF or CRLF endings. Blank lines are not records.
+backslash escapes, LF or CRLF endings. Blank lines are not records. A quote that never closes makes
+one malformed record of the rest of its file.
 """
 
 from collections.abc import Sequence
@@ -20,24 +21,40 @@ from minutebook.workspace import written
 # A file up to this size is read by one task. A larger one is cut into lines and read by many.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 _LINES_PER_CHUNK = 20_000
-
-# In a file read by lines, a quote still open after this many lines makes its record malformed.
-RUNAWAY_QUOTE_LINES = 10_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 # The quantifiers are possessive: matching takes linear time and no stack, whatever the length.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
-_COMMA_AND_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
+_UP_TO_COMMA = r'(?:[^",]++|"[^"]*+"?+)*+'
+_COMMA_AND_FIELD = rf',"?+((?<=")(?:[^"]++|"")*+|{_UP_TO_COMMA})"?+{_UP_TO_COMMA}'
+_ALL_BUT_BARE_COMMAS = r'(?:[^",]++|"[^"]*+"?+)++'
+
+
+def _quotes(text: Column | str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
+def _is_closed(record: Column | str) -> Column:
+    return _quotes(record) % 2 == 0
 
 
 def _fields(record: Column | str) -> Column:
-    """A record's fields without their outer quotes; inner quotes are still doubled."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
+    """A record's fields without their outer quotes, or none if it never closes.
+
+    Inner quotes are still doubled.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
+    return F.when(~_is_closed(record), F.array()).otherwise(fields)
 
 
 def _value(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def _as_one_field(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def _with_header(files: DataFrame, first_record: Column | str) -> DataFrame:
     """Add the ``header`` names and the ``places`` of the 18 columns among them, once per file."""
 
@@ -48,31 +65,48 @@ def _with_header(files: DataFrame, first_record: Column | str) -> DataFrame:
     return named.withColumn("places", F.transform(F.lit(list(FLAT_COLUMNS)), place_of))
 
 
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, verbatim: bool = False) -> DataFrame:
     """Replace each file's ``content`` by one row per record after the first.
 
-    ``header`` holds the names in the first record. A file without further records keeps one row
-    with null ``fields``, so that it can still be audited.
+    ``header`` holds the names in the first record, and ``place`` rises through the file. A file
+    without further records keeps one row with null ``fields``, so that it can still be audited.
+
+    ``verbatim`` gives the text of each ``record`` instead of its fields, ready to be written again.
+    A record that never closes would swallow whatever follows it there, so each of its lines
+    becomes a record of one quoted field.
     """
-    records = F.col("records")
+    records, record = F.col("records"), F.col("record")
     split = files.withColumn("records", F.regexp_extract_all("content", F.lit(_RECORD), 0))
-    return (
-        _with_header(split, F.get(records, 0))
-        .withColumn("record", F.explode_outer(F.slice(records, 2, F.array_size(records))))
-        .withColumn("fields", evaluated_once(_fields("record")))
-        .drop("content", "records", "record")
-    )
+    body = F.posexplode_outer(F.slice(records, 2, F.array_size(records))).alias("place", "record")
+    rows = _with_header(split, F.get(records, 0)).select("*", body).drop("content", "records")
+    if not verbatim:
+        return _with_fields(rows)
+    loose_lines = F.transform(F.array_remove(F.split(record, "\n"), ""), _as_one_field)
+    writable = F.when(_is_closed(record), F.array(record)).otherwise(loose_lines)
+    return rows.withColumn("record", F.explode_outer(writable))
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", evaluated_once(_fields("record"))).drop("record")
 
 
 def scan_files(
-    spark: SparkSession, paths: list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    paths: list[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    verbatim: bool = False,
 ) -> DataFrame:
-    """``split_files`` for files, or folders of parts, on disk; ``file_id`` is a file's path."""
-    file_id = F.col("_metadata.file_path").alias("file_id")
+    """``split_files`` for files, or folders of parts, on disk; ``file_id`` is a file's path.
+
+    A byte-order mark at the start of a file is skipped. ``whole_file_bytes`` changes no record.
+    """
+    file_id, text = F.col("_metadata.file_path").alias("file_id"), F.col("value")
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     small = spark.read.text(paths, wholetext=True).where(is_small)
-    records = split_files(small.select(file_id, F.col("value").alias("content")))
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    records = split_files(small.select(file_id, unmarked.alias("content")), verbatim)
 
+    # The line reader skips the mark by itself.
     large = spark.read.text(paths, lineSep="\n").where(~is_small)
     if large.isEmpty():
         return records
@@ -80,49 +114,88 @@ def scan_files(
         file_id,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
-        F.col("value").alias("line"),
+        text.alias("line"),
     )
-    return records.unionByName(_under_headers(_join_lines(lines)))
+    joined = _under_headers(_join_lines(_placed_lines(lines), verbatim))
+    return records.unionByName(joined if verbatim else _with_fields(joined))
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines: a line starts one if an even number of quotes precedes it in its file."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    in_file = ordered(lines.withColumn("quotes", quotes), ["file_id"], ["block", "place_in_block"])
-    numbered = written(in_file.scan(line_no=rows_before(), before=sum_before("quotes")).rows)
-    starts = F.col("before") % 2 == 0
-    alone = starts & (F.col("quotes") % 2 == 0)
-    whole = numbered.where(alone).selectExpr("file_id", "line_no AS place", "line AS record")
+def _placed_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its ``quotes``, its ``commas`` outside quotes, and its record's ``place``.
 
+    A line starts a record if an even number of quotes precedes it in its file.
+    """
+    line, starts = F.col("line"), F.col("before") % 2 == 0
+    ends = (F.col("before") + F.col("quotes")) % 2 == 0
     opening = F.when(starts, F.col("line_no"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    joined = (
-        ordered(numbered.where(~alone), ["file_id"], ["line_no"])
+    as_first_line = F.when(starts, line).otherwise(F.concat(F.lit('"'), line))
+    counted = lines.withColumn("quotes", _quotes(line))
+    return written(
+        ordered(counted, ["file_id"], ["block", "place_in_block"])
+        .scan(line_no=rows_before(), before=sum_before("quotes"))
         .scan(opened_at=max_before(opening))
-        .rows.withColumn("place", F.coalesce(opening, "opened_at"))
-        .where(F.col("line_no") - F.col("place") <= RUNAWAY_QUOTE_LINES)
-        .groupBy("file_id", "place")
-        .agg(F.when(F.count("*") <= RUNAWAY_QUOTE_LINES, text).otherwise('"').alias("record"))
+        .rows.where(~(starts & line.isin("", "\r")))
+        .select(
+            "file_id",
+            F.coalesce(opening, "opened_at").alias("place"),
+            "line_no",
+            F.when(ends, F.regexp_replace(line, r"\r\z", "")).otherwise(line).alias("line"),
+            "quotes",
+            F.length(F.regexp_replace(as_first_line, _ALL_BUT_BARE_COMMAS, "")).alias("commas"),
+            (starts & ends).alias("is_alone"),
+        )
+    )
+
+
+def _join_lines(lines: DataFrame, verbatim: bool) -> DataFrame:
+    """``file_id``, ``place`` and text of each ``record``.
+
+    One stray quote can make a record of millions of lines. So the counts of its lines decide first
+    whether a record closes and has as many fields as its header, and only then is its text
+    gathered. Any other stands as a lone quote, which reads as malformed.
+    """
+    key = ("file_id", "place")
+    shapes = lines.groupBy(*key, "is_alone").agg(
+        F.sum("commas").alias("commas"), (F.sum("quotes") % 2 == 0).alias("closes")
     )
-    return (
-        whole.unionByName(joined)
-        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-        .where(F.col("record") != "")
+    fits = F.lit(True) if verbatim else F.col("commas") == F.col("first.commas")
+    spans = written(
+        lookup(*_chunks_and_firsts(shapes, "commas"))
+        .where("NOT is_alone")
+        .withColumn("is_wanted", F.col("closes") & fits)
+        .selectExpr(*key, "is_wanted", "first.place AS top")
     )
+    parts = lookup(lines.where("NOT is_alone"), spans, key)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    gathered = parts.where("is_wanted").groupBy(*key).agg(text.alias("record"))
+    if verbatim:
+        loose_lines = parts.where("NOT is_wanted AND place > top AND line != ''")
+        refused = loose_lines.select(*key, _as_one_field(F.col("line")))
+    else:
+        refused = spans.where("NOT is_wanted").select(*key, F.lit('"'))
+    return gathered.union(refused).union(lines.where("is_alone").select(*key, "line"))
 
 
-def _under_headers(records: DataFrame) -> DataFrame:
-    """Give each record its file's header. Every file is a hot key here, so the join is by chunk."""
-    chunk = ("file_id", "chunk")
-    records = records.withColumn("chunk", F.floor(F.col("place") / _LINES_PER_CHUNK))
+def _chunks_and_firsts(records: DataFrame, name: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides and the key of a join that adds ``first``, the top record of each file.
+
+    Every file is a hot key here, so the join is by chunk.
+    """
+    chunk = ["file_id", "chunk"]
+    chunks = records.withColumn("chunk", F.floor(F.col("place") / _LINES_PER_CHUNK))
     firsts = (
-        records.groupBy(*chunk)
-        .agg(F.min(F.struct("place", "record")).alias("first"))
+        chunks.groupBy(*chunk)
+        .agg(F.min(F.struct("place", name)).alias("first"))
         .withColumn("first", F.min("first").over(Window.partitionBy("file_id")))
     )
+    return chunks, firsts, chunk
+
+
+def _under_headers(records: DataFrame) -> DataFrame:
+    chunks, firsts, chunk = _chunks_and_firsts(records, "record")
     body_record = F.when(F.col("place") > F.col("first.place"), F.col("record"))
-    return lookup(records, _with_header(firsts, "first.record"), chunk).select(
-        "file_id", "header", "places", evaluated_once(_fields(body_record)).alias("fields")
+    return lookup(chunks, _with_header(firsts, "first.record"), chunk).select(
+        "file_id", "header", "places", "place", body_record.alias("record")
     )
 
 

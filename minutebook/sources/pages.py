@@ -4,39 +4,101 @@ A page is a row of ``page_id``, ``repo``, ``fetched_at`` and ``body``. Turning p
 needs no shuffle, so the same functions serve batches and streams.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from minutebook.functions import runners
 from minutebook.functions.clock import parse_time
 from minutebook.functions.text import empty_to_null, evaluated_once, last_path_segment
-from minutebook.schemas import BOOLEAN, INT, JOB_JSON, PAGES, RUN_JSON, TEXT, struct
+from minutebook.schemas import INT, JOB_JSON, PAGES, RUN_JSON, TEXT, extended, struct
 
 RUN_LIST = "workflow_runs"
 JOB_LIST = "jobs"
 
 _RECORD_SCHEMAS = {RUN_LIST: RUN_JSON, JOB_LIST: JOB_JSON}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SAVED_PAGES = extended(PAGES, items_before=INT)
+_JSON_SPACE = " \t\n\r"
+# Text up to and including the next brace outside a string, matched in linear time.
+_UP_TO_BRACE = r'(?s)(?:[^"{}]++|"(?:[^"\\]++|\\.?)*+"?+)*+[{}]?+'
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Pages from a Parquet table (a path ending in ``.parquet``) or a folder of responses.
+def read_pages(spark: SparkSession, path: str, list_name: str) -> DataFrame:
+    """Pages from a Parquet table (a path ending in ``.parquet``) or a folder of saved listings.
 
-    A folder holds one response per file, as ``<owner>/<name>/<page_id>.json``.
+    A folder is split into pages on every call; for a long history, ``import_listings`` once.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(PAGES).parquet(path)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+        return spark.read.schema(_SAVED_PAGES).parquet(path)
+    return as_pages(split_listings(read_listings(spark, path), list_name))
+
+
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<owner>/<name>/<file_id>.json`` of a folder, each of one page or several."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     location = F.col("_metadata.file_path")
     layout = r"/([^/]+/[^/]+)/([0-9]+)\.json\z"
-    misplaced = F.raise_error(F.concat(F.lit("not <owner>/<name>/<page_id>.json: "), location))
-    page_id = F.regexp_extract(location, layout, 2).try_cast("bigint")
-    return files.select(
-        F.coalesce(page_id, misplaced).alias("page_id"),
+    misplaced = F.raise_error(F.concat(F.lit("not <owner>/<name>/<file_id>.json: "), location))
+    file_id = F.regexp_extract(location, layout, 2).try_cast("bigint")
+    return reader.text(folder, wholetext=True).select(
+        F.coalesce(file_id, misplaced).alias("file_id"),
         F.regexp_extract(location, layout, 1).alias("repo"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
+        F.col("value").alias("content"),
+    )
+
+
+def split_listings(files: DataFrame, list_name: str) -> DataFrame:
+    """Cut each file's ``content`` into its top-level JSON objects, numbered by ``piece_no``.
+
+    From the first character that begins no complete object, the rest is one last piece. A piece's
+    ``state`` is ``unreadable`` for such a rest, ``no_list`` for an object without the list, and
+    otherwise ``page``, with the number of its ``records``. A file of white space has no piece.
+    Windows here hold one file, which was one row to begin with.
+    """
+    file = ("repo", "file_id")
+    part, piece_no = F.col("part"), F.col("piece_no")
+
+    def joined(order: str, value: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, value)))[value], "")
+
+    in_file = Window.partitionBy(*file).orderBy("place")
+    step = part.endswith("{").cast("int") - part.endswith("}").cast("int")
+    parts = F.posexplode(F.regexp_extract_all("content", F.lit(_UP_TO_BRACE), 0))
+    candidates = (
+        files.select(*file, "fetched_at", parts.alias("place", "part"))
+        .withColumn("depth_before", F.sum(step).over(in_file) - step)
+        .withColumn("piece_no", F.count_if(F.col("depth_before") == 0).over(in_file).cast("int"))
+        .groupBy(*file, "fetched_at", "piece_no")
+        .agg(joined("place", "part").alias("body"))
+    )
+    page = F.col("page")
+    rest_no = F.min(F.when(page.isNull(), piece_no)).over(Window.partitionBy(*file))
+    state = F.when(piece_no >= rest_no, "unreadable").when(page[list_name].isNull(), "no_list")
+    return (
+        parse_pages(candidates, list_name)
+        .select(
+            *file,
+            "fetched_at",
+            F.least(piece_no, rest_no).alias("piece_no"),
+            state.otherwise("page").alias("state"),
+            F.when(state.isNull(), F.array_size(page[list_name])).alias("records"),
+            piece_no.alias("place"),
+            "body",
+        )
+        .groupBy(*file, "fetched_at", "piece_no", "state", "records")
+        .agg(F.ltrim(joined("place", "body"), F.lit(_JSON_SPACE)).alias("body"))
+        .where(F.col("body") != "")
+    )
+
+
+def as_pages(pieces: DataFrame) -> DataFrame:
+    """Pieces as pages. Those of one file share its id, and ``items_before`` keeps their order."""
+    so_far = F.sum("records").over(Window.partitionBy("repo", "file_id").orderBy("piece_no"))
+    items_before = (so_far - F.col("records")).cast("int")
+    return pieces.withColumns({"page_id": F.col("file_id"), "items_before": items_before}).select(
+        *_SAVED_PAGES.names
     )
 
 
@@ -45,25 +107,27 @@ def parse_pages(pages: DataFrame, list_name: str) -> DataFrame:
 
     Left to itself, Spark salvages the start of a cut-off document and ignores text after a whole
     one. So the body is parsed as the first element of a list, and accepted only if the parser
-    then arrives at a closing marker as the second.
+    then arrives at a closing marker as the second. The marker is a digest of the body, so that the
+    body cannot hold it.
     """
-    body = struct(total_count=INT, message=TEXT, end_of_page=BOOLEAN).add(
+    body = struct(total_count=INT, message=TEXT, end_of_page=TEXT).add(
         list_name, T.ArrayType(_RECORD_SCHEMAS[list_name])
     )
-    framed = F.concat(F.lit("["), "body", F.lit(',{"end_of_page":true}]'))
-    elements = F.col("page")
-    complete = (F.size(elements) == 2) & F.get(elements, 1)["end_of_page"]
+    digest, elements = F.xxhash64("body").cast("string"), F.col("page")
+    framed = F.concat(F.lit("["), "body", F.lit(',{"end_of_page":"'), digest, F.lit('"}]'))
+    complete = (F.size(elements) == 2) & (F.get(elements, 1)["end_of_page"] == digest)
     return pages.withColumn(
         "page", evaluated_once(F.from_json(framed, T.ArrayType(body), _STRICT_JSON))
     ).withColumn("page", F.when(complete, F.get(elements, 0)))
 
 
 def _items(pages: DataFrame, list_name: str) -> DataFrame:
+    first_no = "1 + nvl(items_before, 0)" if "items_before" in pages.columns else "1"
     return (
         parse_pages(pages, list_name)
-        .select("page_id", "repo", "page.total_count", f"page.{list_name}")
-        .select("page_id", "repo", "total_count", F.posexplode(list_name).alias("item_no", "item"))
-        .withColumn("item_no", F.col("item_no") + 1)
+        .selectExpr("page_id", "repo", "page.*", f"{first_no} AS first_no")
+        .select("*", F.posexplode(list_name).alias("item_no", "item"))
+        .withColumn("item_no", F.col("first_no") + F.col("item_no"))
     )
 
 

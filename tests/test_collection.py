@@ -7,7 +7,7 @@ import pytest
 from minutebook.plans import maintain
 from minutebook.plans.collect import Landing, backfill, collect_batch
 from minutebook.schemas import FLAT_COLUMNS, PAGES
-from minutebook.sources.pages import job_records, read_pages
+from minutebook.sources.pages import JOB_LIST, job_records, read_pages
 from minutebook.sources.repo_list import read_repo_list, repo_list
 from tests.support import builders
 from tests.support.builders import DAY, at, job, job_json, landing_of, run_json, write_file
@@ -65,12 +65,12 @@ def test_only_one_complete_json_object_gives_records(spark, tmp_path):
 
 def test_pages_are_read_from_a_folder_of_responses(spark, tmp_path):
     write_file(tmp_path / "acme/api/7.json", json.dumps({"jobs": [job_json(1, 2)]}, indent=2))
-    found = job_records(read_pages(spark, str(tmp_path)))
+    found = job_records(read_pages(spark, str(tmp_path), JOB_LIST))
     assert rows(found, "page_id", "repo", "job_id", "duration_sec") == [(7, "acme/api", 1, 30)]
 
     write_file(tmp_path / "acme/api/latest.json", "{}")
     with pytest.raises(Exception, match="latest.json"):
-        read_pages(spark, str(tmp_path)).collect()
+        read_pages(spark, str(tmp_path), JOB_LIST).collect()
 
 
 @pytest.mark.parametrize(

@@ -9,9 +9,10 @@ import pytest
 from minutebook.operators.jobs import build_jobs, to_text
 from minutebook.plans import maintain
 from minutebook.queries import analysis, collection, quality, storage
-from minutebook.reports.quality import batch_coverage_gaps
+from minutebook.reports.quality import audit_csv_files, batch_coverage_gaps
 from minutebook.schemas import BATCH_FILES, FLAT_COLUMNS
 from minutebook.sources import batches, csv_records
+from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.tables import read_table, table_path
 from tests.support import builders
 from tests.support.builders import csv_text, job, write_file
@@ -25,6 +26,7 @@ SIX_REPORTS = (
     "migration_comparison",
     "monthly_trend",
 )
+TALL = "line,\r\n\n" * 6000
 
 
 def archived(data_dir: str, glob: str = "jobs_all.csv") -> list[dict]:
@@ -178,16 +180,76 @@ def test_large_files_read_by_many_tasks_give_the_same_rows(spark, awkward_dir, t
     assert_rows(csv_records.by_name(scanned), expected)
 
 
-def test_a_quote_that_never_closes_spoils_only_its_own_file(spark, tmp_path, monkeypatch):
-    # The cut-off record is made up.
-    lines = "".join(f"acme/api,{number}\n" for number in range(50))
-    write_file(tmp_path / "cut.csv", f'repo,job_id\nacme/api,100\nacme/api,"101\n{lines}')
-    write_file(tmp_path / "whole.csv", 'repo,job_id\n"acme\n\n/api",200\n')
-    monkeypatch.setattr(csv_records, "RUNAWAY_QUOTE_LINES", 10)
+@pytest.fixture
+def damaged_files(tmp_path) -> list[str]:
+    """Made-up files with a quote that never closes, a huge record and a byte-order mark."""
+    lines = "".join(f"acme/api,{number}\n" for number in range(3))
+    write_file(tmp_path / "cut.csv", f'repo,job_id\nacme/api,100\nacme/api,"101\n\n{lines}')
+    tall = f'\nrepo,"job_id"\r\n"{TALL}",200\r\n"short\nrecord"\r\nx,201'
+    write_file(tmp_path / "tall.csv", tall)
+    write_file(tmp_path / "marked.csv", '\ufeffrepo,job_id,"a\nb"\nst"ra,y"!,300,\n')
+    return [str(tmp_path)]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_the_size_of_a_file_changes_no_record(spark, damaged_files, whole_file_bytes, monkeypatch):
     monkeypatch.setattr(csv_records, "_LINES_PER_CHUNK", 1)
-    for whole_file_bytes in (0, 10_000):
-        scanned = csv_records.scan_files(spark, [str(tmp_path)], whole_file_bytes)
-        assert_rows(build_jobs(csv_records.by_name(scanned)).select("job_id"), [(100,), (200,)])
+    scanned = csv_records.scan_files(spark, damaged_files, whole_file_bytes)
+    assert_rows(
+        csv_records.by_name(scanned).select("repo", "job_id"),
+        [("acme/api", "100"), (TALL, "200"), ("x", "201"), ('st"ra,y"!', "300")],
+    )
+    assert scanned.where(~csv_records.well_formed()).count() == 2
+
+    texts = csv_records.scan_files(spark, damaged_files, whole_file_bytes, verbatim=True)
+    whole = ["acme/api,100", f'"{TALL}",200', '"short\nrecord"', "x,201", 'st"ra,y"!,300,']
+    loose = ['"acme/api,""101"', *(f'"acme/api,{number}"' for number in range(3))]
+    assert_rows(texts.select("record").dropna(), [(text,) for text in whole + loose])
+
+
+def test_the_lines_after_a_stray_quote_are_never_gathered(spark):
+    # The stray quotes are made up: one pair encloses many records, and the last one never closes.
+    texts = ["a,b", '"1,2', *["3,4"] * 500, '5,6"', '7,"8', *["9,0"] * 500]
+    lines = spark.createDataFrame(
+        [("file", 0, *line) for line in enumerate(texts)],
+        "file_id string, block long, place_in_block long, line string",
+    )
+    joined = csv_records._join_lines(csv_records._placed_lines(lines), verbatim=False)
+    assert_rows(joined.select("place", "record"), [(0, "a,b"), (1, '"'), (503, '"')])
+
+
+def test_merging_hides_no_malformed_record(spark, tmp_path, monkeypatch):
+    # The short and the long record are made up.
+    monkeypatch.setattr(batches, "_BYTES_PER_PART", 500)
+    content = csv_text([job(job_id=n) for n in range(30)]) + 'too,"few\nfields"\n' + "x," * 18
+    write_file(tmp_path / "day/jobs_acme_api.csv", content)
+    assert maintain.merge_repo_files(spark, str(tmp_path), str(tmp_path)).count() == 30
+
+    parts = (tmp_path / "day/jobs_all.csv").glob("part-*")
+    found = [builders.csv_records(part.read_bytes().decode()) for part in parts]
+    header, *expected = builders.csv_records(content)
+    assert len(found) > 1 and all(part[0] == header for part in found)
+    assert sorted(record for part in found for record in part[1:]) == sorted(expected)
+    audit = audit_csv_files(batches.batch_records(spark, str(tmp_path)))
+    assert rows(audit.selectExpr("sum(records)", "sum(malformed)")) == [(32, 2)]
+
+
+def test_a_stop_between_the_renames_loses_no_batch(spark, tmp_path, monkeypatch):
+    write_file(tmp_path / "day/jobs_all.csv/part-0.csv", csv_text([job(job_id=1)]))
+    write_file(tmp_path / "day/jobs_acme_api.csv", csv_text([job(job_id=2)]))
+    move = FileSystem.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileSystem, "move", move_and_stop)
+        maintain.merge_repo_files(spark, str(tmp_path), str(tmp_path))
+    assert not (tmp_path / "day/jobs_all.csv").exists()
+    assert rows(batches.read_batches(spark, str(tmp_path)), "batch", "job_id") == [("day", "1")]
+    maintain.merge_repo_files(spark, str(tmp_path), str(tmp_path))
+    assert rows(batches.read_batches(spark, str(tmp_path)), "batch", "job_id") == [("day", "2")]
 
 
 def test_analysis_of_the_archive(spark, awkward_dir):
