@@ -25,9 +25,9 @@ def require_status(status: str) -> None:
         raise ValueError(f"status must be one of {', '.join(STATUS_OPTIONS)}, got {status!r}")
 
 
-def in_repos(records: DataFrame, repos: DataFrame) -> DataFrame:
-    """The run or job records of the listed repositories, compared as exact text."""
-    return salted_lookup(records, repos.select("repo"), ["repo"], "page_id", "left_semi")
+def in_repos(pages: DataFrame, repos: DataFrame) -> DataFrame:
+    """The pages of the listed repositories, compared as exact text. Apply this before parsing."""
+    return salted_lookup(pages, repos.select("repo"), ["repo"], "page_id", "left_semi")
 
 
 def created_in(runs: DataFrame, period: Period) -> DataFrame:
@@ -44,11 +44,9 @@ def with_status(runs: DataFrame, status: str = "completed") -> DataFrame:
     return runs.where((F.col("status") == status) | (F.col("conclusion") == status))
 
 
-def select_runs(
-    runs: DataFrame, repos: DataFrame, period: Period, status: str = "completed"
-) -> DataFrame:
+def select_runs(runs: DataFrame, period: Period, status: str = "completed") -> DataFrame:
     """The run records that a collection takes in, repeats included."""
-    return in_repos(created_in(with_status(runs, status), period), repos)
+    return created_in(with_status(runs, status), period)
 
 
 def first_records(runs: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -6,27 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.clock import utc_day
-from minutebook.operators.collection import flatten, ingest_counts, select_runs
+from minutebook.operators.collection import flatten, in_repos, ingest_counts, select_runs
 from minutebook.operators.jobs import from_text, to_text
 from minutebook.periods import Day, Period
 from minutebook.sources import batches
 from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.pages import job_records, run_records
-from minutebook.sources.repo_list import require_repos
 from minutebook.sources.tables import spread, store_table
 from minutebook.workspace import cached
 
+SHORT_LIST = 100
 
-class Landing(NamedTuple):
-    """The two tables of landed pages.
 
-    A collection parses every page it is given. With a long history, narrow the tables by
-    ``fetched_at`` first.
-    """
+class Landing(NamedTuple):
+    """The two tables of landed pages."""
 
     run_pages: DataFrame
     job_pages: DataFrame
 
+    def records(self, repos: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The run records and job records of the listed repositories. No other page is parsed.
+
+        A short list becomes a filter that reaches the scan, and a longer one a semi join. An empty
+        one raises ``ValueError``.
+        """
+        names = [row["repo"] for row in repos.take(SHORT_LIST + 1)]
+        if not names:
+            raise ValueError("no repositories to collect")
+
+        def listed(pages: DataFrame) -> DataFrame:
+            if len(names) > SHORT_LIST:
+                return in_repos(pages, repos)
+            return pages.where(F.col("repo").isin(names))
+
+        return run_records(listed(self.run_pages)), job_records(listed(spread(self.job_pages)))
+
 
 class Collection(NamedTuple):
     """A collected batch: its merged file's typed ``rows`` and this collection's ``counts``."""
@@ -56,12 +70,11 @@ def collect_batch(
     """
     spark = repos.sparkSession
     period = Period.of(day, start, end)
-    runs = select_runs(run_records(landing.run_pages), repos, period, status)
-    require_repos(repos)
+    runs, jobs = landing.records(repos)
+    runs = select_runs(runs, period, status)
 
     folder = f"{outdir}/{period.batch}"
     is_new = not FileSystem(spark, outdir).exists(folder)
-    jobs = job_records(spread(landing.job_pages))
     with cached(runs), cached(to_text(flatten(runs, jobs))) as rows:
         batches.write_repos(rows, outdir, period.batch)
         counts = store_table(ingest_counts(repos, runs, rows), f"{folder}/ingest_counts.parquet")
@@ -89,8 +102,8 @@ def backfill(
     """
     spark = repos.sparkSession
     period = Period.of(start=start, end=end)
-    runs = select_runs(run_records(landing.run_pages), repos, period, status)
-    require_repos(repos)
+    runs, jobs = landing.records(repos)
+    runs = select_runs(runs, period, status)
 
     runs = runs.withColumn("batch", utc_day("created_at").cast("string"))
     days = [str(day) for day in period.days()]
@@ -99,7 +112,7 @@ def backfill(
     for first in range(0, len(pending), days_per_pass):
         now = pending[first : first + days_per_pass]
         chosen = runs.where(F.col("batch").isin(now))
-        rows = flatten(chosen, job_records(spread(landing.job_pages)), within=["batch"])
+        rows = flatten(chosen, jobs, within=["batch"])
         text_rows = to_text(rows.hint("rebalance", "batch"), keep=["batch"])
         batches.write_merged(text_rows, outdir, always=[(day,) for day in now])
 

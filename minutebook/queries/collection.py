@@ -1,5 +1,7 @@
 """From landed pages to CSV batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +10,18 @@ from minutebook.operators import collection
 from minutebook.periods import Day, Period
 from minutebook.plans import collect
 from minutebook.queries import inputs
-from minutebook.queries.inputs import END, START
+from minutebook.queries.inputs import END, NAMED_REPOS, START
 from minutebook.schemas import RUN
 from minutebook.sources.pages import job_records, run_records
 from minutebook.sources.tables import read_table
 from minutebook.workspace import new_folder
 
 
-def read_repo_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_repo_list(
+    spark: SparkSession, data_dir: str, named: Sequence[str] = NAMED_REPOS
+) -> DataFrame:
     """The repositories to collect, and how often each is mentioned."""
-    return inputs.repos(spark, data_dir)
+    return inputs.repos(spark, data_dir, named)
 
 
 def read_run_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +35,16 @@ def read_job_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_runs(
-    spark: SparkSession, data_dir: str, start: Day = START, end: Day = END, status: str = "success"
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = START,
+    end: Day = END,
+    status: str = "success",
+    named: Sequence[str] = NAMED_REPOS,
 ) -> DataFrame:
     """The distinct runs of a collection: those whose job pages have to be fetched."""
-    records, repos = read_run_pages(spark, data_dir), inputs.repos(spark, data_dir)
-    runs = collection.select_runs(records, repos, Period.of(start=start, end=end), status)
+    runs, _ = inputs.landing(spark, data_dir).records(inputs.repos(spark, data_dir, named))
+    runs = collection.select_runs(runs, Period.of(start=start, end=end), status)
     return collection.first_records(runs).select(*RUN, *collection.RUN_FIELDS)
 
 
@@ -50,23 +59,29 @@ def collect_batch(
     start: Day = START,
     end: Day = END,
     status: str = "completed",
+    named: Sequence[str] = NAMED_REPOS,
 ) -> DataFrame:
     """Collect one batch of the listed repositories, and return its merged file."""
-    landing, repos = inputs.landing(spark, data_dir), inputs.repos(spark, data_dir)
+    landing, repos = inputs.landing(spark, data_dir), inputs.repos(spark, data_dir, named)
     outdir = new_folder(spark, "batches")
     return collect.collect_batch(landing, repos, outdir, start=start, end=end, status=status).rows
 
 
-def collect_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_failed_runs(
+    spark: SparkSession, data_dir: str, named: Sequence[str] = NAMED_REPOS
+) -> DataFrame:
     """Collect a batch that holds all the jobs of failed runs, and return its merged file."""
-    return collect_batch(spark, data_dir, status="failure")
+    return collect_batch(spark, data_dir, status="failure", named=named)
 
 
 def refetch_batch(
-    spark: SparkSession, data_dir: str, refetched_at: str = "2025-07-10T00:00:00Z"
+    spark: SparkSession,
+    data_dir: str,
+    refetched_at: str = "2025-07-10T00:00:00Z",
+    named: Sequence[str] = NAMED_REPOS,
 ) -> DataFrame:
     """Collect a batch from the first fetch, then again from the second; return the merged file."""
-    landing, repos = inputs.landing(spark, data_dir), inputs.repos(spark, data_dir)
+    landing, repos = inputs.landing(spark, data_dir), inputs.repos(spark, data_dir, named)
     outdir = new_folder(spark, "batches")
     first_fetch = F.col("fetched_at") < parse_time(F.lit(refetched_at))
     for fetch in (first_fetch, ~first_fetch):
@@ -76,10 +91,14 @@ def refetch_batch(
 
 
 def collect_daily_backfill(
-    spark: SparkSession, data_dir: str, start: Day = "2025-05-28", end: Day = "2025-07-02"
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = "2025-05-28",
+    end: Day = "2025-07-02",
+    named: Sequence[str] = NAMED_REPOS,
 ) -> DataFrame:
     """Collect a period as one batch per day, and return the size of each."""
-    landing, repos = inputs.landing(spark, data_dir), inputs.repos(spark, data_dir)
+    landing, repos = inputs.landing(spark, data_dir), inputs.repos(spark, data_dir, named)
     return collect.backfill(landing, repos, new_folder(spark, "batches"), start=start, end=end)
 
 
@@ -89,9 +108,10 @@ def ingest_counts(
     start: Day = START,
     end: Day = END,
     status: str = "completed",
+    named: Sequence[str] = NAMED_REPOS,
 ) -> DataFrame:
     """The runs and jobs that a collection takes in per repository, without writing it."""
-    records, repos = read_run_pages(spark, data_dir), inputs.repos(spark, data_dir)
-    runs = collection.select_runs(records, repos, Period.of(start=start, end=end), status)
-    rows = collection.flatten(runs, read_job_pages(spark, data_dir))
-    return collection.ingest_counts(repos, runs, rows)
+    repos = inputs.repos(spark, data_dir, named)
+    runs, jobs = inputs.landing(spark, data_dir).records(repos)
+    runs = collection.select_runs(runs, Period.of(start=start, end=end), status)
+    return collection.ingest_counts(repos, runs, collection.flatten(runs, jobs))

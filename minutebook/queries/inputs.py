@@ -1,5 +1,7 @@
 """The inputs and default settings that the queries share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.operators.jobs import build_jobs
@@ -10,7 +12,7 @@ from minutebook.sources.tables import read_table
 # The range that is collected unless another is asked for.
 START, END = "2025-06-01", "2025-06-30"
 
-# Repositories that are collected whether or not the list names them.
+# Repositories collected besides those of the list, unless ``named`` gives others or none.
 NAMED_REPOS = ("tazmirra-labs/mobile", "vorquell/monorepo")
 
 
@@ -26,6 +28,6 @@ def landing(spark: SparkSession, data_dir: str) -> Landing:
     )
 
 
-def repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repositories to collect."""
-    return repo_list(spark, read_table(spark, data_dir, "repo_lines"), NAMED_REPOS)
+def repos(spark: SparkSession, data_dir: str, named: Sequence[str]) -> DataFrame:
+    """The repositories to collect: those of the list, and the ``named`` ones."""
+    return repo_list(spark, read_table(spark, data_dir, "repo_lines"), named)

@@ -1,5 +1,7 @@
 """How runs and runners behave: waiting, load, flakiness and slowdowns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.queries import inputs
@@ -36,9 +38,12 @@ def hourly_runner_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.hourly_runner_load(inputs.jobs(spark, data_dir))
 
 
-def api_request_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_request_budget(
+    spark: SparkSession, data_dir: str, named: Sequence[str] = inputs.NAMED_REPOS
+) -> DataFrame:
     """The requests, and hours of request allowance, that fetching each day's pages takes."""
-    return capacity.api_request_budget(inputs.jobs(spark, data_dir))
+    repos = inputs.repos(spark, data_dir, named)
+    return capacity.api_request_budget(inputs.jobs(spark, data_dir), repos)
 
 
 def flaky_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ events alone, so a job costs the same to process whether it ran for a second or,
 timestamp, for decades. Windows hold at most the seconds of a day or the hours of the history.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.clock import DAY, HOUR, utc_day
 from minutebook.functions.nulls import present
 from minutebook.functions.runners import took_time
+from minutebook.operators.expansion import with_steps
 from minutebook.schemas import ATTEMPT
+from minutebook.workspace import written
 
 
 def _events(jobs: DataFrame, *keys: str) -> DataFrame:
@@ -24,18 +26,16 @@ def _events(jobs: DataFrame, *keys: str) -> DataFrame:
     return jobs.where(took_time()).select(*keys, F.inline(both))
 
 
-def _with_quiet_slots(slots: DataFrame, in_order: WindowSpec) -> DataFrame:
+def _with_quiet_slots(slots: DataFrame, *keys: str) -> DataFrame:
     """From the ``net`` change in each ``slot`` with events, add the jobs ``left`` running after it.
 
     A row is repeated, marked ``quiet``, for each later slot that those jobs fill without an event.
     """
     quiet_slots = F.when(F.col("left") > 0, F.col("next") - F.col("slot") - 1).otherwise(0)
-    return (
-        slots.withColumn("left", F.sum("net").over(in_order))
-        .withColumn("next", F.lead("slot").over(in_order))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), quiet_slots)))
-        .withColumns({"slot": F.col("slot") + F.col("later"), "quiet": F.col("later") > 0})
-    )
+    in_order = Window.partitionBy(*keys).orderBy("slot")
+    running = {"left": F.sum("net").over(in_order), "next": F.lead("slot").over(in_order)}
+    filled = with_steps(slots.withColumns(running), [*keys, "slot"], "later", quiet_slots)
+    return filled.withColumns({"slot": F.col("slot") + F.col("later"), "quiet": F.col("later") > 0})
 
 
 def peak_concurrency(jobs: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def peak_concurrency(jobs: DataFrame) -> DataFrame:
     peak = F.when(quiet, left).when(never_busier, overnight).otherwise(overnight + rise)
     peak_second = F.when(quiet | never_busier, midnight).otherwise(F.col("top_second"))
     return (
-        _with_quiet_slots(days, Window.partitionBy("runner_label").orderBy("slot"))
+        _with_quiet_slots(days, "runner_label")
         .select(
             "runner_label",
             F.date_from_unix_date(F.col("slot").cast("int")).alias("day"),
@@ -94,7 +94,7 @@ def hourly_runner_load(jobs: DataFrame) -> DataFrame:
         return F.when(F.col("quiet"), 0).otherwise(F.col(figure))
 
     active = F.col("left") + in_this_hour("ended")
-    return _with_quiet_slots(hours, Window.partitionBy(*keys).orderBy("slot")).select(
+    return _with_quiet_slots(hours, *keys).select(
         *keys,
         F.timestamp_seconds(hour_start).alias("hour_start"),
         active.alias("active_jobs"),
@@ -104,31 +104,50 @@ def hourly_runner_load(jobs: DataFrame) -> DataFrame:
 
 
 def api_request_budget(
-    jobs: DataFrame, page_size: int = 100, requests_per_hour: int = 5000
+    jobs: DataFrame, repos: DataFrame, page_size: int = 100, requests_per_hour: int = 5000
 ) -> DataFrame:
     """Per UTC day, the requests that fetching its pages takes and the hours of allowance they use.
 
-    Every active repository needs its run pages, and every attempt its job pages. Summing
-    ``allowance_hours`` over a range tells how long a backfill must take at the least; a day near
-    24 means that daily fetching is about to fall behind.
+    Every listed repository is asked for its runs, also on a day without any, and every attempt
+    needs its job pages. Days run from the first to the last on which a listed repository was
+    active. Summing ``allowance_hours`` over a range tells how long a backfill must take at the
+    least; a day near 24 means that daily fetching is about to fall behind.
     """
 
     def pages(records: Column) -> Column:
         return F.ceil(records / page_size)
 
-    requests = F.col("run_requests") + F.col("job_requests")
-    return (
+    listed = repos.select("repo").distinct()
+    busy_days = written(
         jobs.where(present(*ATTEMPT))
         .groupBy(*ATTEMPT)
         .agg(pages(F.count("*")).alias("job_requests"))
         .groupBy("repo", utc_day("run_started_at").alias("day"))
         .agg(F.count("*").alias("attempts"), F.sum("job_requests").alias("job_requests"))
+        .join(listed, "repo", "left_semi")
         .groupBy("day")
         .agg(
-            F.count("*").alias("repos"),
+            F.count("*").alias("active_repos"),
             F.sum("attempts").alias("attempts"),
-            F.sum(pages(F.col("attempts"))).alias("run_requests"),
+            F.sum(pages(F.col("attempts")) - 1).alias("further_run_pages"),
             F.sum("job_requests").alias("job_requests"),
         )
-        .withColumn("allowance_hours", requests / requests_per_hour)
+    )
+    span = busy_days.selectExpr("min(day) AS first", "datediff(max(day), min(day)) AS days")
+    steps = with_steps(span, [], "later", F.col("days"))
+    listed_repos = F.lit(listed.count()).cast("bigint")
+    run_requests = listed_repos + F.col("further_run_pages")
+    return (
+        steps.select(F.date_add("first", "later").alias("day"))
+        .join(busy_days, "day", "left")
+        .fillna(0)
+        .select(
+            "day",
+            listed_repos.alias("listed_repos"),
+            "active_repos",
+            "attempts",
+            run_requests.alias("run_requests"),
+            "job_requests",
+            ((run_requests + F.col("job_requests")) / requests_per_hour).alias("allowance_hours"),
+        )
     )

@@ -41,13 +41,15 @@ class LiveCollection(LiveTable):
         self.flat_rows = self.table("flat_rows", _FLAT_RECORD, _RECORD)
 
     def prepare(self, run_pages: DataFrame, job_pages: DataFrame) -> DataFrame:
+        run_pages = collection.in_repos(run_pages, self.repos)
+        job_pages = collection.in_repos(job_pages, self.repos)
         runs = collection.with_status(run_records(run_pages), self.status)
         runs = runs.select(*_RUN_RECORD.names, F.lit(True).alias("is_run"))
         jobs = job_records(job_pages).select(*_JOB_RECORD.names, F.lit(False).alias("is_run"))
         return runs.unionByName(jobs, allowMissingColumns=True).where(present("run_id"))
 
     def update(self, rows: DataFrame, increment: int) -> None:
-        with cached(collection.in_repos(rows, self.repos)) as records:
+        with cached(rows) as records:
             new_runs, new_jobs = records.where("is_run"), records.where("NOT is_run")
             self.runs.upsert(new_runs)
             touched = self.runs.read(records.select(*RUN).distinct(), prune_by="run_id")

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from minutebook.operators.collection import flatten
 from minutebook.operators.jobs import build_jobs
 from minutebook.operators.joins import lookup, salted_lookup
+from minutebook.plans.collect import SHORT_LIST
 from minutebook.plans.load import load_jobs
 from minutebook.queries import collection, inputs
 from minutebook.reports import capacity, migration, standard
 from minutebook.reports.critical_path import run_critical_path
 from minutebook.sources.batches import in_batches
+from minutebook.sources.filesystem import FileSystem
+from minutebook.sources.repo_list import repo_list
 from minutebook.sources.tables import read_table
-from minutebook.workspace import new_folder
+from minutebook.workspace import new_folder, scratch_tables
 from tests.support.builders import DAY, at, job, jobs_of
 from tests.support.compare import assert_rows, stated
 
@@ -59,6 +62,18 @@ def test_each_page_is_parsed_once(spark, sample_dir):
     assert plan_of(collection.flatten_pages(spark, sample_dir)).count("from_json(") == 2
 
 
+def test_a_long_list_of_repositories_is_joined_before_any_page_is_parsed(spark, sample_dir):
+    repos = repo_list(spark, named=[f"acme/r{number}" for number in range(SHORT_LIST + 1)])
+    for records in inputs.landing(spark, sample_dir).records(repos):
+        assert re.search(r"(?s)from_json\(.*LeftSemi.*FileScan", plan_of(records))
+
+
+def test_a_short_list_of_repositories_reaches_the_scans(spark, sample_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    for records in inputs.landing(spark, sample_dir).records(repo_list(spark, named=["acme/api"])):
+        assert "EqualTo(repo,acme/api)" in plan_of(records).partition("PushedFilters")[2]
+
+
 def test_rows_are_not_broadcast_even_if_they_look_smaller_than_their_table(spark):
     few, many = spark.range(10), spark.range(10**9).selectExpr("id", "id % 7 AS figure")
     assert "Broadcast" not in plan_of(lookup(few, many, ["id"]).where("figure > id"))
@@ -117,6 +132,13 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in folder
 
 
+def test_scratch_tables_are_removed_after_use(spark):
+    with scratch_tables(spark) as stored:
+        file = stored(spark.range(3)).inputFiles()[0]
+        assert FileSystem(spark, file).exists(file)
+    assert not FileSystem(spark, file).exists(file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
