@@ -1,16 +1,18 @@
 """Savings that need no other runner, only a line in the workflow file."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.amounts import sum_if, usd
 from minutebook.functions.nulls import present
-from minutebook.functions.runners import billed_minutes, succeeded
+from minutebook.functions.runners import SLIM_LIMIT_SEC, billed_minutes, succeeded
 from minutebook.operators.histograms import percentile, rank_cells
 from minutebook.operators.ordered import ordered, sum_before
 from minutebook.prices import LIST_PRICES, Prices, with_cost
 from minutebook.schemas import DEFINITION_ON_RUNNER
 
+STANDARD_LIMIT_MIN = 6 * 60
+
 
 def suggest_timeouts(
     jobs: DataFrame,
@@ -22,31 +24,40 @@ def suggest_timeouts(
     """A ``timeout_min`` for each job and runner, and what it would have done in the past.
 
     Without a limit of its own, a hung job is billed for six hours. The suggestion is ``headroom``
-    times the upper quartile of the successful durations. ``stopped_runs`` counts the jobs it would
-    have cut short, ``stopped_successes`` those of them that went on to pass.
+    times the upper quartile of the successful durations, but never more than the runner allows.
+    ``stopped_runs`` counts the jobs it would have cut short, ``stopped_successes`` those of them
+    that went on to pass. Only the minutes cut from the others are a ``saving_usd``. Those cut from
+    successes, ``cut_from_successes_usd``, were useful work that would have had to be run again.
     """
     keys = DEFINITION_ON_RUNNER
     cells = (
         jobs.where(F.col("duration_sec") > 0)
-        .groupBy(*keys, "duration_sec", "billed_min")
+        .groupBy(*keys, "is_slim", "duration_sec", "billed_min")
         .agg(
             F.count_if(succeeded()).alias("n"),
             F.count("*").alias("job_runs"),
-            F.sum(prices.rate()).alias("rates"),
+            sum_if(succeeded(), prices.rate()).alias("success_rates"),
+            sum_if(~succeeded().eqNullSafe(True), prices.rate()).alias("other_rates"),
         )
     )
     usual_sec = percentile("duration_sec", 75, Window.partitionBy(*keys))
-    timeout = F.greatest(billed_minutes(headroom * usual_sec), F.lit(min_timeout_min))
+    wanted = F.greatest(billed_minutes(headroom * usual_sec), F.lit(min_timeout_min))
+    allowed = F.when(F.col("is_slim"), SLIM_LIMIT_SEC // 60).otherwise(STANDARD_LIMIT_MIN)
     overrun = F.col("billed_min") - F.col("timeout_min")
+
+    def cut_usd(rates: str) -> Column:
+        return usd(sum_if(overrun > 0, overrun * F.col(rates)))
+
     return (
         rank_cells(cells, keys, "duration_sec")
-        .withColumn("timeout_min", timeout)
+        .withColumn("timeout_min", F.least(wanted, allowed))
         .groupBy(*keys, "timeout_min")
         .agg(
             F.sum("n").alias("successes"),
             sum_if(overrun > 0, F.col("job_runs")).alias("stopped_runs"),
             sum_if(overrun > 0, F.col("n")).alias("stopped_successes"),
-            usd(sum_if(overrun > 0, overrun * F.col("rates"))).alias("saving_usd"),
+            cut_usd("other_rates").alias("saving_usd"),
+            cut_usd("success_rates").alias("cut_from_successes_usd"),
         )
         .where(F.col("successes") >= min_successes)
     )
