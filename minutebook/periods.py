@@ -50,3 +50,9 @@ class Period:
     def days(self) -> list[date]:
         """Every day of the period, in order."""
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
+
+
+def parse_moment(text: str) -> datetime:
+    """A time such as ``2025-03-01T00:00:00Z``. Without a zone it is UTC, and a day is its start."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

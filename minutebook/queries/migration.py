@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutebook.plans import migrate
+from minutebook.prices import LIST_PRICES, Prices
 from minutebook.queries import inputs
-from minutebook.reports import blockers, migration, renames, slim_planning
+from minutebook.reports import blockers, migration, missing_software, renames, slim_planning
+from minutebook.sources.tables import read_table
+from minutebook.workspace import new_folder
 
 
 def slim_savings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +20,15 @@ def flag_slim_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     return blockers.flag_slim_blockers(inputs.jobs(spark, data_dir))
 
 
+def slim_missing_software(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slim candidates with the commands in their steps that the slim runner lacks."""
+    return missing_software.slim_missing_software(
+        inputs.jobs(spark, data_dir),
+        read_table(spark, data_dir, "job_definitions"),
+        read_table(spark, data_dir, "runner_software"),
+    )
+
+
 def slim_slowdown_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the slim runner still pays for each job if the job runs slower there."""
     return slim_planning.slim_slowdown_scenarios(inputs.jobs(spark, data_dir))
@@ -59,3 +72,15 @@ def migration_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_renamed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new names of the jobs that were renamed as they moved to the slim runner."""
     return renames.match_renamed_jobs(inputs.jobs(spark, data_dir))
+
+
+def verify_migration_plan(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = "2025-03-01T00:00:00Z",
+    prices: Prices = LIST_PRICES,
+) -> DataFrame:
+    """Store the slim candidates known at ``cutoff`` as a plan, and report what became of each."""
+    raw = read_table(spark, data_dir, "job_rows")
+    plan = migrate.store_plan(raw, new_folder(spark, "plan"), cutoff, prices)
+    return migrate.verify_plan(plan, inputs.jobs(spark, data_dir), cutoff, prices)
