@@ -22,7 +22,7 @@ from minutebook.streaming.jobs import LiveJobs
 from minutebook.streaming.monitors import LiveBranchSessions, LiveFailureAlerts, LiveUnfinishedJobs
 from minutebook.streaming.reports import LiveBudgetAlerts, LiveMonthlyTrend, LiveSlimCandidates
 
-# Everything that needs no other table than the jobs.
+# Everything that needs the jobs table, and at most the run pages or the list of repositories.
 JOB_REPORTS = {
     report.__name__: report
     for report in (
@@ -55,6 +55,7 @@ JOB_REPORTS = {
         cost.rounding_overhead,
         cost.wasted_spend,
         cost.matrix_cost,
+        cost.billable_cost,
         savings.suggest_timeouts,
         savings.idle_scheduled_runs,
         cost_trends.daily_cost_trend,

@@ -14,16 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebook.catalog import JOB_REPORTS, LIVE_TABLES
 from minutebook.markdown import as_markdown
 from minutebook.operators.collection import STATUS_OPTIONS
-from minutebook.plans import analyze, collect, maintain
+from minutebook.plans import analyze, collect, export, maintain, migrate
 from minutebook.prices import Prices
-from minutebook.reports import quality
+from minutebook.reports import quality, standard
 from minutebook.reports.adhoc import run_sql
 from minutebook.schemas import JOB_ROWS
 from minutebook.session import build_session
 from minutebook.sources import batches
 from minutebook.sources.keyed_table import jobs_table
-from minutebook.sources.pages import job_records, read_pages, run_records
+from minutebook.sources.pages import (
+    JOB_LIST,
+    RUN_LIST,
+    job_records,
+    read_listings,
+    read_pages,
+    run_records,
+)
 from minutebook.sources.repo_list import read_repo_list
+from minutebook.sources.report_files import write_csv
 from minutebook.streaming.arrivals import watch_folder
 
 _SETTING_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -70,8 +78,34 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run one report on the jobs table of the last analysis."""
     report = JOB_REPORTS[args.name]
-    settings = _settings(report, args)
-    _deliver(args.name, report(_stored_jobs(spark, args), **settings), args)
+    settings, jobs = _settings(report, args), _stored_jobs(spark, args)
+    parameters = inspect.signature(report).parameters
+    if "runs" in parameters:
+        settings["runs"] = _run_records(spark, args)
+    if "repos" in parameters:
+        settings["repos"] = read_repo_list(spark, args.repos_file)
+    _deliver(args.name, report(jobs, **settings), args)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the standard reports and the billable cost whole, as CSV and Markdown."""
+    names, jobs = args.names or list(export.TITLES), _stored_jobs(spark, args)
+    runs = _run_records(spark, args) if "billable_cost" in names else None
+    rows = export.export_reports(jobs, runs, args.results, names, _prices(args))
+    _show(f"exported to {args.results}/export", rows.groupBy("report").count(), args)
+
+
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Keep the slim candidates of the last analysis as a plan, to be verified later."""
+    plan = standard.slim_candidates(_stored_jobs(spark, args), _prices(args))
+    plan.write.parquet(args.plan)
+    _show("planned", plan, args)
+
+
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Report what became of each job of a plan, by the jobs table of the last analysis."""
+    plan, jobs = spark.read.parquet(args.plan), _stored_jobs(spark, args)
+    _deliver("verified", migrate.verify_plan(plan, jobs, args.since, _prices(args)), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -79,6 +113,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver("result", run_sql(_stored_jobs(spark, args), args.statement, _prices(args)), args)
 
 
+def _import_pages(spark: SparkSession, args: Namespace) -> None:
+    """Split folders of saved listings into Parquet tables of pages, and a quarantine."""
+    folders = read_listings(spark, args.run_pages), read_listings(spark, args.job_pages)
+    pieces = maintain.import_listings(*folders, args.target)
+    _show("imported", pieces.groupBy("source", "state").count().orderBy("source", "state"), args)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Finish stopped collections by merging their per-repository files."""
     merged = maintain.merge_repo_files(spark, args.outdir, args.outdir)
@@ -96,17 +137,16 @@ def _check_batches(spark: SparkSession, args: Namespace) -> None:
     files = quality.audit_csv_files(batches.batch_records(spark, args.outdir))
     odd = files.where("malformed > 0 OR reordered OR missing_columns || extra_columns <> ''")
     faults = quality.faulty_fields(quality.faulty_rows(batches.read_batches(spark, args.outdir)))
-    _show("gaps", quality.batch_coverage_gaps(batches.list_files(spark, args.outdir)), args)
-    _show("odd files", odd.drop("outdir"), args)
-    _show("bad values", faults, args)
+    gaps = quality.batch_coverage_gaps(batches.list_files(spark, args.outdir))
+    _deliver_all({"gaps": gaps, "odd_files": odd.drop("outdir"), "bad_values": faults}, args)
 
 
 def _check_pages(spark: SparkSession, args: Namespace) -> None:
     """Show the pages and runs that should be fetched again."""
     landing = _landing(spark, args)
     runs, jobs = run_records(landing.run_pages), job_records(landing.job_pages)
-    _show("unusable pages", quality.unusable_pages(*landing).drop("body"), args)
-    _show("incomplete runs", quality.incomplete_runs(runs, jobs), args)
+    unusable, incomplete = quality.unusable_pages(*landing), quality.incomplete_runs(runs, jobs)
+    _deliver_all({"unusable_pages": unusable.drop("body"), "incomplete_runs": incomplete}, args)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +159,13 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _landing(spark: SparkSession, args: Namespace) -> collect.Landing:
-    return collect.Landing(read_pages(spark, args.run_pages), read_pages(spark, args.job_pages))
+    return collect.Landing(
+        read_pages(spark, args.run_pages, RUN_LIST), read_pages(spark, args.job_pages, JOB_LIST)
+    )
+
+
+def _run_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return run_records(read_pages(spark, args.run_pages, RUN_LIST))
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> tuple[collect.Landing, DataFrame]:
@@ -166,11 +212,18 @@ def _show(title: str, rows: DataFrame, args: Namespace) -> None:
     print(f"\n## {title}\n\n{as_markdown(rows, args.rows)}")
 
 
-def _deliver(title: str, rows: DataFrame, args: Namespace) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
+def _deliver(title: str, rows: DataFrame, args: Namespace, subfolder: str = "") -> None:
+    if not args.output:
         _show(title, rows, args)
+    elif args.format == "csv":
+        write_csv(rows, args.output + subfolder)
+    else:
+        rows.write.parquet(args.output + subfolder)
+
+
+def _deliver_all(results: dict[str, DataFrame], args: Namespace) -> None:
+    for name, rows in results.items():
+        _deliver(name, rows, args, f"/{name}")
 
 
 def _show_collection(batch: collect.Collection, args: Namespace) -> None:
@@ -216,7 +269,9 @@ def _setting_options(parser: ArgumentParser) -> None:
 
 
 def _output_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", metavar="DIR", help="write all rows to a new Parquet folder")
+    add = parser.add_argument
+    add("--output", metavar="DIR", help="write all rows to a new folder instead of showing some")
+    add("--format", choices=("parquet", "csv"), default="parquet", help="default: %(default)s")
 
 
 def _parser() -> ArgumentParser:
@@ -242,16 +297,31 @@ def _parser() -> ArgumentParser:
     add("--batches", default="*", metavar="GLOB", help="batch names, such as '2025-01*'")
     add("--repo-like", default="%", metavar="PATTERN", help="repositories, such as 'acme/%%'")
 
-    add = command("report", _report, _result_options, _setting_options, _output_options)
+    with_pages = (_result_options, _page_options)
+    add = command("report", _report, *with_pages, _setting_options, _output_options)
     add("name", choices=JOB_REPORTS, metavar="NAME", help="one of %(choices)s")
+    add("--repos-file", default="repos.txt", metavar="FILE", help="for api_request_budget")
+
+    add = command("export", _export, *with_pages)
+    add("names", nargs="*", metavar="NAME", help=f"default: {', '.join(export.TITLES)}")
+
+    add = command("plan", _plan, _result_options)
+    add("plan", help="new folder for the plan")
+
+    add = command("verify", _verify, _result_options, _output_options)
+    add("plan", help="folder of the plan")
+    add("--since", required=True, metavar="TIME", help="when the plan was made, in UTC")
 
     add = command("sql", _sql, _result_options, _output_options)
     add("statement")
 
-    command("check-pages", _check_pages, _page_options)
-    command("check-batches", _check_batches, _batch_options)
+    command("check-pages", _check_pages, _page_options, _output_options)
+    command("check-batches", _check_batches, _batch_options, _output_options)
     command("merge", _merge, _batch_options)
 
+    add = command("import-pages", _import_pages, _page_options)
+    add("target", help="folder for the tables")
+
     add = command("compact", _compact, _batch_options)
     add("target", help="folder for the new batches")
 

@@ -1,21 +1,33 @@
-"""Showing the top of a result as a Markdown table, ready to paste into an issue."""
+"""Results as Markdown tables, ready to paste into an issue."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _line(cells: list[str | None]) -> str:
-    texts = ["NULL" if cell is None else cell.replace("|", r"\|") for cell in cells]
-    return "| " + " | ".join("<br>".join(text.splitlines()) for text in texts) + " |"
+def heading_lines(names: Sequence[str]) -> list[str]:
+    """The two lines with which a table begins."""
+    cells = ["<br>".join(name.replace("|", r"\|").splitlines()) for name in names]
+    return [f"| {' | '.join(line)} |" for line in (cells, ["---"] * len(cells))]
+
+
+def table_lines(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each row as one ``line``, beside its last columns ``keep``, which are not shown."""
+
+    def cell(name: str) -> Column:
+        escaped = F.regexp_replace(F.col(name).cast("string"), r"[\\|]", r"\\$0")
+        return F.coalesce(F.regexp_replace(escaped, r"\R", "<br>"), F.lit("NULL"))
+
+    places = [f"c{place}" for place in range(len(rows.columns) - len(keep))]
+    line = F.concat(F.lit("| "), F.concat_ws(" | ", *map(cell, places)), F.lit(" |"))
+    return rows.toDF(*places, *keep).select(*keep, line.alias("line"))
 
 
 def as_markdown(rows: DataFrame, max_rows: int = 50) -> str:
     """The first ``max_rows`` rows as a table, with a note if there are more."""
-    places = [f"c{place}" for place in range(len(rows.columns))]
-    texts = rows.toDF(*places).select(*[F.col(place).cast("string") for place in places])
-    shown = texts.take(max_rows + 1)
-    lines = [_line(rows.columns), _line(["---"] * len(places))]
-    lines += [_line(list(row)) for row in shown[:max_rows]]
+    shown = [row["line"] for row in table_lines(rows).take(max_rows + 1)]
+    lines = heading_lines(rows.columns) + shown[:max_rows]
     if len(shown) > max_rows:
         lines += ["", f"Only the first {max_rows} rows are shown."]
     return "\n".join(lines)

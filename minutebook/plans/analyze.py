@@ -1,10 +1,9 @@
 """Analysis: build the jobs table once, then write the six standard reports from it."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from minutebook.plans.load import load_jobs
 from minutebook.prices import LIST_PRICES, Prices
 from minutebook.reports.adhoc import register_views
 from minutebook.reports.standard import standard_reports
+from minutebook.session import side_by_side
 from minutebook.sources.batches import BatchSource, in_batches, read_batches
 from minutebook.sources.tables import store_table
 
@@ -30,11 +30,14 @@ class Analysis:
         return self.reports[name].orderBy("_metadata.file_name", "_metadata.row_index")
 
     def stacked(self) -> DataFrame:
-        """All reports in one table. ``report`` names a row's origin; columns it lacks are null."""
-        named = [
-            rows.select(F.lit(name).alias("report"), "*") for name, rows in self.reports.items()
-        ]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+        """All reports in one table; see ``stack_reports``."""
+        return stack_reports(self.reports)
+
+
+def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Reports in one table. ``report`` names a row's origin; columns it lacks are null."""
+    named = [rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 def analyze_rows(
@@ -52,14 +55,11 @@ def analyze_rows(
     """
     jobs = load_jobs(in_batches(raw, batch_glob), f"{results_dir}/jobs", repo_like)
     register_views(jobs, prices)
-
-    # Each report ends in a few small stages, so they share the cluster better side by side.
-    with ThreadPoolExecutor() as pool:
-        pending = {}
-        for name, report in standard_reports(jobs, prices).items():
-            write = partial(store_table, report, f"{results_dir}/reports/{name}")
-            pending[name] = pool.submit(inheritable_thread_target(raw.sparkSession)(write))
-        return Analysis(jobs, {name: done.result() for name, done in pending.items()})
+    writes = {
+        name: partial(store_table, report, f"{results_dir}/reports/{name}")
+        for name, report in standard_reports(jobs, prices).items()
+    }
+    return Analysis(jobs, side_by_side(raw.sparkSession, writes))
 
 
 def analyze_batches(

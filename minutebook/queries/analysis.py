@@ -1,14 +1,17 @@
 """The standard reports, one at a time and as a whole analysis."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.periods import Day
-from minutebook.plans import analyze
+from minutebook.plans import analyze, export
 from minutebook.queries import inputs
-from minutebook.queries.inputs import END, START
+from minutebook.queries.inputs import END, NAMED_REPOS, START
 from minutebook.reports import adhoc, standard
+from minutebook.sources.pages import run_records
 from minutebook.sources.tables import read_table
-from minutebook.workspace import new_folder
+from minutebook.workspace import new_folder, scratch_tables
 
 
 def analyze_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +30,16 @@ def analyze_scope(
 
 
 def collect_and_analyze(
-    spark: SparkSession, data_dir: str, start: Day = START, end: Day = END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = START,
+    end: Day = END,
+    named: Sequence[str] = NAMED_REPOS,
 ) -> DataFrame:
     """Collect a new batch, then stack the six standard reports over it and all archived ones."""
     _, analysis = analyze.collect_and_analyze(
         inputs.landing(spark, data_dir),
-        inputs.repos(spark, data_dir),
+        inputs.repos(spark, data_dir, named),
         new_folder(spark, "batches"),
         new_folder(spark, "analysis"),
         start=start,
@@ -42,6 +49,16 @@ def collect_and_analyze(
     return analysis.stacked()
 
 
+def export_reports(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(export.TITLES)
+) -> DataFrame:
+    """Write the standard reports and the billable cost as CSV and Markdown; return the CSV."""
+    runs = run_records(read_table(spark, data_dir, "run_pages"))
+    with scratch_tables(spark) as stored:
+        jobs = stored(inputs.jobs(spark, data_dir))
+        return export.export_reports(jobs, runs, new_folder(spark, "reports"), names)
+
+
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the job history in one row."""
     return standard.overview(inputs.jobs(spark, data_dir))

@@ -1,11 +1,12 @@
 """A Spark session with the settings that suit the library. Any other session works as well."""
 
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -43,6 +44,16 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run actions at the same time, which suits those that end in a few small stages."""
+    with ThreadPoolExecutor() as pool:
+        pending = {
+            name: pool.submit(inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
+        return {name: done.result() for name, done in pending.items()}
+
+
 def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Remember the columns that a function builds, for as long as the Spark context lives.
 

@@ -25,6 +25,10 @@ def minutebook(spark, tmp_path, capsys):
 PAGES = "--run-pages {}/runs --job-pages {}/jobs"
 
 
+def all_parts(folder) -> str:
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
+
+
 def test_collect_analyse_and_dig_deeper(minutebook, tmp_path):
     older = [job(60 * minutes, repo=f"globex/r{minutes}") for minutes in range(4, 30)]
     write_file(tmp_path / "out/2024-12-01/jobs_all.csv", csv_text(older))
@@ -44,6 +48,24 @@ def test_collect_analyse_and_dig_deeper(minutebook, tmp_path):
     assert "| 2025-01 | Linux | false | 3 | 3 | 3.0 |" in shown and "globex" not in shown
 
 
+def test_import_export_plan_and_verify(minutebook, tmp_path):
+    public = run_json(1, repository={"private": False})
+    write_file(tmp_path / "runs/acme/api/1.json", json.dumps({"workflow_runs": [public]}) * 2)
+    assert "| run_pages | page | 2 |" in minutebook("import-pages {}/p " + PAGES)
+    write_file(tmp_path / "out/day/jobs_all.csv", csv_text([job() for _ in range(3)]))
+    minutebook("analyze --outdir {}/out --results {}/r")
+
+    stored = "--results {}/r --run-pages {}/p/run_pages.parquet"
+    billed = "| acme/api | public | 3 | 0.018 | 0.0 |"
+    assert billed in minutebook(f"report billable_cost {stored}")
+    assert "| billable_cost | 1 |" in minutebook(f"export billable_cost {stored}")
+    assert billed in all_parts(tmp_path / "r/export/billable_cost.md")
+
+    minutebook("plan {}/plan --results {}/r")
+    shown = minutebook("verify {}/plan --since 2025-01-06 --results {}/r")
+    assert "| 3 | 3 | 0 | waiting |" in shown
+
+
 def test_backfill_and_compact(minutebook):
     days = "--from 2025-01-05 --to 2025-01-06 --outdir {}/out"
     assert "| 2025-01-05 | 0 | 0 | 0 | 0 |" in minutebook(f"backfill acme/api {PAGES} {days}")
@@ -55,6 +77,8 @@ def test_checks(minutebook, tmp_path):
     write_file(tmp_path / "runs/acme/api/1.json", '{"message": "slow down"}')
     shown = minutebook(f"check-pages {PAGES}")
     assert "| no_list | slow down |" in shown and "| acme/api | 1 | no_run | 3 |" in shown
+    minutebook("check-pages --output {}/refetch --format csv " + PAGES)
+    assert "acme/api,1,no_run,3,\n" in all_parts(tmp_path / "refetch/incomplete_runs")
 
     write_file(tmp_path / "out/2025-01-06/jobs_all.csv", csv_text([job(job_id=7, run_id="x")]))
     write_file(tmp_path / "out/2025-01-09/jobs_all.csv", csv_text([job()]) + "too,few\n")
