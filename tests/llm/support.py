@@ -12,13 +12,13 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Tabs\tand\r\nline ends\x0band\x0cmore  spaces ",
-    "no break spaces\u0085are not white\x1cspace here",
+    "no\u00a0break\u2003spaces\u0085are\u2028not white\x1cspace here",
     "it's they'll I'VE we'd 'tis !'s ''s 'r 'l",
-    "日本語のテキスト 😀😀 é İstanbul ẞ \x00 nul",
+    "日本語のテキスト 😀😀 e\u0301 İstanbul ẞ \x00 nul",
     "12345 6,78 ½ ٣ #*$%&|<> ...",
     "a <|endoftext|> b<|endoftext|><|endoftext|> <|endof",
-    "\n\n  indented   \n\n\n",
-    "newer ՘꟎ letters\U00010940x",
+    "\n\n  indented \u00a0 \n\n\n",
+    "newer \u0558\ua7ce letters\U00010940x",
 ]
 
 

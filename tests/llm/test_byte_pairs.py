@@ -18,7 +18,8 @@ from minutebook.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, stored_texts
 from tests.support.compare import assert_rows, rows
 
-FRAGMENTS = [" ", "  ", "\n", " ", "'", "s", "ll", "the", "a", "é", "7", "!", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "'", "s", "ll", "the", "a", "é", "7", "!", "😀"]
+SPECIAL = "<|endoftext|>"
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +47,15 @@ def library_count(tokenizer_file):
 def library_ids(ranks_file):
     lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    codec = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: codec.encode_ordinary(text or "")
+
+
+tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, SPECIAL]), max_size=12).map("".join)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
+@given(st.lists(tricky_texts, max_size=4))
 def test_counts_of_tricky_texts(counter, library_count, texts):
     assert counter.count(pa.array(texts, pa.string())).tolist() == list(map(library_count, texts))
 
@@ -78,15 +82,15 @@ def test_the_memo_stays_bounded(monkeypatch):
     assert len(memo) <= 10
 
 
-@pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(32_768, 512), (31, 23), (7, 7), (3, 2)])
-def test_the_size_of_chunks_changes_no_id(spark, ranks_file, library_ids, chunk_chars, overlap_chars):
+@pytest.mark.parametrize(("chunk_chars", "overlap"), [(32_768, 512), (31, 23), (7, 7), (3, 2)])
+def test_the_size_of_chunks_changes_no_id(spark, ranks_file, library_ids, chunk_chars, overlap):
     mixtures = [
         "".join(FRAGMENTS[int(word[1:].rstrip("."))] for word in prose(seed, 25, 13).split())
         for seed in range(150)
     ]
-    long_word = f"before {'z' * (chunk_chars + 2 * overlap_chars)} after"
+    long_word = f"before {'z' * (chunk_chars + 2 * overlap)} after"
     texts = [*ODD_TEXTS, *mixtures, long_word, prose(1, chunk_chars), "'ll" * 40]
-    encoded = encode(documents(spark, texts), ranks_file, chunk_chars, overlap_chars)
+    encoded = encode(documents(spark, texts), ranks_file, chunk_chars, overlap)
     expected = [(at, library_ids(text), (text or "").encode()) for at, text in enumerate(texts)]
     assert sorted(rows(decode(encoded, ranks_file))) == expected
 
@@ -103,7 +107,7 @@ def test_encoding_odd_tables(spark, ranks_file, library_ids):
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, ranks_file, library_ids):
     half_a_character = library_ids("😀")[:1]
     sequences = [half_a_character, [], None, [5, None], [5, -1], [10**6], library_ids("fine")]
-    table = spark.createDataFrame([(ids, 0) for ids in sequences], "token_ids array<int>, decoded int")
+    table = spark.createDataFrame(list(enumerate(sequences)), "decoded int, token_ids array<int>")
     decoded = [value for (value,) in rows(decode(table.coalesce(1), ranks_file), "decoded")]
     assert decoded == [b"\xf0\x9f\x98", b"", None, None, None, None, b"fine"]
 

@@ -18,6 +18,10 @@ def sentence(language: str, seed: int, n_words: int = 80) -> str:
     return " ".join("".join(choose.choices(syllables, k=3)) for _ in range(n_words)) + "."
 
 
+def ids_of(table) -> set[int | None]:
+    return {doc_id for (doc_id,) in rows(table, "doc_id")}
+
+
 @pytest.fixture
 def planted(spark):
     passage = sentence("aa", 100, 60)
@@ -45,7 +49,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         before, docs = docs, spark.read.parquet(f"{tmp_path}/{name}")
         assert docs.dtypes == planted.dtypes
-        gone[name] = {doc_id for (doc_id,) in set(rows(before, "doc_id")) - set(rows(docs, "doc_id"))}
+        gone[name] = ids_of(before) - ids_of(docs)
     assert gone == {
         "language_id": {20, 21},
         "quality_rules": {22},
@@ -53,7 +57,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted
         "substring_dedup": set(),
     }
 
-    originals = dict(rows(planted, "doc_id", "text")) | {at: sentence("aa", at) for at in (23, 26, 27)}
+    originals = dict(rows(planted, "doc_id", "text"))
+    originals |= {at: sentence("aa", at) for at in (23, 26, 27)}
     survivors = [*range(20), 23, 26, 27, 28]
     assert sorted(rows(docs, "doc_id", "text", "n_chars", *CLASHING)) == [
         (at, originals[at], len(originals[at]), *["mine"] * len(CLASHING)) for at in survivors
@@ -68,6 +73,6 @@ def test_an_empty_table(spark, tmp_path):
 
 
 def test_most_sample_documents_reach_a_bin(spark, sample_dir):
-    packed = {doc_id for (doc_id,) in rows(corpus_pipeline.run(spark, sample_dir), "doc_id")}
+    packed = ids_of(corpus_pipeline.run(spark, sample_dir))
     stored = stored_texts(sample_dir).keys()
     assert packed < stored and len(packed) > 0.6 * len(stored)

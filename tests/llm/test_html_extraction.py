@@ -46,7 +46,7 @@ def test_the_article_and_nothing_else(layout):
     [
         ("<p> a &amp; b\n\t&lt;c&gt; &#233;&#x1F600; &amp;lt; </p>", "a & b <c> é😀 &lt;"),
         ("<p><b>un<i>closed<br>next<p>third <a href=x>link</a>.", "unclosed\nnext\nthird link."),
-        ("<div>before<p>inside</p>after<ul><li>one<li>two</ul></div>", "before\ninside\nafter\none\ntwo"),
+        ("<div>before<p>in</p>after<ul><li>one<li>two</ul></div>", "before\nin\nafter\none\ntwo"),
         ("<div class=ad>A much longer advert.</div><article><p>Hi.</p></article>", "Hi."),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         ("<![if old]><p>text</p></span></div>", "text"),
@@ -60,7 +60,8 @@ def test_text_is_decoded_and_split_into_blocks(page, text):
 def test_links_and_tags_lower_the_density():
     plain = composite_density(1000, 5, 0, 0, 0.2)
     assert plain > composite_density(1000, 50, 0, 0, 0.2) > 0
-    assert plain > composite_density(1000, 5, 500, 3, 0.2) > composite_density(1000, 5, 1000, 3, 0.2)
+    assert plain > composite_density(1000, 5, 500, 3, 0.2) > 0
+    assert composite_density(1000, 5, 1000, 3, 0.2) == 0
 
 
 def test_very_deep_and_very_long_pages():
@@ -69,10 +70,11 @@ def test_very_deep_and_very_long_pages():
 
 
 PIECES = "< > </ <! <![ <? <!-- --> & &# ; ' = p div li td a svg script main text".split()
+TAGS = [f"<{slash}{name}>" for name in PIECES if name.isalpha() for slash in ("", "/")]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([" ", *PIECES, *(f"<{s}{n}>" for n in PIECES[12:] for s in ("", "/"))])))
+@given(st.lists(st.sampled_from([" ", *PIECES, *TAGS])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

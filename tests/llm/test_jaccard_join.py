@@ -66,7 +66,8 @@ elements = st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, ma
 @given(elements, elements, st.sampled_from([1, 50, 75, 100]), st.integers(0, 1))
 def test_the_tree_finds_exactly_the_similar_sets(stored, probes, percent, unlisted):
     def as_sets(sets):
-        return Sets([np.array(sorted(s)) for s in sets], np.array([len(s) + unlisted for s in sets]))
+        sizes = np.array([len(each) + unlisted for each in sets])
+        return Sets([np.array(sorted(each)) for each in sets], sizes)
 
     matches = PrefixTree(as_sets(stored)).matches(as_sets(probes), percent)
     found = [(i, j, n) for i, js, ns in matches for j, n in zip(js, ns, strict=True)]

@@ -58,8 +58,9 @@ def test_decoding_corrects_any_one_wrong_bit():
 def test_a_small_sample_still_learns_the_rare_languages(spark, model):
     assert model.languages == tuple(LANGUAGES)
     texts = [speech(language, -1).upper() for language in LANGUAGES]
+    identified = identify_languages(documents(spark, texts), model)
     assert_rows(
-        identify_languages(documents(spark, texts), model).select("doc_id", "lang_pred", "ambiguous"),
+        identified.select("doc_id", "lang_pred", "ambiguous"),
         [(at, language, False) for at, language in enumerate(LANGUAGES)],
     )
 
@@ -89,11 +90,12 @@ def test_odd_rows(spark, model):
 
 @pytest.mark.parametrize(
     ("labelled", "expected"),
-    [([], ("und", 0.0)), ([(1, "12", "xx")], ("und", 0.0)), ([(1, "some text", "xx")], ("xx", 1.0))],
+    [([], ("und", 0.0)), ([(1, "12", "xx")], ("und", 0.0)), ([(1, "words", "xx")], ("xx", 1.0))],
 )
 def test_no_language_or_only_one(spark, labelled, expected):
     model = fit_language_model(spark.createDataFrame(labelled, LABELLED))
-    assert rows(identify_languages(documents(spark, ["any"]), model), "lang_pred", "score") == [expected]
+    identified = identify_languages(documents(spark, ["any"]), model)
+    assert rows(identified, "lang_pred", "score") == [expected]
 
 
 def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, sample_dir, tmp_path):
@@ -105,7 +107,7 @@ def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, sample_dir, t
     assert len(predicted.items() & held_out.items()) >= 0.95 * len(held_out)
     assert all(0 <= row["score"] <= 1 for row in result)
 
-    spoilt = [(r["doc_id"], r["text"], "xx" if r["doc_id"] in held_out else r["lang"]) for r in stored]
+    spoilt = [row | {"lang": "xx"} if row["doc_id"] in held_out else row for row in stored]
     spark.createDataFrame(spoilt, LABELLED).write.parquet(f"{tmp_path}/documents.parquet")
-    again = queries.language_id(spark, str(tmp_path))
-    assert_rows(again.select("doc_id", "lang_pred"), [(r["doc_id"], r["lang_pred"]) for r in result])
+    again = queries.language_id(spark, str(tmp_path)).select("doc_id", "lang_pred")
+    assert_rows(again, [(row["doc_id"], row["lang_pred"]) for row in result])

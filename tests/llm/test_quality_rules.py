@@ -88,8 +88,9 @@ def test_verdicts_at_the_thresholds(spark):
 def test_kept_documents_lose_only_their_failing_lines(spark):
     clean = f"{prose(1, 30)}\n\n{prose(2, 30)}\n"
     dirty = (1, f"Home | About | Shop\n{clean}", 0, "mine", "mine")
+    rejected = [(3, None, 0, "", ""), (4, "Too short.", 0, "", "")]
     table = spark.createDataFrame(
-        [dirty, dirty, (None, clean, None, None, None), (3, None, 0, "", ""), (4, "Too short.", 0, "", "")],
+        [dirty, dirty, (None, clean, None, None, None), *rejected],
         "doc_id long, text string, n_chars long, kept string, verdict_0 string",
     )
     kept = keep_good_documents(table)
@@ -102,7 +103,8 @@ def test_kept_documents_lose_only_their_failing_lines(spark):
 
 def test_the_query_on_the_sample_tables(spark, sample_dir):
     result = queries.quality_rules(spark, sample_dir)
-    assert_rows(result.select(MEASURES), [measures(*row) for row in stored_texts(sample_dir).items()])
+    expected = [measures(*row) for row in stored_texts(sample_dir).items()]
+    assert_rows(result.select(MEASURES), expected)
     kept = dict(rows(result, "doc_id", "kept"))
     labels = stored_rows(sample_dir, "labels")
     assert sum(kept[row["doc_id"]] == row["quality"] for row in labels) >= 0.9 * len(labels)

@@ -31,8 +31,8 @@ def test_round_trip(spark, tmp_path, compress, split_bytes):
     texts = [None, "", "", "x" * 999, "x" * 999, "é" * 500, "é" * 500, "é" * 500, "\r\n\r\n\x00"]
     texts += [DECOY.decode() * 30, DECOY.decode()[:-4], "WARC/1.1\r\n" * 99, prose(1, 1000)]
     pages = [(at - 2, "http://example.com/", text) for at, text in enumerate(texts)]
-    folder = f"{tmp_path}/with space"
-    assert write_warc(spark.createDataFrame(pages, PAGES).coalesce(2), folder, compress) == len(pages)
+    table, folder = spark.createDataFrame(pages, PAGES).coalesce(2), f"{tmp_path}/with space"
+    assert write_warc(table, folder, compress) == len(pages)
 
     records = read_warc(spark, folder, split_bytes)
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -43,7 +43,8 @@ def test_round_trip(spark, tmp_path, compress, split_bytes):
 def test_odd_rows_give_a_standard_archive(spark, tmp_path):
     hostile = (1, "http://example.com/é x\r\nContent-Length: 0", "page", "mine")
     table = spark.createDataFrame(
-        [hostile, hostile, (2, None, None, None), (None, "u", "no id", "")], f"{PAGES}, payload string"
+        [hostile, hostile, (2, None, None, None), (None, "u", "no id", "")],
+        f"{PAGES}, payload string",
     )
     write_warc(table, f"{tmp_path}/out")
     assert_rows(
@@ -71,8 +72,9 @@ def test_foreign_nested_and_damaged_archives(spark, tmp_path):
     (tmp_path / "nested.warc.gz").write_bytes(outer * 2)
     (tmp_path / "junk.warc").write_bytes(b"junk" + DECOY)
     (tmp_path / "empty.warc").write_bytes(b"")
+    records = read_warc(spark, str(tmp_path), split_bytes=3000)
     assert_rows(
-        read_warc(spark, str(tmp_path), split_bytes=3000).select("offset", "record_type", "payload"),
+        records.select("offset", "record_type", "payload"),
         [
             (0, "meta data", b"hi"),
             (len(foreign), DAMAGED, None),
