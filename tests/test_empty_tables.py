@@ -14,6 +14,7 @@ ROWS_WITHOUT_DATA = {
     "analyze_batches": 1,
     "analyze_scope": 1,
     "collect_and_analyze": 1,
+    "export_reports": 1,
     "adhoc_sql": 4,
     "read_repo_list": 2,
     "ingest_counts": 3,
