@@ -89,9 +89,12 @@ class Merges:
 
 
 class Memo(dict):
-    """The results of ``compute`` for recent short texts, in bounded memory."""
+    """The results of ``compute`` for short texts, in about 200 MB at the most.
 
-    MAX_ENTRIES = 600_000
+    When it is full the newer half goes, since frequent words tend to be met first.
+    """
+
+    MAX_ENTRIES = 1_300_000
     MAX_KEY_CHARS = 64
 
     def __init__(self, compute: Callable[[str], object]) -> None:
@@ -100,7 +103,8 @@ class Memo(dict):
     def __missing__(self, text: str) -> object:
         result = self._compute(text)
         if len(self) >= self.MAX_ENTRIES:
-            self.clear()
+            for _ in range(len(self) // 2):
+                self.popitem()
         if len(text) <= self.MAX_KEY_CHARS:
             self[text] = result
         return result

@@ -94,7 +94,8 @@ class TokenCounter:
         is_cut[1:-2] |= (data[1:-1] == 0x20) & beside_visible
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        counts = np.fromiter(map(self._counts.__getitem__, words.dictionary.to_pylist()), np.int64)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self._counts.__getitem__, distinct), np.int64)
         running_total = offsets_of(counts[words.indices.to_numpy()])
         return np.diff(running_total[np.searchsorted(cuts, offsets)])
 
