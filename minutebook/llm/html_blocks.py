@@ -32,13 +32,14 @@ _CLOSES = {
 }
 # Elements, and words in a class, id or role, by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related share sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "related share sidebar social subscribe toolbar widget".split()
 )
 _COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -52,6 +53,7 @@ class Block:
     text: str = ""
     link_chars: int = 0
     links: int = 0
+    style_class: str = ""
     is_furniture: bool = False
     is_comment: bool = False
 
@@ -95,7 +97,9 @@ class _BlockReader(HTMLParser):
         if tag in _BLOCKS and not outer.is_unread:
             self.end_text()
             block = len(self.blocks)
-            self.blocks.append(self._element(outer.block, tag, words))
+            self.blocks.append(self._element(outer.block, tag, attributes.get("class"), words))
+        elif not words.isdisjoint(_ADVERT_WORDS):
+            is_unread = True
         is_link = tag == "a" and "href" in attributes and not is_unread
         self._links += is_link
         self._stack.append(_Open(tag, block, is_unread, outer.is_link or is_link))
@@ -134,12 +138,14 @@ class _BlockReader(HTMLParser):
             while (innermost := self.blocks[self._stack[-1].block].tag) in closed:
                 self.handle_endtag(innermost)
 
-    def _element(self, parent: int, tag: str, words: set[str]) -> Block:
+    def _element(self, parent: int, tag: str, style_class: str | None, words: set[str]) -> Block:
         marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        if self._n_open["article"]:
+        if self._n_open["article"] or not words.isdisjoint(_ARTICLE_WORDS):
             marks.discard("header")
-        is_comment = not words.isdisjoint(_COMMENT_WORDS)
-        return Block(parent, tag, is_furniture=bool(marks) or is_comment, is_comment=is_comment)
+        element = Block(parent, tag, style_class=style_class or "")
+        element.is_comment = not words.isdisjoint(_COMMENT_WORDS)
+        element.is_furniture = bool(marks) or element.is_comment
+        return element
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -7,6 +7,7 @@ path from the body to the core is the threshold for further parts of it. See Sun
 """
 
 import math
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ _ARTICLE_PARTS = _HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "li", "dl",
 _FURTHER_PART_SHARE = 0.3
 # An element with this many links, and this share of its text in them, is a menu.
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
+_BYLINE_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -75,6 +77,7 @@ class _Page:
         self.blocks = blocks
         self._chars = self._totals([len(block.text) for block in blocks])
         self._links = self._totals([block.links for block in blocks])
+        self._runs, self._headlines = self._count(""), self._count("h1")
         self.is_noise = self._noise()
         tags = self._totals([bool(block.tag) + block.links for block in blocks])
         # Furniture weighs on the nodes around it as if all its text were links.
@@ -98,42 +101,89 @@ class _Page:
         threshold = min(density[node] for node in path)
         containers = [node for node in path if blocks[node].tag not in _ARTICLE_PARTS]
         article = next((n for n in containers if blocks[n].tag == "article"), containers[0])
+        article = min(node for node in containers if self._chars[node] == self._chars[article])
 
-        roots, on_path, dense = {article}, set(path), set(path)
+        dense = set(path)
         for node, block in enumerate(blocks):
-            if node not in on_path and block.parent in dense and density[node] >= threshold:
+            if block.parent in dense and density[node] >= threshold:
                 dense.add(node)
-                if density_sum[node] >= _FURTHER_PART_SHARE * density_sum[core]:
-                    roots.add(node)
-        # A headline is too short to be dense, and often stands just outside the running text.
-        beside = (n for n in range(article) if blocks[n].parent == blocks[article].parent)
-        return roots | {n for n in beside if blocks[n].tag in _HEADINGS and density[n] > 0}
+        further = (n for n in dense - set(path) if self._is_further_part(n, article, core))
+        return {article, *further, *self._sections_of(article, dense), *self._top_of(article)}
+
+    def _is_further_part(self, node: int, article: int, core: int) -> bool:
+        """Whether a dense node has enough text. A lone block far from the article is a notice."""
+        is_beside = self.blocks[node].parent == self.blocks[article].parent > 0
+        is_large = self._density_sum[node] >= _FURTHER_PART_SHARE * self._density_sum[core]
+        return is_large and (self._runs[node] > 1 or (is_beside and not self._links[node]))
+
+    def _sections_of(self, article: int, dense: set[int]) -> list[int]:
+        """The siblings marked up just like the article, from the first dense one to the last."""
+        own = self.blocks[article]
+        alike = [node for node, block in enumerate(self.blocks) if block == own]
+        if own.tag == "section":
+            return alike
+        ends = dense.intersection(alike) if own.style_class else {article}
+        first, last = min(ends), max(ends)
+        return [node for node in alike if first <= node <= last]
+
+    def _top_of(self, article: int) -> list[int]:
+        """The headline and lead, which are too short to be dense and often stand just outside."""
+        blocks, found = self.blocks, []
+        if self._headlines[article]:
+            return found
+        for node in range(article - 1, 0, -1):
+            if self.is_noise[node]:
+                if self._links[node] and node < blocks[article].parent:
+                    break
+            elif self._density[node] > 0 and blocks[node].tag in _HEADINGS | {"p"}:
+                found.append(node)
+                if blocks[node].tag == "h1":
+                    return found
+        beside = (node for node in found if blocks[node].parent == blocks[article].parent)
+        return [node for node in beside if blocks[node].tag in _HEADINGS]
 
     def _noise(self) -> list[bool]:
-        """Which nodes lie in furniture or a menu. A wrapper around the article is neither."""
-        blocks, chars = self.blocks, self._chars
+        """Which nodes lie in furniture, a menu or a thread. A wrapper of the article is none."""
+        blocks, chars, links = self.blocks, self._chars, self._links
         link_chars = self._totals([block.link_chars for block in blocks])
-        mains, articles, headlines = (
-            self._totals([block.tag == tag for block in blocks])
-            for tag in ("main", "article", "h1")
-        )
+        mains, articles, posts = self._count("main"), self._count("article"), self._posts()
         plain_paragraphs = self._totals(
-            [block.tag == "p" and not self._links[node] for node, block in enumerate(blocks)]
+            [block.tag == "p" and not links[node] for node, block in enumerate(blocks)]
         )
         is_noise = [False]
         for node, block in enumerate(blocks[1:], start=1):
             has_most_prose = 2 * (chars[node] - link_chars[node]) > chars[0] - link_chars[0]
-            has_article = headlines[node] or (articles[node] and not block.is_comment)
+            has_article = self._headlines[node] or (articles[node] and not block.is_comment)
             is_wrapper = mains[node] or (has_most_prose and has_article)
+            is_box = block.tag == "div" and not self._headlines[node]
             is_menu = (
-                self._links[node] >= _MENU_LINKS
+                links[node] >= (1 if is_box else _MENU_LINKS)
                 and link_chars[node] >= _MENU_LINK_SHARE * chars[node]
                 and not plain_paragraphs[node]
             )
-            is_own_noise = (block.is_furniture or is_menu) and not is_wrapper
+            is_post = node in posts and not has_most_prose
+            is_own_noise = (block.is_furniture or is_menu or is_post) and not is_wrapper
             is_noise.append(is_noise[block.parent] or is_own_noise)
         return is_noise
 
+    def _posts(self) -> set[int]:
+        """Unmarked comments: siblings of one build, each a byline followed by more text."""
+        blocks, alike, first_run = self.blocks, defaultdict(list), 0
+        for node in range(len(blocks) - 1, 0, -1):
+            block = blocks[node]
+            if block.text:
+                first_run = node
+            elif block.tag in ("div", "article") and self._runs[node] > 1:
+                byline, holder = blocks[first_run].text, blocks[blocks[first_run].parent]
+                is_byline = len(byline) <= _BYLINE_CHARS and byline[-1] not in ".!?"
+                if is_byline and holder.tag not in _HEADINGS and not self._headlines[node]:
+                    build = block.style_class, holder.tag, first_run - node, self._links[node]
+                    alike[block.parent, build].append(node)
+        return {node for nodes in alike.values() if len(nodes) > 1 for node in nodes}
+
+    def _count(self, tag: str) -> list[int]:
+        return self._totals([block.tag == tag for block in self.blocks])
+
     def _totals(self, own: list[int]) -> list[int]:
         """Each node's value added up over its subtree."""
         for node in range(len(own) - 1, 0, -1):

@@ -17,6 +17,7 @@ BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 TITLED = f"<h1>Title</h1>{BODY}"
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8)) + "</ul>"
 COMMENTS = "".join(f"<article><p>{prose(seed, 150)}</p></article>" for seed in range(10, 15))
+THREAD = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 120)}</p></div>" for n in range(5, 9))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{TITLED}</article>"
@@ -28,6 +29,12 @@ LAYOUTS = {
     "furniture inside": f"<article><header><h1>Title</h1></header><div class=ad>Buy</div>{BODY}"
     f"{MENU}<form><label>Mail</label><input><button>Send</button></form></article>",
     "headline outside": f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div>",
+    "unmarked comments": f"{MENU}<div>{TITLED}<div>{THREAD}</div></div>",
+    "unmarked notice": f"<div>{prose(9, 70)}</div>{MENU}<div>{TITLED}<div><a href=x>Buy</a></div>",
+    "lead outside": f"<h1>Site</h1>{MENU}<div><div class=post-header><h1>Title</h1></div>"
+    f"<p>{PARAGRAPHS[0]}<div><p>{'<p>'.join(PARAGRAPHS[1:])}</div></div>",
+    "sections": "<div><h1>Title</h1>"
+    + "".join(f"<section><div><p>{paragraph}</div></section>" for paragraph in PARAGRAPHS),
     "wrapped": f"<form><div class='page with-sidebar'>{MENU}<div>{TITLED}</div></div></form>",
     "in two parts": f"{MENU}<div><h1>Title</h1><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>"
     f"<div class=promo>Buy</div><div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div>",
