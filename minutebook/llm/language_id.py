@@ -7,6 +7,7 @@ Dietterich and Bakiri (1995), and Escalera et al., "Loss-Weighted Decoding for E
 Output Coding" (2008).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ _LETTER = r"\p{L}"
 _FEATURE_BITS = 12
 _LONGEST_NGRAM = 4
 _RIDGE = 0.1
-_TEXTS_AT_ONCE = 128
+_TEXTS_AT_ONCE, _BYTES_AT_ONCE = 128, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -142,25 +143,31 @@ def _balanced_sample(documents: DataFrame, size: int) -> DataFrame:
     return usable.orderBy("place", "lang").limit(size)
 
 
-def _features_in_parts(texts: pa.Array):
+def _features_in_parts(texts: pa.Array) -> Iterator[np.ndarray]:
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
         yield _features(texts.slice(start, _TEXTS_AT_ONCE))
 
 
 def _features(texts: pa.Array) -> np.ndarray:
     """Square roots of the shares of hashed byte n-grams in each lower-cased text."""
-    padding = " " * (_LONGEST_NGRAM - 1)
-    padded = pc.binary_join_element_wise(padding, pc.utf8_lower(texts.cast(pa.string())), " ", "")
-    data, offsets = bytes_and_offsets(padded)
-    row_start = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, np.diff(offsets))
-    # The n-grams that end in a text's padding reach into the text before; they go to a spare row.
-    spare_row = len(texts) << _FEATURE_BITS
-    row_start[(offsets[:-1, None] + np.arange(len(padding))).ravel()] = spare_row
-    counts = np.zeros(spare_row, np.float32)
-    hashes = np.zeros(len(data), np.uint32)
+    context = _LONGEST_NGRAM - 1
+    lowered = pc.utf8_lower(texts.cast(pa.string()))
+    data, offsets = bytes_and_offsets(pc.binary_join_element_wise(" " * context, lowered, " ", ""))
+    counts = np.zeros((len(texts), 1 << _FEATURE_BITS), np.int64)
+    for first in range(context, len(data), _BYTES_AT_ONCE):
+        cells = _ngram_cells(data[first - context : first + _BYTES_AT_ONCE])
+        starts = np.clip(offsets[:-1] + context - first, 0, cells.shape[1])
+        ends = np.clip(offsets[1:] - first, 0, cells.shape[1])
+        for text in np.flatnonzero(starts < ends):
+            own = cells[:, starts[text] : ends[text]]
+            counts[text] += np.bincount(own.ravel(), minlength=counts.shape[1])
+    return np.sqrt(counts / counts.sum(axis=1, keepdims=True), dtype=np.float32)
+
+
+def _ngram_cells(data: np.ndarray) -> np.ndarray:
+    """The features of the n-grams, by length, that end at each byte with enough bytes before it."""
+    hashes, cells = np.zeros(len(data), np.uint32), []
     for _ in range(_LONGEST_NGRAM):
         hashes = (np.roll(hashes, 1) + data + 1) * np.uint32(0x9E3779B1)
-        cells = row_start + (hashes >> (32 - _FEATURE_BITS))
-        counts += np.bincount(cells, minlength=spare_row)[:spare_row]
-    counts = counts.reshape(len(texts), -1)
-    return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
+        cells.append(hashes[_LONGEST_NGRAM - 1 :] >> (32 - _FEATURE_BITS))
+    return np.array(cells)
