@@ -128,10 +128,13 @@ def _group_members(sets: DataFrame, similarity: Similarity, stored: Store) -> Da
     elections = prefixes.groupBy("shingle").agg(
         F.max(F.struct("commonness", "id"))["id"].alias("leader"),
         F.min("n_shingles").alias("smallest"),
-        F.count("*").alias("voters"),
+        F.sum("n_shingles").alias("total"),
     )
     enough_remains = f"{100 + percent}L * (n_listed - place) >= {percent} * (n_shingles + smallest)"
-    votes = lookup(prefixes, elections.where("voters > 1"), ["shingle"]).where(enough_remains)
+    # This keeps a long text out of the groups of all the short ones that it quotes.
+    others_suffice = f"100 * (total - n_shingles) >= {percent} * n_shingles"
+    votes = lookup(prefixes, elections.where("total > smallest"), ["shingle"])
+    votes = votes.where(f"{enough_remains} AND {others_suffice}")
     members = stored(votes.select("leader", "id", "n_listed").distinct())
     weight = F.sum(F.col("n_listed") + _SET_WEIGHT)
     blocks = F.least(F.ceil(weight / similarity.block_shingles), F.count("*"))
