@@ -188,8 +188,10 @@ def _search_buckets(
 
 
 def _search_everything(rows: DataFrame, askers: DataFrame, k: int) -> DataFrame:
-    members = rows.selectExpr("*", "0L AS cell", "0L AS bucket")
-    return _search(members, askers.selectExpr("*", "0L AS cell", "array(0L) AS buckets"), k)
+    """All vectors of a length are one bucket, which tiles then share."""
+    cell = "size(vector) AS cell"
+    members = rows.selectExpr("*", cell, "0L AS bucket")
+    return _search(members, askers.selectExpr("*", cell, "array(0L) AS buckets"), k)
 
 
 def _search(members: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
