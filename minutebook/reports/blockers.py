@@ -1,7 +1,7 @@
 """Slim candidates that probably need software which the slim runner lacks.
 
 The history holds names but no steps, so a flag is a reason to read the workflow before moving the
-job, not a proof.
+job, not a proof. Where the steps are on record, ``missing_software`` reads them instead.
 """
 
 from collections.abc import Mapping

@@ -126,9 +126,9 @@ def _name_histories(jobs: DataFrame) -> DataFrame:
 
 
 def _with_forms(names: DataFrame) -> DataFrame:
-    """Repeat each name for every ``form``: its words, whole and with any one plain word left out.
+    """Repeat each name per ``form``: its words, whole and with any one but a number left out.
 
-    ``gap`` says where that word stood: ``none``, in the ``stem`` or in the ``brackets``.
+    ``gap`` says what is left out: ``none``, a plain word of the ``stem``, or a matrix ``value``.
     """
     name = F.lower(F.regexp_replace("job_name", _RUNNER_IN_NAME, " "))
     stem, free, tokens = F.col("stem"), F.col("free"), F.col("tokens")
@@ -140,8 +140,9 @@ def _with_forms(names: DataFrame) -> DataFrame:
         return F.struct(F.array_join(kept, " ").alias("form"), gap.alias("gap"))
 
     def without(token: Column, place: Column) -> Column:
-        gap = F.when(place < F.size(free), "stem").otherwise("brackets")
-        return F.when(is_plain(token), form(F.filter(tokens, lambda _, other: other != place), gap))
+        gap = F.when(place < F.size(free), "stem").otherwise("value")
+        others = F.filter(tokens, lambda _, other: other != place)
+        return F.when(token.rlike(r"\p{L}"), form(others, gap))
 
     values = F.regexp_extract_all(F.regexp_replace(name, r"\A[^(\[]*", ""), F.lit(_TOKEN), 0)
     shortened = F.array_compact(F.transform(tokens, without))
@@ -163,7 +164,7 @@ def _nearest_old_names(names: DataFrame) -> DataFrame:
     Looking back along each form's timeline takes the place of comparing all old names with all new
     ones.
     """
-    is_old, gaps = ~F.col("is_slim"), ("none", "stem", "brackets")
+    is_old, gaps = ~F.col("is_slim"), ("none", "stem", "value")
     moment = F.when(is_old, F.col("last_run")).otherwise(F.col("first_run"))
     entries = _with_forms(names.withColumns({"is_old": is_old, "moment": moment}))
 

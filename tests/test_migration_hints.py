@@ -64,6 +64,7 @@ def test_renamed_jobs_are_paired_by_name_and_timing(spark):
         ("Type Check", "check_type", 0),
         ("docs (ubuntu-24.04)", "docs (ubuntu-slim)", 0),
         ("lint", "run-lint", 1),
+        ("format", "format-v2", 1),
         ("yaml-lint", "run-yaml-lint", 1),
         ("spell check all", "spell check", 1),
         ("unit (shard 1/2)", "unit (shard 1/2) (light)", 1),
