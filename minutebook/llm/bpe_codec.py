@@ -16,9 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.llm.arrays import binary_array, bytes_and_offsets, list_array, offsets_of
-from minutebook.llm.byte_pairs import Memo, Merges, PreTokenizer
+from minutebook.llm.arrays import binary_array, bytes_and_offsets, offsets_of
+from minutebook.llm.byte_pairs import PreTokenizer
 from minutebook.llm.frames import broadcast_with_code, in_small_batches, texts_by_id
+from minutebook.llm.piece_encoder import PieceEncoder
 from minutebook.workspace import written
 
 # The end of a chunk may cut a contraction such as 'll in two, which spoils its last boundaries.
@@ -87,33 +88,19 @@ def _read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Encoder:
-    """Turns pre-tokens into ids. Two tokens merge at the rank of their bytes put together."""
+    """What tasks need of a vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.pre_tokenizer = PreTokenizer()
-        self._ranks = ranks
-        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._merges = Merges(
-            (rank, ranks[token[:cut]], ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        )
-        self._packed_ids = Memo(self._encode_piece)
-
-    def encode(self, texts: Iterable[Iterable[str]]) -> pa.Array:
-        """One list of ids for each sequence of pre-tokens."""
-        packed = [b"".join(map(self._packed_ids.__getitem__, pieces)) for pieces in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, [len(text) // ids.itemsize for text in packed])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        if data in self._ranks:
-            return np.int32(self._ranks[data]).tobytes()
-        symbols = [self._byte_ids[byte] for byte in data]
-        self._merges.apply(symbols)
-        return np.array([symbol for symbol in symbols if symbol is not None], np.int32).tobytes()
+        self._pieces = PieceEncoder(ranks)
+
+    def encode(self, texts: Iterable[list[str]]) -> pa.Array:
+        """One list of ids for each list of pre-tokens. Equal pre-tokens are encoded once."""
+        by_text = [pa.array(pieces, pa.string()) for pieces in texts]
+        pieces = pa.concat_arrays(by_text).dictionary_encode()
+        ids = self._pieces.encode(pieces.dictionary).take(pieces.indices)
+        first_pieces = offsets_of([len(text) for text in by_text])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
