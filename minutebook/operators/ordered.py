@@ -94,6 +94,8 @@ class OrderedGroups:
     """Rows cut into slices by ``ordered``, ready for any number of scans."""
 
     sliced: DataFrame
+    # One row per slice, with its first and last group.
+    ends: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     scanned: bool = False
@@ -122,16 +124,11 @@ class OrderedGroups:
         cores = self.sliced.sparkSession.sparkContext.defaultParallelism
         return self.sliced.repartitionById(max(cores, self.sliced.rdd.getNumPartitions()), _SLICE)
 
-    def _edge_rows(self) -> DataFrame:
-        """The rows of each slice's first and last group. No other group can reach beyond it."""
-        group = F.struct(*self.keys)
-        ends = F.array(F.min(group), F.max(group)).alias("_ends")
-        one_row_per_slice = F.broadcast(self.sliced.groupBy(_SLICE).agg(ends))
-        return self.sliced.join(one_row_per_slice, _SLICE).where(F.array_contains("_ends", group))
-
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
-        edges = self._edge_rows()
+        # Only a slice's first and last group can reach beyond it.
+        is_at_an_end = F.array_contains("_ends", F.struct(*self.keys))
+        edges = self.sliced.join(F.broadcast(self.ends), _SLICE).where(is_at_an_end)
         summaries = edges.groupBy(_SLICE, *self.keys).agg(
             *[scan.summarise(scan.value, position).alias(name) for name, scan in scans.items()]
         )
@@ -154,7 +151,9 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Order
     need first.
     """
     sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return OrderedGroups(checkpoint(sliced), tuple(keys), tuple(order))
+    sliced, group = checkpoint(sliced), F.struct(*keys)
+    ends = sliced.groupBy(_SLICE).agg(F.array(F.min(group), F.max(group)).alias("_ends"))
+    return OrderedGroups(sliced, ends, tuple(keys), tuple(order))
 
 
 def rank_by_amount(rows: DataFrame, amount: str) -> DataFrame:
