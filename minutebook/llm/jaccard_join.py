@@ -104,9 +104,12 @@ def _distinct_sets(
     everything = stored(ordered_sets(texts_by_id(documents), *settings))
     linkable = everything.where("digest IS NOT NULL")
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"))
-    copies = lookup(everything.select("doc_id", "n_shingles", "digest"), firsts, ["digest"], "left")
-    copies = stored(copies.selectExpr("doc_id", "n_shingles", "nvl(set_id, doc_id) AS set_id"))
-    sets = linkable.join(copies.where("doc_id != set_id").select("doc_id"), "doc_id", "left_anti")
+    repeats = lookup(linkable.select("doc_id", "digest"), firsts, ["digest"])
+    repeats = stored(repeats.where("doc_id != set_id").drop("digest"))
+    copies = everything.join(repeats, "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "nvl(set_id, doc_id) AS set_id"
+    )
+    sets = linkable.join(repeats, "doc_id", "left_anti")
     columns = "doc_id AS id", "n_shingles", "shingles", "commonness"
     return copies, stored(sets.selectExpr(*columns, f"size(shingles) + {_SET_WEIGHT} AS weight"))
 
