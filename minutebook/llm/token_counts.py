@@ -59,6 +59,21 @@ def _check_is_plain_byte_level(tokenizer: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
+def _sure_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The borders of the texts, and the places where ASCII alone shows that a pre-token begins.
+
+    One begins at a space beside a visible character, and wherever a run of letters ends.
+    """
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    beside_visible = is_visible[:-2] | (is_visible[2:] & ~is_cut[2:-1])
+    is_cut[1:-2] |= (data[1:-1] == 0x20) & beside_visible
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    return np.flatnonzero(is_cut)
+
+
 class TokenCounter:
     """Counts the tokens of a batch of texts, merging each distinct word only once."""
 
@@ -85,14 +100,8 @@ class TokenCounter:
         return np.diff(offsets_of(with_separator)[parts.offsets.to_numpy()]) - 1
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
-        # A space beside a visible character always begins a pre-token, so texts can be cut there.
         data, offsets = bytes_and_offsets(texts)
-        visible = (data > 0x20) & (data < 0x7F)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        beside_visible = visible[:-2] | (visible[2:] & ~is_cut[2:-1])
-        is_cut[1:-2] |= (data[1:-1] == 0x20) & beside_visible
-        cuts = np.flatnonzero(is_cut)
+        cuts = _sure_boundaries(data, offsets)
         words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         counts = np.fromiter(map(self._counts.__getitem__, distinct), np.int64)
@@ -100,8 +109,8 @@ class TokenCounter:
         return np.diff(running_total[np.searchsorted(cuts, offsets)])
 
     def _count_word(self, word: str) -> int:
-        pre_tokens = self._pre_tokenizer.split(word)
-        if len(pre_tokens) > 1:
+        is_all_letters = word.removeprefix(" ").isalpha()
+        if not is_all_letters and len(pre_tokens := self._pre_tokenizer.split(word)) > 1:
             return sum(map(self._counts.__getitem__, pre_tokens))
         symbols = list(word.encode())
         return len(symbols) - self._merges.apply(symbols)
