@@ -50,6 +50,18 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def few_rows(settings) -> None:
+    """Settings for a handful of rows, which take less time than compiling and starting tasks."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.codegen.wholeStage": "false",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic history of about 2,000 jobs."""

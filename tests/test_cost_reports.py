@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from minutebook.prices import Prices
 from minutebook.reports import cost, cost_trends, estimates, renames, savings, standard
 from minutebook.schemas import PAGES, RUNNER_RATES
@@ -10,6 +12,8 @@ from minutebook.sources.pages import run_records
 from tests.support.builders import DAY, SLIM, at, frame, job, jobs_of, page_rows, run_json
 from tests.support.compare import assert_rows, rows
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 LAST_OF_JANUARY, FIRST_OF_FEBRUARY = "2025-01-31T23:59:59Z", "2025-02-01T00:00:00Z"
 
 

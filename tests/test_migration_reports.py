@@ -3,6 +3,7 @@
 import math
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from minutebook.plans import migrate
@@ -14,6 +15,8 @@ from tests.support import builders
 from tests.support.builders import DAY, MONDAY_NINE, SLIM, at, job, jobs_of, moment
 from tests.support.compare import assert_rows, rows
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 WHERE = ("repo", "workflow_file")
 
 

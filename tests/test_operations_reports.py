@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from minutebook.reports import capacity, quality, reliability, runs
 from minutebook.schemas import DEFINITION, PAGES
 from minutebook.sources.pages import job_records, run_records
@@ -10,6 +12,8 @@ from tests.support import builders
 from tests.support.builders import DAY, SLIM, at, job, job_json, jobs_of, moment, run_json
 from tests.support.compare import assert_rows
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 
 def test_run_summary(spark):
     attempts = [["timed_out", "cancelled"], ["cancelled", "success"], ["skipped"]]
