@@ -5,6 +5,9 @@ import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tests.support.builders import frame
 
 ODD_TEXTS = [
     None,
@@ -41,9 +44,15 @@ def edited(text: str, seed: int, n_edits: int, vocabulary: int = 50_000) -> str:
     return " ".join(result)
 
 
+def table_of(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """Rows handed over through Arrow, so that reading them starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     """The texts under the ids 0, 1, 2 and so on."""
-    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(3)
+    return table_of(spark, list(enumerate(texts)), "doc_id long, text string")
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:

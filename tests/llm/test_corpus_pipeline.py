@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import stored_texts
+from tests.llm.support import stored_texts, table_of
 from tests.support.compare import rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,7 +39,7 @@ def planted(spark):
         (None, sentence("aa", 29), "aa"),
         clean[2],
     ]
-    table = spark.createDataFrame([(*row, None, None) for row in clean + cases], COLUMNS)
+    table = table_of(spark, [(*row, None, None) for row in clean + cases], COLUMNS)
     return table.selectExpr("*", *[f"'mine' AS {name}" for name in CLASHING])
 
 
@@ -68,7 +68,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted
 
 
 def test_an_empty_table(spark, tmp_path):
-    spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    table_of(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 

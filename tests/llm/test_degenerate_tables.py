@@ -5,6 +5,7 @@ from hashlib import sha1, sha256
 import pytest
 
 from minutebook.llm import queries
+from tests.llm.support import table_of
 from tests.support.compare import assert_rows
 
 NOTHING = sha256().hexdigest()
@@ -31,7 +32,7 @@ def blank_dir(spark, tmp_path_factory) -> str:
         "embeddings": ("vec_id long, label int, embedding array<float>", [0.0]),
     }
     for name, (schema, empty) in tables.items():
-        blank = spark.createDataFrame([(0, None, None), (1, None, empty)], schema)
+        blank = table_of(spark, [(0, None, None), (1, None, empty)], schema)
         blank.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from minutebook.llm import queries
 from minutebook.llm.html_extraction import composite_density, extract_main_text, main_text
-from tests.llm.support import plan_of, prose, stored_rows
+from tests.llm.support import plan_of, prose, stored_rows, table_of
 from tests.support.compare import assert_rows
 
 PARAGRAPHS = [prose(seed, size) for seed, size in enumerate([60, 3, 80, 40])]
@@ -89,7 +89,8 @@ def test_any_markup_gives_trimmed_blocks(pieces):
 
 def test_odd_rows(spark):
     page = (1, "u", "<p>é😀</p>", 7)
-    table = spark.createDataFrame(
+    table = table_of(
+        spark,
         [page, page, (None, None, None, None), (3, "u", "", 7)],
         "page_id long, url string, html string, text int",
     )

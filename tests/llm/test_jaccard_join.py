@@ -16,7 +16,7 @@ from minutebook.llm.jaccard_join import (
     similar_pairs,
 )
 from minutebook.llm.prefix_tree import PrefixTree, Sets
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_texts, words
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_texts, table_of, words
 from tests.support.compare import assert_rows
 
 SMALL_TASKS = Similarity(shard_bytes=20_000, block_shingles=4000)
@@ -95,8 +95,10 @@ def test_one_document_of_each_group_stays(spark):
     long = prose(1, 150_000)
     first, others = ("x", -5, long), [(None, 7, None), ("x", 8, None), ("x", 9, "alone")]
     dropped = [first, ("x", 2**62, edited(long, 1, 500)), ("x", None, "no id")]
-    table = spark.createDataFrame(
-        [first, *others, *dropped], "component_id string, doc_id long, text string"
+    table = table_of(
+        spark,
+        [first, *others, *dropped],
+        "component_id string, doc_id long, text string",
     )
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

@@ -6,6 +6,8 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from minutebook.llm.language_id import (
     identify_languages,
     keep_identified_documents,
 )
-from tests.llm.support import documents, stored_rows
+from tests.llm.support import documents, stored_rows, table_of
 from tests.support.compare import assert_rows, records, rows
 
 LABELLED = "doc_id long, text string, lang string"
@@ -36,7 +38,7 @@ def model(spark) -> LanguageModel:
     spoken = LANGUAGES * 20 + LANGUAGES[:1] * 3000
     labelled = [(at, speech(language, at), language) for at, language in enumerate(spoken)]
     unusable = [(None, None, "none"), (-1, "123", "none"), (-2, "no label", None)]
-    return fit_language_model(spark.createDataFrame(labelled + unusable, LABELLED), sample_size=150)
+    return fit_language_model(table_of(spark, labelled + unusable, LABELLED), sample_size=150)
 
 
 @pytest.mark.parametrize("n_languages", [2, 3, 4, 7, 8, 70])
@@ -75,7 +77,8 @@ def test_the_whole_text_counts_and_a_mixture_scores_low(spark, model):
 
 def test_odd_rows(spark, model):
     text = speech("l3", 0)
-    table = spark.createDataFrame(
+    table = table_of(
+        spark,
         [(None, text, "mine"), (None, text, "mine"), (1, None, None), (2, "", ""), (3, "12 !", "")],
         "doc_id long, text string, score string",
     )
@@ -93,7 +96,7 @@ def test_odd_rows(spark, model):
     [([], ("und", 0.0)), ([(1, "12", "xx")], ("und", 0.0)), ([(1, "words", "xx")], ("xx", 1.0))],
 )
 def test_no_language_or_only_one(spark, labelled, expected):
-    model = fit_language_model(spark.createDataFrame(labelled, LABELLED))
+    model = fit_language_model(table_of(spark, labelled, LABELLED))
     identified = identify_languages(documents(spark, ["any"]), model)
     assert rows(identified, "lang_pred", "score") == [expected]
 
@@ -108,6 +111,6 @@ def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, sample_dir, t
     assert all(0 <= row["score"] <= 1 for row in result)
 
     spoilt = [row | {"lang": "xx"} if row["doc_id"] in held_out else row for row in stored]
-    spark.createDataFrame(spoilt, LABELLED).write.parquet(f"{tmp_path}/documents.parquet")
+    pq.write_table(pa.Table.from_pylist(spoilt), tmp_path / "documents.parquet")
     again = queries.language_id(spark, str(tmp_path)).select("doc_id", "lang_pred")
     assert_rows(again, [(row["doc_id"], row["lang_pred"]) for row in result])

@@ -8,11 +8,12 @@ import pytest
 
 from minutebook.llm import queries
 from minutebook.llm.packing import SEQUENCE_COSTS, pack_documents
+from tests.llm.support import table_of
 from tests.support.compare import assert_rows, records, rows
 
 
 def lengths(spark, values):
-    return spark.createDataFrame(list(enumerate(values)), "doc_id long, n_tokens long")
+    return table_of(spark, list(enumerate(values)), "doc_id long, n_tokens long")
 
 
 def bins_of(plan) -> list[tuple[int, list[int]]]:
@@ -68,7 +69,8 @@ def test_many_shards_give_a_tight_plan_whatever_the_partitioning(spark):
 
 
 def test_odd_rows(spark):
-    table = spark.createDataFrame(
+    table = table_of(
+        spark,
         [(1, 5, "x"), (1, 5, "x"), (2, None, None), (3, 0, "x"), (4, -1, "x"), (None, 9, "x")],
         "doc_id int, n_tokens int, bin_id string",
     )

@@ -5,7 +5,16 @@ from collections import Counter
 
 from minutebook.llm import queries
 from minutebook.llm.quality_rules import judge_quality, keep_good_documents
-from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, stored_rows, stored_texts, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    stored_rows,
+    stored_texts,
+    table_of,
+    words,
+)
 from tests.support.compare import assert_rows, rows
 
 MEASURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -89,7 +98,8 @@ def test_kept_documents_lose_only_their_failing_lines(spark):
     clean = f"{prose(1, 30)}\n\n{prose(2, 30)}\n"
     dirty = (1, f"Home | About | Shop\n{clean}", 0, "mine", "mine")
     rejected = [(3, None, 0, "", ""), (4, "Too short.", 0, "", "")]
-    table = spark.createDataFrame(
+    table = table_of(
+        spark,
         [dirty, dirty, (None, clean, None, None, None), *rejected],
         "doc_id long, text string, n_chars long, kept string, verdict_0 string",
     )

@@ -12,7 +12,7 @@ from minutebook.llm.substring_dedup import (
     repeated_spans,
 )
 from minutebook.llm.words import Fingerprints
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_texts, words
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_texts, table_of, words
 from tests.support.compare import assert_rows, rows
 
 
@@ -72,7 +72,8 @@ def test_colliding_fingerprints_remove_nothing(spark, monkeypatch):
 
 def test_documents_keep_their_columns_and_white_space(spark):
     passage, alone = prose(1, 40), (4, f" {prose(2, 50)}\n", None, "mine")
-    table = spark.createDataFrame(
+    table = table_of(
+        spark,
         [
             (1, f"Für  dich.\n{passage}\n\nThe\tend. ", 0, "mine"),
             (2, f"Start:\n{passage}\n", 0, None),

@@ -8,7 +8,7 @@ import pytest
 from minutebook.llm import queries
 from minutebook.llm.warc import DAMAGED, payload_index, read_warc, write_warc
 from minutebook.llm.warc_records import record_bytes
-from tests.llm.support import prose, stored_rows
+from tests.llm.support import prose, stored_rows, table_of
 from tests.support.compare import assert_rows, rows
 
 PAGES = "page_id long, url string, html string"
@@ -31,7 +31,7 @@ def test_round_trip(spark, tmp_path, compress, split_bytes):
     texts = [None, "", "", "x" * 999, "x" * 999, "é" * 500, "é" * 500, "é" * 500, "\r\n\r\n\x00"]
     texts += [DECOY.decode() * 30, DECOY.decode()[:-4], "WARC/1.1\r\n" * 99, prose(1, 1000)]
     pages = [(at - 2, "http://example.com/", text) for at, text in enumerate(texts)]
-    table, folder = spark.createDataFrame(pages, PAGES).coalesce(2), f"{tmp_path}/with space"
+    table, folder = table_of(spark, pages, PAGES), f"{tmp_path}/with space"
     assert write_warc(table, folder, compress) == len(pages)
 
     records = read_warc(spark, folder, split_bytes)
@@ -42,7 +42,8 @@ def test_round_trip(spark, tmp_path, compress, split_bytes):
 
 def test_odd_rows_give_a_standard_archive(spark, tmp_path):
     hostile = (1, "http://example.com/é x\r\nContent-Length: 0", "page", "mine")
-    table = spark.createDataFrame(
+    table = table_of(
+        spark,
         [hostile, hostile, (2, None, None, None), (None, "u", "no id", "")],
         f"{PAGES}, payload string",
     )
@@ -59,7 +60,7 @@ def test_odd_rows_give_a_standard_archive(spark, tmp_path):
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert write_warc(spark.createDataFrame([], PAGES), f"{tmp_path}/out") == 0
+    assert write_warc(table_of(spark, [], PAGES), f"{tmp_path}/out") == 0
     assert payload_index(read_warc(spark, f"{tmp_path}/out")).count() == 0
 
 
