@@ -9,6 +9,7 @@ from minutebook.functions.clock import utc_day
 from minutebook.operators.collection import flatten, in_repos, ingest_counts, select_runs
 from minutebook.operators.jobs import from_text, to_text
 from minutebook.periods import Day, Period
+from minutebook.session import side_by_side
 from minutebook.sources import batches
 from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.pages import job_records, run_records
@@ -76,12 +77,17 @@ def collect_batch(
     folder = f"{outdir}/{period.batch}"
     is_new = not FileSystem(spark, outdir).exists(folder)
     with cached(runs), cached(to_text(flatten(runs, jobs))) as rows:
-        batches.write_repos(rows, outdir, period.batch)
-        counts = store_table(ingest_counts(repos, runs, rows), f"{folder}/ingest_counts.parquet")
-        stored = rows if is_new else batches.read_repos(spark, outdir, period.batch)
-        (merged,) = batches.write_merged(
-            stored.withColumn("batch", F.lit(period.batch)), outdir, always=[(period.batch,)]
-        )
+
+        def write_rows() -> str:
+            batches.write_repos(rows, outdir, period.batch)
+            stored = rows if is_new else batches.read_repos(spark, outdir, period.batch)
+            named = stored.withColumn("batch", F.lit(period.batch))
+            return batches.write_merged(named, outdir, always=[(period.batch,)])[0]
+
+        def write_counts() -> DataFrame:
+            return store_table(ingest_counts(repos, runs, rows), f"{folder}/ingest_counts.parquet")
+
+        merged, counts = side_by_side(spark, {"rows": write_rows, "counts": write_counts}).values()
     return Collection(period.batch, merged, from_text(batches.read_merged(spark, [merged])), counts)
 
 

@@ -123,13 +123,11 @@ def write_repos(text_rows: DataFrame, outdir: str, batch: str) -> None:
     keyed = text_rows.select(*FLAT_COLUMNS, F.concat_ws("-", stem, digest).alias("repo_key"))
     # A small repository gets one file; a large one stays divided as its rows already are.
     tasks = max(keyed.rdd.getNumPartitions(), keyed.sparkSession.sparkContext.defaultParallelism)
-    (
-        csv_writer(keyed.repartitionByRange(tasks, "repo_key", F.spark_partition_id()))
-        .partitionBy("repo_key")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .csv(f"{outdir}/{batch}/{_REPO_FOLDER}")
-    )
+    writer = csv_writer(keyed.repartitionByRange(tasks, "repo_key", F.spark_partition_id()))
+    folder = f"{outdir}/{batch}/{_REPO_FOLDER}"
+    if FileSystem(keyed.sparkSession, outdir).exists(folder):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("repo_key").csv(folder)
 
 
 def read_repos(spark: SparkSession, outdir: str, batch: str) -> DataFrame:
