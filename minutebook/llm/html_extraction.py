@@ -94,7 +94,8 @@ class _Page:
     def content_roots(self) -> set[int]:
         """The subtrees that make up the article."""
         blocks, density, density_sum = self.blocks, self._density, self._density_sum
-        core = max(range(len(blocks)), key=density_sum.__getitem__)
+        scope = self._titled_articles() or range(len(blocks))
+        core = max(scope, key=density_sum.__getitem__)
         path = [core]
         while path[-1] > 0:
             path.append(blocks[path[-1]].parent)
@@ -104,12 +105,21 @@ class _Page:
         article = min(node for node in containers if self._chars[node] == self._chars[article])
 
         dense = set(path)
-        for node, block in enumerate(blocks):
-            if block.parent in dense and density[node] >= threshold:
+        for node in scope:
+            if blocks[node].parent in dense and density[node] >= threshold:
                 dense.add(node)
         further = (n for n in dense - set(path) if self._is_further_part(n, article, core))
         return {article, *further, *self._sections_of(article, dense), *self._top_of(article)}
 
+    def _titled_articles(self) -> list[int]:
+        """The nodes within ``<article>`` elements that have a headline and more, in page order."""
+        inside: set[int] = set()
+        for node, block in enumerate(self.blocks):
+            is_titled = block.tag == "article" and self._runs[node] > self._headlines[node] > 0
+            if block.parent in inside or (is_titled and self._density[node] > 0):
+                inside.add(node)
+        return sorted(inside)
+
     def _is_further_part(self, node: int, article: int, core: int) -> bool:
         """Whether a dense node has enough text. A lone block far from the article is a notice."""
         is_beside = self.blocks[node].parent == self.blocks[article].parent > 0
@@ -154,7 +164,8 @@ class _Page:
         for node, block in enumerate(blocks[1:], start=1):
             has_most_prose = 2 * (chars[node] - link_chars[node]) > chars[0] - link_chars[0]
             has_article = self._headlines[node] or (articles[node] and not block.is_comment)
-            is_wrapper = mains[node] or (has_most_prose and has_article)
+            may_wrap = block.tag not in ("aside", "footer", "nav")
+            is_wrapper = mains[node] or (may_wrap and has_most_prose and has_article)
             is_box = block.tag == "div" and not self._headlines[node]
             is_menu = (
                 links[node] >= (1 if is_box else _MENU_LINKS)

@@ -30,6 +30,8 @@ LAYOUTS = {
     f"{MENU}<form><label>Mail</label><input><button>Send</button></form></article>",
     "headline outside": f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div>",
     "unmarked comments": f"{MENU}<div>{TITLED}<div>{THREAD}</div></div>",
+    "longer text beside": f"<article>{TITLED}</article><div>{BODY * 3}</div>",
+    "teasers beside": f"<div>{TITLED}</div><aside>{COMMENTS}</aside>",
     "unmarked notice": f"<div>{prose(9, 70)}</div>{MENU}<div>{TITLED}<div><a href=x>Buy</a></div>",
     "lead outside": f"<h1>Site</h1>{MENU}<div><div class=post-header><h1>Title</h1></div>"
     f"<p>{PARAGRAPHS[0]}<div><p>{'<p>'.join(PARAGRAPHS[1:])}</div></div>",
