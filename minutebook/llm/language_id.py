@@ -130,7 +130,10 @@ def _prediction(model: LanguageModel, min_score: float) -> Column:
 
 
 def _balanced_sample(documents: DataFrame, size: int) -> DataFrame:
-    """Give each row a random place among those of its language, and take the first places."""
+    """Give each row a random place among those of its language, and take the first places.
+
+    Later places are dropped in the scan, so the rows that are sorted do not grow with the corpus.
+    """
     labelled = documents.select("doc_id", "lang", whole_text()).where("lang IS NOT NULL")
     counts = labelled.groupBy("lang").count().limit(size + 1).collect()
     if len(counts) > size:
@@ -140,7 +143,7 @@ def _balanced_sample(documents: DataFrame, size: int) -> DataFrame:
     n_rows = F.create_map(*[F.lit(value) for row in counts for value in row])[F.col("lang")]
     place = (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5) * n_rows
     usable = labelled.where(F.col("text").rlike(_LETTER)).withColumn("place", place)
-    return usable.orderBy("place", "lang").limit(size)
+    return usable.where(F.col("place") < size).orderBy("place", "lang").limit(size)
 
 
 def _features_in_parts(texts: pa.Array) -> Iterator[np.ndarray]:
