@@ -33,6 +33,14 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
+def corpus_sized(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is merged at every size.
+
+    Spark would judge it by its compressed bytes, which are no bound on its lists in memory.
+    """
+    return rows.hint("merge")
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.llm.frames import one_per_id, texts_by_id
+from minutebook.llm.frames import corpus_sized, one_per_id, texts_by_id
 from minutebook.llm.prefix_tree import PrefixTree, Sets
 from minutebook.llm.shingle_sets import ordered_sets
 from minutebook.llm.tiles import tiled
@@ -80,7 +80,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     with scratch_tables(documents.sparkSession) as stored:
         _, sets = _distinct_sets(documents, similarity, stored)
-        members = stored(_group_members(sets, similarity, stored).join(sets, "id"))
+        members = stored(_group_members(sets, similarity, stored).join(corpus_sized(sets), "id"))
         pairs = tiled(members, members, "leader", similarity.block_shingles).applyInArrow(
             lambda left, right: _pairs(left, right, similarity.percent),
             "left_id long, right_id long, jaccard double",
@@ -92,7 +92,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Of each group of ``near_duplicate_groups``, the row with the smallest id, unchanged."""
     distinct = one_per_id(documents, "doc_id")
     later = near_duplicate_groups(distinct, similarity).where("doc_id != component_id")
-    their_id = later.select(F.col("doc_id").alias("doc_id"))
+    their_id = corpus_sized(later.select(F.col("doc_id").alias("doc_id")))
     return distinct.join(their_id, distinct["doc_id"] == their_id["doc_id"], "left_anti")
 
 
@@ -109,7 +109,7 @@ def _distinct_sets(
     copies = everything.join(repeats, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "nvl(set_id, doc_id) AS set_id"
     )
-    sets = linkable.join(repeats, "doc_id", "left_anti")
+    sets = linkable.join(corpus_sized(repeats), "doc_id", "left_anti")
     columns = "doc_id AS id", "n_shingles", "shingles", "commonness"
     return copies, stored(sets.selectExpr(*columns, f"size(shingles) + {_SET_WEIGHT} AS weight"))
 
@@ -148,7 +148,7 @@ def _group_members(sets: DataFrame, similarity: Similarity, stored: Store) -> Da
 def _links_within_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = "if(id = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))"
     return (
-        members.join(sets, "id")
+        members.join(corpus_sized(sets), "id")
         .selectExpr("leader", f"explode({blocks}) AS block", "id AS node", "n_shingles", "shingles")
         .groupBy("leader", "block")
         .applyInArrow(lambda block: _spanning_links(block, block, similarity.percent), _LINKS)
@@ -160,11 +160,12 @@ def _links_of_strays(
 ) -> DataFrame:
     """Links between the components found so far, in groups of several blocks."""
     rooted = members.join(roots.toDF("id", "root"), "id", "left")
-    placed = stored(rooted.selectExpr("leader", "id", "nvl(root, id) AS node").join(sets, "id"))
+    placed = rooted.selectExpr("leader", "id", "nvl(root, id) AS node")
     sizes = placed.groupBy("leader", "node").count()
     largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "node"))["node"].alias("core"))
-    strays = stored(lookup(placed, largest, ["leader"]).where("node != core").drop("core"))
-    return tiled(strays, placed, "leader", similarity.block_shingles).applyInArrow(
+    everyone = stored(lookup(placed, largest, ["leader"]).join(corpus_sized(sets), "id"))
+    strays = everyone.where("node != core")
+    return tiled(strays, everyone, "leader", similarity.block_shingles).applyInArrow(
         lambda left, right: _spanning_links(left, right, similarity.percent), _LINKS
     )
 

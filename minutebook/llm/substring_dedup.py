@@ -25,7 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.llm.arrays import expand
-from minutebook.llm.frames import one_per_id, spare_name, texts_by_id, whole_text, with_text
+from minutebook.llm.frames import (
+    corpus_sized,
+    one_per_id,
+    spare_name,
+    texts_by_id,
+    whole_text,
+    with_text,
+)
 from minutebook.llm.words import Fingerprints, Words
 from minutebook.operators.joins import lookup
 from minutebook.workspace import Store, scratch_tables, written
@@ -58,7 +65,7 @@ def remove_repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS
     texts = texts_by_id(documents)
     spans = _by_document(_repeated_spans(texts, window_words), "start", "end")
     cut = _without_spans(F.col("text"), F.col("parts"))
-    joined = texts.join(spans, "doc_id", "left")
+    joined = texts.join(corpus_sized(spans), "doc_id", "left")
     return joined.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
 
@@ -69,7 +76,7 @@ def drop_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORD
     """
     distinct, name = one_per_id(documents, "doc_id"), spare_name(documents, "spans")
     spans = _by_document(repeated_spans(distinct, window_words), "start", "end")
-    spans = spans.select(F.struct("doc_id", "parts").alias(name))
+    spans = corpus_sized(spans.select(F.struct("doc_id", "parts").alias(name)))
     joined = distinct.join(spans, F.col("doc_id") == F.col(name)["doc_id"], "left")
     cut = joined.withColumn(name, _without_spans(whole_text(), F.col(name)["parts"]))
     n_words, n_removed, rest = (F.col(name)[field] for field in ("n_words", "n_removed", "text"))
@@ -84,11 +91,14 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     def each_batch(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
         return rows.mapInArrow(lambda batches: (function(b, window) for b in batches), schema)
 
+    def with_source(rows: DataFrame) -> DataFrame:
+        return texts.join(corpus_sized(rows), "doc_id")
+
     with scratch_tables(texts.sparkSession) as stored:
         suspects = stored(_with_shared_anchor(stored(each_batch(texts, _segments, _SEGMENTS))))
-        walks = stored(each_batch(texts.join(suspects, "doc_id"), _walks, _WALKS))
+        walks = stored(each_batch(with_source(suspects), _walks, _WALKS))
         paths = stored(_compacted(walks, stored))
-        spans = stored(each_batch(texts.join(paths, "doc_id"), _source_spans, _SPANS))
+        spans = stored(each_batch(with_source(paths), _source_spans, _SPANS))
         copies = spans.groupBy("digest").count().where("count > 1")
         return written(lookup(spans, copies, ["digest"]).drop("count"))
 
