@@ -76,12 +76,15 @@ def fit_language_model(documents: DataFrame, sample_size: int = 2000) -> Languag
     rows = sorted(sample.select("lang", packed_features("text")).collect())
     languages = sorted({language for language, _ in rows})
     labels = np.array([languages.index(language) for language, _ in rows], dtype=int)
-    packed = np.frombuffer(b"".join(features for _, features in rows), np.float16)
-    features = packed.reshape(len(rows), 1 << _FEATURE_BITS).astype(np.float32)
+    features = np.empty((len(rows), 1 << _FEATURE_BITS), np.float32)
+    for row in reversed(features):
+        row[:] = np.frombuffer(rows.pop()[1], np.float16)
 
     code = codewords(len(languages))
     bits = code[labels]
-    inverse = np.linalg.inv(features @ features.T + _RIDGE * np.eye(len(rows), dtype=np.float32))
+    kernel = features @ features.T
+    kernel[np.diag_indices_from(kernel)] += _RIDGE
+    inverse = np.linalg.inv(kernel)
     dual = inverse @ bits.astype(np.float32)
     is_right = (bits - dual / np.diag(inverse)[:, None]) * bits > 0
     hits = 1 + np.eye(len(languages))[labels].T @ is_right
