@@ -169,7 +169,8 @@ def _encode_whole(texts: DataFrame, encoder: Broadcast) -> DataFrame:
     def token_ids(texts: pa.Array) -> pa.Array:
         return encoder.value.encode(map(encoder.value.pre_tokenizer.split, texts.to_pylist()))
 
-    return texts.select("doc_id", token_ids("text").alias("token_ids"))
+    # Otherwise Spark would encode a second time for every function that is given the ids.
+    return texts.select("doc_id", token_ids.asNondeterministic()("text").alias("token_ids"))
 
 
 def _encode_stitched(chunks: DataFrame, encoder: Broadcast) -> DataFrame:

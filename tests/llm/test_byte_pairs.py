@@ -15,7 +15,7 @@ from minutebook.llm import queries
 from minutebook.llm.bpe_codec import decode, encode
 from minutebook.llm.byte_pairs import SPLIT_PATTERN, Memo, vocabulary_file
 from minutebook.llm.token_counts import TokenCounter, count_tokens
-from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, stored_texts
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, stored_texts, table_of
 from tests.support.compare import assert_rows, rows
 
 FRAGMENTS = [" ", "  ", "\n", "\u00a0", "'", "s", "ll", "the", "a", "é", "7", "!", "😀"]
@@ -96,7 +96,8 @@ def test_the_size_of_chunks_changes_no_id(spark, ranks_file, library_ids, chunk_
 
 
 def test_encoding_odd_tables(spark, ranks_file, library_ids):
-    table = spark.createDataFrame(
+    table = table_of(
+        spark,
         [(1, "the same row twice", 5), (1, "the same row twice", 5), (None, "no id", None)],
         "doc_id int, text string, start int",
     )
@@ -107,7 +108,7 @@ def test_encoding_odd_tables(spark, ranks_file, library_ids):
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, ranks_file, library_ids):
     half_a_character = library_ids("😀")[:1]
     sequences = [half_a_character, [], None, [5, None], [5, -1], [10**6], library_ids("fine")]
-    table = spark.createDataFrame(list(enumerate(sequences)), "decoded int, token_ids array<int>")
+    table = table_of(spark, list(enumerate(sequences)), "decoded int, token_ids array<int>")
     decoded = [value for (value,) in rows(decode(table.coalesce(1), ranks_file), "decoded")]
     assert decoded == [b"\xf0\x9f\x98", b"", None, None, None, None, b"fine"]
 
@@ -120,4 +121,6 @@ def test_the_queries_on_the_sample_tables(spark, sample_dir, library_count, libr
         digests = [sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text)]
         round_trips.append((doc_id, len(ids), *digests))
     assert_rows(queries.token_counts(spark, sample_dir), counts)
-    assert_rows(queries.bpe_round_trip(spark, sample_dir), round_trips)
+    result = queries.bpe_round_trip(spark, sample_dir)
+    assert "decoded(token_ids(" not in plan_of(result), "each text should be encoded once"
+    assert_rows(result, round_trips)
