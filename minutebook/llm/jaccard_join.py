@@ -81,7 +81,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     with scratch_tables(documents.sparkSession) as stored:
         _, sets = _distinct_sets(documents, similarity, stored)
         members = stored(_group_members(sets, similarity, stored).join(corpus_sized(sets), "id"))
-        pairs = tiled(members, members, "leader", similarity.block_shingles).applyInArrow(
+        pairs = tiled(members, members, "leader", similarity.block_shingles, stored).applyInArrow(
             lambda left, right: _pairs(left, right, similarity.percent),
             "left_id long, right_id long, jaccard double",
         )
@@ -165,7 +165,7 @@ def _links_of_strays(
     largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "node"))["node"].alias("core"))
     everyone = stored(lookup(placed, largest, ["leader"]).join(corpus_sized(sets), "id"))
     strays = everyone.where("node != core")
-    return tiled(strays, everyone, "leader", similarity.block_shingles).applyInArrow(
+    return tiled(strays, everyone, "leader", similarity.block_shingles, stored).applyInArrow(
         lambda left, right: _spanning_links(left, right, similarity.percent), _LINKS
     )
 

@@ -58,9 +58,10 @@ def nearest_neighbours(
     with scratch_tables(vectors.sparkSession) as stored:
         rows, askers = _comparable(vectors, queries, stored)
         sample = stored(rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_size))
-        reaches = _search_everything(rows, sample, k).groupBy("query_id").max("score").collect()
+        exact = _search_everything(rows, sample, k, stored)
+        reaches = exact.groupBy("query_id").max("score").collect()
         if not reaches:
-            return written(_search_everything(rows, askers, k))
+            return written(_search_everything(rows, askers, k, stored))
         hashes = StableHashes(
             _matrix(sample.toArrow()["vector"]), [r for _, r in reaches], rows.count(), tables, seed
         )
@@ -68,14 +69,16 @@ def nearest_neighbours(
         trusted = (F.col("rank") == k) & (F.col("score") <= _TRUSTED_RADII * hashes.radius)
         settled = found.where(trusted).select("query_id")
         unsettled = stored(askers.join(settled.toDF("id"), "id", "left_anti"))
+        if unsettled.isEmpty():
+            return written(found)
         kept = found.join(settled, "query_id", "left_semi")
-        return written(kept.unionByName(_search_everything(rows, unsettled, k)))
+        return written(kept.unionByName(_search_everything(rows, unsettled, k, stored)))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``nearest_neighbours`` by comparing queries with all rows in blocks, to measure recall."""
     with scratch_tables(vectors.sparkSession) as stored:
-        return written(_search_everything(*_comparable(vectors, queries, stored), k))
+        return written(_search_everything(*_comparable(vectors, queries, stored), k, stored))
 
 
 class StableHashes:
@@ -184,23 +187,24 @@ def _search_buckets(
     members = index.select("id", "vector", F.explode("buckets").alias("bucket"))
     members = members.withColumn("cell", F.pmod("bucket", F.lit(hashes.n_cells)))
     visitors = stored(askers.mapInArrow(visits, "id long, cell long, buckets array<long>"))
-    return _search(members, visitors.join(askers, "id"), k)
+    return _search(members, visitors.join(askers, "id"), k, stored)
 
 
-def _search_everything(rows: DataFrame, askers: DataFrame, k: int) -> DataFrame:
+def _search_everything(rows: DataFrame, askers: DataFrame, k: int, stored: Store) -> DataFrame:
     """All vectors of a length are one bucket, which tiles then share."""
     cell = "size(vector) AS cell"
     members = rows.selectExpr("*", cell, "0L AS bucket")
-    return _search(members, askers.selectExpr("*", cell, "array(0L) AS buckets"), k)
+    return _search(members, askers.selectExpr("*", cell, "array(0L) AS buckets"), k, stored)
 
 
-def _search(members: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
+def _search(members: DataFrame, visitors: DataFrame, k: int, stored: Store) -> DataFrame:
     """Rank, for each visitor, the members of its buckets."""
     candidates = tiled(
         members.withColumn("weight", F.size("vector")),
         visitors.withColumn("weight", F.size("vector") * _QUERY_WEIGHT + F.size("buckets")),
         "cell",
         _TILE_COMPONENTS,
+        stored,
     ).applyInArrow(
         lambda left, right: _rank_tile(left, right, k), "query_id long, vec_id long, score double"
     )

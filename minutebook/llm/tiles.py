@@ -4,21 +4,27 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from minutebook.operators.joins import lookup
+from minutebook.workspace import Store
 
 
-def tiled(left: DataFrame, right: DataFrame, key: str, capacity: int) -> PandasCogroupedOps:
+def tiled(
+    left: DataFrame, right: DataFrame, key: str, capacity: int, stored: Store
+) -> PandasCogroupedOps:
     """Cogroup two tables so that each left row meets each right row of its ``key`` exactly once.
 
     Both also have an ``id`` and a positive ``weight``. Each side of a key is dealt by id into
     blocks that weigh about ``capacity``, and every tile is one left block with one right block. A
     light key is a single tile.
+
+    The numbers of blocks, one row per key, are stored first so that Spark knows their size. While
+    they fit its broadcast limit, each side is shuffled once; beyond it, once more to meet them.
     """
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
         needed = F.least(F.ceil(F.sum("weight") / capacity), F.count("*"))
         return side.groupBy(key).agg(needed.alias(f"{name}_blocks"))
 
-    grid = blocks(left, "left").join(blocks(right, "right"), key)
+    grid = stored(blocks(left, "left").join(blocks(right, "right"), key))
 
     def dealt(side: DataFrame, own: str, other: str):
         placed = lookup(side, grid, [key]).select(
