@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.operators.jobs import best_copies, build_jobs, classify
+from minutebook.operators.jobs import best_copies, build_jobs, build_sorted_jobs, classify
 from minutebook.operators.joins import lookup
+from minutebook.operators.sieve import Sieve
 from minutebook.sources.keyed_table import jobs_table
-from minutebook.workspace import cached, written
+from minutebook.sources.tables import estimated_bytes
+from minutebook.workspace import cached, scratch_tables, written
+
+# From this size of the raw rows, storing them typed costs less than it saves in the shuffle.
+SORTED_LOAD_FROM_BYTES = 32 * 1024 * 1024
 
 
 def load_jobs(raw: DataFrame, table_path: str, repo_like: str = "%") -> DataFrame:
@@ -15,7 +20,11 @@ def load_jobs(raw: DataFrame, table_path: str, repo_like: str = "%") -> DataFram
     Reports on the stored table skip the deduplication and scan only the columns they need.
     """
     table = jobs_table(raw.sparkSession, table_path)
-    table.replace(build_jobs(raw, repo_like))
+    if estimated_bytes(raw) < SORTED_LOAD_FROM_BYTES:
+        table.replace(build_jobs(raw, repo_like))
+    else:
+        with scratch_tables(raw.sparkSession) as stored:
+            table.replace(build_sorted_jobs(raw, stored, repo_like), is_sorted=True)
     return table.read()
 
 
@@ -36,7 +45,10 @@ def upsert_jobs(flat_rows: DataFrame, table_path: str) -> DataFrame:
         stored = known.select("job_id", F.struct("job_completed_at").alias("stored"))
         decided = lookup(incoming, stored, ["job_id"], "left").withColumn("outcome", outcome)
         accepted = written(decided.where(F.col("outcome").isNotNull()).drop("stored"))
+    before = table.read()
     table.upsert(accepted)
 
-    outcomes = accepted.select("job_id", "outcome")
-    return lookup(table.read(), outcomes, ["job_id"], "left").fillna({"outcome": "kept"})
+    updated = accepted.where(F.col("outcome") == "updated").select("job_id")
+    doubtful, untouched = Sieve.of(updated, ["job_id"]).split(before)
+    kept = untouched.unionByName(lookup(doubtful, updated, ["job_id"], "left_anti"))
+    return kept.withColumn("outcome", F.lit("kept")).unionByName(accepted)

@@ -18,6 +18,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from minutebook.operators.deduplication import first_per_key
 from minutebook.operators.joins import lookup
+from minutebook.operators.sieve import Sieve
 from minutebook.schemas import BIGINT, BOOLEAN, JOBS, extended
 from minutebook.sources.filesystem import FileSystem
 from minutebook.sources.table_log import Folder, TableLog, Version
@@ -25,6 +26,8 @@ from minutebook.sources.tables import empty_table, estimated_bytes
 
 # Fewer bytes than this make too few files for skipping any to pay for a sort.
 CLUSTER_FROM_BYTES = 128 * 1024 * 1024
+# A smaller table is shuffled whole in less time than it takes to find the rows that need it.
+SIEVE_FROM_BYTES = 4 * 1024 * 1024
 _MAX_RANGES = 16
 
 
@@ -80,30 +83,37 @@ class KeyedTable:
 
         ``matching`` holds the wanted values of some key columns, and narrows the stored rows before
         they are merged. ``prune_by`` names the first key, if that grows with time as ids do: files
-        that lie outside its wanted ranges are then skipped.
+        that lie outside its wanted ranges are then skipped. Of a large table, whole rows are
+        shuffled only if they are likely to be wanted or to have another version.
         """
         version = self._log.latest()
-        in_range = _ranges_of(matching, prune_by) if version.number and prune_by else F.lit(True)
-
-        def scan(folders: Sequence[Folder], schema: StructType) -> DataFrame:
-            rows = self._scan(folders, schema)
-            if matching is None:
-                return rows
-            return lookup(rows.where(in_range), matching, matching.columns, "left_semi")
-
-        stored = version.snapshot and scan([version.snapshot], self.schema)
-        if not version.changes:
-            return stored or empty_table(self.spark, self.schema)
-        changes = scan(version.changes, self._change_schema)
-        changed = self._latest(changes).where(~F.col("_removed")).select(*self.schema.names)
-        if stored is None:
-            return changed
-        untouched = lookup(stored, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changed)
-
-    def replace(self, rows: DataFrame, increment: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows.select(*self.schema.names), self._next_version(increment), None)
+        if not version.number:
+            return empty_table(self.spark, self.schema)
+        folders = [folder for folder in (version.snapshot, *version.changes) if folder]
+        is_large = sum(folder.size for folder in folders) >= SIEVE_FROM_BYTES
+        # A snapshot lacks the two columns of a change. They read as null, the oldest version.
+        rows = self._scan(folders, self._change_schema if version.changes else self.schema)
+        if prune_by:
+            rows = rows.where(_ranges_of(matching, prune_by))
+        if matching is not None and is_large:
+            rows, _ = Sieve.of_shared(rows, matching, matching.columns).split(rows)
+        if version.changes:
+            # Rows asked for by their whole keys are few by now; whole groups may still be many.
+            if is_large and (matching is None or len(matching.columns) < len(self.keys)):
+                rewritten, alone = Sieve.of_repeated(rows, self.keys).split(rows)
+                rows = alone.unionByName(self._latest(rewritten))
+            else:
+                rows = self._latest(rows)
+            rows = rows.where("_removed IS NOT TRUE").select(*self.schema.names)
+        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
+
+    def replace(
+        self, rows: DataFrame, increment: int | None = None, is_sorted: bool = False
+    ) -> None:
+        """Make ``rows`` the whole table. ``is_sorted`` says that they are in key order already."""
+        rows = rows.select(*self.schema.names)
+        snapshot = rows if is_sorted else self._clustered(rows)
+        self._write(snapshot, self._next_version(increment), None)
 
     def upsert(
         self, rows: DataFrame, removing: DataFrame | None = None, increment: int | None = None
@@ -163,7 +173,7 @@ class KeyedTable:
         is_snapshot = earlier is None
         kind = "snapshot" if is_snapshot else "changes"
         name = f"{version.number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        (self._clustered(rows) if is_snapshot else rows).write.parquet(f"{self.path}/{name}")
+        rows.write.parquet(f"{self.path}/{name}", compression="zstd")
         folder = Folder(name, self._fs.size(f"{self.path}/{name}"))
         if is_snapshot:
             self._log.append(version._replace(snapshot=folder, changes=()))
