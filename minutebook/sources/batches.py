@@ -17,6 +17,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,9 +25,11 @@ from pyspark.sql.types import StructType
 from minutebook.functions.text import empty_to_null, matches_glob
 from minutebook.operators.joins import lookup
 from minutebook.schemas import BATCH_FILES, FLAT_COLUMNS, FLAT_JOB_TEXT, TEXT, extended
+from minutebook.session import preferring
 from minutebook.sources import csv_records
 from minutebook.sources.filesystem import OUTGOING_SUFFIX, SUCCESS_MARKER, FileSystem
-from minutebook.sources.tables import empty_table, spread
+from minutebook.sources.mounted_files import write_parts
+from minutebook.sources.tables import empty_table, estimated_bytes, spread
 from minutebook.workspace import written
 
 BatchSource = str | DataFrame
@@ -38,6 +41,7 @@ LOCATION = ("outdir", "batch")
 _REPO_FOLDER = "by_repo"
 _HEADER_LINE = ",".join(FLAT_COLUMNS) + "\n"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # About 40 MB, so that a part is small enough to be read whole.
 _RECORDS_PER_PART, _BYTES_PER_PART = 150_000, 40_000_000
 # The folder name that Spark gives to an empty partition value.
@@ -123,9 +127,16 @@ def write_repos(text_rows: DataFrame, outdir: str, batch: str) -> None:
     keyed = text_rows.select(*FLAT_COLUMNS, F.concat_ws("-", stem, digest).alias("repo_key"))
     # A small repository gets one file; a large one stays divided as its rows already are.
     tasks = max(keyed.rdd.getNumPartitions(), keyed.sparkSession.sparkContext.defaultParallelism)
-    writer = csv_writer(keyed.repartitionByRange(tasks, "repo_key", F.spark_partition_id()))
-    folder = f"{outdir}/{batch}/{_REPO_FOLDER}"
-    if FileSystem(keyed.sparkSession, outdir).exists(folder):
+    keyed = keyed.repartitionByRange(tasks, "repo_key", F.spark_partition_id())
+    fs, folder = FileSystem(keyed.sparkSession, outdir), f"{outdir}/{batch}/{_REPO_FOLDER}"
+    if fs.is_mounted:
+        with fs.staging(outdir) as staging:
+            partition = F.concat(F.lit("repo_key="), "repo_key")
+            _mounted_parts(keyed, partition, fs.mounted_path(staging)).count()
+            fs.publish_each(f"{staging}/rows", folder)
+        return
+    writer = csv_writer(keyed)
+    if fs.exists(folder):
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("repo_key").csv(folder)
 
@@ -134,9 +145,11 @@ def read_repos(spark: SparkSession, outdir: str, batch: str) -> DataFrame:
     """The text rows of every repository stored in a batch that ``write_repos`` has written to.
 
     A repository without a partition is taken from its plain file or, failing that, from the
-    merged file, which is all that a backfilled or imported batch has.
+    merged file, which is all that a backfilled or imported batch has. The many small files of the
+    partitions are opened only once.
     """
-    rows = read_own_csv(spark, [f"{outdir}/{batch}/{_REPO_FOLDER}"]).select(*FLAT_COLUMNS)
+    parts = read_own_csv(spark, [f"{outdir}/{batch}/{_REPO_FOLDER}"])
+    rows = written(parts.coalesce(_tasks_for(parts)))
     for older in (read_plain_repo_files(spark, outdir, batch), read_batches(spark, outdir, batch)):
         known = rows.select("repo").distinct()
         rows = rows.unionByName(lookup(older.select(*FLAT_COLUMNS), known, ["repo"], "left_anti"))
@@ -236,19 +249,31 @@ def _matching_paths(spark: SparkSession, folder: str, batch_glob: str, file_glob
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of headed parts in the dialect of the batches, which changes no text."""
-    return rows.write.options(
-        **_DIALECT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_RECORDS_PER_PART,
-    )
+    return rows.write.options(**_DIALECT, **_UNTRIMMED, maxRecordsPerFile=_RECORDS_PER_PART)
+
+
+def _mounted_parts(text_rows: DataFrame, folder: Column, staging: str) -> RDD:
+    """``write_parts`` with the text that ``csv_writer`` would give."""
+    line = F.to_csv(F.struct(*FLAT_COLUMNS), _DIALECT | _UNTRIMMED)
+    lines = text_rows.select(folder.alias("folder"), line.alias("line"))
+    return write_parts(lines, staging, _HEADER_LINE, _RECORDS_PER_PART)
 
 
 def read_own_csv(
     spark: SparkSession, paths: Sequence[str], schema: StructType = FLAT_JOB_TEXT
 ) -> DataFrame:
     """The rows of files made by ``csv_writer``, whose columns are known."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(list(paths))
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+    # Left to itself, Spark lists each folder in a task of its own.
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return reader.csv(list(paths))
+
+
+def _tasks_for(files: DataFrame) -> int:
+    """Enough tasks for the bytes of a scan. Spark would start one for every few small files."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(4 * cores, estimated_bytes(files) // _BYTES_PER_PART)
 
 
 def _publish(fs: FileSystem, staged: str, folder: str) -> str:

@@ -3,6 +3,8 @@
 There is deliberately no general delete: the only folder ever removed is one's own staging folder.
 """
 
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,6 +35,10 @@ class Entry(NamedTuple):
         return self.path.rpartition("/")[0]
 
 
+def _retired_path(parent: str, name: str) -> str:
+    return f"{parent}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}/{name}"
+
+
 class FileSystem:
     """The file system that holds ``root``, as configured for the session."""
 
@@ -40,12 +46,20 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path(root)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.is_mounted = self._fs.getUri().getScheme() == "file"
 
     @property
     def root(self) -> str:
         """The root's full form, in which two spellings of one place are equal."""
         return self._fs.makeQualified(self._root).toString()
 
+    def mounted_path(self, path: str) -> str:
+        """The operating system's name for ``path``, on a file system that ``is_mounted``."""
+        plain = re.sub(r"\Afile:(//[^/]*)?", "", path)
+        if os.path.isabs(plain):
+            return os.path.normpath(plain)
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at ``path``."""
         return self._fs.exists(self._path(path))
@@ -95,11 +109,26 @@ class FileSystem:
         self.move(staged, target)
         self._retire_outgoing(target)
 
+    def publish_each(self, staged: str, target: str) -> None:
+        """Rename the folders in ``staged`` into ``target``, on a file system that ``is_mounted``.
+
+        Earlier folders of the same names are kept in ``_replaced``, and all others stay.
+        """
+        if not self.exists(target):
+            self.move(staged, target)
+            return
+        staged, target = self.mounted_path(staged), self.mounted_path(target)
+        retired = _retired_path(*os.path.split(target))
+        for name in os.listdir(staged):
+            if os.path.exists(f"{target}/{name}"):
+                os.makedirs(retired, exist_ok=True)
+                os.rename(f"{target}/{name}", f"{retired}/{name}")
+            os.rename(f"{staged}/{name}", f"{target}/{name}")
+
     def _retire_outgoing(self, target: str) -> None:
         if self.exists(outgoing := target + OUTGOING_SUFFIX):
             place = self._fs.makeQualified(self._path(target))
-            moment = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-            self.move(outgoing, f"{place.getParent()}/_replaced/{moment}/{place.getName()}")
+            self.move(outgoing, _retired_path(str(place.getParent()), place.getName()))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Fails if the target exists."""
