@@ -44,6 +44,8 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # About 40 MB, so that a part is small enough to be read whole.
 _RECORDS_PER_PART, _BYTES_PER_PART = 150_000, 40_000_000
+# Of a compressed archive; its text is about ten times as long.
+_ARCHIVE_BYTES_PER_TASK = 512 * 1024
 # The folder name that Spark gives to an empty partition value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _UNSAFE_IN_NAME = re.compile(r"\A\.|[%/\\:*?\[\]{}\x00-\x1f]")
@@ -58,11 +60,20 @@ def batch_records(
 ) -> DataFrame:
     """``split_files`` of the matching files, with ``file_id``, ``outdir`` and ``batch``."""
     if isinstance(source, DataFrame):
-        files = spread(source).where(matches_glob(F.col("file_name"), file_glob))
+        files = _dealt_out(source).where(matches_glob(F.col("file_name"), file_glob))
         return csv_records.split_files(in_batches(files, batch_glob), verbatim)
     return file_records(spark, _matching_paths(spark, source, batch_glob, file_glob), verbatim)
 
 
+def _dealt_out(archive: DataFrame) -> DataFrame:
+    """Share an archive's files among tasks. A busy team's large files tend to lie in one split."""
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    # A table of unknown size is estimated as endless, so its splits set a bound too.
+    most = 32 * archive.rdd.getNumPartitions()
+    tasks = min(estimated_bytes(archive) // _ARCHIVE_BYTES_PER_TASK, most)
+    return archive.repartition(tasks, "file_id") if tasks > cores else spread(archive)
+
+
 def file_records(spark: SparkSession, paths: list[str], verbatim: bool = False) -> DataFrame:
     """``batch_records`` of files that are known by their paths."""
     if not paths:

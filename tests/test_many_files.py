@@ -22,3 +22,19 @@ def test_stored_repositories_are_not_opened_again_for_each_older_source(spark, t
     assert_rows(stored.select("repo", "job_id"), [("acme/api", "3"), ("acme/web", "2")])
     assert not any("by_repo" in file for file in stored.inputFiles())
     assert len(list(tmp_path.glob("day/_replaced/*/by_repo/*/*.csv"))) == 1
+
+
+def test_the_files_of_one_split_of_an_archive_are_parsed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(batches, "_ARCHIVE_BYTES_PER_TASK", 1)
+    splits = spark.sparkContext.defaultParallelism
+    first_split = spark.range(200 * splits, numPartitions=splits).where("id < 200")
+    archive = first_split.selectExpr(
+        "id AS file_id",
+        "'team' AS outdir",
+        "'day' AS batch",
+        "'jobs_all.csv' AS file_name",
+        r"concat('repo,job_id\nacme/api,', id) AS content",
+    )
+    tasks = batches.read_batches(spark, archive).selectExpr("spark_partition_id() AS task")
+    sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 50
