@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutebook.workspace import Store
+
 MAX_WORDS = 2**19
 
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (40, 46, 52))
@@ -50,6 +52,10 @@ class Sieve:
         ours, theirs = (side.select(_hash(keys)).distinct() for side in (rows, others))
         return cls(keys, ours.join(theirs.hint("merge"), "_hash", "left_semi"))
 
+    def kept_in(self, stored: Store) -> "Sieve":
+        """The same set, worked out once for several actions."""
+        return Sieve(self.keys, stored(self.hashes.select("_hash")))
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set, and those whose key is certainly not.
 

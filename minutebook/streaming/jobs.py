@@ -1,12 +1,16 @@
 """The jobs table as a live table, and the base of the reports that count each job once."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutebook.operators.jobs import best_copies, classify, copy_preference, valid_rows
+from minutebook.operators.sieve import Sieve
 from minutebook.schemas import JOBS
 from minutebook.streaming.live_table import LiveTable
-from minutebook.workspace import cached
+from minutebook.workspace import cached, scratch_tables
 
 
 class LiveJobs(LiveTable):
@@ -23,8 +27,7 @@ class LiveJobs(LiveTable):
         # The jobs table is written last. Until then a repeated increment finds the same changes.
         if self.jobs.has_applied(increment):
             return
-        arrived = classify(best_copies(rows))
-        with cached(arrived), cached(self._changes(arrived)) as changes:
+        with cached(rows), self._changes(rows) as changes:
             self.follow(changes, increment)
             self.jobs.upsert(changes.where(F.col("weight") > 0), increment=increment)
 
@@ -38,16 +41,25 @@ class LiveJobs(LiveTable):
     def read(self) -> DataFrame:
         return self.jobs.read()
 
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        entering = arrived.withColumn("weight", F.lit(1))
-        if not self.jobs.exists():
-            return entering
-        stored = self.jobs.read(arrived.select("job_id"), prune_by="job_id")
-        # At most two rows per job. On a tie the stored one wins, and nothing changes.
-        contest = Window.partitionBy("job_id").orderBy(*copy_preference(), "weight")
-        return (
-            entering.unionByName(stored.withColumn("weight", F.lit(-1)))
-            .withColumn("wins", F.row_number().over(contest) == 1)
-            .where(F.col("wins") == (F.col("weight") > 0))
-            .drop("wins")
-        )
+    @contextmanager
+    def _changes(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Most rows are the only copy of a new job. Those enter the table without a shuffle."""
+        arrived = classify(rows).withColumn("weight", F.lit(1))
+        with scratch_tables(self.spark) as stored:
+            ids = stored(rows.select("job_id"))
+            known = stored(self.jobs.read(ids, prune_by="job_id"))
+            repeated = Sieve.of_repeated(ids.union(known.select("job_id")), ["job_id"])
+            copies, alone = repeated.kept_in(stored).split(arrived)
+            yield alone.unionByName(stored(_contested(best_copies(copies), known)))
+
+
+def _contested(entering: DataFrame, known: DataFrame) -> DataFrame:
+    """The entering jobs that are new or better than the known ones, and those they displace."""
+    # At most two rows per job. On a tie the stored one wins, and nothing changes.
+    contest = Window.partitionBy("job_id").orderBy(*copy_preference(), "weight")
+    return (
+        entering.unionByName(known.withColumn("weight", F.lit(-1)))
+        .withColumn("wins", F.row_number().over(contest) == 1)
+        .where(F.col("wins") == (F.col("weight") > 0))
+        .drop("wins")
+    )

@@ -8,6 +8,7 @@ from minutebook.operators import jobs, sieve
 from minutebook.plans import load
 from minutebook.schemas import INT, TEXT, struct
 from minutebook.sources import keyed_table
+from minutebook.streaming.jobs import LiveJobs
 from tests.support.builders import frame, job, raw_rows
 from tests.support.compare import assert_rows, rows
 from tests.support.traffic import shuffle_traffic
@@ -63,3 +64,19 @@ def test_a_table_reads_the_same_however_full_its_sieves_are(spark, tmp_path, mon
     assert_rows(table.read(), expected.items())
     wanted = pairs([None, 0, 1, 249, 999]).selectExpr("bigint(key) AS key")
     assert_rows(table.read(wanted, prune_by="key"), [(None, "new"), (1, "old"), (249, "new")])
+
+
+def followed(spark, live, history: list[dict]):
+    """The result and the traffic of two increments whose ids interleave, with one better copy."""
+    with shuffle_traffic(spark) as traffic:
+        for increment, raw in enumerate([history[::2], [*history[1::2], job(90, job_id=4)]]):
+            live.update(live.prepare(raw_rows(spark, raw)), increment)
+        result = live.read().collect()
+    return result, traffic
+
+
+def test_a_stream_shuffles_only_the_jobs_that_have_copies(spark, tmp_path):
+    result, traffic = followed(spark, LiveJobs(spark, str(tmp_path)), heavy_jobs())
+    expected = dict.fromkeys(range(JOB_COUNT), 30) | {4: 90}
+    assert sorted((row["job_id"], row["duration_sec"]) for row in result) == [*expected.items()]
+    assert traffic["bytes"] < HISTORY_BYTES / 4
