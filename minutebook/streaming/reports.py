@@ -6,13 +6,16 @@ belonged to another group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.amounts import MICROS_PER_USD, usd
+from minutebook.functions.clock import utc_day
 from minutebook.functions.nulls import present
 from minutebook.operators.durations import stats_from_counts
+from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import ordered, sum_before
+from minutebook.operators.sieve import Sieve
 from minutebook.prices import LIST_PRICES, Prices, with_cost
 from minutebook.reports import standard
 from minutebook.schemas import (
@@ -26,10 +29,12 @@ from minutebook.schemas import (
     struct,
 )
 from minutebook.streaming.jobs import LiveJobs
-from minutebook.workspace import cached
+from minutebook.workspace import cached, scratch_tables, written
 
 BUDGETS_USD = (1, 10, 100, 1000, 10000)
 
+_BUDGET_DAY = ("repo", "month", "day")
+
 
 class LiveMonthlyTrend(LiveJobs):
     """The monthly trend report. Whole minutes are carried forward, so cost is rounded only once."""
@@ -114,10 +119,15 @@ class LiveSlimCandidates(LiveJobs):
 def budget_alerts(charges: DataFrame, budgets_usd: Sequence[int] = BUDGETS_USD) -> DataFrame:
     """The job with which a repository's ``cost`` in a ``month`` reaches each budget level.
 
-    Jobs count in the order of their completion. One job may reach several levels.
+    Jobs count in the order of their completion. One job may reach several levels. Sums per day show
+    on which days a level can be reached, and only the jobs of those days are put in order.
     """
-    running = ordered(charges, ["repo", "month"], ["job_completed_at", "job_id"])
-    before = F.col("spent_before")
+    dated = charges.withColumn("day", utc_day("job_completed_at"))
+    days = written(_decisive_days(dated, budgets_usd))
+    likely, _ = Sieve.of(days, _BUDGET_DAY).split(dated)
+    decisive = lookup(likely, days, _BUDGET_DAY)
+    running = ordered(decisive, _BUDGET_DAY, ["job_completed_at", "job_id"])
+    before = F.col("carried_over") + F.col("spent_before")
     after = before + F.col("cost")
     budget = F.col("budget_usd").cast("bigint") * MICROS_PER_USD
     return (
@@ -135,6 +145,22 @@ def budget_alerts(charges: DataFrame, budgets_usd: Sequence[int] = BUDGETS_USD)
     )
 
 
+def _decisive_days(charges: DataFrame, budgets_usd: Sequence[int]) -> DataFrame:
+    """The days whose charges could reach a level, with the cost ``carried_over`` into each."""
+    cost, before = F.col("cost"), F.col("carried_over")
+    lowest, highest = before + F.col("total") - F.col("rise"), before + F.col("rise")
+    in_order = Window.partitionBy("repo", "month").orderBy("day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    levels = F.array(*[F.lit(level * MICROS_PER_USD).cast("bigint") for level in budgets_usd])
+    return (
+        charges.groupBy(*_BUDGET_DAY)
+        .agg(F.sum(cost).alias("total"), F.sum(F.greatest(cost, F.lit(0))).alias("rise"))
+        .withColumn("carried_over", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+        .where(F.exists(levels, lambda level: level.between(lowest, highest)))
+        .select(*_BUDGET_DAY, "carried_over")
+    )
+
+
 class LiveBudgetAlerts(LiveJobs):
     """``budget_alerts`` over all jobs so far. A late job can move a month's alerts to other jobs,
     so each increment works them out anew for the repositories and months it touches.
@@ -166,10 +192,11 @@ class LiveBudgetAlerts(LiveJobs):
         entering = F.col("weight") > 0
         self.charges.upsert(charged.where(entering), removing=charged.where(~entering))
 
-        touched = finished.select("month", "repo").distinct()
-        alerts = budget_alerts(self.charges.read(touched, prune_by="month"), self.budgets_usd)
-        earlier = touched.withColumn("budget_usd", F.explode(F.lit(self.budgets_usd)))
-        self.alerts.upsert(alerts, removing=earlier)
+        with scratch_tables(self.spark) as stored:
+            touched = stored(finished.select("month", "repo").distinct())
+            charges = stored(self.charges.read(touched, prune_by="month"))
+            earlier = touched.withColumn("budget_usd", F.explode(F.lit(self.budgets_usd)))
+            self.alerts.upsert(budget_alerts(charges, self.budgets_usd), removing=earlier)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -9,6 +9,7 @@ from minutebook.plans import load
 from minutebook.schemas import INT, TEXT, struct
 from minutebook.sources import keyed_table
 from minutebook.streaming.jobs import LiveJobs
+from minutebook.streaming.reports import budget_alerts
 from tests.support.builders import frame, job, raw_rows
 from tests.support.compare import assert_rows, rows
 from tests.support.traffic import shuffle_traffic
@@ -80,3 +81,17 @@ def test_a_stream_shuffles_only_the_jobs_that_have_copies(spark, tmp_path):
     expected = dict.fromkeys(range(JOB_COUNT), 30) | {4: 90}
     assert sorted((row["job_id"], row["duration_sec"]) for row in result) == [*expected.items()]
     assert traffic["bytes"] < HISTORY_BYTES / 4
+
+
+def test_only_the_days_that_reach_a_budget_are_put_in_order(spark):
+    charges = spark.range(2800).selectExpr(
+        "'acme/api' AS repo",
+        "'1970-01' AS month",
+        "id AS job_id",
+        "timestamp_seconds(864 * id) AS job_completed_at",
+        "10000L AS cost",
+    )
+    with shuffle_traffic(spark) as traffic:
+        alerts = budget_alerts(charges).select("budget_usd", "job_id", "spent_usd")
+        assert_rows(alerts, [(1, 99, 1.0), (10, 999, 10.0)])
+    assert traffic["rows"] < 1400
