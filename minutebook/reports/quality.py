@@ -9,6 +9,7 @@ from minutebook.functions.text import empty_to_null
 from minutebook.operators.jobs import INTEGER_COLUMNS, TIME_COLUMNS, unreadable, valid_rows
 from minutebook.operators.joins import lookup
 from minutebook.operators.ordered import ordered, previous_row
+from minutebook.operators.sieve import Sieve
 from minutebook.schemas import FLAT_COLUMNS, RUN
 from minutebook.sources.csv_records import well_formed
 from minutebook.sources.pages import JOB_LIST, RUN_LIST, parse_pages
@@ -94,11 +95,12 @@ def audit_csv_files(records: DataFrame) -> DataFrame:
 def conflicting_job_copies(raw: DataFrame) -> DataFrame:
     """The jobs whose valid copies disagree, so that the choice of copy affects the reports.
 
-    Most jobs have one row. A pass over the ids alone rules those out before anything is compared.
+    Most jobs have one row. A pass over the ids alone rules out the bulk of those before any whole
+    row is shuffled, and the rest turn out to have one version.
     """
-    keyed = raw.withColumn("id", F.col("job_id").try_cast("bigint"))
-    repeated = keyed.groupBy("id").count().where(present("id") & (F.col("count") > 1))
-    copies = written(valid_rows(lookup(keyed, repeated, ["id"], "left_semi"), keep=["batch"]))
+    keyed = raw.withColumn("id", F.col("job_id").try_cast("bigint")).where(present("id"))
+    repeated, _ = Sieve.of_repeated(keyed, ["id"]).split(keyed)
+    copies = written(valid_rows(repeated, keep=["batch"]))
 
     def differs(name: str) -> Column:
         sometimes_null = F.count(name).between(1, F.count("*") - 1)

@@ -6,6 +6,7 @@ import pytest
 
 from minutebook.operators import jobs, sieve
 from minutebook.plans import load
+from minutebook.reports.quality import conflicting_job_copies
 from minutebook.schemas import INT, TEXT, struct
 from minutebook.sources import keyed_table
 from minutebook.streaming.jobs import LiveJobs
@@ -95,3 +96,10 @@ def test_only_the_days_that_reach_a_budget_are_put_in_order(spark):
         alerts = budget_alerts(charges).select("budget_usd", "job_id", "spent_usd")
         assert_rows(alerts, [(1, 99, 1.0), (10, 999, 10.0)])
     assert traffic["rows"] < 1400
+
+
+def test_jobs_with_one_copy_are_not_shuffled_in_search_of_conflicts(spark):
+    raw = raw_rows(spark, [*heavy_jobs(), job(job_id=4, batch="later")])
+    with shuffle_traffic(spark) as traffic:
+        assert rows(conflicting_job_copies(raw)) == [(4, 2, 2, 2, "branch")]
+    assert traffic["bytes"] < HISTORY_BYTES / 4
