@@ -99,9 +99,12 @@ class LiveSlimCandidates(LiveJobs):
     def follow(self, changes: DataFrame, increment: int) -> None:
         if self.counts.has_applied(increment):
             return
+        with scratch_tables(self.spark) as stored:
+            moves = stored(changes.where(standard.movable()).select(*self.counts.keys, "weight"))
+            self._recount(moves, stored(moves.select(*DEFINITION_ON_RUNNER).distinct()), increment)
+
+    def _recount(self, moves: DataFrame, touched: DataFrame, increment: int) -> None:
         cell, n = self.counts.keys, F.col("n")
-        moves = changes.where(standard.movable()).select(*cell, "weight")
-        touched = moves.select(*DEFINITION_ON_RUNNER).distinct()
         both = self.counts.read(touched).unionByName(moves, allowMissingColumns=True)
         totals = both.groupBy(*cell).agg(
             F.sum(F.coalesce(n, "weight")).alias("n"), F.sum("weight").alias("change")

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from minutebook.operators import jobs, sieve
 from minutebook.plans import load
@@ -10,7 +11,7 @@ from minutebook.reports.quality import conflicting_job_copies
 from minutebook.schemas import INT, TEXT, struct
 from minutebook.sources import keyed_table
 from minutebook.streaming.jobs import LiveJobs
-from minutebook.streaming.reports import budget_alerts
+from minutebook.streaming.reports import LiveSlimCandidates, budget_alerts
 from tests.support.builders import frame, job, raw_rows
 from tests.support.compare import assert_rows, rows
 from tests.support.traffic import shuffle_traffic
@@ -103,3 +104,15 @@ def test_jobs_with_one_copy_are_not_shuffled_in_search_of_conflicts(spark):
     with shuffle_traffic(spark) as traffic:
         assert rows(conflicting_job_copies(raw)) == [(4, 2, 2, 2, "branch")]
     assert traffic["bytes"] < HISTORY_BYTES / 4
+
+
+def test_the_touched_candidates_are_worked_out_once(spark, tmp_path):
+    evaluations = spark.sparkContext.accumulator(0)
+    weight = F.udf(lambda _: evaluations.add(1) or 1, "int")
+    live = LiveSlimCandidates(spark, str(tmp_path))
+    for increment in range(2):
+        arrived = jobs.build_jobs(raw_rows(spark, [job(), job()]))
+        changes = arrived.where(weight("billed_min") > 0).withColumn("weight", F.lit(1))
+        live.follow(changes, increment)
+    assert rows(live.read(), "job_name", "run_count") == [("lint", 4)]
+    assert evaluations.value == 4
