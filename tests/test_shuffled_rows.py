@@ -11,7 +11,7 @@ from minutebook.reports.quality import conflicting_job_copies
 from minutebook.schemas import INT, TEXT, struct
 from minutebook.sources import keyed_table
 from minutebook.streaming.jobs import LiveJobs
-from minutebook.streaming.reports import LiveSlimCandidates, budget_alerts
+from minutebook.streaming.reports import LiveMonthlyTrend, LiveSlimCandidates, budget_alerts
 from tests.support.builders import frame, job, raw_rows
 from tests.support.compare import assert_rows, rows
 from tests.support.traffic import shuffle_traffic
@@ -116,3 +116,9 @@ def test_the_touched_candidates_are_worked_out_once(spark, tmp_path):
         live.follow(changes, increment)
     assert rows(live.read(), "job_name", "run_count") == [("lint", 4)]
     assert evaluations.value == 4
+
+
+def test_the_monthly_trend_follows_without_shuffling_the_history(spark, tmp_path):
+    result, traffic = followed(spark, LiveMonthlyTrend(spark, str(tmp_path)), heavy_jobs())
+    assert result == [("2025-01", "Linux", False, 1000, 1001, 6.01)]
+    assert traffic["bytes"] < HISTORY_BYTES / 4
