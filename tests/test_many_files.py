@@ -1,5 +1,7 @@
 """Batches of many small files cost little per file, and are alike on every file system."""
 
+import uuid
+
 import pytest
 
 from minutebook.schemas import FLAT_COLUMNS
@@ -38,3 +40,38 @@ def test_the_files_of_one_split_of_an_archive_are_parsed_by_many_tasks(spark, mo
     tasks = batches.read_batches(spark, archive).selectExpr("spark_partition_id() AS task")
     sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == 200 and max(sizes) < 50
+
+
+@pytest.fixture
+def hadoop_only(spark, tmp_path):
+    """The folder ``store`` in ``tmp_path``, by a path that only Hadoop can open."""
+    host = uuid.uuid4().hex
+    (tmp_path / "store").mkdir()
+    link = f"fs.viewfs.mounttable.{host}.link./store"
+    spark._jsc.hadoopConfiguration().set(link, (tmp_path / "store").as_uri())
+    return f"viewfs://{host}/store"
+
+
+def contents(folder, pattern: str) -> dict[str, bytes]:
+    files = folder.glob(pattern)
+    return {str(file.parent.relative_to(folder)): file.read_bytes() for file in files}
+
+
+def test_a_repository_costs_one_file_with_the_text_that_spark_writes(spark, tmp_path, hadoop_only):
+    # The awkward names are made up.
+    names = ["a,b", '""a"', "a\r\nb", " a ", "\\", "検🧪", "\0", "", None]
+    jobs = text_rows(spark, [job(repo=f"#a/{n}", job_name=name) for n, name in enumerate(names)])
+    for outdir in (str(tmp_path / "mounted"), hadoop_only):
+        batches.write_repos(jobs, outdir, "day")
+    written = contents(tmp_path / "mounted", "day/by_repo/*/*")
+    assert len(list(tmp_path.glob("mounted/day/by_repo/*/*"))) == len(names)
+    assert written == contents(tmp_path / "store", "day/by_repo/*/*.csv")
+
+
+def test_a_large_repository_is_cut_into_headed_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_RECORDS_PER_PART", 2)
+    jobs = text_rows(spark, [job(job_id=n) for n in range(5)]).coalesce(1)
+    batches.write_repos(jobs, str(tmp_path), "day")
+    assert len(list(tmp_path.glob("day/by_repo/*/*"))) == 3
+    stored = batches.read_repos(spark, str(tmp_path), "day")
+    assert_rows(stored.select("job_id"), [(str(n),) for n in range(5)])
