@@ -179,8 +179,15 @@ def write_merged(
     ``<root>/<level>/.../jobs_all.csv``, so a stop never leaves a partial file that looks finished.
     The values listed in ``always`` get a bare header if they have no rows.
     """
-    writer = csv_writer(text_rows.select(*FLAT_COLUMNS, *levels)).format("csv")
-    return _write_batches(text_rows.sparkSession, writer, root, levels, always)
+    fs = FileSystem(text_rows.sparkSession, root)
+    if not fs.is_mounted:
+        writer = csv_writer(text_rows.select(*FLAT_COLUMNS, *levels)).format("csv")
+        return _write_batches(text_rows.sparkSession, writer, root, levels, always)
+    with fs.staging(root) as staging:
+        partition = F.concat_ws("/", *map(_partition_name, levels))
+        names = set(_mounted_parts(text_rows, partition, fs.mounted_path(staging)).collect())
+        partitions = [f"{staging}/rows/{name}" for name in sorted(names)]
+        return _publish_batches(fs, staging, partitions, root, len(levels), always)
 
 
 def copy_into_merged(
@@ -224,18 +231,32 @@ def _write_batches(
     with fs.staging(root) as staging:
         writer.partitionBy(*levels).save(f"{staging}/rows")
         partitions = fs.glob("/".join([staging, "rows", *[f"{level}=*" for level in levels]]))
-        staged = {_folder(_partition_values(p.path, len(levels))): p.path for p in partitions}
-        for folder in set(map(_folder, always)) - set(staged):
-            staged[folder] = f"{staging}/empty/{folder}"
-            fs.write_text(f"{staged[folder]}/part-00000.csv", _HEADER_LINE)
-        with ThreadPoolExecutor() as pool:
-            return list(pool.map(lambda name: _publish(fs, staged[name], f"{root}/{name}"), staged))
+        paths = [partition.path for partition in partitions]
+        return _publish_batches(fs, staging, paths, root, len(levels), always)
+
+
+def _publish_batches(
+    fs: FileSystem,
+    staging: str,
+    partitions: Iterable[str],
+    root: str,
+    depth: int,
+    always: Iterable[tuple[str, ...]],
+) -> list[str]:
+    staged = {_folder(_partition_values(path, depth)): path for path in partitions}
+    for folder in set(map(_folder, always)) - set(staged):
+        staged[folder] = f"{staging}/empty/{folder}"
+        fs.write_text(f"{staged[folder]}/part-00000.csv", _HEADER_LINE)
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(lambda name: _publish(fs, staged[name], f"{root}/{name}"), staged))
 
 
 def read_merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The text rows of files made by ``write_merged``, after their ``outdir`` and ``batch``."""
     if paths:
-        rows = read_own_csv(spark, paths).withColumns(_location(F.col("_metadata.file_path")))
+        parts = read_own_csv(spark, paths)
+        located = parts.withColumns(_location(F.col("_metadata.file_path")))
+        rows = located.coalesce(_tasks_for(parts))
     else:
         rows = empty_table(spark, extended(FLAT_JOB_TEXT, outdir=TEXT, batch=TEXT))
     return rows.select(*LOCATION, *FLAT_COLUMNS)
@@ -299,6 +320,14 @@ def _folder_value(level: str) -> Column:
     return F.coalesce(empty_to_null(F.col(level)), F.lit(_UNNAMED))
 
 
+def _partition_name(level: str) -> Column:
+    """``<level>=<value>`` as the name of a single folder, whatever the value holds."""
+    value = _folder_value(level)
+    for unsafe in "%/\\\0":
+        value = F.replace(value, F.lit(unsafe), F.lit(f"%{ord(unsafe):02X}"))
+    return F.concat(F.lit(f"{level}="), value)
+
+
 def _partition_values(path: str, depth: int) -> list[str]:
     """``a`` and ``b`` for ``.../outdir=a/batch=b``."""
     return [unquote(segment.partition("=")[2]) for segment in path.split("/")[-depth:]]

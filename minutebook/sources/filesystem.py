@@ -62,6 +62,8 @@ class FileSystem:
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at ``path``."""
+        if self.is_mounted:
+            return os.path.exists(self.mounted_path(path))
         return self._fs.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[Entry]:
@@ -78,6 +80,12 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, and any folders above it. Fails if the file exists."""
+        if self.is_mounted:
+            path = self.mounted_path(path)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "xb") as file:
+                file.write(text.encode())
+            return
         stream = self._fs.create(self._path(path), False)
         try:
             stream.write(text.encode())
@@ -132,9 +140,15 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Fails if the target exists."""
-        destination = self._path(target)
-        if self._fs.exists(destination):
+        if self.exists(target):
             raise FileExistsError(target)
+        # A single file is left to Hadoop, which takes its checksum along.
+        if self.is_mounted and os.path.isdir(folder := self.mounted_path(source)):
+            target = self.mounted_path(target)
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            os.rename(folder, target)
+            return
+        destination = self._path(target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")

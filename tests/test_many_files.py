@@ -75,3 +75,14 @@ def test_a_large_repository_is_cut_into_headed_parts(spark, tmp_path, monkeypatc
     assert len(list(tmp_path.glob("day/by_repo/*/*"))) == 3
     stored = batches.read_repos(spark, str(tmp_path), "day")
     assert_rows(stored.select("job_id"), [(str(n),) for n in range(5)])
+
+
+def test_many_batches_cost_two_files_each_and_are_read_by_few_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    cores = spark.sparkContext.defaultParallelism
+    names = ["../a%2Fb=c", *[f"batch-{number}" for number in range(5 * cores)]]
+    jobs = text_rows(spark, [job(batch=name) for name in names])
+    stored = batches.read_merged(spark, batches.write_merged(jobs, str(tmp_path)))
+    assert_rows(stored.select("batch"), [(name,) for name in names])
+    assert len(list(tmp_path.glob("*/jobs_all.csv/*"))) == 2 * len(names)
+    assert stored.rdd.getNumPartitions() <= 4 * cores
