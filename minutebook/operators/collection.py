@@ -18,6 +18,9 @@ STATUS_OPTIONS = ("completed", "success", "failure")
 RUN_FIELDS = ("workflow_name", "workflow_file", "run_number", "event", "branch", "run_started_at")
 LANDING_ORDER = ("page_id", "item_no")
 
+# Some tens of megabytes of names, sent to every executor so that no page has to be shuffled.
+MAX_BROADCAST_REPOS = 1_000_000
+
 
 def require_status(status: str) -> None:
     """Raise ``ValueError`` unless ``status`` is one of ``STATUS_OPTIONS``."""
@@ -26,8 +29,15 @@ def require_status(status: str) -> None:
 
 
 def in_repos(pages: DataFrame, repos: DataFrame) -> DataFrame:
-    """The pages of the listed repositories, compared as exact text. Apply this before parsing."""
-    return salted_lookup(pages, repos.select("repo"), ["repo"], "page_id", "left_semi")
+    """The pages of the listed repositories, compared as exact text. Apply this before parsing.
+
+    Only a list that is too long to broadcast is salted. Spark's estimate overlooks the copies that
+    salting makes, and left to itself it would broadcast them all.
+    """
+    names = repos.select("repo")
+    if names.count() <= MAX_BROADCAST_REPOS:
+        return lookup(pages, F.broadcast(names), ["repo"], "left_semi")
+    return salted_lookup(pages, names.hint("merge"), ["repo"], "page_id", "left_semi")
 
 
 def created_in(runs: DataFrame, period: Period) -> DataFrame:

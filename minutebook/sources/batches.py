@@ -28,7 +28,7 @@ from minutebook.schemas import BATCH_FILES, FLAT_COLUMNS, FLAT_JOB_TEXT, TEXT, e
 from minutebook.session import preferring
 from minutebook.sources import csv_records
 from minutebook.sources.filesystem import OUTGOING_SUFFIX, SUCCESS_MARKER, FileSystem
-from minutebook.sources.mounted_files import write_parts
+from minutebook.sources.mounted_files import FolderName, write_parts
 from minutebook.sources.tables import empty_table, estimated_bytes, spread
 from minutebook.workspace import written
 
@@ -133,25 +133,31 @@ def write_repos(text_rows: DataFrame, outdir: str, batch: str) -> None:
     A partition is named by a readable stem and a digest of the exact name, so that ``a_b/c``,
     ``a/b_c`` and ``A/b_c`` stay apart on every file system.
     """
-    stem = F.substring(F.regexp_replace("repo", "[^A-Za-z0-9.-]", "_"), 1, 100)
-    digest = F.substring(F.sha2("repo", 256), 1, 32)
-    keyed = text_rows.select(*FLAT_COLUMNS, F.concat_ws("-", stem, digest).alias("repo_key"))
+    spark, rows = text_rows.sparkSession, text_rows.select(*FLAT_COLUMNS)
     # A small repository gets one file; a large one stays divided as its rows already are.
-    tasks = max(keyed.rdd.getNumPartitions(), keyed.sparkSession.sparkContext.defaultParallelism)
-    keyed = keyed.repartitionByRange(tasks, "repo_key", F.spark_partition_id())
-    fs, folder = FileSystem(keyed.sparkSession, outdir), f"{outdir}/{batch}/{_REPO_FOLDER}"
+    tasks = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    rows = rows.repartitionByRange(tasks, F.xxhash64("repo"), F.spark_partition_id())
+    fs, folder = FileSystem(spark, outdir), f"{outdir}/{batch}/{_REPO_FOLDER}"
     if fs.is_mounted:
         with fs.staging(outdir) as staging:
-            partition = F.concat(F.lit("repo_key="), "repo_key")
-            _mounted_parts(keyed, partition, fs.mounted_path(staging)).count()
+            _mounted_parts(rows, F.col("repo"), fs.mounted_path(staging), _repo_partition).count()
             fs.publish_each(f"{staging}/rows", folder)
         return
-    writer = csv_writer(keyed)
+    writer = csv_writer(rows.withColumn("repo_key", _repo_key(F.col("repo"))))
     if fs.exists(folder):
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("repo_key").csv(folder)
 
 
+def _repo_key(repo: Column) -> Column:
+    stem = F.substring(F.regexp_replace(repo, "[^A-Za-z0-9.-]", "_"), 1, 100)
+    return F.concat_ws("-", stem, F.substring(F.sha2(repo, 256), 1, 32))
+
+
+def _repo_partition(repo: Column) -> Column:
+    return F.concat(F.lit("repo_key="), _repo_key(repo))
+
+
 def read_repos(spark: SparkSession, outdir: str, batch: str) -> DataFrame:
     """The text rows of every repository stored in a batch that ``write_repos`` has written to.
 
@@ -284,11 +290,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT, **_UNTRIMMED, maxRecordsPerFile=_RECORDS_PER_PART)
 
 
-def _mounted_parts(text_rows: DataFrame, folder: Column, staging: str) -> RDD:
+def _mounted_parts(
+    text_rows: DataFrame, key: Column, staging: str, folder_of: FolderName = lambda key: key
+) -> RDD:
     """``write_parts`` with the text that ``csv_writer`` would give."""
     line = F.to_csv(F.struct(*FLAT_COLUMNS), _DIALECT | _UNTRIMMED)
-    lines = text_rows.select(folder.alias("folder"), line.alias("line"))
-    return write_parts(lines, staging, _HEADER_LINE, _RECORDS_PER_PART)
+    lines = text_rows.select(key.alias("key"), line.alias("line"))
+    return write_parts(lines, folder_of, staging, _HEADER_LINE, _RECORDS_PER_PART)
 
 
 def read_own_csv(

@@ -6,32 +6,70 @@ that it creates there. With one small file per folder, that takes far longer tha
 
 import os
 import uuid
-from itertools import chain, groupby, islice
+from collections.abc import Callable
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+FolderName = Callable[[Column], Column]
 
-def write_parts(lines: DataFrame, staging: str, header: str, lines_per_part: int) -> RDD:
-    """Write each ``line`` to a headed part in ``<staging>/rows/<folder>``, task by task.
+
+def write_parts(
+    lines: DataFrame, folder_of: FolderName, staging: str, header: str, lines_per_part: int
+) -> RDD:
+    """Write each ``line`` to a headed part in ``<staging>/rows/<folder_of(key)>``, task by task.
+
+    Every ``key`` must have a folder of its own. Its name is worked out once per part, and lines are
+    written in blocks, so neither costs a call per line.
 
     The parts are written by the action that is run on the result, which names each part's folder.
     A part appears whole, under a name that a repeated task uses again, so nothing is doubled.
     """
 
-    # Nested, so that it is sent by value and executors need not have this library.
-    def write(task, rows):
-        unfinished = f"{staging}/{uuid.uuid4().hex}"
-        for folder, group in groupby(rows, key=lambda row: row[0]):
+    # Nested, so that they are sent by value and executors need not have this library.
+    def blocks(batches):
+        """Runs of lines that belong to one part, each after the part's key and number."""
+        current, done = None, 0
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch["key"]), 0
+            for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                if key != current:
+                    current, done = key, 0
+                while start < end:
+                    number, filled = divmod(done, lines_per_part)
+                    size = min(end - start, lines_per_part - filled)
+                    yield (key, number), batch["line"].slice(start, size)
+                    start, done = start + size, done + size
+
+    def write(batches):
+        os.mkdir(unfinished := f"{staging}/{uuid.uuid4().hex}")
+        schema = pa.schema({"key": pa.binary(), "number": pa.int64(), "path": pa.string()})
+        parts = []
+        for (key, number), part in groupby(blocks(batches), key=lambda block: block[0]):
+            with open(path := f"{unfinished}/{len(parts)}", "wb") as file:
+                file.write(header.encode())
+                for _, block in part:
+                    # A copy holds the bytes of just these lines, back to back.
+                    file.write(pa.concat_arrays([block]).buffers()[-1])
+            parts.append({"key": key, "number": number, "path": path})
+        yield pa.RecordBatch.from_pylist(parts, schema)
+
+    def place(task, parts):
+        for folder, number, path in parts:
             os.makedirs(f"{staging}/rows/{folder}", exist_ok=True)
-            for number, first in enumerate(group):
-                part = chain([first], islice(group, lines_per_part - 1))
-                with open(unfinished, "w", encoding="utf-8", newline="") as file:
-                    file.write(header)
-                    file.writelines(f"{line}\n" for _, line in part)
-                os.replace(unfinished, f"{staging}/rows/{folder}/part-{task:05d}-{number:03d}.csv")
-                yield folder
+            os.replace(path, f"{staging}/rows/{folder}/part-{task:05d}-{number:03d}.csv")
+            yield folder
 
     os.makedirs(f"{staging}/rows", exist_ok=True)
-    in_order = lines.select("folder", "line").sortWithinPartitions("folder")
-    return in_order.rdd.mapPartitionsWithIndex(write)
+    key, line = F.col("key"), F.concat("line", F.lit("\n"))
+    return (
+        lines.select(key.cast("binary"), line.cast("binary").alias("line"))
+        .sortWithinPartitions("key")
+        .mapInArrow(write, "key binary, number bigint, path string")
+        .select(folder_of(key.cast("string")), "number", "path")
+        .rdd.mapPartitionsWithIndex(place)
+    )

@@ -3,9 +3,12 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from minutebook.operators import collection
 from minutebook.schemas import FLAT_COLUMNS
 from minutebook.sources import batches
+from minutebook.sources.mounted_files import write_parts
 from tests.support.builders import job, raw_rows
 from tests.support.compare import assert_rows
 
@@ -86,3 +89,39 @@ def test_many_batches_cost_two_files_each_and_are_read_by_few_tasks(spark, tmp_p
     assert_rows(stored.select("batch"), [(name,) for name in names])
     assert len(list(tmp_path.glob("*/jobs_all.csv/*"))) == 2 * len(names)
     assert stored.rdd.getNumPartitions() <= 4 * cores
+
+
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_a_folder_is_named_once_per_part_not_per_line(spark, tmp_path, settings, large_types):
+    arrow = "spark.sql.execution.arrow"
+    settings({f"{arrow}.maxRecordsPerBatch": "7", f"{arrow}.useLargeVarTypes": large_types})
+    namings = spark.sparkContext.accumulator(0)
+    folder_of = F.udf(lambda key: namings.add(1) or f"key={key}")
+    lines = spark.range(90, numPartitions=1).selectExpr(
+        "array(NULL, '', 'é')[id % 3] AS key", "concat('検', id) AS line"
+    )
+    assert write_parts(lines, folder_of, str(tmp_path), "top\n", 20).count() == namings.value == 6
+    for first, key in enumerate([None, "", "é"]):
+        files = sorted(tmp_path.glob(f"rows/key={key}/*"))
+        parts = [file.read_bytes().decode().splitlines(keepends=True) for file in files]
+        assert [(part[0], len(part)) for part in parts] == [("top\n", 21), ("top\n", 11)]
+        assert {*parts[0][1:], *parts[1][1:]} == {f"検{n}\n" for n in range(first, 90, 3)}
+
+
+def listed_pages(spark) -> str:
+    """The plan that picks the pages of a list of repositories, having checked its result."""
+    pages = spark.range(600).selectExpr("id AS page_id", "concat('acme/r', id % 300) AS repo")
+    listed = collection.in_repos(pages, spark.range(200).selectExpr("concat('acme/r', id) AS repo"))
+    assert_rows(listed, [(n, f"acme/r{n % 300}") for n in range(600) if n % 300 < 200])
+    return listed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_list_of_repositories_is_broadcast_without_copies(spark):
+    plan = listed_pages(spark)
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+def test_a_list_too_long_to_broadcast_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(collection, "MAX_BROADCAST_REPOS", 199)
+    plan = listed_pages(spark)
+    assert "Broadcast" not in plan and "_salt" in plan
