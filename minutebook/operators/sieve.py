@@ -6,6 +6,7 @@ set, but lets some others through, the more the fuller it is. So an exact step m
 full sieve only costs the shuffle that it would have saved. Null is a key like any other.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 
 from minutebook.workspace import Store
 
+# Words in each column of the table, and its columns: 64 MB of bits at most.
 MAX_WORDS = 2**19
+MAX_COLUMNS = 16
+# With so many keys to a word, about one in a hundred others gets through.
+_KEYS_PER_WORD = 4
 
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (40, 46, 52))
 
@@ -34,6 +39,7 @@ class Sieve:
 
     keys: Sequence[str]
     hashes: DataFrame
+    columns: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Sieve":
@@ -53,16 +59,21 @@ class Sieve:
         return cls(keys, ours.join(theirs.hint("merge"), "_hash", "left_semi"))
 
     def kept_in(self, stored: Store) -> "Sieve":
-        """The same set, worked out once for several actions."""
-        return Sieve(self.keys, stored(self.hashes.select("_hash")))
+        """The same set, worked out once for several actions, with room for its number of keys."""
+        hashes = stored(self.hashes.select("_hash"))
+        needed = math.ceil(hashes.count() / (_KEYS_PER_WORD * MAX_WORDS))
+        return Sieve(self.keys, hashes, min(max(needed, 1), MAX_COLUMNS))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set, and those whose key is certainly not.
 
         Each of the two scans ``rows``, which should therefore be stored or cached.
         """
-        words = self.hashes.groupBy(_word()).agg(F.bit_or(F.expr(_BITS)).alias("_set"))
+        column, numbers = f"(shiftright(_hash, 24) & 65535) % {self.columns}", range(self.columns)
+        sets = [F.expr(f"bit_or(IF({column} = {n}, {_BITS}, 0L)) AS _set{n}") for n in numbers]
+        words = self.hashes.groupBy(_word()).agg(*sets)
         hashed = rows.select("*", _hash(self.keys)).select("*", _word())
         marked = hashed.join(F.broadcast(words), "_word", "left")
-        caught = F.expr(f"(nvl(_set, 0L) & ({_BITS})) = ({_BITS})")
+        choices = " ".join(f"WHEN {n} THEN _set{n}" for n in numbers)
+        caught = F.expr(f"(nvl(CASE {column} {choices} END, 0L) & ({_BITS})) = ({_BITS})")
         return marked.where(caught).select(rows.columns), marked.where(~caught).select(rows.columns)

@@ -107,6 +107,22 @@ class KeyedTable:
             rows = rows.where("_removed IS NOT TRUE").select(*self.schema.names)
         return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
 
+    def ranges_of(self, wanted: DataFrame) -> Column:
+        """A filter on the first key that covers the ``wanted`` rows and lets a scan skip files."""
+        return _ranges_of(wanted, self.keys[0])
+
+    def written_keys(self, ranges: Column) -> DataFrame:
+        """The keys within ``ranges``, once per stored version or removal. Needs no shuffle."""
+        return self._versions().where(ranges).select(*self.keys)
+
+    def read_sifted(self, ranges: Column, sieve: Sieve) -> DataFrame:
+        """The current rows whose keys lie within ``ranges`` and may be in ``sieve``.
+
+        They are shuffled once, by their keys, so an exact step by those keys can follow for free.
+        """
+        likely, _ = sieve.split(self._versions().where(ranges))
+        return self._latest(likely).where("_removed IS NOT TRUE").select(*self.schema.names)
+
     def replace(
         self, rows: DataFrame, increment: int | None = None, is_sorted: bool = False
     ) -> None:
@@ -157,6 +173,13 @@ class KeyedTable:
         paths = [f"{self.path}/{folder.name}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _versions(self) -> DataFrame:
+        version = self._log.latest()
+        if not version.number:
+            return empty_table(self.spark, self._change_schema)
+        folders = [folder for folder in (version.snapshot, *version.changes) if folder]
+        return self._scan(folders, self._change_schema)
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         return first_per_key(changes, self.keys, [F.desc("_version"), "_removed"])
 

@@ -43,18 +43,34 @@ class LiveJobs(LiveTable):
 
     @contextmanager
     def _changes(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Most rows are the only copy of a new job. Those enter the table without a shuffle."""
+        """Most rows are the only copy of a new job. Those enter the table without a shuffle.
+
+        The others, and the stored jobs that they meet, are shuffled once.
+        """
         arrived = classify(rows).withColumn("weight", F.lit(1))
+        ranges = self.jobs.ranges_of(rows)
         with scratch_tables(self.spark) as stored:
-            ids = stored(rows.select("job_id"))
-            known = stored(self.jobs.read(ids, prune_by="job_id"))
-            repeated = Sieve.of_repeated(ids.union(known.select("job_id")), ["job_id"])
-            copies, alone = repeated.kept_in(stored).split(arrived)
+            ids = _ids_with_copies(rows, self.jobs.written_keys(ranges))
+            repeated = Sieve.of(ids, ["job_id"]).kept_in(stored)
+            copies, alone = repeated.split(arrived)
+            known = self.jobs.read_sifted(ranges, repeated)
             yield alone.unionByName(stored(_contested(best_copies(copies), known)))
 
 
+def _ids_with_copies(arrived: DataFrame, written: DataFrame) -> DataFrame:
+    """The ids that arrive more than once, or arrive and have been written before."""
+    marked = arrived.selectExpr("job_id", "true AS arrives").unionByName(
+        written.selectExpr("job_id", "false AS arrives")
+    )
+    has_copies = F.bool_or("arrives") & (F.count("*") > 1)
+    return marked.groupBy("job_id").agg(has_copies.alias("has_copies")).where("has_copies")
+
+
 def _contested(entering: DataFrame, known: DataFrame) -> DataFrame:
-    """The entering jobs that are new or better than the known ones, and those they displace."""
+    """The entering jobs that are new or better than the known ones, and those they displace.
+
+    Both sides come partitioned by ``job_id``, which their union keeps for the window.
+    """
     # At most two rows per job. On a tie the stored one wins, and nothing changes.
     contest = Window.partitionBy("job_id").orderBy(*copy_preference(), "weight")
     return (

@@ -12,6 +12,7 @@ from minutebook.schemas import INT, TEXT, struct
 from minutebook.sources import keyed_table
 from minutebook.streaming.jobs import LiveJobs
 from minutebook.streaming.reports import LiveMonthlyTrend, LiveSlimCandidates, budget_alerts
+from minutebook.workspace import written
 from tests.support.builders import frame, job, raw_rows
 from tests.support.compare import assert_rows, rows
 from tests.support.traffic import shuffle_traffic
@@ -122,3 +123,29 @@ def test_the_monthly_trend_follows_without_shuffling_the_history(spark, tmp_path
     result, traffic = followed(spark, LiveMonthlyTrend(spark, str(tmp_path)), heavy_jobs())
     assert result == [("2025-01", "Linux", False, 1000, 1001, 6.01)]
     assert traffic["bytes"] < HISTORY_BYTES / 4
+
+
+def test_a_history_that_arrives_again_is_shuffled_once_per_copy(spark, tmp_path):
+    live, history = LiveMonthlyTrend(spark, str(tmp_path)), heavy_jobs()
+    live.update(live.prepare(raw_rows(spark, history)), 0)
+    longer = [job(90, job_id=row["job_id"], branch=row["branch"][::-1]) for row in history]
+    with shuffle_traffic(spark) as traffic:
+        live.update(live.prepare(raw_rows(spark, longer)), 1)
+    assert rows(live.read()) == [("2025-01", "Linux", False, 1000, 2000, 12.0)]
+    assert traffic["bytes"] < 2.5 * HISTORY_BYTES
+
+
+def test_a_job_is_taken_back_once_however_many_versions_are_stored(spark, tmp_path):
+    live = LiveMonthlyTrend(spark, str(tmp_path))
+    for increment, (seconds, minutes) in enumerate([(30, 1), (90, 2), (150, 3), (90, 3)]):
+        copies = [job(seconds, job_id=job_id) for job_id in (None, None, 0, 7)]
+        live.update(live.prepare(raw_rows(spark, copies)), increment)
+        assert rows(live.read(), "job_runs", "billed_min") == [(3, 3 * minutes)]
+
+
+def test_a_kept_sieve_grows_with_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORDS", 64)
+    kept = sieve.Sieve.of(spark.range(3000), ["id"]).kept_in(written)
+    likely, others = kept.split(spark.range(13_000))
+    assert likely.where("id < 3000").count() == 3000
+    assert likely.count() == 13_000 - others.count() < 3300
