stream_collect: go through the stored records once per increment

Symptom: Each increment of stream_collect cost more than the last, as it scanned all stored job records five times to find the few that waited for a run.
Evidence: With the profiler, ten times the pages read 30 times the rows (169,432 to 5,129,871); the last increment's flat rows took 37 stages, as two nested filters were rebuilt in every branch of the plan.
Fix: A stored table now narrows to the wanted groups in one scan and merges only their versions, and an increment's own runs are used as they arrive instead of being read back and joined.
Effect: at 1 GB of input CPU 1309 -> 958 s, shuffle 1.57 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 4.62 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 177 -> 106 MB; at 6 GB of input CPU 3144 -> 2115 s, shuffle 8.76 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 48.97 -> 26.52 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1453 -> 829 s, shuffle 1.97 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 4.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 177 -> 110 MB.

@@ -54,7 +54,13 @@ class Sieve:
 
     @classmethod
     def of_shared(cls, rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> "Sieve":
-        """The keys that occur on both sides."""
+        """The keys that occur on both sides, for splitting ``rows``.
+
+        Keys that only ``others`` has do no harm unless they fill the sieve up, so only then is
+        ``rows`` scanned to leave them out.
+        """
+        if others.count() <= _KEYS_PER_WORD * MAX_WORDS:
+            return cls.of(others, keys)
         ours, theirs = (side.select(_hash(keys)).distinct() for side in (rows, others))
         return cls(keys, ours.join(theirs.hint("merge"), "_hash", "left_semi"))
 

@@ -84,7 +84,7 @@ class KeyedTable:
         ``matching`` holds the wanted values of some key columns, and narrows the stored rows before
         they are merged. ``prune_by`` names the first key, if that grows with time as ids do: files
         that lie outside its wanted ranges are then skipped. Of a large table, whole rows are
-        shuffled only if they are likely to be wanted or to have another version.
+        shuffled only if they are likely to be wanted or, when all are, to have another version.
         """
         version = self._log.latest()
         if not version.number:
@@ -95,17 +95,21 @@ class KeyedTable:
         rows = self._scan(folders, self._change_schema if version.changes else self.schema)
         if prune_by:
             rows = rows.where(_ranges_of(matching, prune_by))
-        if matching is not None and is_large:
-            rows, _ = Sieve.of_shared(rows, matching, matching.columns).split(rows)
+        if matching is not None:
+            if is_large:
+                rows, _ = Sieve.of_shared(rows, matching, matching.columns).split(rows)
+            rows = lookup(rows, matching, matching.columns, "left_semi")
         if version.changes:
-            # Rows asked for by their whole keys are few by now; whole groups may still be many.
-            if is_large and (matching is None or len(matching.columns) < len(self.keys)):
+            if matching is not None:
+                # A key has few versions, so a sort to drop some before the shuffle would not pay.
+                rows = self._latest(rows.repartition(*self.keys))
+            elif is_large:
                 rewritten, alone = Sieve.of_repeated(rows, self.keys).split(rows)
                 rows = alone.unionByName(self._latest(rewritten))
             else:
                 rows = self._latest(rows)
             rows = rows.where("_removed IS NOT TRUE").select(*self.schema.names)
-        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
+        return rows
 
     def ranges_of(self, wanted: DataFrame) -> Column:
         """A filter on the first key that covers the ``wanted`` rows and lets a scan skip files."""

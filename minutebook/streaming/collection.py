@@ -51,11 +51,15 @@ class LiveCollection(LiveTable):
     def update(self, rows: DataFrame, increment: int) -> None:
         with cached(rows) as records:
             new_runs, new_jobs = records.where("is_run"), records.where("NOT is_run")
+            known = self.runs.read(records.select(*RUN).distinct(), prune_by="run_id")
             self.runs.upsert(new_runs)
-            touched = self.runs.read(records.select(*RUN).distinct(), prune_by="run_id")
+            # A record that comes again counts as new, so a repeated increment finds the same jobs.
+            earlier = known.join(new_runs, list(_RECORD), "left_anti")
+            touched = earlier.withColumn("is_new", F.lit(False)).unionByName(
+                new_runs.select(*_RUN_RECORD.names, F.lit(True).alias("is_new"))
+            )
             with cached(collection.first_records(touched)) as runs:
-                restated = runs.join(new_runs, list(_RECORD), "left_semi").select(*RUN)
-                waiting = self.jobs.read(restated, prune_by="run_id")
+                waiting = self.jobs.read(runs.where("is_new").select(*RUN), prune_by="run_id")
                 jobs = waiting.unionByName(new_jobs.select(*_JOB_RECORD.names))
                 self.flat_rows.upsert(collection.attach_runs(jobs, runs))
             self.jobs.upsert(new_jobs)

@@ -1,4 +1,4 @@
-"""How much a piece of work shuffles."""
+"""How much a piece of work shuffles and scans."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ def _stages(spark: SparkSession) -> Iterator:
 
 @contextmanager
 def shuffle_traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the ``bytes`` and ``rows`` that it wrote to shuffles."""
+    """Once the block has ended, its shuffled ``bytes`` and ``rows``, and the rows ``scanned``."""
     traffic = Counter()
     last_before = next((stage.stageId() for stage in _stages(spark)), -1)
     yield traffic
@@ -27,3 +27,4 @@ def shuffle_traffic(spark: SparkSession) -> Iterator[Counter]:
         if stage.stageId() <= last_before:
             break
         traffic.update(bytes=stage.shuffleWriteBytes(), rows=stage.shuffleWriteRecords())
+        traffic.update(scanned=stage.inputRecords())
