@@ -128,8 +128,10 @@ def budget_alerts(charges: DataFrame, budgets_usd: Sequence[int] = BUDGETS_USD)
     dated = charges.withColumn("day", utc_day("job_completed_at"))
     days = written(_decisive_days(dated, budgets_usd))
     likely, _ = Sieve.of(days, _BUDGET_DAY).split(dated)
-    decisive = lookup(likely, days, _BUDGET_DAY)
-    running = ordered(decisive, _BUDGET_DAY, ["job_completed_at", "job_id"])
+    with scratch_tables(charges.sparkSession) as stored:
+        # Ordering reads its rows twice, first to find the bounds of its slices.
+        decisive = stored(lookup(likely, days, _BUDGET_DAY))
+        running = ordered(decisive, _BUDGET_DAY, ["job_completed_at", "job_id"])
     before = F.col("carried_over") + F.col("spent_before")
     after = before + F.col("cost")
     budget = F.col("budget_usd").cast("bigint") * MICROS_PER_USD
@@ -190,16 +192,21 @@ class LiveBudgetAlerts(LiveJobs):
         self.alerts = self.table("budget_alerts", alert, ["month", "repo", "budget_usd"])
 
     def follow(self, changes: DataFrame, increment: int) -> None:
+        # The charges are written last, so those that are read never include this increment's.
+        if self.charges.has_applied(increment):
+            return
         finished = standard.with_month(changes.where(present("job_id", "job_completed_at")))
-        charged = with_cost(finished, self.prices)
-        entering = F.col("weight") > 0
-        self.charges.upsert(charged.where(entering), removing=charged.where(~entering))
-
-        with scratch_tables(self.spark) as stored:
-            touched = stored(finished.select("month", "repo").distinct())
-            charges = stored(self.charges.read(touched, prune_by="month"))
+        charged = with_cost(finished, self.prices).select(*self.charges.schema.names, "weight")
+        with cached(charged), scratch_tables(self.spark) as stored:
+            entering = charged.where(F.col("weight") > 0).drop("weight")
+            displaced = charged.where(F.col("weight") < 0).select(*self.charges.keys)
+            touched = stored(charged.select("month", "repo").distinct())
+            known = self.charges.read(touched, prune_by="month")
+            staying = stored(known.join(displaced, displaced.columns, "left_anti"))
+            alerts = budget_alerts(staying.unionByName(entering), self.budgets_usd)
             earlier = touched.withColumn("budget_usd", F.explode(F.lit(self.budgets_usd)))
-            self.alerts.upsert(budget_alerts(charges, self.budgets_usd), removing=earlier)
+            self.alerts.upsert(alerts, removing=earlier)
+            self.charges.upsert(entering, displaced, increment)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -1,13 +1,15 @@
 """An increment goes through the stored history once, and odd rows still count as they should."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from minutebook.operators import sieve
 from minutebook.schemas import INT, PAGES, TEXT, struct
 from minutebook.sources import keyed_table
 from minutebook.sources.repo_list import repo_list
 from minutebook.streaming.collection import LiveCollection
-from tests.support.builders import frame, job_json, page_rows, run_json
+from minutebook.streaming.reports import LiveBudgetAlerts
+from tests.support.builders import DAY, frame, job, job_json, jobs_of, page_rows, raw_rows, run_json
 from tests.support.compare import assert_rows
 from tests.support.traffic import shuffle_traffic
 
@@ -63,3 +65,27 @@ def test_a_page_that_lands_again_replaces_its_records(spark, tmp_path):
     land(live, 3, 7, [], [])
     expected = [(7, None), (7, None), (None, None), (9, None)]
     assert_rows(live.read().select("job_id", "workflow_name"), expected)
+
+
+def entering(spark, raw: list[dict]):
+    """The changes of an increment in which all jobs are new."""
+    return jobs_of(spark, raw).withColumn("weight", F.lit(1))
+
+
+def test_budget_alerts_do_not_read_back_the_charges_that_have_just_come(spark, tmp_path):
+    live = LiveBudgetAlerts(spark, str(tmp_path))
+    changes = entering(spark, [job(job_id=n, start=n * DAY // 50) for n in range(JOB_COUNT)])
+    with shuffle_traffic(spark) as traffic:
+        live.follow(changes, 0)
+    assert_rows(live.read().select("budget_usd", "job_id", "spent_usd"), [(1, 166, 1.002)])
+    assert traffic["scanned"] < JOB_COUNT
+
+
+def test_a_budget_counts_each_finished_job_once(spark, tmp_path):
+    live = LiveBudgetAlerts(spark, str(tmp_path))
+    first = [job(300, "macos-14", job_id=job_id) for job_id in (1, 1, 2, None)]
+    first += [job(None, "macos-14", job_id=3), job(6000, "macos-14", run_started_at=None)]
+    later = [job(360, "macos-14", job_id=job_id) for job_id in (2, 3, 3, None)]
+    for increment, raw in enumerate([first, later]):
+        live.update(live.prepare(raw_rows(spark, raw)), increment)
+    assert_rows(live.read().select("budget_usd", "job_id", "spent_usd"), [(1, 3, 1.054)])
