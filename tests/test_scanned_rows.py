@@ -8,7 +8,7 @@ from minutebook.schemas import INT, PAGES, TEXT, struct
 from minutebook.sources import keyed_table
 from minutebook.sources.repo_list import repo_list
 from minutebook.streaming.collection import LiveCollection
-from minutebook.streaming.reports import LiveBudgetAlerts
+from minutebook.streaming.reports import LiveBudgetAlerts, LiveSlimCandidates
 from tests.support.builders import DAY, frame, job, job_json, jobs_of, page_rows, raw_rows, run_json
 from tests.support.compare import assert_rows
 from tests.support.traffic import shuffle_traffic
@@ -89,3 +89,14 @@ def test_a_budget_counts_each_finished_job_once(spark, tmp_path):
     for increment, raw in enumerate([first, later]):
         live.update(live.prepare(raw_rows(spark, raw)), increment)
     assert_rows(live.read().select("budget_usd", "job_id", "spent_usd"), [(1, 3, 1.054)])
+
+
+def test_a_touched_candidate_finds_its_durations_in_one_scan(spark, tmp_path):
+    live = LiveSlimCandidates(spark, str(tmp_path))
+    history = [job(job_name=f"job {n}") for n in range(JOB_COUNT)]
+    unnamed = [job(seconds, job_name=None, workflow_file=None) for seconds in (20, None, 30)]
+    live.follow(entering(spark, history + unnamed[:2]), 0)
+    with shuffle_traffic(spark) as traffic:
+        live.follow(entering(spark, unnamed[2:] * 2), 1)
+    assert_rows(live.read().select("job_name", "run_count", "median_sec"), [(None, 3, 25)])
+    assert JOB_COUNT <= traffic["scanned"] < 2 * JOB_COUNT
